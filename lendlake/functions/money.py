@@ -1,8 +1,9 @@
-"""Money totals that do not depend on the order in which rows are added.
+"""Exact money totals, which do not depend on partitioning, batching or the order of rows.
 
-Amounts are added as cents held in doubles. Whole numbers add exactly up to 2**53, so a total is the
-same under any partitioning or batching. Unlike decimals this costs no conversion for each row, and
-unlike 64-bit integers it cannot overflow.
+A plain sum of doubles loses its cents once it is large, if only for a moment, as when an account
+number is typed as an amount and then taken back. Turning every amount into a decimal doubles the
+time of an aggregation. So an amount is split into parts that machine numbers add exactly, and only
+the sums of those parts become decimals.
 """
 
 from __future__ import annotations
@@ -10,19 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The type of an unrounded total. Such totals can be stored and added up further.
+MONEY_TOTAL = "decimal(38, 6)"
 
-def to_cents(amount: Column) -> Column:
-    """The amount in cents: a whole number, unless the amount has more than two decimals."""
-    cents = amount * 100
-    whole = F.rint(cents)
-    return F.when(whole / 100 == amount, whole).otherwise(cents)
+# Blocks add exactly up to 10**20 in money, and the cents left over for 10**13 rows.
+_BLOCK = 2**14
 
 
-def from_cents(cents: Column | str) -> Column:
-    """A total of cents as money with two decimals."""
-    return F.round(cents) / 100
+def money_total(amount: Column) -> Column:
+    """The aggregate, unrounded total of the non-null amounts, or null if there is none."""
+    blocks = F.rint(amount / _BLOCK)
+    rest = (amount - blocks * _BLOCK) * 100
+    cents = F.rint(rest)
+    has_two_decimals = F.rint(amount * 100) / 100 == amount
+    cent_fraction = F.when(has_two_decimals, 0.0).otherwise(rest - cents)
+
+    all_cents = F.sum(cents.cast("bigint")) + F.sum(cent_fraction).cast("decimal(18, 4)")
+    return (F.sum(blocks).cast("decimal(24, 0)") * _BLOCK + all_cents / 100).cast(MONEY_TOTAL)
+
+
+def to_money(total: Column | str) -> Column:
+    """A total as a double with two decimals."""
+    return F.round(total, 2).cast("double")
 
 
 def sum_money(amount: Column) -> Column:
     """The aggregate total of the non-null amounts with two decimals, or null if there is none."""
-    return from_cents(F.sum(to_cents(amount)))
+    return to_money(money_total(amount))

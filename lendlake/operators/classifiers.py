@@ -28,9 +28,6 @@ Model = ProbabilisticClassificationModel
 _TREE_SHAPE = {"maxDepth": 5, "maxBins": 32}
 _MIN_TASKS = 4
 
-# Declaring both labels spares a pass to find them and keeps a one-class fit a binary model.
-_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def decision_tree(seed: int) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(impurity="gini", seed=seed, **_TREE_SHAPE)
@@ -73,7 +70,7 @@ def fit_classifiers(classifiers: Sequence[Estimator], data: LabelledRows) -> lis
         laid_out(data, size)
         .select(
             array_to_vector(data.features).alias("features"),
-            F.col(data.label).cast("double").alias("label", metadata=_BINARY_LABEL),
+            F.col(data.label).cast("double").alias("label"),
         )
         .persist()
     )
@@ -97,7 +94,9 @@ def with_probability(
         model.predictionCol: "",
     }
     scored = model.transform(rows.withColumn("_vector", array_to_vector(features)), columns)
-    return scored.withColumn(name, vector_to_array("_chances")[1]).drop("_vector", "_chances")
+    # A tree that never saw label 1 has no entry for it.
+    chance = F.zeroifnull(F.get(vector_to_array("_chances"), 1))
+    return scored.withColumn(name, chance).drop("_vector", "_chances")
 
 
 def predicted_label(probability: Column) -> Column:

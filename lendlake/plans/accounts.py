@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import codes
-from lendlake.functions.money import from_cents, sum_money, to_cents
+from lendlake.functions.money import MONEY_TOTAL, money_total, sum_money, to_money
 from lendlake.sources.bank import Source, open_bank
 from lendlake.sources.schemas import DISTRICT
 
@@ -16,7 +16,7 @@ DISTRICT_COLUMNS = tuple(name for name in DISTRICT.types if name != DISTRICT.key
 
 # A summary in the form that can be merged with others: unrounded, and with a count for the type.
 PARTIAL_SUMMARY_SCHEMA = (
-    "account_id bigint, num_trans bigint, total_cents double, min_balance double, "
+    f"account_id bigint, num_trans bigint, signed_total {MONEY_TOTAL}, min_balance double, "
     + "".join(f"{name} bigint, " for name in CODE_COUNTS)
     + "partner_trans bigint"
 )
@@ -54,7 +54,7 @@ def partial_summaries(trans: DataFrame) -> DataFrame:
     """
     return trans.groupBy("account_id").agg(
         F.count("*").alias("num_trans"),
-        F.sum(to_cents(_signed_amount())).alias("total_cents"),
+        money_total(_signed_amount()).alias("signed_total"),
         F.min("balance").alias("min_balance"),
         *(F.count_if(flag).alias(name) for name, flag in _code_flags().items()),
         F.count("bank").alias("partner_trans"),
@@ -64,7 +64,7 @@ def partial_summaries(trans: DataFrame) -> DataFrame:
 def merge_summaries(partials: DataFrame, *further: Column) -> DataFrame:
     """Reduce mergeable summaries to one per account, along with any `further` aggregates."""
     return partials.groupBy("account_id").agg(
-        *(F.sum(name).alias(name) for name in ("num_trans", "total_cents")),
+        *(F.sum(name).alias(name) for name in ("num_trans", "signed_total")),
         F.min("min_balance").alias("min_balance"),
         *(F.sum(name).alias(name) for name in (*CODE_COUNTS, "partner_trans")),
         *further,
@@ -74,7 +74,7 @@ def merge_summaries(partials: DataFrame, *further: Column) -> DataFrame:
 def finish_summaries(partials: DataFrame, *further: str) -> DataFrame:
     """Turn mergeable summaries, one per account, into their published form."""
     account_type = F.when(F.col("partner_trans") > 0, "Partner").otherwise("Single")
-    finished = {"total_actual_amount": from_cents("total_cents"), "account_type": account_type}
+    finished = {"total_actual_amount": to_money("signed_total"), "account_type": account_type}
     return partials.withColumns(finished).select("account_id", *SUMMARY_COLUMNS, *further)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import codes
-from lendlake.functions.money import from_cents, sum_money, to_cents
+from lendlake.functions.money import money_total, sum_money, to_money
 from lendlake.functions.packed_dates import age_group, age_in_years, birth_gender
 from lendlake.plans.accounts import account_trans_rollup
 from lendlake.plans.features import LABEL, loan_feature_table
@@ -33,7 +33,7 @@ def _loans_per_account(bank: Bank) -> DataFrame:
         .agg(
             F.count("*").alias("loan_count"),
             F.sum(LABEL).alias("default_count"),
-            F.sum(to_cents(F.col("amount")) * F.col(LABEL)).alias("defaulted_cents"),
+            money_total(F.col("amount") * F.col(LABEL)).alias("defaulted_total"),
         )
     )
 
@@ -45,7 +45,7 @@ def _with_default_rate(groups: DataFrame) -> DataFrame:
 def default_rate_by_district(spark: SparkSession, source: Source) -> DataFrame:
     """Every district's default rate and defaulted money, beside its salary and unemployment."""
     bank = open_bank(spark, source)
-    totals = ["loan_count", "default_count", "defaulted_cents"]
+    totals = ["loan_count", "default_count", "defaulted_total"]
     per_district = (
         _loans_per_account(bank)
         .join(bank.account, "account_id")
@@ -57,8 +57,8 @@ def default_rate_by_district(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         _with_default_rate(districts.join(per_district, "district_id", "left").fillna(0, totals))
-        .withColumn("defaulted_amount", from_cents("defaulted_cents"))
-        .drop("defaulted_cents")
+        .withColumn("defaulted_amount", to_money("defaulted_total"))
+        .drop("defaulted_total")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.plans.accounts import (
@@ -11,6 +11,7 @@ from lendlake.plans.accounts import (
     merge_summaries,
     partial_summaries,
 )
+from lendlake.sources.bank import Source, open_bank
 from lendlake.sources.upsert_table import UpsertTable
 from lendlake.sources.workspace import Workspace
 
@@ -49,3 +50,10 @@ class DeliveredSummaries:
     def read(self) -> DataFrame:
         """The summaries, with the lowest and highest delivery that held a row of the account."""
         return finish_summaries(self._table.read(), "first_delivery", "last_delivery")
+
+
+def merge_delivery(spark: SparkSession, source: Source, output_dir: str, delivery: int) -> DataFrame:
+    """Merge the transactions of `source` into the stored account summaries, and return those."""
+    summaries = DeliveredSummaries(Workspace(spark, output_dir))
+    summaries.merge(open_bank(spark, source).trans, delivery)
+    return summaries.read()

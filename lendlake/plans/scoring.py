@@ -24,9 +24,12 @@ MODELS = "models"
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Boosted trees, the vocabulary that they expect, and the loans that they learned from."""
+    """Boosted trees, the vocabulary that they expect, and the loans that they learned from.
 
-    trees: GBTClassificationModel
+    Without training loans there are no trees, and any loan to be scored fails the job.
+    """
+
+    trees: GBTClassificationModel | None
     vocabulary: Vocabulary
     training_loans: DataFrame
 
@@ -35,25 +38,22 @@ class RiskModel:
         """Learn from the labelled rows that meet a condition on the feature table."""
         data = frame.labelled(where)
         [trees] = fit_classifiers([boosted_trees(seed)], data)
-        if trees is None:
-            raise ValueError("There are no labelled loans to train on")
         return cls(trees, frame.vocabulary, data.rows.select("loan_id").distinct())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
-        return cls(
-            GBTClassificationModel.load(child(folder, "trees")),
-            Vocabulary.load(spark, child(folder, "vocabulary")),
-            spark.read.schema("loan_id bigint").parquet(child(folder, "training_loans")),
-        )
+        loans = spark.read.schema("loan_id bigint").parquet(child(folder, "training_loans"))
+        trees = None if loans.isEmpty() else GBTClassificationModel.load(child(folder, "trees"))
+        return cls(trees, Vocabulary.load(spark, child(folder, "vocabulary")), loans)
 
     def save(self, folder: str) -> None:
         """Store the model below `folder`, replacing one that was saved there before."""
         writers = {
-            "trees": self.trees.write().overwrite().save,
             "vocabulary": self.vocabulary.save,
             "training_loans": self.training_loans.write.mode("overwrite").parquet,
         }
+        if self.trees is not None:
+            writers["trees"] = self.trees.write().overwrite().save
         spark = self.training_loans.sparkSession
         map_concurrently(spark, lambda part: writers[part](child(folder, part)), writers)
 

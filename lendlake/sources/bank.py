@@ -7,14 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.sources import schemas
-from lendlake.sources.files import child
+from lendlake.sources.files import Location, child
 from lendlake.sources.schemas import TableSpec
 from lendlake.sources.workspace import Workspace
 
 
+def _book_path(folder: str, spec: TableSpec) -> str:
+    return child(folder, f"{spec.book_name}.parquet")
+
+
+def has_book(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    return Location(spark, _book_path(folder, spec)).exists()
+
+
 def read_book(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read `<folder>/bank_<name>.parquet`, a file or a folder of files, with its fixed schema."""
-    return spark.read.schema(spec.schema).parquet(child(folder, f"{spec.book_name}.parquet"))
+    return spark.read.schema(spec.schema).parquet(_book_path(folder, spec))
 
 
 def _table(spec: TableSpec) -> property:
@@ -80,5 +88,14 @@ Source = str | Bank
 
 
 def open_bank(spark: SparkSession, source: Source) -> Bank:
-    """The bank that a job was given, either directly or as the folder of its tables."""
-    return source if isinstance(source, Bank) else Bank.from_folder(spark, source)
+    """The bank that a job was given: itself, the folder of its books, or a loader's output folder."""
+    if isinstance(source, Bank):
+        return source
+
+    def open_table(spec: TableSpec) -> DataFrame:
+        workspace = Workspace(spark, source)
+        if workspace.has_table(spec.loaded_name) and not has_book(spark, source, spec):
+            return workspace.read_table(spec.loaded_name, spec.schema)
+        return read_book(spark, source, spec)
+
+    return Bank(open_table)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import delimited
-from lendlake.sources.bank import read_book
-from lendlake.sources.files import Location, child
+from lendlake.sources.bank import has_book, read_book
+from lendlake.sources.files import child
 from lendlake.sources.schemas import EXPORT_LINES, TABLES, TableSpec
 from lendlake.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def open_export(
     """
     if isinstance(source, DataFrame):
         return source
-    if Location(spark, child(source, f"{EXPORT_LINES.book_name}.parquet")).exists():
+    if has_book(spark, source, EXPORT_LINES):
         return read_book(spark, source, EXPORT_LINES)
     return read_export_files(spark, source, specs)
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.sources.files import child
+from lendlake.sources.files import Location, child
 from lendlake.sources.scratch import new_path
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,9 @@ class Workspace:
     def path(self, kind: str, name: str) -> str:
         return child(self.root, kind, name)
 
+    def has_table(self, name: str) -> bool:
+        return Location(self.spark, self.path("tables", name)).exists()
+
     def write_table(self, name: str, rows: DataFrame, kind: str = "tables") -> DataFrame:
         """Replace a Parquet table and return its rows as stored."""
         log.info("Writing %s", self.path(kind, name))

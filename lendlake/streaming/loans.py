@@ -24,8 +24,10 @@ def _saved_model(
     training = {"trained_before": trained_before}
     if not marker.exists():
         frame = ModelFrame.of(records.feature_rows(bank.loan))
-        RiskModel.train(frame, F.col("loan_date") < trained_before).save(folder)
-        marker.create_json(training)
+        model = RiskModel.train(frame, F.col("loan_date") < trained_before)
+        model.save(folder)
+        if model.trees is not None:
+            marker.create_json(training)
     elif marker.read_json() != training:
         raise ValueError(f"The model in {folder} was made with {marker.read_json()}")
     return RiskModel.load(workspace.spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions import codes
-from lendlake.functions.money import from_cents, to_cents
+from lendlake.functions.money import MONEY_TOTAL, money_total, to_money
 from lendlake.functions.packed_dates import packed_year_month
 from lendlake.plans.accounts import (
     PARTIAL_SUMMARY_SCHEMA,
@@ -79,7 +79,8 @@ def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> Liv
     A copy may be re-sent at any time, so every id is remembered and there is no watermark. A late
     row revises the month of its own date.
     """
-    totals = ("trans_count", "credit_cents", "debit_cents")
+    sides = {"credit_total": F.col("credit"), "debit_total": ~F.col("credit")}
+    totals = ("trans_count", *sides)
     regions = bank.account.join(bank.district, "district_id").select("account_id", "region")
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -87,37 +88,24 @@ def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> Liv
 
     def changes(batch: DataFrame, _: int) -> DataFrame:
         """Summing by account first leaves a busy account one row a month for the join."""
+        sums = [money_total(F.when(on, F.col("amount"))).alias(name) for name, on in sides.items()]
         return (
             batch.groupBy("account_id", packed_year_month(F.col("date")).alias("month"))
-            .agg(
-                F.count("*").alias("trans_count"),
-                F.expr("sum(cents) FILTER (WHERE credit) AS credit_cents"),
-                F.expr("sum(cents) FILTER (WHERE NOT credit) AS debit_cents"),
-            )
+            .agg(F.count("*").alias("trans_count"), *sums)
             .join(regions, "account_id", "left")
             .drop("account_id")
         )
 
     def publish(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "month",
-            "region",
-            "trans_count",
-            from_cents(F.zeroifnull("credit_cents")).alias("credit_total"),
-            from_cents(F.zeroifnull("debit_cents")).alias("debit_total"),
-        )
+        return rows.withColumns({name: to_money(F.zeroifnull(name)) for name in sides})
 
-    movements = trans.select(
-        "trans_id",
-        "account_id",
-        "date",
-        codes.is_code("type", codes.CREDIT).alias("credit"),
-        to_cents(F.col("amount")).alias("cents"),
-    )
+    credit = codes.is_code("type", codes.CREDIT).alias("credit")
+    movements = trans.select("trans_id", "account_id", "date", "amount", credit)
     return LiveTable(
         movements.dropDuplicates(["trans_id"]),
         workspace.path(LIVE, "monthly_cash_flow"),
-        "month string, region string, trans_count bigint, credit_cents double, debit_cents double",
+        "month string, region string, trans_count bigint, "
+        f"credit_total {MONEY_TOTAL}, debit_total {MONEY_TOTAL}",
         changes,
         merge,
         publish,
