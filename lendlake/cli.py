@@ -20,11 +20,14 @@ from lendlake.plans import (
     default_rates,
     deliveries,
     features,
+    history,
     loading,
     model_frame,
     model_grid,
+    monitoring,
     predictions,
     profiles,
+    publishing,
     reports,
     scoring,
     stages,
@@ -36,9 +39,26 @@ from lendlake.streaming import follow
 
 Job = Callable[..., DataFrame]
 
+# In the order in which the help page lists their jobs.
 _JOB_MODULES = (
-    *(stages, loading, audits, reports, accounts, features, profiles, default_rates, model_frame),
-    *(training_sets, predictions, model_grid, scoring, deliveries, follow),
+    stages,
+    loading,
+    publishing,
+    audits,
+    reports,
+    accounts,
+    features,
+    history,
+    profiles,
+    default_rates,
+    model_frame,
+    training_sets,
+    predictions,
+    model_grid,
+    scoring,
+    monitoring,
+    deliveries,
+    follow,
 )
 
 
@@ -54,7 +74,7 @@ def all_jobs() -> dict[str, Job]:
         function
         for module in _JOB_MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
     ]
     return {function.__name__: function for function in (*functions, sql) if _is_job(function)}
 

@@ -48,11 +48,24 @@ def has_fields(line: Column, separator: str, patterns: Sequence[str]) -> Column:
     return matches_whole(line, re.escape(separator).join(patterns))
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a soundly quoted line, without enclosing quotes; inner ones stay doubled."""
+def split_fields(line: Column, separator: str, count: int) -> Column:
+    """The fields of a soundly quoted line that has `count` of them.
+
+    Enclosing quotes are removed and inner ones stay doubled. Few lines quote a separator or a
+    quote; the others take a plain split, which costs a third of the general pattern.
+    """
     end = re.escape(separator)
     field = rf'"?((?<="){_INSIDE_QUOTES}|[^"{end}]*+)"?{end}'
-    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    is_plain = (separators == count - 1) & ~line.contains('""')
+    return F.when(is_plain, F.split(F.replace(line, F.lit('"')), end)).otherwise(
+        F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
+    )
+
+
+def shape(line: Column) -> Column:
+    """The line with every digit as 0. Lines of one shape are sound or faulty in the same ways."""
+    return F.translate(line, "123456789", "000000000")
 
 
 def field_value(field: Column, sql_type: str) -> Column:

@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from lendlake.operators.resampling import LabelledRows
 from lendlake.session import map_concurrently
 
-ROWS_PER_TASK = 200_000
+MAX_ROWS_PER_TASK = 200_000
 DECISION_THRESHOLD = 0.5
 
 Model = ProbabilisticClassificationModel
 
 _TREE_SHAPE = {"maxDepth": 5, "maxBins": 32}
-_MIN_TASKS = 4
+
+# A pass over this many rows takes about as long as starting a task and merging its result.
+_ROWS_WORTH_A_TASK = 5000
 
 
 def decision_tree(seed: int) -> DecisionTreeClassifier:
@@ -54,15 +56,17 @@ def all_classifiers(seed: int) -> list[Estimator]:
 def laid_out(data: LabelledRows, size: int) -> DataFrame:
     """The `size` rows in even partitions that depend on nothing but their keys and their number.
 
-    Bootstrap samples and candidate splits are drawn partition by partition. With this layout a model
-    does not depend on the input files or the cluster, and a lost partition comes back the same.
+    Bootstrap samples and candidate splits are drawn partition by partition. With this layout a
+    model does not depend on the input files or the cluster, and a lost partition comes back the
+    same. A fit makes hundreds of passes, so small inputs get few partitions: a pass is quickest
+    when the work in one task equals the overhead of all tasks.
     """
-    partitions = max(_MIN_TASKS, math.ceil(size / ROWS_PER_TASK))
+    partitions = math.ceil(max(math.sqrt(size / _ROWS_WORTH_A_TASK), size / MAX_ROWS_PER_TASK))
     return data.rows.repartition(partitions, *data.key).sortWithinPartitions(*data.key)
 
 
 def fit_classifiers(classifiers: Sequence[Estimator], data: LabelledRows) -> list[Model | None]:
-    """Fit the classifiers side by side on one cached copy of the rows; None if there are no rows."""
+    """Fit the classifiers side by side on one cached copy of the rows; None without rows."""
     size = data.rows.count()
     if not size:
         return [None] * len(classifiers)

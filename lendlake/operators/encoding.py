@@ -10,7 +10,6 @@ import itertools
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +18,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 
 from lendlake.functions.arrays import array_literal, one_hot
 from lendlake.operators.numbering import with_row_number
+from lendlake.session import shared_property
 from lendlake.sources.files import child
 from lendlake.sources.scratch import small_table
 
@@ -121,7 +121,7 @@ class Vocabulary:
             "column_name", "value", "feature_index", name.alias("feature_name"), "row_count"
         ).withColumn("name_collides", collides)
 
-    @cached_property
+    @shared_property
     def feature_names(self) -> list[str]:
         """The name of each position. Values that differ only by spaces or dots share a name."""
         if self.width > MAX_NAMED_FEATURES:
@@ -147,7 +147,7 @@ class Vocabulary:
             sum(unseen).alias(UNSEEN_VALUES),
         )
 
-    @cached_property
+    @shared_property
     def _values(self) -> dict[str, list[str]] | None:
         """Each text column's values in order, or None if they are too many to fetch."""
         found = self._entries.take(self._inline_limit + 1)
@@ -159,7 +159,7 @@ class Vocabulary:
             for name in self.roles.text
         }
 
-    @cached_property
+    @shared_property
     def _sizes(self) -> dict[str, int]:
         if self._values is not None:
             return {name: len(values) for name, values in self._values.items()}

@@ -10,7 +10,7 @@ Apart from the key, the frames must not share column names.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,21 +22,29 @@ from lendlake.session import shuffle_partitions
 from lendlake.sources.scratch import materialize
 
 ROW_NO = "row_no"
-MAX_ROWS_PER_KEY = 1_000_000
+MAX_ROWS_PER_KEY = 250_000
 
 
 def numbered_join(
-    base: DataFrame, sides: Sequence[DataFrame], key: str, group: str, *, unique_groups: bool
+    base: DataFrame,
+    sides: Sequence[DataFrame],
+    key: str,
+    group: str,
+    *,
+    unique_groups: bool,
+    fixed_by_key: Collection[str] = (),
 ) -> DataFrame:
     """Join the sides to `base` and number the rows of each `group` from 1 in `row_no`.
 
     Rows are numbered in the order of their columns, from left to right. `group` must not be null.
     If no two base rows share it, say so with `unique_groups`: the numbering then reuses the
-    partitioning of the join, and the wide result is never shuffled.
+    partitioning of the join, and the wide result is never shuffled. Nor does it then compare the
+    base's columns or those `fixed_by_key`, so a job that has no use for them never computes them.
     """
     joined = reduce(lambda rows, side: rows.join(side, key, "left"), sides, base)
     partition = [key, group] if unique_groups else [group]
-    order = [name for name in joined.columns if name not in partition] or partition
+    equal_in_group = {*base.columns, *fixed_by_key} if unique_groups else {group}
+    order = [name for name in joined.columns if name not in equal_in_group] or partition
     number = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
     return joined.withColumn(ROW_NO, number.cast("bigint"))
 

@@ -1,10 +1,10 @@
-"""Confusion matrices and the scores that follow from them."""
+"""Confusion matrices, the scores that follow from them, and outcomes by band of probability."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The cells of a confusion matrix by actual and predicted label.
@@ -49,3 +49,32 @@ def with_scores(matrices: DataFrame) -> DataFrame:
             "recall": F.try_divide(cm_00, cm_00 + cm_01),
         }
     )
+
+
+def probability_bands(rows: DataFrame, label: str, probability: str, bands: int) -> DataFrame:
+    """Outcomes in equally wide bands of modelled probability, and the effect of a cut at each.
+
+    A band starts at `cut_off`, and one without rows is left out. `flagged_share`, `precision` and
+    `recall` say what happens if label 1 is predicted from the cut-off upwards; here label 1 is the
+    positive class. The running totals sort one row per band, never the scored rows.
+    """
+    band = F.least(F.floor(F.col(probability) * bands), F.lit(bands - 1))
+    from_the_top = Window.orderBy(F.desc("cut_off"))
+    whole = from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flagged, caught = F.sum("row_count").over(from_the_top), F.sum("positives").over(from_the_top)
+    return (
+        rows.groupBy((band / bands).alias("cut_off"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(label).alias("positives"),
+            F.avg(probability).alias("mean_probability"),
+            F.avg(label).alias("observed_rate"),
+        )
+        .withColumns(
+            {
+                "flagged_share": flagged / F.sum("row_count").over(whole),
+                "precision": caught / flagged,
+                "recall": F.try_divide(caught, F.sum("positives").over(whole)),
+            }
+        )
+    )

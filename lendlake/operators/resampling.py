@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from lendlake.functions.draws import random_bits, random_fraction, random_index
 from lendlake.operators.joins import union_all
 from lendlake.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from lendlake.operators.numbering import repeat_rows, with_row_number
-from lendlake.session import shuffle_partitions
+from lendlake.session import shared_property, shuffle_partitions
 
 TRAIN_SHARE = 0.7
 
@@ -50,7 +49,7 @@ class LabelledRows:
     label: str
     features: str
 
-    @cached_property
+    @shared_property
     def balance(self) -> ClassBalance:
         """The class sizes. Of two equally large classes, label 1 counts as the minority."""
         label = F.col(self.label)
@@ -67,7 +66,7 @@ class LabelledRows:
     def minority(self) -> DataFrame:
         return self.rows.where(F.col(self.label) == self.balance.minority)
 
-    @cached_property
+    @shared_property
     def indexed_minority(self) -> DataFrame:
         """The minority rows, stored and numbered from 0 by key in column `_index`."""
         return with_row_number(self.minority, self.key, "_index", start=0)

@@ -46,13 +46,13 @@ def trans_signed_flags(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def partial_summaries(trans: DataFrame) -> DataFrame:
-    """Mergeable summaries by account.
+def partial_summaries(trans: DataFrame, *by: str) -> DataFrame:
+    """Mergeable summaries by account, and by any further columns.
 
     All figures are sums or minima, so each task reduces its rows before the one shuffle, and an
     account with a third of all transactions costs no more than any other.
     """
-    return trans.groupBy("account_id").agg(
+    return trans.groupBy("account_id", *by).agg(
         F.count("*").alias("num_trans"),
         money_total(_signed_amount()).alias("signed_total"),
         F.min("balance").alias("min_balance"),
@@ -61,18 +61,23 @@ def partial_summaries(trans: DataFrame) -> DataFrame:
     )
 
 
+def merged_figures() -> dict[str, Column]:
+    """For each figure of a mergeable summary, the aggregate that merges it."""
+    return {
+        **{name: F.sum(name) for name in ("num_trans", "signed_total")},
+        "min_balance": F.min("min_balance"),
+        **{name: F.sum(name) for name in (*CODE_COUNTS, "partner_trans")},
+    }
+
+
 def merge_summaries(partials: DataFrame, *further: Column) -> DataFrame:
     """Reduce mergeable summaries to one per account, along with any `further` aggregates."""
-    return partials.groupBy("account_id").agg(
-        *(F.sum(name).alias(name) for name in ("num_trans", "signed_total")),
-        F.min("min_balance").alias("min_balance"),
-        *(F.sum(name).alias(name) for name in (*CODE_COUNTS, "partner_trans")),
-        *further,
-    )
+    figures = [merged.alias(name) for name, merged in merged_figures().items()]
+    return partials.groupBy("account_id").agg(*figures, *further)
 
 
 def finish_summaries(partials: DataFrame, *further: str) -> DataFrame:
-    """Turn mergeable summaries, one per account, into their published form."""
+    """Turn summaries that need no more merging into their published form."""
     account_type = F.when(F.col("partner_trans") > 0, "Partner").otherwise("Single")
     finished = {"total_actual_amount": to_money("signed_total"), "account_type": account_type}
     return partials.withColumns(finished).select("account_id", *SUMMARY_COLUMNS, *further)

@@ -1,4 +1,4 @@
-"""Where loans default: by district, borrower and category, and what accounts do by region.
+"""Where loans default: by district, vintage, borrower and category, and what accounts do by region.
 
 Default rates count only loans with a known status.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import codes
 from lendlake.functions.money import money_total, sum_money, to_money
-from lendlake.functions.packed_dates import age_group, age_in_years, birth_gender
+from lendlake.functions.packed_dates import age_group, age_in_years, birth_gender, packed_year
 from lendlake.plans.accounts import account_trans_rollup
 from lendlake.plans.features import LABEL, loan_feature_table
 from lendlake.plans.model_frame import feature_roles
@@ -62,6 +62,26 @@ def default_rate_by_district(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def default_rate_by_vintage(spark: SparkSession, source: Source) -> DataFrame:
+    """Default rates and money by the year in which loans were granted and by their term.
+
+    Loans that are still running can yet default, so `running_count` shows how final a rate is.
+    """
+    amount = F.col("amount")
+    vintages = (
+        _labelled_loans(open_bank(spark, source))
+        .groupBy(packed_year(F.col("date")).alias("year"), "duration")
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.count_if(F.col("status").isin(*codes.RUNNING_STATUSES)).alias("running_count"),
+            F.sum(LABEL).alias("default_count"),
+            F.zeroifnull(sum_money(amount)).alias("lent_amount"),
+            F.zeroifnull(sum_money(amount * F.col(LABEL))).alias("defaulted_amount"),
+        )
+    )
+    return _with_default_rate(vintages)
+
+
 def default_rate_by_borrower(
     spark: SparkSession, source: Source, current_year: int = DEFAULT_YEAR
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,7 @@ FEATURE_TABLE_COLUMNS = (
     *("disp_type", "client_birthdate", "card_type"),
 )
 
-_LOAN_FIELDS = ("date", "amount", "duration", "payments", "status")
-
-Keyed = Mapping[str, tuple[DataFrame, str]]
+LOAN_TERMS = ("amount", "duration", "payments")
 
 
 def _amount_candidates(bank: Bank) -> DataFrame:
@@ -77,20 +76,48 @@ def amount_matched_trans(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _peak_rows(keyed: Keyed) -> dict[str, int]:
-    """For each frame, the most rows with one key, and under `unlinked` the loans with no key."""
-    peaks = [f"greatest(max({name}) FILTER (WHERE _key IS NOT NULL), 1) AS {name}" for name in keyed]
-    if "loans" in keyed:
-        peaks.append("zeroifnull(max(loans) FILTER (WHERE _key IS NULL)) AS unlinked")
-    return rows_per_key(keyed).selectExpr(*peaks).first().asDict()
+@dataclass(frozen=True)
+class _Crowding:
+    """How many rows single keys hold, which decides how the tables can be joined.
+
+    `peaks` has, for each table, the most rows that share a key. `worst_case` bounds the rows that
+    a plain join of the tables sends through one key.
+    """
+
+    peaks: Mapping[str, int]
+    worst_case: float
+
+    @classmethod
+    def measure(cls, **keyed: tuple[DataFrame, str]) -> _Crowding:
+        """Count the key columns of all tables in one pass.
+
+        Tables that meet on the account are multiplied account by account. Any other key is assumed
+        to be at its peak in the busiest account.
+        """
+        on_account = [name for name, (_, key) in keyed.items() if key == "account_id"]
+        per_account = " * ".join(f"greatest({name}, 1d)" for name in on_account)
+        busiest, *peaks = (
+            rows_per_key(keyed)
+            .selectExpr(*(f"greatest(max({rows}), 1)" for rows in (per_account, *keyed)))
+            .first()
+        )
+        peaks = dict(zip(keyed, peaks))
+        return cls(peaks, busiest * math.prod(peaks[name] for name in keyed.keys() - on_account))
+
+    def joined_with(self, other: _Crowding) -> _Crowding:
+        return _Crowding({**self.peaks, **other.peaks}, self.worst_case * other.worst_case)
 
+    def is_unique(self, *names: str) -> bool:
+        return all(self.peaks[name] == 1 for name in names)
 
-def _loan_keys(loans: DataFrame) -> Keyed:
+
+def _loan_keys(loans: DataFrame) -> dict[str, tuple[DataFrame, str]]:
+    """Loans without an account count too, as the join keeps them."""
     return {"loans": (loans, "account_id"), "loan_ids": (loans, "loan_id")}
 
 
-def _record_keys(bank: Bank, matches: DataFrame) -> Keyed:
-    return {
+def _record_keys(bank: Bank, matches: DataFrame) -> dict[str, tuple[DataFrame, str]]:
+    keyed = {
         "accounts": (bank.account, "account_id"),
         "districts": (bank.district, "district_id"),
         "orders": (bank.order, "account_id"),
@@ -99,66 +126,68 @@ def _record_keys(bank: Bank, matches: DataFrame) -> Keyed:
         "cards": (bank.card, "disp_id"),
         "matches": (matches, "account_id"),
     }
+    return {name: (rows.where(f"{key} IS NOT NULL"), key) for name, (rows, key) in keyed.items()}
 
 
-def _worst_case(peaks: Mapping[str, int]) -> int:
-    """A bound on the rows that the plain join can send through one key."""
-    joined = math.prod(peak for name, peak in peaks.items() if name != "unlinked")
-    return max(joined, peaks["unlinked"])
-
+class _Sides(NamedTuple):
+    """What a loan is joined with, by `account_id`. Ids come first, as they order a loan's rows."""
 
-def _sides(
-    bank: Bank, accounts: DataFrame, matches: DataFrame, *, stored: bool
-) -> list[DataFrame]:
-    """The profile, orders, users and matched transactions of `accounts`, ids first for sorting.
+    profiles: DataFrame
+    orders: DataFrame
+    users: DataFrame
+    matches: DataFrame
 
-    With `stored`, every step is written out by itself, in a shape that adaptive execution can split
-    if a key is hot.
-    """
-    spark = accounts.sparkSession
-    step = materialize if stored else lambda rows: rows
-    left_join = skewed_left_join if stored else lambda left, right, on: left.join(right, on, "left")
-    accounts = step(accounts)
-
-    def of_accounts(rows: DataFrame) -> DataFrame:
-        return rows.join(accounts, "account_id", "left_semi")
+    @classmethod
+    def of(
+        cls, bank: Bank, accounts: DataFrame, matches: DataFrame, crowding: _Crowding, max_rows: int
+    ) -> _Sides:
+        spark = accounts.sparkSession
+
+        def of_accounts(rows: DataFrame) -> DataFrame:
+            return rows.join(accounts, "account_id", "left_semi")
+
+        def left_join(left: DataFrame, right: DataFrame, key: str, name: str) -> DataFrame:
+            crowded = crowding.peaks[name] > max_rows
+            return skewed_left_join(left, right, key) if crowded else left.join(right, key, "left")
+
+        profiles = (
+            account_district_features(spark, bank.replacing(account=accounts))
+            .join(account_trans_rollup(spark, bank), "account_id", "left")
+            .withColumn("account_found", F.lit(True))
+        )
+        orders = of_accounts(bank.order).selectExpr(
+            "account_id",
+            "order_id",
+            "bank_to AS order_bank_recipient",
+            "account_to AS order_acc_recipient",
+            "amount AS order_amount",
+            "k_symbol",
+        )
+        clients = bank.client.select("client_id", "birth_number")
+        cards = bank.card.selectExpr("disp_id", "card_id", "type IS NOT NULL AS has_card")
+        rights = left_join(of_accounts(bank.relationship), clients, "client_id", "clients")
+        users = left_join(rights, cards, "disp_id", "cards").selectExpr(
+            "account_id",
+            "disp_id",
+            "card_id",
+            "type AS disp_type",
+            "birth_number AS client_birthdate",
+            "has_card",
+        )
+        return cls(profiles, orders, users, of_accounts(matches.drop("trans_account_id")))
 
-    profiles = (
-        account_district_features(spark, bank.replacing(account=accounts))
-        .join(account_trans_rollup(spark, bank), "account_id", "left")
-        .withColumn("account_found", F.lit(True))
-    )
-    orders = of_accounts(bank.order).selectExpr(
-        "account_id",
-        "order_id",
-        "bank_to AS order_bank_recipient",
-        "account_to AS order_acc_recipient",
-        "amount AS order_amount",
-        "k_symbol",
-    )
-    rights = step(of_accounts(bank.relationship))
-    clients = bank.client.select("client_id", "birth_number")
-    cards = bank.card.selectExpr("disp_id", "card_id", "type IS NOT NULL AS has_card")
-    users = left_join(left_join(rights, clients, "client_id"), cards, "disp_id").selectExpr(
-        "account_id",
-        "disp_id",
-        "card_id",
-        "type AS disp_type",
-        "birth_number AS client_birthdate",
-        "has_card",
-    )
-    sides = [profiles, orders, users, of_accounts(matches.drop("trans_account_id"))]
-    return map_concurrently(spark, materialize, sides) if stored else sides
+    def stored(self) -> _Sides:
+        """Each side written out by itself, so that adaptive execution is free to split its joins."""
+        return _Sides(*map_concurrently(self.profiles.sparkSession, materialize, self))
 
 
-def _join_loans(
-    loans: DataFrame, sides: list[DataFrame], peaks: Mapping[str, int], max_rows: int
-) -> DataFrame:
-    fields = [f"{name} AS loan_{name}" for name in _LOAN_FIELDS]
+def _join_loans(loans: DataFrame, sides: _Sides, crowding: _Crowding, max_rows: int) -> DataFrame:
+    fields = [f"{name} AS loan_{name}" for name in ("date", *LOAN_TERMS, "status")]
     arguments = (loans.selectExpr("account_id", "loan_id", *fields), sides, "account_id", "loan_id")
-    unique = peaks["loan_ids"] == 1
-    if _worst_case(peaks) <= max_rows:
-        joined = numbered_join(*arguments, unique_groups=unique)
+    unique = crowding.is_unique("loan_ids")
+    if crowding.worst_case <= max_rows:
+        fixed = sides.profiles.columns if crowding.is_unique("accounts", "districts") else ()
+        joined = numbered_join(*arguments, unique_groups=unique, fixed_by_key=fixed)
     else:
         joined = spread_numbered_join(*arguments, unique_groups=unique, max_rows=max_rows)
     return joined.withColumns(
@@ -188,30 +217,29 @@ def loan_feature_table(
     """
     bank = open_bank(spark, source)
     matches = _amount_candidates(bank).where(F.lit(match_amounts))
-    peaks = _peak_rows({**_loan_keys(bank.loan), **_record_keys(bank, matches)})
+    crowding = _Crowding.measure(**_loan_keys(bank.loan), **_record_keys(bank, matches))
     borrowers = bank.account.join(bank.loan.select("account_id").distinct(), "account_id")
-    sides = _sides(bank, borrowers, matches, stored=_worst_case(peaks) > max_rows_per_key)
-    return _join_loans(bank.loan, sides, peaks, max_rows_per_key)
+    if crowding.worst_case <= max_rows_per_key:
+        sides = _Sides.of(bank, borrowers, matches, crowding, max_rows_per_key)
+    else:
+        sides = _Sides.of(bank, materialize(borrowers), matches, crowding, max_rows_per_key).stored()
+    return _join_loans(bank.loan, sides, crowding, max_rows_per_key)
 
 
-@dataclass(frozen=True)
 class AccountRecords:
     """The facts of all accounts, prepared once to give features to many batches of loans."""
 
-    sides: list[DataFrame]
-    peaks: Mapping[str, int]
-
-    @classmethod
-    def prepare(cls, bank: Bank) -> AccountRecords:
+    def __init__(self, bank: Bank) -> None:
         matches = _amount_candidates(bank)
-        sides = _sides(bank, bank.account, matches, stored=True)
-        keyed = {f"side_{index}": (side, "account_id") for index, side in enumerate(sides)}
-        return cls(sides, _peak_rows(keyed))
+        self._crowding = _Crowding.measure(**_record_keys(bank, matches))
+        self._sides = _Sides.of(
+            bank, bank.account, matches, self._crowding, MAX_ROWS_PER_KEY
+        ).stored()
 
     def feature_rows(self, loans: DataFrame) -> DataFrame:
         """The loans' rows of `loan_feature_table`, without another pass over the transactions."""
-        peaks = {**self.peaks, **_peak_rows(_loan_keys(loans))}
-        return _join_loans(loans, self.sides, peaks, MAX_ROWS_PER_KEY)
+        crowding = self._crowding.joined_with(_Crowding.measure(**_loan_keys(loans)))
+        return _join_loans(loans, self._sides, crowding, MAX_ROWS_PER_KEY)
 
 
 def loan_row_counts(bank: Bank) -> DataFrame:
@@ -284,7 +312,7 @@ def loan_level_features(spark: SparkSession, source: Source) -> DataFrame:
     loans = bank.loan.withColumn(LABEL, codes.default_label(F.col("status"))).selectExpr(
         "loan_id",
         "account_id",
-        *(f"{name} AS loan_{name}" for name in ("amount", "duration", "payments")),
+        *(f"{name} AS loan_{name}" for name in LOAN_TERMS),
         LABEL,
     )
     joined = salted_lookup(loans, accounts, "account_id", "loan_id")

@@ -17,6 +17,7 @@ from lendlake.sources.export import (
     REJECT_SCHEMA,
     ExportSource,
     accepted_rows,
+    fields_of,
     has_field_count,
     open_export,
     rejected_lines,
@@ -125,17 +126,22 @@ def export_column_types(spark: SparkSession, source: ExportSource) -> DataFrame:
     """Infer each file's column types from all of its lines, to show where text spoils a number.
 
     Every line with sound quoting and the right number of fields counts, unless it repeats a header.
+    Lines that differ only in their digits are counted together and taken apart once.
     """
     lines = open_export(spark, source)
     line, field = F.col("line"), F.col("field")
 
     # Stored, the few distinct headers have a known size and can be broadcast past the lines.
     headers = lines.where(F.col("line_no") == HEADER_LINE_NO).select("file_name", "line").distinct()
-    records = lines.join(materialize(headers), ["file_name", "line"], "left_anti")
+    shapes = (
+        lines.join(materialize(headers), ["file_name", "line"], "left_anti")
+        .groupBy("file_name", delimited.shape(line).alias("line"))
+        .count()
+    )
     fields = [
         F.when(
             (F.col("file_name") == spec.file_name) & has_field_count(line, spec),
-            delimited.split_fields(line, spec.separator),
+            fields_of(line, spec),
         )
         for spec in TABLES
     ]
@@ -146,7 +152,7 @@ def export_column_types(spark: SparkSession, source: ExportSource) -> DataFrame:
         .otherwise("text")
     )
     counts = [
-        F.count_if(F.col("form") == name).alias(f"{name}_count")
+        F.expr(f"sum(if(form = '{name}', count, 0)) AS {name}_count")
         for name in ("null", "integer", "decimal", "text")
     ]
     inferred_type = (
@@ -155,8 +161,8 @@ def export_column_types(spark: SparkSession, source: ExportSource) -> DataFrame:
         .otherwise("bigint")
     )
     return (
-        records.select("file_name", F.posexplode(F.coalesce(*fields)).alias("offset", "field"))
-        .select("file_name", (F.col("offset") + 1).alias("position"), form.alias("form"))
+        shapes.select("*", F.posexplode(F.coalesce(*fields)).alias("offset", "field"))
+        .withColumns({"position": F.col("offset") + 1, "form": form})
         .groupBy("file_name", "position")
         .agg(*counts)
         .withColumn("inferred_type", inferred_type)

@@ -1,4 +1,4 @@
-"""The model frame: the feature table as labelled numeric vectors, and its scaled and projected forms.
+"""The model frame: the feature table as labelled vectors, and its scaled and projected forms.
 
 A vector holds the 31 numeric columns, with nulls as zeros, and then one indicator for each value of
 the eight text columns. Ids, dates and the loan status are left out.
@@ -86,6 +86,11 @@ def flatten(rows: DataFrame, vocabulary: Vocabulary, indicator_type: str = "int"
     return rows.selectExpr(*items[:numeric], LABEL, *indicators).toDF(*flat_columns(vocabulary))
 
 
+def is_old_loan(new_from: int) -> Column:
+    """Whether a feature row's loan was granted before a packed date. One without a date is new."""
+    return F.coalesce(F.col("loan_date") < new_from, F.lit(False))
+
+
 def split_side(seed: int, *key: str) -> Column:
     return F.when(in_training(seed, *key), "train").otherwise("test")
 
@@ -121,10 +126,10 @@ def encode_new_loans(
 ) -> DataFrame:
     """Encode new loans with the vocabulary saved from older ones, so that positions stay valid.
 
-    Loans without a date count as new. `unseen_values` shows when the vocabulary is due a refit.
+    `unseen_values` shows when the vocabulary is due a refit.
     """
     table = materialize(loan_feature_table(spark, source))
-    old = F.coalesce(F.col("loan_date") < new_from, F.lit(False))
+    old = is_old_loan(new_from)
     folder = Workspace(spark, output_dir).path(VOCABULARIES, "older_loans")
     Vocabulary.fit(table.where(old), feature_roles(table)).save(folder)
     encoded = Vocabulary.load(spark, folder).encode(table.where(~old))

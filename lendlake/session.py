@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,3 +55,13 @@ def map_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+class shared_property(cached_property):
+    """A cached property that concurrent jobs wait for, instead of each computing it."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> object:
+        if instance is None:
+            return self
+        with vars(instance).setdefault("_lock", RLock()):
+            return super().__get__(instance, owner)

@@ -97,7 +97,7 @@ def accepted_rows(lines: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     return (
         _data_lines(lines, spec)
         .where(_fits_types(line, spec, key_required=True))
-        .withColumn("fields", delimited.split_fields(line, spec.separator))
+        .withColumn("fields", fields_of(line, spec))
         .select(*values, *keep)
     )
 
@@ -123,6 +123,11 @@ def has_field_count(line: Column, spec: TableSpec) -> Column:
     return delimited.has_fields(line, spec.separator, patterns)
 
 
+def fields_of(line: Column, spec: TableSpec) -> Column:
+    """The fields of a line that passes `has_field_count`."""
+    return delimited.split_fields(line, spec.separator, len(spec.types))
+
+
 def _data_lines(lines: DataFrame, *specs: TableSpec) -> DataFrame:
     names = [spec.file_name for spec in specs]
     return lines.where(F.col("file_name").isin(names) & (F.col("line_no") != HEADER_LINE_NO))

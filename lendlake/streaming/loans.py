@@ -50,7 +50,7 @@ def loan_scores(
     The accounts' facts are prepared once for each start, so a batch does not read the transactions
     again. A loan's status is no input, and a loan that arrives again keeps its first score.
     """
-    records = AccountRecords.prepare(bank)
+    records = AccountRecords(bank)
     model = _saved_model(bank, records, workspace, trained_before)
     learned = model.training_loans.withColumn("in_training", F.lit(True))
 

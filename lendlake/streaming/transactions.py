@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,6 +78,20 @@ def account_summaries(trans: DataFrame, workspace: Workspace) -> LiveTable:
     )
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, however far apart its copies arrive.
+
+    On a stream, `dropDuplicates` sends every copy of a row to the same task. So each task first
+    drops the copies among the rows that it holds at a time, which leaves few of even the hottest.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> LiveTable:
     """Credits and debits by month and by the region of the account, each transaction once.
 
@@ -102,7 +121,7 @@ def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> Liv
     credit = codes.is_code("type", codes.CREDIT).alias("credit")
     movements = trans.select("trans_id", "account_id", "date", "amount", credit)
     return LiveTable(
-        movements.dropDuplicates(["trans_id"]),
+        once_each(movements, "trans_id"),
         workspace.path(LIVE, "monthly_cash_flow"),
         "month string, region string, trans_count bigint, "
         f"credit_total {MONEY_TOTAL}, debit_total {MONEY_TOTAL}",

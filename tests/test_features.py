@@ -14,6 +14,8 @@ from lendlake.plans.features import (
     loan_feature_table,
     loan_row_counts,
 )
+from lendlake.plans.history import loan_history_features
+from lendlake.plans.model_frame import train_test_split
 from tests.books import HUGE_IDS, awkward_tables, write_books
 from tests.support import (
     LARGE_SCALE_PLANS,
@@ -99,7 +101,7 @@ def test_spreading_busy_accounts_changes_nothing(spark, awkward_books, max_rows_
 
 def test_prepared_records_give_the_same_rows(spark, awkward_books):
     bank = Bank.from_folder(spark, awkward_books)
-    rows = AccountRecords.prepare(bank).feature_rows(bank.loan)
+    rows = AccountRecords(bank).feature_rows(bank.loan)
     assert_same_rows(rows, expected(awkward_books, "loan_feature_table"))
 
 
@@ -112,3 +114,18 @@ def test_rows_keep_a_unique_key_when_every_input_key_repeats(spark, tmp_path):
     assert plain.select("loan_id", "row_no").distinct().count() == size
     assert loan_row_counts(bank).agg(F.expr("sum(loans * rows_per_loan)")).first()[0] == size
     assert_same_rows(loan_feature_table(spark, bank, max_rows_per_key=50), plain)
+
+
+def test_a_job_that_needs_only_row_numbers_does_not_sum_up_transactions(spark, small_books):
+    assert "partial_min" not in final_plan(train_test_split(spark, small_books))
+
+
+def test_a_loans_history_ends_the_day_before_it_was_granted(spark, tmp_path):
+    days = [950101, 950101, 950301, 950231, None, 960101]
+    trans = [(key, 5, day, "PRIJEM", None, 10.0**key, -float(key)) for key, day in enumerate(days)]
+    loans = [(1, 5, 950101), (2, 5, 950301), (3, 5, 950302), (4, 5, 951301), (5, None, 980101)]
+    rows = loan_history_features(spark, write_books(tmp_path, loan=loans, trans=trans))
+    assert_same_rows(
+        rows.select("loan_id", "num_trans", "total_actual_amount", "min_balance"),
+        [(2, 2, 11.0, -1.0), (3, 3, 111.0, -2.0), *((key, None, None, None) for key in (1, 4, 5))],
+    )
