@@ -19,9 +19,11 @@ from lendlake.plans import (
     audits,
     default_rates,
     deliveries,
+    drill,
     features,
     history,
     loading,
+    loan_level,
     model_frame,
     model_grid,
     monitoring,
@@ -42,12 +44,14 @@ Job = Callable[..., DataFrame]
 # In the order in which the help page lists their jobs.
 _JOB_MODULES = (
     stages,
+    drill,
     loading,
     publishing,
     audits,
     reports,
     accounts,
     features,
+    loan_level,
     history,
     profiles,
     default_rates,

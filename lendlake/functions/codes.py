@@ -43,7 +43,7 @@ OPERATION_FEATURES = {
     None: "operation_interest_credit",
 }
 
-# Loan statuses: A finished and repaid, B finished and unpaid, C running in order, D running in debt.
+# Loan statuses: A repaid, B finished but unpaid, C running in order, D running in debt.
 GOOD_STATUSES, DEFAULT_STATUSES = ("A", "C"), ("B", "D")
 FINISHED_STATUSES, RUNNING_STATUSES = ("A", "B"), ("C", "D")
 

@@ -1,8 +1,8 @@
 """Left join several one-to-many tables on one key and number the combinations.
 
 A base row yields one row for each combination of its key's rows in the sides, so a few busy keys
-can yield most of the result. `numbered_join` is the plain form, for input that is known to have no
-such key. `spread_numbered_join` returns the same rows and numbers for any input.
+can yield most of the result. `numbered_join` is the plain form, for input that has no such key, as
+`Crowding` can tell. `spread_numbered_join` returns the same rows and numbers for any input.
 
 Apart from the key, the frames must not share column names.
 """
@@ -10,7 +10,8 @@ Apart from the key, the frames must not share column names.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,41 @@ ROW_NO = "row_no"
 MAX_ROWS_PER_KEY = 250_000
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """How many rows single keys hold, which decides how tables can be joined.
+
+    `peaks` has, for each table, the most rows that share a key. `worst_case` bounds the rows that
+    a plain join of the tables sends through one key.
+    """
+
+    peaks: Mapping[str, int]
+    worst_case: float
+
+    @classmethod
+    def measure(cls, main_key: str, **keyed: tuple[DataFrame, str]) -> Crowding:
+        """Count the rows of named tables, each given with its key column, in one pass.
+
+        The tables that meet on `main_key` are multiplied key by key. Every other table is assumed
+        to add its own peak to the busiest of those keys.
+        """
+        meeting = [name for name, (_, key) in keyed.items() if key == main_key]
+        product = " * ".join(f"greatest({name}, 1d)" for name in meeting)
+        busiest, *most_rows = (
+            rows_per_key(keyed)
+            .selectExpr(*(f"greatest(max({rows}), 1)" for rows in (product, *keyed)))
+            .first()
+        )
+        peaks = dict(zip(keyed, most_rows))
+        return cls(peaks, busiest * math.prod(peaks[name] for name in keyed if name not in meeting))
+
+    def joined_with(self, other: Crowding) -> Crowding:
+        return Crowding({**self.peaks, **other.peaks}, self.worst_case * other.worst_case)
+
+    def is_unique(self, *names: str) -> bool:
+        return all(self.peaks[name] == 1 for name in names)
+
+
 def numbered_join(
     base: DataFrame,
     sides: Sequence[DataFrame],
@@ -32,18 +68,18 @@ def numbered_join(
     group: str,
     *,
     unique_groups: bool,
-    fixed_by_key: Collection[str] = (),
+    fixed: Collection[str] = (),
 ) -> DataFrame:
     """Join the sides to `base` and number the rows of each `group` from 1 in `row_no`.
 
     Rows are numbered in the order of their columns, from left to right. `group` must not be null.
     If no two base rows share it, say so with `unique_groups`: the numbering then reuses the
     partitioning of the join, and the wide result is never shuffled. Nor does it then compare the
-    base's columns or those `fixed_by_key`, so a job that has no use for them never computes them.
+    base's columns or those that are `fixed` for each key, so a job need not compute them.
     """
     joined = reduce(lambda rows, side: rows.join(side, key, "left"), sides, base)
     partition = [key, group] if unique_groups else [group]
-    equal_in_group = {*base.columns, *fixed_by_key} if unique_groups else {group}
+    equal_in_group = {*base.columns, *fixed} if unique_groups else {group}
     order = [name for name in joined.columns if name not in equal_in_group] or partition
     number = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
     return joined.withColumn(ROW_NO, number.cast("bigint"))

@@ -150,9 +150,10 @@ def _cut_space(points: DataFrame, point_count: int, cell_size: int, least: int)
             cell: min(_SAMPLES_PER_CELL / cell_size, _SAMPLES_PER_TASK / size)
             for cell, size in too_large.items()
         }
+        rate_table = small_table(spark, rates.items(), "cell bigint, rate double")
         answers = (
             _with_cell(points, cuts)
-            .join(F.broadcast(small_table(spark, rates.items(), "cell bigint, rate double")), "cell")
+            .join(F.broadcast(rate_table), "cell")
             .withColumn("draw", random_fraction(0, "cuts", "cell", "id"))
             .where("draw < rate")
             .groupBy("cell")

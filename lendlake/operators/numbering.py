@@ -49,10 +49,11 @@ def with_running_total(
         rows.repartitionByRange(group, *order).withColumn("_piece", F.spark_partition_id())
     )
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_pieces = earlier.partitionBy(group).orderBy("_piece")
     carried = (
         pieces.groupBy(group, "_piece")
         .agg(F.sum(weight).alias("_carried"))
-        .withColumn("_carried", F.sum("_carried").over(earlier.partitionBy(group).orderBy("_piece")))
+        .withColumn("_carried", F.sum("_carried").over(earlier_pieces))
         .where(F.isnotnull("_carried"))
     )
     in_piece = F.sum(weight).over(earlier.partitionBy(group, "_piece").orderBy(*order))

@@ -130,9 +130,10 @@ def smote(
 ) -> DataFrame:
     """Add synthetic minority rows until the classes are equal (Chawla et al., 2002).
 
-    Each lies the fraction `gap` of the way from a drawn base row, whose key it keeps, to one of that
-    row's nearest neighbours, named in `neighbour_<key column>`. `synthetic_no` is 0 in the original
-    rows and numbers those made from a base from 1. A `reach` below 1 makes do with near neighbours.
+    Each lies the fraction `gap` of the way from a drawn base row, whose key it keeps, to one of
+    that row's nearest neighbours, named in `neighbour_<key column>`. `synthetic_no` is 0 in the
+    original rows and numbers those made from a base from 1. A `reach` below 1 makes do with near
+    neighbours.
     """
     key, features = data.key, data.features
     partner_key = [f"neighbour_{name}" for name in key]

@@ -91,7 +91,7 @@ class PrincipalComponents:
         return _apply(self.model, rows, self.features).withColumn(self.features, F.array(*signed))
 
     def _signs(self) -> np.ndarray:
-        return np.array([np.sign(axis[np.abs(axis).argmax()]) for axis in self.model.pc.toArray().T])
+        return np.sign([axis[np.abs(axis).argmax()] for axis in self.model.pc.toArray().T])
 
 
 def fit_projection(rows: DataFrame, features: str) -> Transformation:

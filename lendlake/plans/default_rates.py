@@ -96,11 +96,11 @@ def default_rate_by_borrower(
         birth_gender(birth_number).alias("gender"),
         age_group(age_in_years(birth_number, current_year)).alias("age_group"),
     ).distinct()
-    carded = bank.card.where("type IS NOT NULL").selectExpr("disp_id", "true AS has_card").distinct()
+    cards = bank.card.where("type IS NOT NULL").selectExpr("disp_id", "true AS has_card").distinct()
     groups = ["gender", "age_group", "card_type"]
     owned_accounts = (
         bank.relationship.where(codes.is_code("type", OWNER))
-        .join(carded, "disp_id", "left")
+        .join(cards, "disp_id", "left")
         .join(clients, "client_id")
         .withColumn("card_type", codes.card_holding(F.col("has_card")))
         .select("account_id", *groups)
@@ -114,7 +114,7 @@ def default_rate_by_borrower(
 
 
 def default_rate_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """The default rate of the distinct loans behind each text value, and its lift over all loans."""
+    """The default rate of the distinct loans behind each text value, and its lift over them all."""
     bank = open_bank(spark, source)
     loans = _labelled_loans(bank)
     table = loan_feature_table(spark, bank.replacing(loan=loans))

@@ -52,7 +52,9 @@ class DeliveredSummaries:
         return finish_summaries(self._table.read(), "first_delivery", "last_delivery")
 
 
-def merge_delivery(spark: SparkSession, source: Source, output_dir: str, delivery: int) -> DataFrame:
+def merge_delivery(
+    spark: SparkSession, source: Source, output_dir: str, delivery: int
+) -> DataFrame:
     """Merge the transactions of `source` into the stored account summaries, and return those."""
     summaries = DeliveredSummaries(Workspace(spark, output_dir))
     summaries.merge(open_bank(spark, source).trans, delivery)

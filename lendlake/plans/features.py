@@ -8,18 +8,21 @@ although it mostly finds account numbers typed into the wrong field; `match_amou
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import codes
-from lendlake.functions.money import sum_money
-from lendlake.operators.fan_out import MAX_ROWS_PER_KEY, ROW_NO, numbered_join, spread_numbered_join
-from lendlake.operators.joins import rows_per_key, salted_lookup, skewed_left_join, union_all
+from lendlake.operators.fan_out import (
+    MAX_ROWS_PER_KEY,
+    ROW_NO,
+    Crowding,
+    numbered_join,
+    spread_numbered_join,
+)
+from lendlake.operators.joins import skewed_left_join
 from lendlake.plans.accounts import (
     DISTRICT_COLUMNS,
     SUMMARY_COLUMNS,
@@ -47,7 +50,7 @@ FEATURE_TABLE_COLUMNS = (
 LOAN_TERMS = ("amount", "duration", "payments")
 
 
-def _amount_candidates(bank: Bank) -> DataFrame:
+def amount_candidates(bank: Bank) -> DataFrame:
     """The transactions whose amount could be an account's id, with that id as `account_id`.
 
     The range of the ids is pushed down to the scan, so ordinary amounts never reach a shuffle. The
@@ -71,46 +74,11 @@ def amount_matched_trans(spark: SparkSession, source: Source) -> DataFrame:
     loans = bank.loan.select("loan_id", "account_id").join(bank.account, "account_id", "left_semi")
     return (
         materialize(loans)
-        .join(_amount_candidates(bank), "account_id")
+        .join(amount_candidates(bank), "account_id")
         .select("loan_id", "account_id", "trans_id", "trans_account_id", "amount", "balance")
     )
 
 
-@dataclass(frozen=True)
-class _Crowding:
-    """How many rows single keys hold, which decides how the tables can be joined.
-
-    `peaks` has, for each table, the most rows that share a key. `worst_case` bounds the rows that
-    a plain join of the tables sends through one key.
-    """
-
-    peaks: Mapping[str, int]
-    worst_case: float
-
-    @classmethod
-    def measure(cls, **keyed: tuple[DataFrame, str]) -> _Crowding:
-        """Count the key columns of all tables in one pass.
-
-        Tables that meet on the account are multiplied account by account. Any other key is assumed
-        to be at its peak in the busiest account.
-        """
-        on_account = [name for name, (_, key) in keyed.items() if key == "account_id"]
-        per_account = " * ".join(f"greatest({name}, 1d)" for name in on_account)
-        busiest, *peaks = (
-            rows_per_key(keyed)
-            .selectExpr(*(f"greatest(max({rows}), 1)" for rows in (per_account, *keyed)))
-            .first()
-        )
-        peaks = dict(zip(keyed, peaks))
-        return cls(peaks, busiest * math.prod(peaks[name] for name in keyed.keys() - on_account))
-
-    def joined_with(self, other: _Crowding) -> _Crowding:
-        return _Crowding({**self.peaks, **other.peaks}, self.worst_case * other.worst_case)
-
-    def is_unique(self, *names: str) -> bool:
-        return all(self.peaks[name] == 1 for name in names)
-
-
 def _loan_keys(loans: DataFrame) -> dict[str, tuple[DataFrame, str]]:
     """Loans without an account count too, as the join keeps them."""
     return {"loans": (loans, "account_id"), "loan_ids": (loans, "loan_id")}
@@ -137,59 +105,74 @@ class _Sides(NamedTuple):
     users: DataFrame
     matches: DataFrame
 
-    @classmethod
-    def of(
-        cls, bank: Bank, accounts: DataFrame, matches: DataFrame, crowding: _Crowding, max_rows: int
-    ) -> _Sides:
-        spark = accounts.sparkSession
-
-        def of_accounts(rows: DataFrame) -> DataFrame:
-            return rows.join(accounts, "account_id", "left_semi")
-
-        def left_join(left: DataFrame, right: DataFrame, key: str, name: str) -> DataFrame:
-            crowded = crowding.peaks[name] > max_rows
-            return skewed_left_join(left, right, key) if crowded else left.join(right, key, "left")
-
-        profiles = (
-            account_district_features(spark, bank.replacing(account=accounts))
-            .join(account_trans_rollup(spark, bank), "account_id", "left")
-            .withColumn("account_found", F.lit(True))
-        )
-        orders = of_accounts(bank.order).selectExpr(
-            "account_id",
-            "order_id",
-            "bank_to AS order_bank_recipient",
-            "account_to AS order_acc_recipient",
-            "amount AS order_amount",
-            "k_symbol",
-        )
-        clients = bank.client.select("client_id", "birth_number")
-        cards = bank.card.selectExpr("disp_id", "card_id", "type IS NOT NULL AS has_card")
-        rights = left_join(of_accounts(bank.relationship), clients, "client_id", "clients")
-        users = left_join(rights, cards, "disp_id", "cards").selectExpr(
-            "account_id",
-            "disp_id",
-            "card_id",
-            "type AS disp_type",
-            "birth_number AS client_birthdate",
-            "has_card",
-        )
-        return cls(profiles, orders, users, of_accounts(matches.drop("trans_account_id")))
-
-    def stored(self) -> _Sides:
-        """Each side written out by itself, so that adaptive execution is free to split its joins."""
-        return _Sides(*map_concurrently(self.profiles.sparkSession, materialize, self))
-
-
-def _join_loans(loans: DataFrame, sides: _Sides, crowding: _Crowding, max_rows: int) -> DataFrame:
+    def combined(self) -> DataFrame:
+        """Every combination of rows, for the accounts that have a profile."""
+        return reduce(lambda rows, side: rows.join(side, "account_id", "left"), self)
+
+
+def _sides(bank: Bank, matches: DataFrame, crowding: Crowding, max_rows: int) -> _Sides:
+    spark = matches.sparkSession
+
+    def left_join(left: DataFrame, right: DataFrame, key: str, name: str) -> DataFrame:
+        crowded = crowding.peaks[name] > max_rows
+        return skewed_left_join(left, right, key) if crowded else left.join(right, key, "left")
+
+    profiles = (
+        account_district_features(spark, bank)
+        .join(account_trans_rollup(spark, bank), "account_id", "left")
+        .withColumn("account_found", F.lit(True))
+    )
+    orders = bank.order.selectExpr(
+        "account_id",
+        "order_id",
+        "bank_to AS order_bank_recipient",
+        "account_to AS order_acc_recipient",
+        "amount AS order_amount",
+        "k_symbol",
+    )
+    clients = bank.client.select("client_id", "birth_number")
+    cards = bank.card.selectExpr("disp_id", "card_id", "type IS NOT NULL AS has_card")
+    rights = left_join(bank.relationship, clients, "client_id", "clients")
+    users = left_join(rights, cards, "disp_id", "cards").selectExpr(
+        "account_id",
+        "disp_id",
+        "card_id",
+        "type AS disp_type",
+        "birth_number AS client_birthdate",
+        "has_card",
+    )
+    return _Sides(profiles, orders, users, matches.drop("trans_account_id"))
+
+
+def _of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    return rows.join(accounts, "account_id", "left_semi")
+
+
+def _account_ids(loans: DataFrame) -> DataFrame:
+    return loans.select("account_id").distinct()
+
+
+def _stored_sides(bank: Bank, matches: DataFrame, crowding: Crowding, max_rows: int) -> _Sides:
+    """The sides without rows of unknown accounts, each written out by itself.
+
+    That leaves adaptive execution free to split their joins where a key is hot.
+    """
+    orders, rights, matches = (
+        _of_accounts(rows, bank.account) for rows in (bank.order, bank.relationship, matches)
+    )
+    sides = _sides(bank.replacing(order=orders, relationship=rights), matches, crowding, max_rows)
+    return _Sides(*map_concurrently(matches.sparkSession, materialize, sides))
+
+
+def _join_loans(loans: DataFrame, sides: _Sides, crowding: Crowding, max_rows: int) -> DataFrame:
     fields = [f"{name} AS loan_{name}" for name in ("date", *LOAN_TERMS, "status")]
-    arguments = (loans.selectExpr("account_id", "loan_id", *fields), sides, "account_id", "loan_id")
-    unique = crowding.is_unique("loan_ids")
+    loans = loans.selectExpr("account_id", "loan_id", *fields)
+    keys, unique = ("account_id", "loan_id"), crowding.is_unique("loan_ids")
     if crowding.worst_case <= max_rows:
         fixed = sides.profiles.columns if crowding.is_unique("accounts", "districts") else ()
-        joined = numbered_join(*arguments, unique_groups=unique, fixed_by_key=fixed)
+        joined = numbered_join(loans, [sides.combined()], *keys, unique_groups=unique, fixed=fixed)
     else:
-        joined = spread_numbered_join(*arguments, unique_groups=unique, max_rows=max_rows)
+        joined = spread_numbered_join(loans, sides, *keys, unique_groups=unique, max_rows=max_rows)
     return joined.withColumns(
         {
             "account_id": F.expr("if(account_found, account_id, NULL)"),
@@ -216,13 +199,14 @@ def loan_feature_table(
     `max_rows_per_key`, the busy accounts are found and each is spread over many tasks.
     """
     bank = open_bank(spark, source)
-    matches = _amount_candidates(bank).where(F.lit(match_amounts))
-    crowding = _Crowding.measure(**_loan_keys(bank.loan), **_record_keys(bank, matches))
-    borrowers = bank.account.join(bank.loan.select("account_id").distinct(), "account_id")
+    matches = amount_candidates(bank).where(F.lit(match_amounts))
+    crowding = Crowding.measure("account_id", **_loan_keys(bank.loan), **_record_keys(bank, matches))
     if crowding.worst_case <= max_rows_per_key:
-        sides = _Sides.of(bank, borrowers, matches, crowding, max_rows_per_key)
+        borrowers, prepare = _of_accounts(bank.account, bank.loan), _sides
     else:
-        sides = _Sides.of(bank, materialize(borrowers), matches, crowding, max_rows_per_key).stored()
+        borrowers = materialize(_of_accounts(bank.account, _account_ids(bank.loan)))
+        prepare = _stored_sides
+    sides = prepare(bank.replacing(account=borrowers), matches, crowding, max_rows_per_key)
     return _join_loans(bank.loan, sides, crowding, max_rows_per_key)
 
 
@@ -230,90 +214,16 @@ class AccountRecords:
     """The facts of all accounts, prepared once to give features to many batches of loans."""
 
     def __init__(self, bank: Bank) -> None:
-        matches = _amount_candidates(bank)
-        self._crowding = _Crowding.measure(**_record_keys(bank, matches))
-        self._sides = _Sides.of(
-            bank, bank.account, matches, self._crowding, MAX_ROWS_PER_KEY
-        ).stored()
+        matches = amount_candidates(bank)
+        self._crowding = Crowding.measure("account_id", **_record_keys(bank, matches))
+        self._sides = _stored_sides(bank, matches, self._crowding, MAX_ROWS_PER_KEY)
 
     def feature_rows(self, loans: DataFrame) -> DataFrame:
-        """The loans' rows of `loan_feature_table`, without another pass over the transactions."""
-        crowding = self._crowding.joined_with(_Crowding.measure(**_loan_keys(loans)))
-        return _join_loans(loans, self._sides, crowding, MAX_ROWS_PER_KEY)
-
+        """The loans' rows of `loan_feature_table`, without another pass over the transactions.
 
-def loan_row_counts(bank: Bank) -> DataFrame:
-    """How many rows loans have in the feature table, multiplied out from counts without a join.
-
-    One row per `account_id` and `status` that loans have, with `loans`, `rows_per_loan`, and
-    `matched`: whether the account has an amount-matched transaction.
-    """
-    clients = bank.client.groupBy("client_id").agg(F.count("*").alias("clients"))
-    cards = bank.card.groupBy("disp_id").agg(F.count("*").alias("cards"))
-    rights = salted_lookup(bank.relationship, clients, "client_id", "disp_id")
-    accounts = bank.account.join(bank.district.select("district_id"), "district_id", "left")
-    factors = union_all(
-        [
-            accounts.selectExpr("account_id", "1L AS profiles"),
-            bank.order.selectExpr("account_id", "1L AS orders"),
-            rights.join(cards, "disp_id", "left").selectExpr(
-                "account_id", "nvl(clients, 1) * nvl(cards, 1) AS users"
-            ),
-            _amount_candidates(bank).selectExpr("account_id", "1L AS matches"),
-        ]
-    )
-    per_account = (
-        factors.groupBy("account_id")
-        .agg(*(F.sum(name).alias(name) for name in factors.columns[1:]))
-        .where("profiles > 0")
-    )
-    return (
-        bank.loan.groupBy("account_id", "status")
-        .agg(F.count("*").alias("loans"))
-        .join(per_account, "account_id", "left")
-        .selectExpr(
-            "account_id",
-            "status",
-            "loans",
-            "nvl(profiles, 1) * nvl(orders, 1) * nvl(users, 1) * nvl(matches, 1) AS rows_per_loan",
-            "matches IS NOT NULL AS matched",
-        )
-    )
-
-
-def loan_level_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Labelled features with exactly one row per loan, so that busy accounts do not weigh more.
-
-    Orders, users and cards are counted per account instead of joined; re-sent rows count once.
-    """
-    bank = open_bank(spark, source)
-    orders = (
-        bank.order.select("order_id", "account_id", "amount")
-        .distinct()
-        .groupBy("account_id")
-        .agg(F.count("*").alias("order_count"), sum_money(F.col("amount")).alias("order_total"))
-    )
-    cards = bank.card.groupBy("disp_id").agg(F.count_distinct("card_id").alias("cards"))
-    users = (
-        bank.relationship.join(cards, "disp_id", "left")
-        .groupBy("account_id")
-        .agg(F.count("*").alias("user_count"), F.sum("cards").alias("card_count"))
-    )
-    described = ["district_name", "region", "num_trans", "total_actual_amount", "min_balance"]
-    counted = ["order_count", "order_total", "user_count", "card_count"]
-    facts = [*described, "account_type", *counted]
-    accounts = (
-        bank.account.join(bank.district, "district_id", "left")
-        .join(account_trans_rollup(spark, bank), "account_id", "left")
-        .join(orders, "account_id", "left")
-        .join(users, "account_id", "left")
-        .select("account_id", *facts)
-    )
-    loans = bank.loan.withColumn(LABEL, codes.default_label(F.col("status"))).selectExpr(
-        "loan_id",
-        "account_id",
-        *(f"{name} AS loan_{name}" for name in LOAN_TERMS),
-        LABEL,
-    )
-    joined = salted_lookup(loans, accounts, "account_id", "loan_id")
-    return joined.select(*loans.columns, *facts).fillna(0, counted)
+        The facts are first cut down to the loans' accounts, so a small batch shuffles little.
+        """
+        crowding = Crowding.measure("account_id", **_loan_keys(loans)).joined_with(self._crowding)
+        accounts = _account_ids(loans)
+        sides = _Sides(*(_of_accounts(side, accounts) for side in self._sides))
+        return _join_loans(loans, sides, crowding, MAX_ROWS_PER_KEY)

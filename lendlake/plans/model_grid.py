@@ -1,4 +1,4 @@
-"""Four classifiers on seven versions of the model frame: which combination predicts default best?"""
+"""Four classifiers on seven versions of the model frame: which of them predicts default best?"""
 
 from __future__ import annotations
 
@@ -63,10 +63,16 @@ DATASETS = (MAIN, *REBALANCED, *TRANSFORMED)
 
 
 def _test_classifiers(training: LabelledRows, test: DataFrame, seed: int) -> list[Row]:
-    """Fit the four classifiers, and count their confusion matrices in one pass over `test`."""
+    """Fit the four classifiers, and count their confusion matrices in one pass over `test`.
+
+    A dataset so small that no row is left to train on is not tested, which leaves its scores null.
+    """
     estimators = all_classifiers(seed)
+    models = fit_classifiers(estimators, training)
+    if None in models:
+        test = test.limit(0)
     predictions = {}
-    for estimator, model in zip(estimators, fit_classifiers(estimators, training)):
+    for estimator, model in zip(estimators, models):
         name = type(estimator).__name__
         test = with_probability(test, model, FEATURES, name)
         predictions[name] = predicted_label(F.col(name))
@@ -140,14 +146,15 @@ def model_grid_without_leakage(
 ) -> DataFrame:
     """Score the 28 combinations on loans that none of them has seen in any form.
 
-    Whole loans are split first. Balancing, projection and scaling learn from training rows only, and
-    all models meet the same real test rows. Each loan's side is stored with the scores.
+    Whole loans are split first. Balancing, projection and scaling learn from training rows only,
+    and all models meet the same real test rows. Each loan's side is stored with the scores.
     """
     workspace = Workspace(spark, output_dir)
     frame = ModelFrame.build(spark, source)
     everything = frame.labelled().rows
     loans = everything.select("loan_id").distinct()
-    workspace.write_table("loan_split", loans.withColumn("split", split_side(split_seed, "loan_id")))
+    side = split_side(split_seed, "loan_id")
+    workspace.write_table("loan_split", loans.withColumn("split", side))
 
     frame_rows = everything.count()
     learns = in_training(split_seed, "loan_id")

@@ -16,7 +16,8 @@ from lendlake.operators.logistic import fit_to_convergence
 from lendlake.operators.metrics import confusion_matrices, with_scores
 from lendlake.operators.resampling import LabelledRows, in_training
 from lendlake.plans.accounts import account_trans_rollup
-from lendlake.plans.features import LABEL, ROW_KEY, loan_row_counts
+from lendlake.plans.features import LABEL, ROW_KEY
+from lendlake.plans.loan_level import loan_row_counts
 from lendlake.plans.model_frame import SPLIT_SEED, ModelFrame, split_side
 from lendlake.sources.bank import Source, open_bank
 from lendlake.sources.scratch import small_table
@@ -102,8 +103,8 @@ def logistic_risk_coefficients(spark: SparkSession, source: Source) -> DataFrame
         return small_table(spark, [], schema)
     intercept, coefficients = fit_to_convergence(data)
     names = ["intercept", *frame.vocabulary.feature_names]
-    terms = zip(names, [intercept, *coefficients], strict=True)
-    return small_table(spark, [(index, *term) for index, term in enumerate(terms, start=-1)], schema)
+    indexes = range(-1, len(coefficients))
+    return small_table(spark, zip(indexes, names, [intercept, *coefficients], strict=True), schema)
 
 
 def baseline_rule_scores(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lendlake.functions.arrays import array_literal
 from lendlake.functions.codes import default_label
 from lendlake.operators.joins import union_all
-from lendlake.plans.features import LABEL, loan_feature_table, loan_row_counts
+from lendlake.plans.features import LABEL, loan_feature_table
+from lendlake.plans.loan_level import loan_row_counts
 from lendlake.plans.model_frame import feature_roles
 from lendlake.sources.bank import Source, open_bank
 from lendlake.sources.scratch import materialize, small_table

@@ -76,7 +76,7 @@ def score_running_loans(
     output_dir: str | None = None,
     model_seed: int = MODEL_SEED,
 ) -> DataFrame:
-    """Train on finished loans, save the model, and rank the running loans by their risk under it."""
+    """Train on finished loans, save the model, and rank the running loans by their risk."""
     workspace = Workspace(spark, output_dir)
     folder = workspace.path(MODELS, "finished_loans")
     frame = ModelFrame.build(spark, source)

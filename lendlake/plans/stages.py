@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ from lendlake.plans.model_grid import SCORE_TABLE, score_training_sets
 from lendlake.plans.predictions import MODEL_SEED
 from lendlake.plans.reports import DEFAULT_YEAR, REPORT_NAMES, REPORTS, write_reports
 from lendlake.plans.training_sets import RESAMPLING_SEED, SET_NAMES, TrainingSets
+from lendlake.session import map_concurrently
 from lendlake.sources.bank import Bank
 from lendlake.sources.export import ExportSource, open_export
 from lendlake.sources.files import Journal
@@ -32,9 +33,6 @@ log = logging.getLogger(__name__)
 
 RETRIES = 2
 
-# How many attempts of each stage the recovery drill lets fail: one is retried, one stops the run.
-DRILL_FAULTS = {"features": 1, "reports": 3}
-
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -137,7 +135,8 @@ def run_stages(
     if progress.starts and progress.settings != asdict(settings):
         raise ValueError(f"The run to be resumed had other settings: {progress.settings}")
     journal = _journal(workspace)
-    journal.append({"event": "resumed" if progress.starts else "began", "settings": asdict(settings)})
+    start = "resumed" if progress.starts else "began"
+    journal.append({"event": start, "settings": asdict(settings)})
 
     for stage in stages:
         if stage.name not in progress.finished_in_start:
@@ -163,14 +162,15 @@ def stage_report(stages: Sequence[Stage], workspace: Workspace) -> DataFrame:
     """Each stage's attempts, the start in which it finished, and the rows that it has stored."""
     progress = Progress.read(workspace)
 
-    def describe(stage_no: int, stage: Stage) -> tuple:
-        finished = progress.finished_in_start.get(stage.name)
-        rows = union_all(output.select() for output in stage.outputs()).count() if finished else None
+    def describe(stage_no: int) -> tuple:
+        stage, rows = stages[stage_no - 1], None
+        if finished := progress.finished_in_start.get(stage.name):
+            rows = union_all(output.select() for output in stage.outputs()).count()
         return stage_no, stage.name, progress.attempts[stage.name], finished, rows
 
     return small_table(
         workspace.spark,
-        [describe(stage_no, stage) for stage_no, stage in enumerate(stages, start=1)],
+        map_concurrently(workspace.spark, describe, range(1, len(stages) + 1)),
         "stage_no int, stage string, attempts int, finished_in_start int, output_rows bigint",
     )
 
@@ -193,45 +193,3 @@ def run_all_stages(
     settings = RunSettings(current_year, resampling_seed, split_seed, model_seed)
     run_stages(bank_stages(source, workspace, settings), workspace, settings, resume=resume)
     return workspace.read_table(SCORE_TABLE)
-
-
-class InjectedFault(RuntimeError):
-    """A failure that the recovery drill brings about on purpose."""
-
-
-def _failing_at_first(stage: Stage, workspace: Workspace, failures: int) -> Stage:
-    """The stage, failing after it has written its output in its first `failures` attempts."""
-
-    def run() -> None:
-        stage.run()
-        if Progress.read(workspace).attempts[stage.name] <= failures:
-            raise InjectedFault(f"Drill in stage {stage.name}")
-
-    return replace(stage, run=run)
-
-
-def resume_stopped_run(
-    spark: SparkSession,
-    source: ExportSource,
-    output_dir: str | None = None,
-    faults: Mapping[str, int] = DRILL_FAULTS,
-) -> DataFrame:
-    """A recovery drill: make stages of a real run fail, resume it until it ends, and report.
-
-    It shows that retries and restarts work on a given cluster and file system, and that they leave
-    the same rows as an undisturbed run. A failure that the drill did not cause is raised.
-    """
-    workspace, settings = Workspace(spark, output_dir), RunSettings()
-    stages = [
-        _failing_at_first(stage, workspace, faults.get(stage.name, 0))
-        for stage in bank_stages(source, workspace, settings)
-    ]
-    stopped = False
-    while True:
-        try:
-            run_stages(stages, workspace, settings, resume=stopped)
-            return stage_report(stages, workspace)
-        except StageFailed as failure:
-            if not isinstance(failure.__cause__, InjectedFault):
-                raise
-            stopped = True

@@ -88,7 +88,7 @@ Source = str | Bank
 
 
 def open_bank(spark: SparkSession, source: Source) -> Bank:
-    """The bank that a job was given: itself, the folder of its books, or a loader's output folder."""
+    """The bank that a job was given: itself, a folder of books, or the output folder of a load."""
     if isinstance(source, Bank):
         return source
 

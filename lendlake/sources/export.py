@@ -20,6 +20,9 @@ from lendlake.sources.scratch import materialize
 HEADER_LINE_NO = 1
 REJECT_SCHEMA = "line_id bigint, file_name string, line string, reason string"
 
+# The offsets of up to this many blocks of text, over 100 TB at the usual size, are broadcast.
+_MAX_BROADCAST_BLOCKS = 1_000_000
+
 ExportSource = str | DataFrame
 
 
@@ -63,7 +66,7 @@ def read_export_files(
     in_file = Window.partitionBy("file_name").orderBy("chunk", "block")
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("block")
     shift = 1 - F.col("lines") - F.col("first_place")
-    blocks = (
+    blocks = materialize(
         lines.groupBy("file_name", "chunk", "block")
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .withColumns(
@@ -74,11 +77,13 @@ def read_export_files(
             }
         )
     )
+    if blocks.count() <= _MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
 
     def unique_across_files(number: Column) -> Column:
         return number * len(specs) + F.col("file_no")
 
-    return lines.join(materialize(blocks), ["file_name", "chunk", "block"]).select(
+    return lines.join(blocks, ["file_name", "chunk", "block"]).select(
         unique_across_files(F.col("place") + F.col("file_shift")).alias("line_id"),
         "file_name",
         unique_across_files(F.col("chunk_no")).alias("chunk_id"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.sources.files import Location, child
@@ -40,8 +40,7 @@ class Workspace:
 
     def write_table(self, name: str, rows: DataFrame, kind: str = "tables") -> DataFrame:
         """Replace a Parquet table and return its rows as stored."""
-        log.info("Writing %s", self.path(kind, name))
-        rows.write.mode("overwrite").parquet(self.path(kind, name))
+        self._replace(kind, name, rows.write.format("parquet"))
         return self.read_table(name, rows.schema, kind)
 
     def read_table(
@@ -51,8 +50,7 @@ class Workspace:
 
     def write_csv(self, kind: str, name: str, rows: DataFrame) -> None:
         """Replace a CSV output. Sorted rows keep their order across the numbered part files."""
-        log.info("Writing %s", self.path(kind, name))
-        rows.write.mode("overwrite").csv(self.path(kind, name), **_CSV_FORMAT)
+        self._replace(kind, name, rows.write.format("csv").options(**_CSV_FORMAT))
 
     def read_csv(
         self, kind: str, name: str, schema: StructType | None = None, **options: object
@@ -61,3 +59,7 @@ class Workspace:
         return self.spark.read.csv(
             self.path(kind, name), schema, enforceSchema=False, **_CSV_FORMAT, **options
         )
+
+    def _replace(self, kind: str, name: str, writer: DataFrameWriter) -> None:
+        log.info("Writing %s", self.path(kind, name))
+        writer.mode("overwrite").save(self.path(kind, name))

@@ -30,8 +30,8 @@ def read_arrivals(
 class LiveTable:
     """A table that follows a stream.
 
-    `changes` reduces a batch, given with its id, to rows of `schema`. `merge` folds such rows to one
-    per key, as in `UpsertTable`, and `publish` gives them their final form.
+    `changes` reduces a batch, given with its id, to rows of `schema`. `merge` folds such rows to
+    one per key, as in `UpsertTable`, and `publish` gives them their final form.
 
     Spark replays a batch that it does not know to be done under the same id, and the table ignores
     an id that it has seen. A stop at any moment thus neither loses nor doubles rows. Because ids

@@ -65,7 +65,8 @@ def loan_scores(
     return LiveTable(
         loans,
         workspace.path(LIVE, "loan_scores"),
-        "loan_id bigint, row_count bigint, in_training boolean, probability double, batch_id bigint",
+        "loan_id bigint, row_count bigint, in_training boolean, probability double, "
+        "batch_id bigint",
         changes,
         _first_scores,
         _with_prediction,

@@ -78,18 +78,18 @@ def account_summaries(trans: DataFrame, workspace: Workspace) -> LiveTable:
     )
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """One row per key, however far apart its copies arrive.
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the repeats of a key among the rows that a task holds at a time, without a shuffle.
 
-    On a stream, `dropDuplicates` sends every copy of a row to the same task. So each task first
-    drops the copies among the rows that it holds at a time, which leaves few of even the hottest.
+    On a stream, `dropDuplicates` sends every copy of a row to the same task. After this, few are
+    left of even the most copied row.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return rows.mapInArrow(thin_out, rows.schema)
 
 
 def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> LiveTable:
@@ -121,7 +121,7 @@ def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> Liv
     credit = codes.is_code("type", codes.CREDIT).alias("credit")
     movements = trans.select("trans_id", "account_id", "date", "amount", credit)
     return LiveTable(
-        once_each(movements, "trans_id"),
+        without_nearby_copies(movements, "trans_id").dropDuplicates(["trans_id"]),
         workspace.path(LIVE, "monthly_cash_flow"),
         "month string, region string, trans_count bigint, "
         f"credit_total {MONEY_TOTAL}, debit_total {MONEY_TOTAL}",

@@ -88,7 +88,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     ]
     accounts = [0, -3, *range(1000, 1024), *HUGE_IDS]
     births = (706213, 450204, 50101, 755001, 740001, 545131, 346301, 1221, -1, 10**6, 2**62)
-    frequencies = ("POPLATEK MESICNE", "Poplatek Tydne", "poplatek po obratu", "POPLATEK TYDNE ", "")
+    frequencies = ("POPLATEK MESICNE", "Poplatek Tydne", "poplatek po obratu")
+    frequencies += ("POPLATEK TYDNE ", "")
     stamps = ("931107 00:00:00", "980230", "05", "9", "?", "", " 931107", "٩٣١١٠٧", "+31107")
     operations = ("VYBER KARTOU", "vklad", "Prevod Z Uctu", "VYBER", "PREVOD NA UCET", "VÝBĚR", "")
 

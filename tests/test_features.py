@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 
 from lendlake import Bank
 from lendlake.plans.accounts import account_district_features, account_trans_rollup
-from lendlake.plans.features import (
-    AccountRecords,
-    amount_matched_trans,
-    loan_feature_table,
-    loan_row_counts,
-)
+from lendlake.plans.features import AccountRecords, amount_matched_trans, loan_feature_table
 from lendlake.plans.history import loan_history_features
+from lendlake.plans.loan_level import loan_row_counts
 from lendlake.plans.model_frame import train_test_split
 from tests.books import HUGE_IDS, awkward_tables, write_books
 from tests.support import (
@@ -71,7 +67,11 @@ def test_an_amount_matches_only_the_very_same_number(spark, tmp_path):
 
 def test_a_loan_without_an_account_matches_nothing(spark, tmp_path):
     books = write_books(
-        tmp_path, loan=[(1, 9)], order=[(1, 9, "AB")], relationship=[(1, 1, 9, "OWNER")], trans=[(1, 9)]
+        tmp_path,
+        loan=[(1, 9)],
+        order=[(1, 9, "AB")],
+        relationship=[(1, 1, 9, "OWNER")],
+        trans=[(1, 9)],
     )
     [row] = loan_feature_table(spark, books).collect()
     assert {name: value for name, value in row.asDict().items() if value is not None} == {

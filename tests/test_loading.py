@@ -22,7 +22,8 @@ NULL_TOKENS = {"", "NA", "N/A", "NULL", "null", "NaN", "nan"}
 
 
 def lines_of(spark, spec, texts):
-    return small_table(spark, export_lines({spec.file_name: ["header", *texts]}), EXPORT_LINES.schema)
+    lines = export_lines({spec.file_name: ["header", *texts]})
+    return small_table(spark, lines, EXPORT_LINES.schema)
 
 
 def split_by_hand(line: str, separator: str) -> list[str | None] | None:

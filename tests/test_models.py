@@ -58,17 +58,20 @@ def least_log_loss(features: np.ndarray, labels: np.ndarray) -> float:
         root = np.sqrt(np.maximum(chance * (1 - chance), 1e-30))
         weighted = design * root[:, None]
         lengths = np.maximum(np.linalg.norm(weighted, axis=0), 1e-30)
-        direction = design @ (np.linalg.lstsq(weighted / lengths, (labels - chance) / root, 1e-9)[0] / lengths)
+        step = np.linalg.lstsq(weighted / lengths, (labels - chance) / root, 1e-9)[0]
+        direction = design @ (step / lengths)
         tries = [log_odds + length * direction for length in (0, *2.0 ** np.arange(-12, 3))]
         log_odds = min(tries, key=lambda odds: log_loss(odds, labels))
     return log_loss(log_odds, labels)
 
 
 def test_scores_take_label_zero_as_the_positive_class(spark):
-    cells = small_table(spark, [(0, 0, 50), (0, 1, 10), (1, 0, 5), (1, 1, 35)], "y int, p int, n int")
+    counts = [(0, 0, 50), (0, 1, 10), (1, 0, 5), (1, 1, 35)]
+    cells = small_table(spark, counts, "y int, p int, n int")
 
     def scores(rows):
-        return with_scores(confusion_matrices(rows, F.col("y"), {"m": F.col("p")}, "model", F.col("n")))
+        matrices = confusion_matrices(rows, F.col("y"), {"m": F.col("p")}, "model", F.col("n"))
+        return with_scores(matrices)
 
     assert_same_rows(scores(cells), [("m", 50, 10, 5, 35, 0.85, 50 / 55, 50 / 60)])
     assert_same_rows(scores(cells.where("y + p = 2")), [("m", 0, 0, 0, 35, 1.0, None, None)])
@@ -157,7 +160,8 @@ def test_all_classifiers_cope_with_a_single_class(spark, label):
 def test_coefficients_reach_the_least_log_loss(spark, request, books):
     books = request.getfixturevalue(books)
     features, labels = frame_arrays(books)
-    indexes, names, weights = zip(*sorted_rows(predictions.logistic_risk_coefficients(spark, books)))
+    terms = sorted_rows(predictions.logistic_risk_coefficients(spark, books))
+    indexes, names, weights = zip(*terms)
     assert indexes == tuple(range(-1, features.shape[1]))
     assert names[:2] == ("intercept", "loan_amount")
     assert not np.array(weights[1:])[np.ptp(features, axis=0) == 0].any()
@@ -165,7 +169,9 @@ def test_coefficients_reach_the_least_log_loss(spark, request, books):
     assert loss <= least_log_loss(features, labels) + 0.001
 
 
-@pytest.mark.parametrize(("outlier", "max_features"), [(1e6, 10), (1.0, 1)], ids=["newton", "lbfgs"])
+@pytest.mark.parametrize(
+    ("outlier", "max_features"), [(1e6, 10), (1.0, 1)], ids=["newton", "lbfgs"]
+)
 def test_both_logistic_solvers_converge(spark, outlier, max_features):
     rng = np.random.default_rng(3)
     features = rng.normal(size=(500, 3))
@@ -173,7 +179,8 @@ def test_both_logistic_solvers_converge(spark, outlier, max_features):
     features[0, 0], labels[0] = outlier, 1
     data = labelled(spark, features, labels)
     intercept, weights = fit_to_convergence(data, max_features=max_features)
-    assert log_loss(intercept + features @ weights, labels) < least_log_loss(features, labels) + 1e-5
+    loss = log_loss(intercept + features @ weights, labels)
+    assert loss < least_log_loss(features, labels) + 1e-5
 
 
 def test_the_lowest_balance_is_among_the_most_important_features(spark, medium_books):
@@ -199,4 +206,5 @@ def test_running_loans_in_debt_rank_high(spark, large_books, tmp_path):
 def test_the_status_of_running_loans_does_not_reach_the_model(spark, small_books):
     bank = Bank.from_folder(spark, small_books)
     swapped = bank.replacing(loan=bank.loan.withColumn("status", F.translate("status", "CD", "DC")))
-    assert_same_rows(*(score_running_loans(spark, one).drop("loan_status") for one in (bank, swapped)))
+    first, second = (score_running_loans(spark, one).drop("loan_status") for one in (bank, swapped))
+    assert_same_rows(first, second)

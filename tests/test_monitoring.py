@@ -57,7 +57,7 @@ def drift_by_hand(old: list, new: list) -> tuple[int, int, int, float]:
 
     counts = [Counter(map(bin_of, values)) for values in (old, new)]
     bins = counts[0].keys() | counts[1].keys()
-    shares = [[(count[at] + 0.5) / (count.total() + len(bins) / 2) for at in bins] for count in counts]
+    shares = [[(one[at] + 0.5) / (one.total() + len(bins) / 2) for at in bins] for one in counts]
     index = sum((p - q) * math.log(p / q) for p, q in zip(*shares))
     return len(bins), len(old), len(new), index
 
@@ -78,12 +78,13 @@ def test_drift_of_every_feature_is_as_by_hand(spark, awkward_books):
 
 def test_only_a_moved_feature_drifts(spark):
     rows = spark.range(4000).selectExpr(
-        "id < 3000 AS old", "id % 100 AS steady", "id % 100 + if(old, 0, 40) AS moved", "'x' AS kind"
+        "id < 3000 AS old", "id % 100 AS steady", "steady + if(old, 0, 40) AS moved", "'x' AS kind"
     )
     roles = ColumnRoles(("steady", "moved"), ("kind",))
 
     def indexes(is_old) -> dict:
-        return {row.feature_name: row.psi for row in population_stability(rows, roles, is_old).collect()}
+        drift = population_stability(rows, roles, is_old)
+        return dict(drift.select("feature_name", "psi").collect())
 
     found = indexes(F.col("old"))
     assert found["steady"] < 0.001 and found["kind"] == pytest.approx(0) and found["moved"] > 1

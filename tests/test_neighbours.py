@@ -18,7 +18,8 @@ def by_all_pairs(keys: list[tuple], vectors: np.ndarray, count: int = 5) -> list
     found = []
     for row, vector in enumerate(vectors):
         distances = np.sqrt(np.square(vectors - vector).sum(axis=1))
-        others = [other for other in np.argsort(distances, kind="stable")[: count + 1] if other != row]
+        closest = np.argsort(distances, kind="stable")[: count + 1]
+        others = [other for other in closest if other != row]
         for rank, other in enumerate(others[:count], start=1):
             found.append((*keys[row], rank, *keys[other], float(distances[other])))
     return found

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.operators.fan_out import numbered_join, spread_numbered_join
+from lendlake.operators.fan_out import Crowding, numbered_join, spread_numbered_join
 from lendlake.operators.joins import rows_per_key, salted_lookup, skewed_left_join
 from lendlake.operators.numbering import repeat_rows, with_row_number, with_running_total
 from lendlake.sources.scratch import small_table
@@ -47,7 +47,8 @@ def test_running_totals_carry_over_a_group_that_spans_partitions(spark):
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     times = {"many": 5003, "block": 50, "one": 1, "none": 0, "unknown": None}
-    copies = repeat_rows(small_table(spark, times.items(), "name string, n int"), "n", "i", block=50)
+    rows = small_table(spark, times.items(), "name string, n int")
+    copies = repeat_rows(rows, "n", "i", block=50)
     wanted = [(name, n, copy + 1) for name, n in times.items() for copy in range(n or 0)]
     assert_same_rows(copies, wanted)
     assert largest_task_share(copies) < 0.3
@@ -60,6 +61,17 @@ def test_rows_per_key_counts_null_as_a_key(spark):
     assert_same_rows(counts, [(None, 1, 0), (1, 2, 1), (2, 0, 1)])
 
 
+def test_crowding_multiplies_only_rows_that_can_meet(spark):
+    def keyed(column: str, *keys: int | None):
+        return small_table(spark, [(key,) for key in keys], f"{column} bigint"), column
+
+    crowding = Crowding.measure(
+        "k", a=keyed("k", 1, 1, 1, 2, 2), b=keyed("k", 2, 2, 3), c=keyed("j", 7, 7), d=keyed("k")
+    )
+    assert crowding == Crowding({"a": 3, "b": 2, "c": 2, "d": 1}, worst_case=2 * 2 * 2)
+    assert crowding.is_unique("d") and not crowding.is_unique("a", "d")
+
+
 def test_salted_lookup_equals_a_left_join_and_spreads_the_hot_key(spark):
     rows = spark.range(4000).selectExpr("if(id < 3000, 1, nullif(id % 90, 5)) AS k", "id")
     lookup = spark.range(60).selectExpr("id AS k", "id * 2 AS double_k")
@@ -104,7 +116,10 @@ def test_both_fan_out_joins_number_rows_as_by_hand(spark, seed, unique_groups):
     sides[0] += [(99, 0, "of no base row")] * 30
     frames = (
         small_table(spark, base, "k bigint, g bigint, note string"),
-        [small_table(spark, side, f"k bigint, id{n} int, v{n} string") for n, side in enumerate(sides)],
+        [
+            small_table(spark, side, f"k bigint, id{number} int, v{number} string")
+            for number, side in enumerate(sides)
+        ],
     )
     wanted = join_by_hand(base, sides)
     assert_same_rows(numbered_join(*frames, "k", "g", unique_groups=unique_groups), wanted)
@@ -117,6 +132,7 @@ def test_one_busy_key_is_spread_over_the_tasks(spark, item):
     base = spark.range(20).selectExpr("id AS k", "id AS g")
     busy = spark.range(200_000).selectExpr("0L AS k", f"{item} AS item")
     joined = spread_numbered_join(base, [busy], "k", "g", unique_groups=True, max_rows=1000)
-    numbers = joined.where("k = 0").agg(F.count_distinct("row_no"), F.min("row_no"), F.max("row_no"))
+    row_no = F.col("row_no")
+    numbers = joined.where("k = 0").agg(F.count_distinct(row_no), F.min(row_no), F.max(row_no))
     assert tuple(numbers.first()) == (200_000, 1, 200_000)
     assert largest_task_share(joined) < 0.35

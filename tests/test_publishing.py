@@ -20,7 +20,8 @@ def test_publishing_replaces_the_tables_of_a_namespace(spark, small_books, awkwa
     load_bank_export(spark, awkward_books, loaded)
     Workspace(spark, loaded).write_table("final_model_result", spark.range(28))
     publish_tables(spark, loaded, "books")
-    assert_same_rows(Bank.from_catalog(spark, "books").order, expected(awkward_books, "loaded_orders"))
+    published = Bank.from_catalog(spark, "books")
+    assert_same_rows(published.order, expected(awkward_books, "loaded_orders"))
     assert spark.table("books.final_model_result").count() == 28
 
 

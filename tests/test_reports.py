@@ -52,7 +52,9 @@ def test_copies_of_a_card_and_its_client_multiply_without_being_joined(spark, tm
     copies = spark.range(1_000_000)
     bank = Bank.from_folder(spark, books).replacing(
         client=copies.selectExpr("1L AS client_id", "1L AS district_id", "706213L AS birth_number"),
-        card=copies.selectExpr("1L AS card_id", "1L AS disp_id", "'gold' AS type", "'93' AS issued"),
+        card=copies.selectExpr(
+            "1L AS card_id", "1L AS disp_id", "'gold' AS type", "'93' AS issued"
+        ),
     )
     assert_same_rows(reports.cards_by_gender(spark, bank), [("WOMEN", "gold", 10**12)])
 

@@ -8,20 +8,22 @@ from pathlib import Path
 
 import pytest
 
-from lendlake.plans.model_frame import loan_model_frame
+from lendlake.operators.resampling import in_training
+from lendlake.plans.drill import resume_stopped_run
+from lendlake.plans.model_frame import SPLIT_SEED, loan_model_frame
 from lendlake.plans.model_grid import model_grid_without_leakage, train_model_grid
 from lendlake.plans.reports import run_customer_card_reports
 from lendlake.plans.stages import (
     RunSettings,
     Stage,
     StageFailed,
-    resume_stopped_run,
     run_all_stages,
     run_stages,
     stage_report,
 )
 from lendlake.plans.training_sets import TrainingSets, build_training_sets, smote_rebalance
 from lendlake.sources.workspace import Workspace
+from tests.books import write_books
 from tests.support import assert_same_rows, expected, expected_frame
 
 MODELS = {"DecisionTreeClassifier", "LogisticRegression", "RandomForestClassifier", "GBTClassifier"}
@@ -97,6 +99,13 @@ def test_empty_books_give_28_rows_without_scores(spark, empty_books, job):
     assert_same_rows(job(spark, empty_books).select("cm_00", "accuracy"), [(0, None)] * 28)
 
 
+def test_a_grid_without_training_rows_has_no_scores(spark, tmp_path):
+    loans = spark.range(50).where(~in_training(SPLIT_SEED, "id")).collect()
+    books = write_books(tmp_path, loan=[{"loan_id": key, "status": "A"} for key, in loans])
+    scores = model_grid_without_leakage(spark, books).select("frame_rows", "train_rows", "accuracy")
+    assert_same_rows(scores, [(len(loans), 0, None)] * 28)
+
+
 def test_without_leakage_all_models_meet_the_same_unseen_loans(spark, large_books, tmp_path):
     scores = model_grid_without_leakage(spark, large_books, tmp_path).toPandas()
     sides = dict(Workspace(spark, tmp_path).read_table("loan_split").collect())
@@ -123,12 +132,13 @@ def test_a_disturbed_run_stores_what_an_undisturbed_one_would(spark, awkward_boo
     report = resume_stopped_run(spark, awkward_books, tmp_path)
     labels = loan_model_frame(spark, str(tmp_path)).select("defaulter").toPandas().defaulter
     sizes = dataset_sizes(labels)
+    training_rows = sum(sizes[f"df_{name}"] for name in ("main", "rus", "ros", "rsm"))
     loaded = sum(expected(awkward_books, "loaded_table_counts")["row_count"].to_pylist())
     assert_same_rows(
         report,
         [
             (1, "load", 1, 1, loaded),
-            (2, "features", 2, 1, sum(sizes[f"df_{name}"] for name in ("main", "rus", "ros", "rsm"))),
+            (2, "features", 2, 1, training_rows),
             (3, "reports", 4, 2, run_customer_card_reports(spark, str(tmp_path)).count()),
             (4, "models", 1, 2, 28),
         ],

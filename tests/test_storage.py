@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake import Bank
 from lendlake.plans.reports import top_district_by_clients
-from lendlake.session import map_concurrently
+from lendlake.session import map_concurrently, shared_property
 from lendlake.sources.files import Journal
 from lendlake.sources.scratch import materialize, shared_folder, small_table
 from lendlake.sources.upsert_table import UpsertTable
@@ -113,3 +113,17 @@ def test_a_concurrent_failure_is_raised_after_the_other_jobs_have_ended(spark):
     with pytest.raises(ValueError, match="nothing to count"):
         map_concurrently(spark, job, [0, 10**8])
     assert ended == [10**8]
+
+
+def test_concurrent_jobs_compute_a_shared_property_once(spark):
+    calls = []
+
+    class Holder:
+        @shared_property
+        def size(self) -> int:
+            calls.append(self)
+            return spark.range(10).count()
+
+    holder = Holder()
+    assert map_concurrently(spark, lambda _: holder.size, range(4)) == [10] * 4
+    assert len(calls) == 1

@@ -20,7 +20,8 @@ from lendlake.sources.schemas import EXPORT_LINES, LOAN
 from lendlake.sources.upsert_table import UpsertTable
 from lendlake.sources.workspace import Workspace
 from lendlake.streaming.follow import follow_arrivals
-from tests.books import arrow_table
+from lendlake.streaming.transactions import without_nearby_copies
+from tests.books import HUGE_IDS, arrow_table
 from tests.support import area_under_roc, assert_same_rows, expected
 
 
@@ -40,7 +41,7 @@ class Feed:
         return follow_arrivals(*self._arguments, files_per_batch=1)
 
     def crash(self, *, after_upsert: bool) -> None:
-        """Start the stream and have it die in its next batch, before Spark can mark that as done."""
+        """Start the stream and have it die in its next batch, before Spark marks that as done."""
         upsert = UpsertTable.upsert
 
         def dying(*arguments) -> None:
@@ -76,7 +77,9 @@ def shuffled_parts(books: str, table: str, count: int = 3) -> list[pa.Table]:
         ("card_issuance_trend", "card", "card_issuance_trend"),
     ],
 )
-def test_live_table_equals_its_batch_form(spark, awkward_books, tmp_path, table, arriving, statement):
+def test_live_table_equals_its_batch_form(
+    spark, awkward_books, tmp_path, table, arriving, statement
+):
     feed = Feed(spark, awkward_books, table, tmp_path)
     result = feed.rough_ride(*shuffled_parts(awkward_books, arriving))
     assert_same_rows(result, expected(awkward_books, statement))
@@ -107,9 +110,18 @@ def test_cash_flow_counts_late_copies_once(spark, awkward_books, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_copies_are_thinned_out_before_the_shuffle(spark):
+    keys = f"if(id % 3 = 0, {HUGE_IDS[0]}, nullif({HUGE_IDS[0]} + id % 50, {HUGE_IDS[1]})) AS k"
+    rows = spark.range(90_000, numPartitions=2).selectExpr(keys)
+    thinned = without_nearby_copies(rows, "k")
+    assert thinned.count() <= 10 * 51
+    assert_same_rows(thinned.distinct(), rows.distinct())
+
+
 def test_the_line_with_the_greatest_id_wins_whenever_it_arrives(spark, empty_books, tmp_path):
     def lines(texts: dict[int, str | None], file_name: str = "trans.csv") -> pa.Table:
-        return arrow_table(EXPORT_LINES, [(no, file_name, 1, no, text) for no, text in texts.items()])
+        rows = [(no, file_name, 1, no, text) for no, text in texts.items()]
+        return arrow_table(EXPORT_LINES, rows)
 
     # The lines, sound and damaged, are made up for the test.
     feed = Feed(spark, empty_books, "trans", tmp_path)
