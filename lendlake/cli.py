@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans import (
     accounts,
+    applications,
     audits,
     default_rates,
     deliveries,
@@ -27,6 +28,7 @@ from lendlake.plans import (
     model_frame,
     model_grid,
     monitoring,
+    overdrafts,
     predictions,
     profiles,
     publishing,
@@ -50,6 +52,7 @@ _JOB_MODULES = (
     audits,
     reports,
     accounts,
+    overdrafts,
     features,
     loan_level,
     history,
@@ -59,6 +62,7 @@ _JOB_MODULES = (
     training_sets,
     predictions,
     model_grid,
+    applications,
     scoring,
     monitoring,
     deliveries,

@@ -1,19 +1,24 @@
-"""Expressions that build arrays without a loop over their items."""
+"""Expressions that build arrays and maps without a loop over their items."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence, item_type: str) -> Column:
+def array_literal(values: Iterable, item_type: str) -> Column:
     """A constant array, sent to the JVM in one piece; `lit` makes a call for every item."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")
 
 
+def map_literal(values: Mapping[str, object], value_type: str) -> Column:
+    """A constant map with text keys, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {value_type}>")
+
+
 def one_hot(position: Column, width: int) -> Column:
     """`width` zeros with a one at `position`, counted from 1. Position 0 gives only zeros.
 

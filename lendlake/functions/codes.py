@@ -6,11 +6,13 @@ exception: it must be the exact capital letter.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendlake.functions.arrays import array_literal, map_literal
 from lendlake.functions.delimited import matches_whole
 
 # How often an account's statements are sent.
@@ -30,7 +32,7 @@ ORDER_PURPOSES = {
 OTHER_PURPOSE = "others"
 
 # Transaction types. The last is an older code for a cash withdrawal.
-CREDIT, WITHDRAWAL, CASH_WITHDRAWAL = "PRIJEM", "VYDAJ", "VYBER"
+CREDIT, WITHDRAWAL, CASH_WITHDRAWAL = TRANSACTION_TYPES = ("PRIJEM", "VYDAJ", "VYBER")
 
 # The feature that counts each transaction type and operation. Credited interest has no operation.
 TYPE_FEATURES = {CREDIT: "type_credit", WITHDRAWAL: "type_withdrawal"}
@@ -47,6 +49,9 @@ OPERATION_FEATURES = {
 GOOD_STATUSES, DEFAULT_STATUSES = ("A", "C"), ("B", "D")
 FINISHED_STATUSES, RUNNING_STATUSES = ("A", "B"), ("C", "D")
 
+# The rights that a client can have to an account.
+OWNER, FURTHER_USER = ACCOUNT_RIGHTS = ("OWNER", "DISPONENT")
+
 # Whether a user of an account holds a card.
 CARD_ISSUED, NO_CARD_ISSUED = "card issued", "no card issued"
 
@@ -56,13 +61,35 @@ UNKNOWN_FIGURE = "?"
 _DECIMAL_TEXT = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
-def is_code(value: Column | str, code: str | None) -> Column:
-    """Whether the value is the given code; the code None stands for a null value."""
-    return F.isnull(value) if code is None else F.lower(value).eqNullSafe(code.lower())
+def code_index(value: Column | str, known: Collection[str | None]) -> Column:
+    """The value's place among the known codes, from 0, or null. The code None stands for null.
+
+    Nearly all values are found as written, and only the others are turned into capitals. Codes are
+    ASCII, so this does without `upper`, whose Unicode tables take each executor seconds to load.
+    """
+    places = {code: place for place, code in enumerate(known)}
+    if_null = F.when(F.isnull(value), places.pop(None, None))
+    table = map_literal(places, "int")
+    capitals = F.translate(value, ascii_lowercase, ascii_uppercase)
+    return F.coalesce(if_null, F.try_element_at(table, value), F.try_element_at(table, capitals))
+
+
+def code_flags(value: Column | str, known: Collection[str | None]) -> dict[str | None, Column]:
+    """For each known code, whether the value is that code; never null."""
+    index = code_index(value, known)
+    return {code: F.equal_null(index, F.lit(place)) for place, code in enumerate(known)}
+
+
+def is_credit(trans_type: Column | str) -> Column:
+    return code_flags(trans_type, TRANSACTION_TYPES)[CREDIT]
+
+
+def is_owner(right_type: Column | str) -> Column:
+    return code_flags(right_type, ACCOUNT_RIGHTS)[OWNER]
 
 
 def _meaning(value: Column | str, meanings: Mapping[str, str]) -> Column:
-    return F.coalesce(*[F.when(is_code(value, code), text) for code, text in meanings.items()])
+    return F.get(array_literal(meanings.values(), "string"), code_index(value, meanings))
 
 
 def statement_frequency(frequency: Column | str) -> Column:

@@ -8,6 +8,8 @@ the sums of those parts become decimals.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ MONEY_TOTAL = "decimal(38, 6)"
 
 # Blocks add exactly up to 10**20 in money, and the cents left over for 10**13 rows.
 _BLOCK = 2**14
+_CENT = Decimal("0.01")
 
 
 def money_total(amount: Column) -> Column:
@@ -27,7 +30,7 @@ def money_total(amount: Column) -> Column:
     cent_fraction = F.when(has_two_decimals, 0.0).otherwise(rest - cents)
 
     all_cents = F.sum(cents.cast("bigint")) + F.sum(cent_fraction).cast("decimal(18, 4)")
-    return (F.sum(blocks).cast("decimal(24, 0)") * _BLOCK + all_cents / 100).cast(MONEY_TOTAL)
+    return (F.sum(blocks).cast("decimal(24, 0)") * _BLOCK + all_cents * _CENT).cast(MONEY_TOTAL)
 
 
 def to_money(total: Column | str) -> Column:

@@ -61,7 +61,7 @@ def laid_out(data: LabelledRows, size: int) -> DataFrame:
     same. A fit makes hundreds of passes, so small inputs get few partitions: a pass is quickest
     when the work in one task equals the overhead of all tasks.
     """
-    partitions = math.ceil(max(math.sqrt(size / _ROWS_WORTH_A_TASK), size / MAX_ROWS_PER_TASK))
+    partitions = max(math.isqrt(size // _ROWS_WORTH_A_TASK), math.ceil(size / MAX_ROWS_PER_TASK))
     return data.rows.repartition(partitions, *data.key).sortWithinPartitions(*data.key)
 
 
@@ -103,5 +103,22 @@ def with_probability(
     return scored.withColumn(name, chance).drop("_vector", "_chances")
 
 
+def with_all_probabilities(
+    test: DataFrame, training: LabelledRows, seed: int
+) -> tuple[DataFrame, list[str]]:
+    """Fit the four classifiers and give `test` a column of chances for each; also their names.
+
+    If there is no row to train on, no row is tested.
+    """
+    estimators = all_classifiers(seed)
+    names = [type(estimator).__name__ for estimator in estimators]
+    models = fit_classifiers(estimators, training)
+    if None in models:
+        test = test.limit(0)
+    for name, model in zip(names, models):
+        test = with_probability(test, model, training.features, name)
+    return test, names
+
+
 def predicted_label(probability: Column) -> Column:
     return (probability > DECISION_THRESHOLD).cast("int")

@@ -10,7 +10,7 @@ import itertools
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -185,11 +185,22 @@ class Vocabulary:
 
 
 def _numbers(columns: Sequence[str], nulls: NullPolicy) -> Column:
-    fillers = {"zero": "0d", "skip": "0d", "error": "raise_error('Feature {} is null')"}
-    if nulls not in fillers:
-        raise ValueError(f"nulls must be one of {sorted(fillers)}, not {nulls!r}")
-    items = [f"coalesce(double(`{name}`), {fillers[nulls].format(name)})" for name in columns]
-    return F.expr(f"array({', '.join(items)})")
+    """The columns as one array of doubles without nulls.
+
+    `transform` also keeps the encoding from being fused with the scan. Fused, the generated method
+    is longer than the 8,000 bytes that the JVM compiles, and runs several times slower.
+    """
+    if nulls not in get_args(NullPolicy):
+        raise ValueError(f"nulls must be one of {get_args(NullPolicy)}, not {nulls!r}")
+
+    def filled(number: Column, index: Column) -> Column:
+        if nulls != "error":
+            return F.coalesce(number, F.lit(0.0))
+        name = array_literal(columns, "string")[index]
+        return F.coalesce(number, F.raise_error(F.format_string("Feature %s is null", name)))
+
+    items = ", ".join(f"double(`{name}`)" for name in columns)
+    return F.transform(F.expr(f"array({items})"), filled)
 
 
 def distinct_names(names: Iterable[str]) -> list[str]:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import rows_per_key
 from lendlake.operators.numbering import repeat_rows, with_running_total
-from lendlake.session import shuffle_partitions
-from lendlake.sources.scratch import materialize
+from lendlake.session import map_concurrently, shuffle_partitions
+from lendlake.sources.scratch import materialize, materialize_all
 
 ROW_NO = "row_no"
 MAX_ROWS_PER_KEY = 250_000
@@ -100,28 +100,25 @@ def spread_numbered_join(
     """
     sides = [side.where(F.isnotnull(key)) for side in sides]
     sizes = materialize(_sizes([base, *sides], key))
-    sized = materialize(_attach(base, sizes, key))
-    busy_keys = materialize(sizes.where(F.col("_rows") > max_rows).select(F.col("_key").alias(key)))
-    busy_groups = materialize(
-        sized.groupBy(group)
-        .agg(F.greatest(F.max("_rows"), F.sum("_fan_out")).alias("_rows"))
-        .where(F.col("_rows") > max_rows)
-        .select(group)
+    too_many = F.col("_rows") > max_rows
+    sized, busy_keys = materialize_all(
+        _attach(base, sizes, key), sizes.where(too_many).select(F.col("_key").alias(key))
     )
+    group_rows = F.greatest(F.max("_rows"), F.sum("_fan_out")).alias("_rows")
+    busy_groups = materialize(sized.groupBy(group).agg(group_rows).where(too_many).select(group))
 
-    calm = numbered_join(
-        materialize(base.join(busy_groups, group, "left_anti").select(base.columns)),
-        [side.join(busy_keys, key, "left_anti") for side in sides],
-        key,
-        group,
-        unique_groups=unique_groups,
-    )
+    calm_sides = [side.join(busy_keys, key, "left_anti") for side in sides]
     if busy_groups.isEmpty():
-        return calm
+        return numbered_join(base, calm_sides, key, group, unique_groups=unique_groups)
 
-    busy_base = materialize(sized.join(busy_groups, group, "left_semi").select(sized.columns))
-    needed_keys = materialize(busy_base.select(key).distinct())
-    busy_sides = [side.join(needed_keys, key, "left_semi") for side in sides]
+    in_busy_groups = sized.join(busy_groups, group, "left_semi").select(sized.columns)
+    calm_base, busy_base, needed_keys = materialize_all(
+        base.join(busy_groups, group, "left_anti").select(base.columns),
+        in_busy_groups,
+        in_busy_groups.select(key).distinct(),
+    )
+    calm = numbered_join(calm_base, calm_sides, key, group, unique_groups=unique_groups)
+    busy_sides = materialize_all(*(side.join(needed_keys, key, "left_semi") for side in sides))
     busy = _salted_join(busy_base, busy_sides, key, group, max_rows)
     return calm.unionByName(busy.select(calm.columns))
 
@@ -151,13 +148,12 @@ def _salted_join(
     Copies of a row travel as one row with a count. For each key, the frame with the most distinct
     rows is dealt out over the key's cells, and the other frames go to every cell.
     """
-    frames = [
-        _distinct_in_order(base, 0, key, within=group, weight=F.col("_fan_out")),
-        *(
-            _distinct_in_order(side, index, key, within=key, weight=F.lit(1))
-            for index, side in enumerate(sides, start=1)
-        ),
-    ]
+
+    def prepared(index: int) -> DataFrame:
+        within, weight = (key, F.lit(1)) if index else (group, F.col("_fan_out"))
+        return materialize(_distinct_in_order([base, *sides][index], index, key, within, weight))
+
+    frames = map_concurrently(base.sparkSession, prepared, range(1 + len(sides)))
     largest = F.array_max("_counts")
     layout = materialize(
         _sizes(frames, key).select(

@@ -1,4 +1,4 @@
-"""Confusion matrices, the scores that follow from them, and outcomes by band of probability."""
+"""Confusion matrices and their scores, ranking quality, and outcomes by band of probability."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.numbering import with_running_total
+
 # The cells of a confusion matrix by actual and predicted label.
 CELLS = {"cm_00": (0, 0), "cm_01": (0, 1), "cm_10": (1, 0), "cm_11": (1, 1)}
 
@@ -51,6 +53,31 @@ def with_scores(matrices: DataFrame) -> DataFrame:
     )
 
 
+def ranking_scores(rows: DataFrame, group: str, label: str, probability: str) -> DataFrame:
+    """For each group: `row_count`, `positives`, the exact `roc_auc`, and the `brier_score`.
+
+    The area under the ROC curve is the chance that a row with label 1 outranks one with label 0,
+    ties counting half; it is null unless both occur. Rows are counted by probability, and each
+    count meets only the running total of the zeros below it, so no pairs are formed.
+    """
+    levels = rows.groupBy(group, F.col(probability).alias("level")).agg(
+        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")
+    )
+    level, ones, zeros = F.col("level"), F.col("ones"), F.col("zeros")
+    outranked = F.sum(ones * (F.col("zeros_below") + zeros / 2))
+    squared_error = F.sum(ones * (1 - level) ** 2 + zeros * level**2)
+    return (
+        with_running_total(levels, group, ["level"], zeros, "zeros_below")
+        .groupBy(group)
+        .agg(
+            F.sum(ones + zeros).alias("row_count"),
+            F.sum(ones).alias("positives"),
+            F.try_divide(outranked, F.sum(ones).cast("double") * F.sum(zeros)).alias("roc_auc"),
+            (squared_error / F.sum(ones + zeros)).alias("brier_score"),
+        )
+    )
+
+
 def probability_bands(rows: DataFrame, label: str, probability: str, bands: int) -> DataFrame:
     """Outcomes in equally wide bands of modelled probability, and the effect of a cut at each.
 

@@ -1,6 +1,6 @@
 """Every row's nearest other rows by Euclidean distance, without comparing all pairs.
 
-1. Of rows with equal vectors only the first few are searched, so copies cannot crowd a cell.
+1. Of many rows with equal vectors only the first few are searched, so copies cannot crowd a cell.
 2. Space is cut into cells of a few thousand points. Tasks choose the cuts from samples.
 3. Each cell finds its points' neighbours among themselves. That bounds how far away a point's true
    neighbours can be.
@@ -27,7 +27,7 @@ from lendlake.operators import cells
 from lendlake.operators.cells import Cuts, as_lists, as_matrix, cut_sample, nearest
 from lendlake.operators.joins import union_all
 from lendlake.session import shuffle_partitions
-from lendlake.sources.scratch import materialize, small_table
+from lendlake.sources.scratch import checkpointed, materialize, small_table
 
 # Tasks receive the array helpers with their closures, so executors need not have the package.
 cloudpickle.register_pickle_by_value(cells)
@@ -39,6 +39,10 @@ VISITORS_PER_TASK = 50_000
 # Cells grow rather than multiply beyond about this number, which bounds the broadcast tree of cuts.
 MAX_CELLS = 2**20
 
+# Up to this many copies of a vector cost less to search than to set aside.
+_COPIES_SEARCHED = 64
+_MAX_BROADCAST_VALUES = 1_000_000
+
 _MIN_CELLS = 16
 _SAMPLES_PER_CELL = 64
 _SAMPLES_PER_TASK = 16_384
@@ -68,12 +72,18 @@ def nearest_neighbours(
     """
     if not 0 < reach <= 1:
         raise ValueError(f"reach must be above 0 and at most 1, not {reach}")
-    rows = rows.select(F.struct(*key).alias("id"), F.col(features).alias("vector"))
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    firsts = materialize(rows.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 2))
-    searched = F.col("copy_no") <= count + 1
-    point_count, crowded_vectors = firsts.agg(F.count_if(searched), F.count_if(~searched)).first()
-    points = firsts.where(searched).drop("copy_no")
+    vector = F.col(features).cast("array<double>")
+    points = checkpointed(rows.select(F.struct(*key).alias("id"), vector.alias("vector")))
+    point_count, most_copies = (
+        points.groupBy(F.xxhash64("vector"))
+        .count()
+        .selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))")
+        .first()
+    )
+    candidates = []
+    if most_copies > _COPIES_SEARCHED:
+        points, among_copies = _set_copies_aside(points, count)
+        point_count, candidates = points.count(), [among_copies]
 
     cell_size = max(
         min(points_per_cell, math.ceil(point_count / _MIN_CELLS)),
@@ -81,13 +91,11 @@ def nearest_neighbours(
         _SAMPLES_PER_CELL,
     )
     cuts = _cut_space(points, point_count, cell_size, least=count + 1)
-    homes = materialize(_search_own_cells(points, cuts, count, reach))
-    candidates = [
+    homes = checkpointed(_search_own_cells(points, cuts, count, reach))
+    candidates += [
         homes.select("id", F.inline("found")),
         _search_other_cells(homes, count, visitors_per_task),
     ]
-    if crowded_vectors:
-        candidates.append(_among_copies(rows, firsts, count))
 
     best_first = Window.partitionBy("id").orderBy("distance", "neighbour")
     return (
@@ -103,18 +111,27 @@ def nearest_neighbours(
     )
 
 
-def _among_copies(rows: DataFrame, firsts: DataFrame, count: int) -> DataFrame:
-    """The neighbours of the copies that were not searched: the first rows with their vector."""
+def _set_copies_aside(points: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The first few points with each vector, and the neighbours of the rest, which are those.
+
+    Each task keeps only its own first few of a vector before the shuffle for the window.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("hash", "vector").orderBy("id"))
+    points = points.withColumn("hash", F.xxhash64("vector"))
+    firsts = checkpointed(points.withColumn("copy_no", copy_no).where(f"copy_no <= {count + 2}"))
     crowded = materialize(
-        firsts.groupBy("vector")
+        firsts.groupBy("hash", "vector")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .where(F.size("ids") > count + 1)
     )
-    return (
-        rows.join(crowded, "vector")
+    [values] = crowded.agg(F.zeroifnull(F.sum(F.size("vector") + F.size("ids")))).first()
+    strategy = "broadcast" if values <= _MAX_BROADCAST_VALUES else "merge"
+    among_copies = (
+        points.join(crowded.hint(strategy), ["hash", "vector"])
         .where(F.col("id") > F.col("ids")[count])
         .selectExpr("id", f"explode(slice(ids, 1, {count})) AS neighbour", "0d AS distance")
     )
+    return firsts.where(f"copy_no <= {count + 1}").select("id", "vector"), among_copies
 
 
 def _with_cell(points: DataFrame, cuts: Broadcast) -> DataFrame:

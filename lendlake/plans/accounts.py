@@ -24,26 +24,28 @@ PARTIAL_SUMMARY_SCHEMA = (
 _TEXT_FIGURES = ("unemployment_rate_95", "no_crimes_95")
 
 
-def _signed_amount() -> Column:
-    """Credits are positive. Every other type, even an unknown or missing one, is a debit."""
-    return F.when(codes.is_code("type", codes.CREDIT), F.col("amount")).otherwise(-F.col("amount"))
+def _decoded(trans: DataFrame) -> DataFrame:
+    """Add `actual_amount`, and a true or false column for each code that is counted.
 
-
-def _code_flags() -> dict[str, Column]:
-    features = {"type": codes.TYPE_FEATURES, "operation": codes.OPERATION_FEATURES}
-    return {
-        name: codes.is_code(column, code)
-        for column, names in features.items()
-        for code, name in names.items()
-    }
+    Credits are positive. Every other type, even an unknown or missing one, is a debit.
+    """
+    types = codes.code_flags("type", codes.TRANSACTION_TYPES)
+    operations = codes.code_flags("operation", codes.OPERATION_FEATURES)
+    amount = F.col("amount")
+    return trans.withColumns(
+        {
+            "actual_amount": F.when(types[codes.CREDIT], amount).otherwise(-amount),
+            **{name: types[code] for code, name in codes.TYPE_FEATURES.items()},
+            **{name: operations[code] for code, name in codes.OPERATION_FEATURES.items()},
+        }
+    )
 
 
 def trans_signed_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Each transaction's signed amount, and 0/1 indicators of its type and operation."""
-    flags = [flag.cast("int").alias(name) for name, flag in _code_flags().items()]
-    return open_bank(spark, source).trans.select(
-        "trans_id", "account_id", _signed_amount().alias("actual_amount"), *flags
-    )
+    flags = [f"int({name}) AS {name}" for name in CODE_COUNTS]
+    decoded = _decoded(open_bank(spark, source).trans)
+    return decoded.selectExpr("trans_id", "account_id", "actual_amount", *flags)
 
 
 def partial_summaries(trans: DataFrame, *by: str) -> DataFrame:
@@ -52,12 +54,16 @@ def partial_summaries(trans: DataFrame, *by: str) -> DataFrame:
     All figures are sums or minima, so each task reduces its rows before the one shuffle, and an
     account with a third of all transactions costs no more than any other.
     """
-    return trans.groupBy("account_id", *by).agg(
-        F.count("*").alias("num_trans"),
-        money_total(_signed_amount()).alias("signed_total"),
-        F.min("balance").alias("min_balance"),
-        *(F.count_if(flag).alias(name) for name, flag in _code_flags().items()),
-        F.count("bank").alias("partner_trans"),
+    return (
+        _decoded(trans)
+        .groupBy("account_id", *by)
+        .agg(
+            F.count("*").alias("num_trans"),
+            money_total(F.col("actual_amount")).alias("signed_total"),
+            F.min("balance").alias("min_balance"),
+            *(F.expr(f"count_if({name}) AS {name}") for name in CODE_COUNTS),
+            F.count("bank").alias("partner_trans"),
+        )
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,16 +92,15 @@ def unknown_code_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The code values that the feature and label rules do not know, and so send to a default."""
     bank = open_bank(spark, source)
 
-    def among(column: str, *known: str | None) -> Column:
-        spelled = F.lower(column).isin([code.lower() for code in known if code is not None])
-        return F.coalesce(spelled, F.lit(None in known))
+    def among(column: str, known: Collection[str | None]) -> Column:
+        return F.isnotnull(codes.code_index(column, known))
 
     known_values = {
-        ACCOUNT: {"frequency": among("frequency", *codes.STATEMENT_FREQUENCIES)},
-        ORDER: {"k_symbol": among("k_symbol", *codes.ORDER_PURPOSES)},
+        ACCOUNT: {"frequency": among("frequency", codes.STATEMENT_FREQUENCIES)},
+        ORDER: {"k_symbol": among("k_symbol", codes.ORDER_PURPOSES)},
         TRANS: {
-            "type": among("type", codes.CREDIT, codes.WITHDRAWAL, codes.CASH_WITHDRAWAL),
-            "operation": among("operation", *codes.OPERATION_FEATURES),
+            "type": among("type", codes.TRANSACTION_TYPES),
+            "operation": among("operation", codes.OPERATION_FEATURES),
         },
         LOAN: {"status": F.isnotnull(codes.default_label(F.col("status")))},
     }

@@ -17,8 +17,6 @@ from lendlake.plans.model_frame import feature_roles
 from lendlake.plans.reports import DEFAULT_YEAR
 from lendlake.sources.bank import Bank, Source, open_bank
 
-OWNER = "OWNER"
-
 
 def _labelled_loans(bank: Bank) -> DataFrame:
     labelled = bank.loan.withColumn(LABEL, codes.default_label(F.col("status")))
@@ -99,7 +97,7 @@ def default_rate_by_borrower(
     cards = bank.card.where("type IS NOT NULL").selectExpr("disp_id", "true AS has_card").distinct()
     groups = ["gender", "age_group", "card_type"]
     owned_accounts = (
-        bank.relationship.where(codes.is_code("type", OWNER))
+        bank.relationship.where(codes.is_owner("type"))
         .join(cards, "disp_id", "left")
         .join(clients, "client_id")
         .withColumn("card_type", codes.card_holding(F.col("has_card")))

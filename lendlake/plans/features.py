@@ -29,9 +29,8 @@ from lendlake.plans.accounts import (
     account_district_features,
     account_trans_rollup,
 )
-from lendlake.session import map_concurrently
 from lendlake.sources.bank import Bank, Source, open_bank
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, materialize_all
 
 ROW_KEY = ("loan_id", ROW_NO)
 LABEL = "defaulter"
@@ -161,7 +160,7 @@ def _stored_sides(bank: Bank, matches: DataFrame, crowding: Crowding, max_rows:
         _of_accounts(rows, bank.account) for rows in (bank.order, bank.relationship, matches)
     )
     sides = _sides(bank.replacing(order=orders, relationship=rights), matches, crowding, max_rows)
-    return _Sides(*map_concurrently(matches.sparkSession, materialize, sides))
+    return _Sides(*materialize_all(*sides))
 
 
 def _join_loans(loans: DataFrame, sides: _Sides, crowding: Crowding, max_rows: int) -> DataFrame:
@@ -200,7 +199,8 @@ def loan_feature_table(
     """
     bank = open_bank(spark, source)
     matches = amount_candidates(bank).where(F.lit(match_amounts))
-    crowding = Crowding.measure("account_id", **_loan_keys(bank.loan), **_record_keys(bank, matches))
+    keyed = _loan_keys(bank.loan) | _record_keys(bank, matches)
+    crowding = Crowding.measure("account_id", **keyed)
     if crowding.worst_case <= max_rows_per_key:
         borrowers, prepare = _of_accounts(bank.account, bank.loan), _sides
     else:

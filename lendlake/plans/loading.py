@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendlake.functions import delimited
 from lendlake.operators.joins import union_all
@@ -19,12 +20,13 @@ from lendlake.sources.export import (
     accepted_rows,
     fields_of,
     has_field_count,
+    layout_in_header,
     open_export,
     rejected_lines,
 )
 from lendlake.sources.schemas import TABLES, TableSpec
 from lendlake.sources.scratch import materialize, small_table
-from lendlake.sources.workspace import Workspace
+from lendlake.sources.workspace import TABLE_FOLDER, Workspace
 
 QUARANTINE = "quarantine"
 WHOLE_EXPORT = "export"
@@ -35,27 +37,35 @@ def load_tables(
     workspace: Workspace,
     specs: Sequence[TableSpec] = TABLES,
     quarantine: str = WHOLE_EXPORT,
+    by_header: bool = False,
 ) -> None:
     """Replace each table with the loadable lines of its file, and quarantine the other lines.
 
     Nothing is shuffled or deduplicated. Each write pushes its file's name down to the scan.
     """
-
-    def write(spec: TableSpec | None) -> None:
-        if spec is None:
-            workspace.write_table(quarantine, rejected_lines(lines, *specs), QUARANTINE)
-        else:
-            workspace.write_table(spec.loaded_name, accepted_rows(lines, spec))
-
-    map_concurrently(workspace.spark, write, [None, *specs], limit=len(specs) + 1)
+    layouts = [layout_in_header(lines, spec) for spec in specs] if by_header else specs
+    outputs = [(quarantine, rejected_lines(lines, *layouts), QUARANTINE)]
+    for spec, layout in zip(specs, layouts):
+        rows = accepted_rows(lines, layout).to(StructType.fromDDL(spec.schema))
+        outputs.append((spec.loaded_name, rows, TABLE_FOLDER))
+    map_concurrently(
+        workspace.spark, lambda output: workspace.write_table(*output), outputs, len(outputs)
+    )
 
 
 def load_bank_export(
-    spark: SparkSession, source: ExportSource, output_dir: str | None = None
+    spark: SparkSession,
+    source: ExportSource,
+    output_dir: str | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Load all eight files, and report each stored table's rows, keys, nulls and rejected lines."""
+    """Load all eight files, and report each stored table's rows, keys, nulls and rejected lines.
+
+    Columns are taken by position. With `by_header` they are found by their titles instead, in any
+    order and among any others, except in the district file, whose titles mean nothing.
+    """
     workspace = Workspace(spark, output_dir)
-    load_tables(open_export(spark, source), workspace)
+    load_tables(open_export(spark, source), workspace, by_header=by_header)
 
     bank = Bank.from_workspace(workspace)
     per_row = union_all(

@@ -10,12 +10,7 @@ from pyspark.ml.feature import MinMaxScaler, StandardScaler
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.classifiers import (
-    all_classifiers,
-    fit_classifiers,
-    predicted_label,
-    with_probability,
-)
+from lendlake.operators.classifiers import predicted_label, with_all_probabilities
 from lendlake.operators.encoding import FEATURES
 from lendlake.operators.metrics import CELLS, confusion_matrices, with_scores
 from lendlake.operators.resampling import LabelledRows, in_training, oversample, smote, undersample
@@ -33,7 +28,7 @@ from lendlake.plans.training_sets import (
 )
 from lendlake.session import map_concurrently
 from lendlake.sources.bank import Source
-from lendlake.sources.scratch import materialize, small_table
+from lendlake.sources.scratch import checkpointed, small_table
 from lendlake.sources.workspace import Workspace
 
 SCORES = "scores"
@@ -67,16 +62,9 @@ def _test_classifiers(training: LabelledRows, test: DataFrame, seed: int) -> lis
 
     A dataset so small that no row is left to train on is not tested, which leaves its scores null.
     """
-    estimators = all_classifiers(seed)
-    models = fit_classifiers(estimators, training)
-    if None in models:
-        test = test.limit(0)
-    predictions = {}
-    for estimator, model in zip(estimators, models):
-        name = type(estimator).__name__
-        test = with_probability(test, model, FEATURES, name)
-        predictions[name] = predicted_label(F.col(name))
-    return confusion_matrices(test, F.col(LABEL), predictions, "model").collect()
+    scored, names = with_all_probabilities(test, training, seed)
+    predictions = {name: predicted_label(F.col(name)) for name in names}
+    return confusion_matrices(scored, F.col(LABEL), predictions, "model").collect()
 
 
 def _run_grid(
@@ -165,7 +153,7 @@ def model_grid_without_leakage(
         if dataset in REBALANCED:
             _, resample, key = REBALANCED[dataset]
             balanced = resample(training, resampling_seed).select(*key, LABEL, FEATURES)
-            training = replace(training, rows=materialize(balanced), key=key)
+            training = replace(training, rows=checkpointed(balanced), key=key)
         if dataset in TRANSFORMED:
             transform = TRANSFORMED[dataset](training.rows, FEATURES)
             training, test = replace(training, rows=transform(training.rows)), transform(test)

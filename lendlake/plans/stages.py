@@ -42,6 +42,7 @@ class RunSettings:
     resampling_seed: int = RESAMPLING_SEED
     split_seed: int = SPLIT_SEED
     model_seed: int = MODEL_SEED
+    by_header: bool = False
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,11 @@ def bank_stages(source: ExportSource, workspace: Workspace, settings: RunSetting
     def tables() -> Bank:
         return Bank.from_workspace(workspace)
 
+    def load() -> None:
+        load_tables(open_export(spark, source), workspace, by_header=settings.by_header)
+
     return [
-        Stage(
-            "load",
-            lambda: load_tables(open_export(spark, source), workspace),
-            lambda: list(map(tables().table, TABLES)),
-        ),
+        Stage("load", load, lambda: list(map(tables().table, TABLES))),
         Stage(
             "features",
             lambda: TrainingSets.write(tables(), workspace, settings.resampling_seed),
@@ -183,13 +183,15 @@ def run_all_stages(
     resampling_seed: int = RESAMPLING_SEED,
     split_seed: int = SPLIT_SEED,
     model_seed: int = MODEL_SEED,
+    by_header: bool = False,
     resume: bool = False,
 ) -> DataFrame:
     """Run everything from the raw export to the 28 model scores, and return the stored scores.
 
     A second run replaces every output. With `resume`, a stopped run skips its finished stages.
+    `by_header` finds the columns of the export by their titles instead of their positions.
     """
     workspace = Workspace(spark, output_dir)
-    settings = RunSettings(current_year, resampling_seed, split_seed, model_seed)
+    settings = RunSettings(current_year, resampling_seed, split_seed, model_seed, by_header)
     run_stages(bank_stages(source, workspace, settings), workspace, settings, resume=resume)
     return workspace.read_table(SCORE_TABLE)

@@ -15,7 +15,7 @@ from lendlake.plans.features import LABEL, ROW_KEY
 from lendlake.plans.model_frame import LABEL_COLUMN, VOCABULARIES, ModelFrame, flat_columns, flatten
 from lendlake.session import map_concurrently
 from lendlake.sources.bank import Source
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import checkpointed
 from lendlake.sources.workspace import Workspace
 
 RESAMPLING_SEED = 42
@@ -132,7 +132,7 @@ class TrainingSets:
             .count()
             .withColumn("content", F.xxhash64(FEATURES, LABEL))
         )
-        rows = materialize(repeat_rows(distinct, "count", "copy_no").drop("count"))
+        rows = checkpointed(repeat_rows(distinct, "count", "copy_no").drop("count"))
         return LabelledRows(rows, ("content", "copy_no"), LABEL, FEATURES)
 
 

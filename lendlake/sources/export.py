@@ -1,10 +1,11 @@
 """The bank's export: lines of eight delimited files, told apart into typed rows and rejects.
 
-The functions on lines only filter and project, so they serve batches and streams alike.
+Accepting and rejecting lines only filters and projects, so it serves batches and streams alike.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from functools import reduce
 
@@ -92,6 +93,20 @@ def read_export_files(
     )
 
 
+def layout_in_header(lines: DataFrame, spec: TableSpec) -> TableSpec:
+    """The layout that the header of the table's file declares. All its chunks must agree."""
+    if not spec.titled:
+        return spec
+    is_header = (F.col("file_name") == spec.file_name) & (F.col("line_no") == HEADER_LINE_NO)
+    headers = lines.where(is_header).select("line").distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The chunks of {spec.file_name} have different headers")
+    if not headers:
+        return spec
+    [titles] = csv.reader([headers[0].line or ""], delimiter=spec.separator)
+    return spec.laid_out_as(titles)
+
+
 def accepted_rows(lines: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
     """One typed row for each loadable line of the table's file, plus the `keep` columns."""
     line, fields = F.col("line"), F.col("fields")

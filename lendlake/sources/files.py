@@ -26,19 +26,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
-
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._name)
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
-
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
@@ -58,6 +48,22 @@ class Location:
             raise FileExistsError(self._name)
 
 
+class NewFolder(Location):
+    """A folder that is created here and now. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
 class Journal:
     """A durable list of JSON records, one numbered file each, to which one writer appends."""
 

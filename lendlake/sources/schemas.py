@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """One table: its columns in file order, the first being the key, and how it is exported."""
+    """One table: its columns in file order, and how it is exported.
+
+    The key is the first column unless `keyed_by` names another. `titled` says whether the file's
+    header holds the names of the columns, and `optional` which of them a file may do without.
+    """
 
     name: str
     schema: str
     separator: str = ";"
     loaded_as: str | None = None
+    keyed_by: str | None = None
+    titled: bool = True
+    optional: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -21,7 +29,7 @@ class TableSpec:
 
     @property
     def key(self) -> str:
-        return next(iter(self.types))
+        return self.keyed_by or next(iter(self.types))
 
     @property
     def book_name(self) -> str:
@@ -38,6 +46,18 @@ class TableSpec:
         """The name under which the loader stores the table."""
         return self.loaded_as or self.name
 
+    def laid_out_as(self, titles: Sequence[str]) -> TableSpec:
+        """The layout of a file with these column titles. Those that the table lacks are text."""
+        types = self.types
+        for name in types:
+            if titles.count(name) > 1 or name not in (*titles, *self.optional):
+                raise ValueError(f"The header of {self.file_name} must name {name} exactly once")
+        columns = [
+            f"{title} {types[title]}" if title in types else f"unused_{position} string"
+            for position, title in enumerate(titles)
+        ]
+        return replace(self, schema=", ".join(columns), keyed_by=self.key)
+
 
 # The two figures for 1995 are text, because they hold '?' where the value is unknown.
 DISTRICT = TableSpec(
@@ -48,6 +68,7 @@ DISTRICT = TableSpec(
     "avg_salary bigint, unemployment_rate_95 string, unemployment_rate_96 double, "
     "entrepreneurs_per_1000_inhabitants bigint, no_crimes_95 string, no_crimes_96 bigint",
     separator=",",
+    titled=False,
 )
 CLIENT = TableSpec("client", "client_id bigint, district_id bigint, birth_number bigint")
 ACCOUNT = TableSpec(
@@ -74,6 +95,7 @@ TRANS = TableSpec(
     "trans",
     "trans_id bigint, account_id bigint, date bigint, type string, operation string, "
     "amount double, balance double, bank string, memo string",
+    optional=("memo",),
 )
 
 TABLES = (DISTRICT, CLIENT, ACCOUNT, RELATIONSHIP, CARD, LOAN, ORDER, TRANS)

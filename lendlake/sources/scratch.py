@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lendlake.sources.files import Location, child
+from lendlake.session import map_concurrently
+from lendlake.sources.files import NewFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,12 +45,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_path(spark, "scratch")
-    Location(spark, folder).make_temporary_folder()
+    NewFolder(spark, folder).remove_at_exit()
     table = child(folder, "rows")
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several frames side by side."""
+    return map_concurrently(frames[0].sparkSession, materialize, frames)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows that are mostly vectors, which Parquet would encode item by item.
+
+    The rows keep their partitions and order. The optimizer does not learn their size and takes a
+    vector for a single number, so a join with them must name its strategy.
+    """
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows, sent as Arrow so that it needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.sources.files import Journal, Location, child
+from lendlake.sources.files import Journal, NewFolder, child
 from lendlake.sources.scratch import small_table
 
 SMALL_TABLE_BYTES = 128 * 2**20
 
+# How long a replaced folder stays for the queries that are still reading it.
+RETENTION_SECONDS = 6 * 3600
+
 
 class UpsertTable:
     """A keyed table for one writer, kept as immutable Parquet folders and a journal.
@@ -27,6 +32,9 @@ class UpsertTable:
     A small table is rewritten by every upsert. A large one must not be rewritten for each small
     batch, so a folder is only rewritten once the newer ones have grown to its size, and reading
     merges the few that are live. Each row is thus rewritten a logarithmic number of times.
+
+    A writer that keeps running removes the folders that it wrote itself, once they have been out of
+    use for `retention_seconds`. Those of earlier runs are left alone.
     """
 
     def __init__(
@@ -36,15 +44,19 @@ class UpsertTable:
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         small_bytes: int = SMALL_TABLE_BYTES,
+        retention_seconds: float = RETENTION_SECONDS,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema if isinstance(schema, str) else schema.toDDL()
         self._merge = merge
         self._small_bytes = small_bytes
+        self._retention_seconds = retention_seconds
+        self._written: dict[str, NewFolder] = {}
+        self._retired: deque[tuple[float, NewFolder]] = deque()
 
     def read(self) -> DataFrame:
-        """The current rows, one per key. Later upserts do not change the returned DataFrame."""
+        """The current rows, one per key, as a snapshot that lasts for the retention time."""
         folders = self.live_folders()
         rows = self._read(self._spark, folders)
         return self._merge(rows) if len(folders) > 1 else rows
@@ -65,14 +77,24 @@ class UpsertTable:
         rewritten = [self._data_folder(name) for name, _ in parts[kept:]]
         name = f"{len(journal):010d}-{uuid.uuid4().hex}"
         merged = self._merge(rows.unionByName(self._read(rows.sparkSession, rewritten)))
-        merged.write.parquet(self._data_folder(name))
+        path = self._data_folder(name)
+        self._written[path] = NewFolder(self._spark, path)
+        merged.write.mode("append").parquet(path)
 
-        size = Location(self._spark, self._data_folder(name)).size_in_bytes()
-        journal.append(
-            {"parts": [*parts[:kept], [name, size]], "applied": _with_batch(applied, batch_id)}
-        )
+        live = [*parts[:kept], [name, self._written[path].size_in_bytes()]]
+        journal.append({"parts": live, "applied": _with_batch(applied, batch_id)})
+        self._retire(rewritten)
         return True
 
+    def _retire(self, paths: list[str]) -> None:
+        """Note that folders went out of use, and remove own ones that did so long enough ago."""
+        now = time.monotonic()
+        own = [path for path in paths if path in self._written]
+        self._retired.extend((now, self._written.pop(path)) for path in own)
+        while self._retired and now - self._retired[0][0] >= self._retention_seconds:
+            _, folder = self._retired.popleft()
+            folder.remove()
+
     def _parts_to_keep(self, sizes: list[int]) -> int:
         """How many of the oldest parts are each large, and larger than all later ones together."""
         for index, size in enumerate(sizes):

@@ -12,6 +12,8 @@ from lendlake.sources.scratch import new_path
 
 log = logging.getLogger(__name__)
 
+TABLE_FOLDER = "tables"
+
 # RFC 4180 text with a header. Spaces around a value are part of it.
 _CSV_FORMAT = {
     "header": True,
@@ -36,15 +38,15 @@ class Workspace:
         return child(self.root, kind, name)
 
     def has_table(self, name: str) -> bool:
-        return Location(self.spark, self.path("tables", name)).exists()
+        return Location(self.spark, self.path(TABLE_FOLDER, name)).exists()
 
-    def write_table(self, name: str, rows: DataFrame, kind: str = "tables") -> DataFrame:
+    def write_table(self, name: str, rows: DataFrame, kind: str = TABLE_FOLDER) -> DataFrame:
         """Replace a Parquet table and return its rows as stored."""
         self._replace(kind, name, rows.write.format("parquet"))
         return self.read_table(name, rows.schema, kind)
 
     def read_table(
-        self, name: str, schema: StructType | str | None = None, kind: str = "tables"
+        self, name: str, schema: StructType | str | None = None, kind: str = TABLE_FOLDER
     ) -> DataFrame:
         return self.spark.read.load(self.path(kind, name), "parquet", schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -64,14 +65,15 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last merged batch."""
-        rows = self._table().read()
+        rows = self._table.read()
         return self.publish(rows) if self.publish else rows
 
+    @cached_property
     def _table(self) -> UpsertTable:
         return UpsertTable(self.stream.sparkSession, self.folder, self.schema, self.merge)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._table().upsert(self.changes(batch, batch_id), batch_id):
+        if not self._table.upsert(self.changes(batch, batch_id), batch_id):
             # Stateful operators commit their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
 

@@ -118,7 +118,7 @@ def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> Liv
     def publish(rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: to_money(F.zeroifnull(name)) for name in sides})
 
-    credit = codes.is_code("type", codes.CREDIT).alias("credit")
+    credit = codes.is_credit("type").alias("credit")
     movements = trans.select("trans_id", "account_id", "date", "amount", credit)
     return LiveTable(
         without_nearby_copies(movements, "trans_id").dropDuplicates(["trans_id"]),

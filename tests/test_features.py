@@ -11,13 +11,14 @@ from lendlake.plans.accounts import account_district_features, account_trans_rol
 from lendlake.plans.features import AccountRecords, amount_matched_trans, loan_feature_table
 from lendlake.plans.history import loan_history_features
 from lendlake.plans.loan_level import loan_row_counts
-from lendlake.plans.model_frame import train_test_split
+from lendlake.plans.model_frame import loan_model_frame, train_test_split
 from tests.books import HUGE_IDS, awkward_tables, write_books
 from tests.support import (
     LARGE_SCALE_PLANS,
     assert_same_rows,
     expected,
     final_plan,
+    longest_generated_method,
     session_settings,
 )
 
@@ -45,6 +46,13 @@ def test_the_summary_reads_six_columns_and_shuffles_once(spark, small_books):
     assert "memo" not in plan and "trans_id" not in plan
 
 
+@pytest.mark.parametrize("settings", [{}, LARGE_SCALE_PLANS], ids=["small", "large"])
+@pytest.mark.parametrize("job", [account_trans_rollup, loan_feature_table, loan_model_frame])
+def test_hot_loops_are_short_enough_for_the_jvm_to_compile(spark, small_books, job, settings):
+    with session_settings(spark, settings):
+        assert longest_generated_method(job(spark, small_books)) < 8000
+
+
 def test_text_in_a_district_figure_fails_the_job(spark, tmp_path):
     district = [{"district_id": 1, "no_crimes_95": "many"}]
     books = write_books(tmp_path, district=district, account=[(1, 1)])

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 
 from lendlake.plans import loading
 from lendlake.plans.reports import clients_by_gender
-from lendlake.sources.export import accepted_rows, read_export_files, rejected_lines
+from lendlake.sources.bank import open_bank
+from lendlake.sources.export import (
+    accepted_rows,
+    layout_in_header,
+    read_export_files,
+    rejected_lines,
+)
 from lendlake.sources.schemas import CARD, CLIENT, EXPORT_LINES, ORDER, TABLES, TRANS
 from lendlake.sources.scratch import small_table
 from tests.books import as_line, awkward_tables, export_lines
@@ -115,6 +121,40 @@ def test_a_load_replaces_tables_and_quarantine_and_nothing_else(spark, tmp_path)
     assert dict(clients_by_gender(spark, str(tmp_path)).collect()) == {"WOMEN": 2, "MAN": 1}
 
 
+def test_columns_can_be_found_by_their_titles(spark, tmp_path):
+    files = {
+        "client.csv": ['"birth_number";"client_id";"district_id"', "706213;1;18", "450204;;1"],
+        "trans.csv": [
+            "trans_id;account_id;date;type;operation;amount;balance;k_symbol;bank;account",
+            '5;2;930101;"PRIJEM";;7.50;9.00;"SIPO";"AB";x',
+        ],
+        "district.csv": [",".join("ABCDEFGHIJKLMNOP"), "3,Aba,north" + ",1" * 13],
+    }
+    lines = small_table(spark, export_lines(files), EXPORT_LINES.schema)
+    loading.load_bank_export(spark, lines, tmp_path, by_header=True)
+    bank = open_bank(spark, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "tables" / "client")), [(1, 18, 706213)])
+    assert_same_rows(bank.trans, [(5, 2, 930101, "PRIJEM", None, 7.5, 9.0, "AB", None)])
+    assert_same_rows(bank.district.select("district_id", "region"), [(3, "north")])
+    rejects = spark.read.parquet(str(tmp_path / "quarantine" / "export"))
+    assert_same_rows(rejects.select("line", "reason"), [("450204;;1", "missing_key")])
+
+
+@pytest.mark.parametrize(
+    ("headers", "complaint"),
+    [
+        (["client_id;district_id"], "must name birth_number"),
+        (["client_id;client_id;district_id;birth_number"], "must name client_id"),
+        ([None], "must name client_id"),
+        (["client_id;district_id;birth_number", "client_id;birth_number;district_id"], "different"),
+    ],
+)
+def test_unclear_headers_are_refused(spark, headers, complaint):
+    rows = [(chunk, "client.csv", chunk, 1, header) for chunk, header in enumerate(headers)]
+    with pytest.raises(ValueError, match=complaint):
+        layout_in_header(small_table(spark, rows, EXPORT_LINES.schema), CLIENT)
+
+
 def test_parsing_needs_no_shuffle_and_no_python(spark, small_books):
     lines = spark.read.parquet(f"{small_books}/bank_export_lines.parquet")
     plan = final_plan(accepted_rows(lines, TRANS))

@@ -42,6 +42,8 @@ def _shapes() -> dict[str, np.ndarray]:
         "blob": blob,
         "a third are copies": np.where(rng.random((900, 1)) < 1 / 3, blob[0], blob),
         "groups of six and seven copies": np.repeat(blob[:120], [6, 7, 5, 1] * 30, axis=0),
+        "such groups beside a crowd": np.repeat(blob[:121], [6, 7, 5, 1] * 30 + [65], axis=0),
+        "the most copies that are searched": np.repeat(blob[:12], [64, 63, 1] * 4, axis=0),
         "lattice full of ties": rng.integers(0, 5, size=(900, 4)).astype(float),
         "tiny gaps beside huge values": blob * 1e-3 + rng.choice([0, 1e12], size=(900, 1)),
         "outliers": blob * np.where(rng.random((900, 6)) < 0.005, 1e9, 1),
@@ -60,6 +62,11 @@ def test_a_few_rows_find_all_the_others(spark, size):
     assert_exact(spark, np.arange(size * 2, dtype=float).reshape(size, 2) ** 2)
 
 
+def test_crowds_too_many_to_broadcast_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_BROADCAST_VALUES", 0)
+    assert_exact(spark, _shapes()["such groups beside a crowd"])
+
+
 def test_search_is_exact_with_several_cutting_passes_and_shared_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_SAMPLES_PER_TASK", 256)
     vectors = np.random.default_rng(4).normal(size=(4000, 3))

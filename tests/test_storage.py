@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from lendlake import Bank
 from lendlake.plans.reports import top_district_by_clients
 from lendlake.session import map_concurrently, shared_property
-from lendlake.sources.files import Journal
-from lendlake.sources.scratch import materialize, shared_folder, small_table
+from lendlake.sources.files import Journal, NewFolder
+from lendlake.sources.scratch import checkpointed, materialize, shared_folder, small_table
 from lendlake.sources.upsert_table import UpsertTable
 from tests.support import assert_same_rows
 
@@ -44,6 +45,19 @@ def test_materialized_rows_lie_in_the_shared_folder_and_outlive_their_source(spa
     assert all(folder in path for path in rows.inputFiles())
 
 
+def test_checkpointed_rows_keep_their_partitions_and_outlive_their_source(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "source"))
+    rows = checkpointed(spark.read.parquet(str(tmp_path / "source")).repartition(3, "id"))
+    shutil.rmtree(tmp_path / "source")
+    assert rows.count() == 10 and rows.rdd.getNumPartitions() == 3
+    assert list(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*/part-00002"))
+
+
+def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        NewFolder(spark, str(tmp_path))
+
+
 def test_a_journal_is_read_back_and_refuses_a_second_writer(spark, tmp_path):
     for number in range(11):
         journal = Journal(spark, str(tmp_path))
@@ -82,6 +96,22 @@ def test_a_large_table_is_not_rewritten_for_small_batches(spark, tmp_path):
     assert_same_rows(table.read().where("n > 1"), [("7", 31)])
 
 
+@pytest.mark.parametrize(("retention_seconds", "folders_left"), [(0, 2), (3600, 4)])
+def test_a_writer_removes_only_its_own_expired_folders(
+    spark, tmp_path, retention_seconds, folders_left
+):
+    row = small_table(spark, [("a", 1)], SCHEMA)
+    earlier_run = UpsertTable(spark, str(tmp_path), SCHEMA, add_up)
+    earlier_run.upsert(row, 0)
+    snapshot = earlier_run.read()
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, add_up, retention_seconds=retention_seconds)
+    for batch_id in (1, 2, 3):
+        table.upsert(row, batch_id)
+    assert len(list((tmp_path / "data").iterdir())) == folders_left
+    assert_same_rows(table.read(), [("a", 4)])
+    assert_same_rows(snapshot, [("a", 1)])
+
+
 def test_a_failed_upsert_leaves_the_table_intact_and_can_be_repeated(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, add_up)
     table.upsert(small_table(spark, [("a", 1)], SCHEMA), 0)
