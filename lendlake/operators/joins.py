@@ -16,6 +16,9 @@ from lendlake.sources.scratch import materialize
 
 SALTS = 4096
 
+# The most numbers, of eight bytes each, that a side of known size may hold to be broadcast.
+MAX_BROADCAST_VALUES = 4_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -36,6 +39,14 @@ def rows_per_key(keyed: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return tagged.groupBy("_key").agg(*counts)
 
 
+def of_known_size(side: DataFrame, values: int) -> DataFrame:
+    """A join side that holds `values` numbers: broadcast if they are few, else sorted and merged.
+
+    Left to itself, the optimizer goes by the size of files, in which vectors shrink a hundredfold.
+    """
+    return side.hint("broadcast" if values <= MAX_BROADCAST_VALUES else "merge")
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join a table that has one row per key, however many of `rows` share a key.
 

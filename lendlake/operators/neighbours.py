@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.draws import random_fraction
 from lendlake.operators import cells
 from lendlake.operators.cells import Cuts, as_lists, as_matrix, cut_sample, nearest
-from lendlake.operators.joins import union_all
+from lendlake.operators.joins import of_known_size, union_all
 from lendlake.session import shuffle_partitions
 from lendlake.sources.scratch import checkpointed, materialize, small_table
 
@@ -41,7 +41,6 @@ MAX_CELLS = 2**20
 
 # Up to this many copies of a vector cost less to search than to set aside.
 _COPIES_SEARCHED = 64
-_MAX_BROADCAST_VALUES = 1_000_000
 
 _MIN_CELLS = 16
 _SAMPLES_PER_CELL = 64
@@ -125,9 +124,8 @@ def _set_copies_aside(points: DataFrame, count: int) -> tuple[DataFrame, DataFra
         .where(F.size("ids") > count + 1)
     )
     [values] = crowded.agg(F.zeroifnull(F.sum(F.size("vector") + F.size("ids")))).first()
-    strategy = "broadcast" if values <= _MAX_BROADCAST_VALUES else "merge"
     among_copies = (
-        points.join(crowded.hint(strategy), ["hash", "vector"])
+        points.join(of_known_size(crowded, values), ["hash", "vector"])
         .where(F.col("id") > F.col("ids")[count])
         .selectExpr("id", f"explode(slice(ids, 1, {count})) AS neighbour", "0d AS distance")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.draws import random_bits, random_fraction, random_index
-from lendlake.operators.joins import union_all
+from lendlake.operators.joins import of_known_size, union_all
 from lendlake.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from lendlake.operators.numbering import repeat_rows, with_row_number
 from lendlake.session import shared_property, shuffle_partitions
@@ -158,12 +158,13 @@ def smote(
     choice = random_index(choices, seed, "smote neighbour", *key, "synthetic_no").cast("int")
     bases = _drawn_minority(data, seed, "smote base").join(partner_lists, list(key), "left")
     partners = minority.select(itself.alias("_partner"), F.col(features).alias("_target"))
+    [width] = minority.select(F.size(features) + len(key)).first()
 
     synthetic = (
         repeat_rows(bases, "_draws", "synthetic_no")
         .withColumn("_partner", F.coalesce(F.get("_partners", choice), itself))
         .withColumn("gap", random_fraction(seed, "smote gap", *key, "synthetic_no"))
-        .join(partners, "_partner")
+        .join(of_known_size(partners, data.balance.smaller * width), "_partner")
         .withColumn(features, F.zip_with(features, "_target", _step_towards))
         .select("*", "_partner.*")
     )
@@ -182,4 +183,5 @@ def _drawn_minority(data: LabelledRows, seed: int, purpose: str) -> DataFrame:
         .groupBy(random_index(balance.smaller, seed, purpose, "id").alias("_index"))
         .agg(F.count("*").alias("_draws"))
     )
+    hits = of_known_size(hits, balance.smaller * len(hits.columns))
     return data.indexed_minority.join(hits, "_index").drop("_index")

@@ -46,7 +46,7 @@ def application_model_scores(
     Each loan is one row. The models learn from the loans granted before `new_from` and score the
     others. The feature set 'at_application' sums up the transactions before a loan's day, and
     'with_hindsight' all of them, as the feature table does. The gap in `roc_auc` between the two is
-    what a model would lose if it were put to judging applications.
+    what a model would lose if it were put to assessing applications.
     """
     tables = _feature_sets(spark, open_bank(spark, source))
     old = is_old_loan(new_from)

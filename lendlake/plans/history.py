@@ -1,7 +1,7 @@
 """What was known about a loan's account when the loan was granted.
 
 The feature table sums up all of an account's transactions, including those that follow a default.
-That suits the watching of running loans. A model that is to judge applications must do without.
+That suits the watching of running loans. A model that is to assess applications must do without.
 """
 
 from __future__ import annotations

@@ -6,6 +6,8 @@ together. Repeated client and card rows count each time unless a report says oth
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,14 +71,16 @@ def approx_clients_per_district(
 ) -> DataFrame:
     """Rank all district names by an estimate of their distinct clients.
 
-    Tasks exchange one sketch per district instead of every client id. `relative_error` is the
-    standard deviation of an estimate. The ranking sorts only the one row of each district.
+    Tasks exchange only the smallest hashes of each district's client ids, which do not depend on
+    repeats or on the order of rows. `relative_error` bounds the standard deviation of an estimate.
+    The ranking sorts only the one row of each district.
     """
+    sketch = F.theta_sketch_agg("client_id", math.ceil(math.log2(relative_error**-2)))
     largest_first = Window.orderBy(F.desc("approx_clients"), F.asc_nulls_last("district_name"))
     return (
         _clients_by_district_name(open_bank(spark, source))
         .groupBy("district_name")
-        .agg(F.approx_count_distinct("client_id", relative_error).alias("approx_clients"))
+        .agg(F.theta_sketch_estimate(sketch).alias("approx_clients"))
         .withColumn("district_rank", F.row_number().over(largest_first))
     )
 

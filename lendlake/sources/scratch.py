@@ -60,7 +60,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """`materialize` for rows that are mostly vectors, which Parquet would encode item by item.
 
     The rows keep their partitions and order. The optimizer does not learn their size and takes a
-    vector for a single number, so a join with them must name its strategy.
+    vector for a single number, so a join with them needs a hint.
     """
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
     if not context.getCheckpointDir():

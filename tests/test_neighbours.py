@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from lendlake.operators import neighbours
+from lendlake.operators import joins, neighbours
 from lendlake.operators.cells import Cuts, cut_sample
 from lendlake.operators.neighbours import nearest_neighbours
 from lendlake.plans.training_sets import approx_minority_neighbours, minority_neighbours
@@ -63,7 +63,7 @@ def test_a_few_rows_find_all_the_others(spark, size):
 
 
 def test_crowds_too_many_to_broadcast_are_joined(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_MAX_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
     assert_exact(spark, _shapes()["such groups beside a crowd"])
 
 

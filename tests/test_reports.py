@@ -90,6 +90,16 @@ def test_estimated_clients_are_close_and_ranked(spark, request, books):
     assert_same_rows(reports.approx_clients_per_district(spark, doubled), estimates)
 
 
+def test_an_estimate_beyond_the_sketch_size_ignores_order_and_repeats(spark, small_books):
+    bank = Bank.from_folder(spark, small_books)
+    clients = spark.range(0, 200_000, 1, 1).selectExpr("id AS client_id", "1L AS district_id")
+    once, twice = (
+        reports.approx_clients_per_district(spark, bank.replacing(client=rows)).first()
+        for rows in (clients, clients.union(clients).repartition(7))
+    )
+    assert once == twice and once.approx_clients == pytest.approx(200_000, rel=0.03)
+
+
 def test_quantiles_are_values_at_nearly_the_right_rank(spark, any_books):
     values = expected(any_books, "numeric_feature_values").to_pandas().dropna(subset="value")
     rows = approx_feature_quantiles(spark, any_books).collect()

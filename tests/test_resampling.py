@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.operators import resampling
+from lendlake.operators import joins, resampling
 from lendlake.operators.resampling import LabelledRows, oversample, smote, undersample
 from lendlake.plans.model_frame import train_test_split
 from lendlake.plans.training_sets import oversample_minority, smote_rebalance, undersample_majority
@@ -53,6 +53,15 @@ def test_only_the_seed_decides_the_result(spark, resample):
     assert sorted_rows(resample(data, 43)) != first
 
 
+@pytest.mark.parametrize("resample", [oversample, smote])
+def test_a_minority_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, resample):
+    data = labelled(spark, 90, 20)
+    wanted = sorted_rows(resample(data, 42))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 10)
+    rows = resample(data, 42)
+    assert "SortMergeJoin" in final_plan(rows) and sorted_rows(rows) == wanted
+
+
 def test_other_labels_are_refused(spark):
     data = labelled(spark, 5, 5)
     with pytest.raises(ValueError, match="other than 0 or 1"):
