@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[..., Iterable[Sequence]]
 
@@ -36,14 +38,25 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send at most `BATCH_BYTES` to Python at once, unless it has a setting.
+
+    A task holds several copies of a batch, and at Spark's default they outweigh all else that it
+    needs.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return rows
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of at most `limit` bytes or items. A longer one stands alone."""
+    """Cut texts or lists into runs that end as soon as they have `limit` bytes or items."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(values):
         taken = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, taken + limit, "right")))
+        stop = min(int(np.searchsorted(ends, taken + limit)) + 1, len(values))
         yield slice(start, stop)
         start = stop
 
@@ -71,7 +84,7 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes from Arrow arrays of the `inputs`.
 
-    The first input is a text or a list, of which the kernel sees at most `slice_bytes` at a time.
+    The first input is a text or a list, of which the kernel sees about `slice_bytes` at a time.
     Nothing is shuffled, and columns that are not inputs never leave the JVM.
     """
     struct = StructType.fromDDL(schema)
@@ -89,7 +102,8 @@ def annotate(
     packed = F.struct(*(column.alias(f"input_{i}") for i, column in enumerate(inputs)))
     result = unused_name()
     return (
-        rows.withColumn(result, function(packed))
+        in_small_batches(rows)
+        .withColumn(result, function(packed))
         .withColumns({name: F.col(result)[name] for name in struct.names})
         .drop(result)
     )

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import annotate, ranges, slices, whole_text
+from lendlake.llm.batches import annotate, in_small_batches, ranges, slices, whole_text
 from lendlake.llm.mixer import COUNTER_LIMIT, Contexts, Mixer
 from lendlake.sources.scratch import materialize
 
@@ -81,7 +81,8 @@ def _count_grams(docs: DataFrame, contexts: Contexts) -> DataFrame:
         yield from held.to_batches()
 
     return (
-        docs.select(whole_text().cast("binary").alias("text"))
+        in_small_batches(docs)
+        .select(whole_text().cast("binary").alias("text"))
         .mapInArrow(count, "gram long, occurrences long")
         .groupBy("gram")
         .agg(F.sum("occurrences").alias("occurrences"))

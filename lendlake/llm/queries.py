@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import annotate
+from lendlake.llm.batches import annotate, row_key
 from lendlake.llm.corpus import in_fold, read_table, tokenizer_file
 from lendlake.llm.decontamination import find_contamination
 from lendlake.llm.extraction import extract_main_text
@@ -130,12 +130,15 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under context mixing and under the unigram baseline.
 
-    Both learn from six sevenths of the documents.
+    Both learn from six sevenths of the documents. They score in separate passes, so that no task
+    holds both models.
     """
-    docs = _documents(spark, folder).withColumn("held_out", in_fold(2, 7))
+    docs = _documents(spark, folder).withColumns({"held_out": in_fold(2, 7), "key": row_key()})
     training = docs.where(~F.col("held_out"))
     baseline, model = UnigramModel.fit(training), LanguageModel.fit(training)
-    return baseline.score(model.score(docs)).select(
+    mixed = model.score(docs).select("key", "log10_prob", "bits_per_byte").dropDuplicates(["key"])
+    both = baseline.score(docs).join(materialize(mixed), "key")
+    return both.select(
         "doc_id",
         "held_out",
         "n_tokens",

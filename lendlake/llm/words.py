@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import flat_bytes, slices, whole_text
+from lendlake.llm.batches import flat_bytes, in_small_batches, slices, whole_text
 
 COUNTING_SLICE_BYTES = 8 << 20
 LONGEST_FREQUENT_WORD = 32
@@ -46,7 +46,8 @@ def word_counts(docs: DataFrame, alphabet: bytes) -> DataFrame:
                 yield pa.record_batch({"word": words.cast(pa.string()), "occurrences": counts})
 
     return (
-        docs.select(whole_text().alias("text"))
+        in_small_batches(docs)
+        .select(whole_text().alias("text"))
         .mapInArrow(count, "word string, occurrences long")
         .groupBy("word")
         .agg(F.sum("occurrences").alias("occurrences"))
