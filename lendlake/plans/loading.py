@@ -41,16 +41,15 @@ def load_tables(
 ) -> None:
     """Replace each table with the loadable lines of its file, and quarantine the other lines.
 
-    Nothing is shuffled or deduplicated. Each write pushes its file's name down to the scan.
+    A load that fails changes no table. Nothing is shuffled or deduplicated, and each write pushes
+    its file's name down to the scan.
     """
     layouts = [layout_in_header(lines, spec) for spec in specs] if by_header else specs
-    outputs = [(quarantine, rejected_lines(lines, *layouts), QUARANTINE)]
+    outputs = {(QUARANTINE, quarantine): rejected_lines(lines, *layouts)}
     for spec, layout in zip(specs, layouts):
         rows = accepted_rows(lines, layout).to(StructType.fromDDL(spec.schema))
-        outputs.append((spec.loaded_name, rows, TABLE_FOLDER))
-    map_concurrently(
-        workspace.spark, lambda output: workspace.write_table(*output), outputs, len(outputs)
-    )
+        outputs[TABLE_FOLDER, spec.loaded_name] = rows
+    workspace.write_tables(outputs)
 
 
 def load_bank_export(

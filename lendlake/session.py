@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import cached_property
 from threading import RLock
 from typing import TypeVar
@@ -62,11 +63,15 @@ def map_concurrently(
 ) -> list[Result]:
     """Run `job` for each item, up to `limit` at a time, and return the results in order.
 
-    Jobs inherit the caller's job group and scheduler pool. If one fails, its error is raised only
-    after the running ones have ended, so that nothing is still writing when a retry starts.
+    Jobs inherit the caller's job group, scheduler pool and scratch scope. If one fails, its error
+    is raised only after the running ones have ended, so that nothing is still writing when a retry
+    starts.
     """
     with ThreadPoolExecutor(max_workers=limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,19 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The full path, size and time of change of each file here or below, if there is any."""
+        listing = self._fs.listFiles(self._path, True) if self.exists() else None
+        while listing and listing.hasNext():
+            status = listing.next()
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. Nothing may be at `target` yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self._name} to {target._name}")
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
@@ -58,6 +72,7 @@ class NewFolder(Location):
         self._fs.mkdirs(self._path)
 
     def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:

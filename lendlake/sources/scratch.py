@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,8 @@ from lendlake.sources.files import NewFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -38,14 +42,25 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "lendlake", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized within this block when it ends."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them with their lineage cut.
 
-    The files are removed when the application ends.
+    The files are removed when the enclosing `scratch_scope` or else the application ends.
     """
     spark = rows.sparkSession
     folder = new_path(spark, "scratch")
-    NewFolder(spark, folder).remove_at_exit()
+    made = NewFolder(spark, folder)
+    made.remove_at_exit()
+    if removals := _scope.get():
+        removals.callback(made.remove)
     table = child(folder, "rows")
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.sources.files import Journal, NewFolder, child
+from lendlake.sources.files import Journal, Location, NewFolder, child
 from lendlake.sources.scratch import small_table
 
 SMALL_TABLE_BYTES = 128 * 2**20
@@ -34,7 +34,8 @@ class UpsertTable:
     merges the few that are live. Each row is thus rewritten a logarithmic number of times.
 
     A writer that keeps running removes the folders that it wrote itself, once they have been out of
-    use for `retention_seconds`. Those of earlier runs are left alone.
+    use for `retention_seconds`. Those of earlier runs are never removed, but the journal notes when
+    each went out of use, and `expired_folders` lists the ones that are safe to clear.
     """
 
     def __init__(
@@ -66,11 +67,26 @@ class UpsertTable:
         parts, _ = self._state(self._journal())
         return [self._data_folder(name) for name, _ in parts]
 
+    def expired_folders(self) -> list[str]:
+        """The data folders left on disk that any run replaced more than the retention time ago."""
+        due = time.time() - self._retention_seconds
+        expired = [
+            self._data_folder(name)
+            for record in self._journal()
+            for name in record.get("replaced", ())
+            if record["time"] <= due
+        ]
+        return [folder for folder in expired if Location(self._spark, folder).exists()]
+
+    def has_batch(self, batch_id: int) -> bool:
+        _, applied = self._state(self._journal())
+        return any(first <= batch_id <= last for first, last in applied)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge `rows` into the table, unless that batch is in it. Returns whether it was new."""
         journal = self._journal()
         parts, applied = self._state(journal)
-        if any(first <= batch_id <= last for first, last in applied):
+        if self.has_batch(batch_id):
             return False
 
         kept = self._parts_to_keep([size for _, size in parts])
@@ -82,7 +98,8 @@ class UpsertTable:
         merged.write.mode("append").parquet(path)
 
         live = [*parts[:kept], [name, self._written[path].size_in_bytes()]]
-        journal.append({"parts": live, "applied": _with_batch(applied, batch_id)})
+        replaced = {"replaced": [name for name, _ in parts[kept:]], "time": time.time()}
+        journal.append({"parts": live, "applied": _with_batch(applied, batch_id), **replaced})
         self._retire(rewritten)
         return True
 

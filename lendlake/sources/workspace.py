@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import logging
+import time
+import uuid
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.sources.files import Location, child
+from lendlake.session import map_concurrently
+from lendlake.sources.files import Location, NewFolder, child
 from lendlake.sources.scratch import new_path
 
 log = logging.getLogger(__name__)
 
 TABLE_FOLDER = "tables"
+STAGING = "staging"
+REPLACED = "replaced"
 
 # RFC 4180 text with a header. Spaces around a value are part of it.
 _CSV_FORMAT = {
@@ -45,6 +52,35 @@ class Workspace:
         self._replace(kind, name, rows.write.format("parquet"))
         return self.read_table(name, rows.schema, kind)
 
+    def write_tables(self, tables: Mapping[tuple[str, str], DataFrame]) -> None:
+        """Replace several Parquet tables, given by kind and name: all of them, or on failure none.
+
+        They are written to a new folder first and then renamed into place. The tables that they
+        replace are kept below `replaced`, for going back to, until their owner clears them.
+        """
+        version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        staging = NewFolder(self.spark, self.path(STAGING, version))
+
+        def write(table: tuple[str, str]) -> None:
+            self._replace(STAGING, child(version, *table), tables[table].write.format("parquet"))
+
+        try:
+            map_concurrently(self.spark, write, tables, len(tables))
+            with ExitStack() as undo:
+                for table in tables:
+                    new, current, old = (
+                        Location(self.spark, child(self.root, *place, *table))
+                        for place in ((STAGING, version), (), (REPLACED, version))
+                    )
+                    if current.exists():
+                        current.move_to(old)
+                        undo.callback(old.move_to, current)
+                    new.move_to(current)
+                    undo.callback(current.move_to, new)
+                undo.pop_all()
+        finally:
+            staging.remove()
+
     def read_table(
         self, name: str, schema: StructType | str | None = None, kind: str = TABLE_FOLDER
     ) -> DataFrame:

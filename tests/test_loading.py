@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lendlake.plans import loading
 from lendlake.plans.reports import clients_by_gender
@@ -16,9 +17,11 @@ from lendlake.sources.bank import open_bank
 from lendlake.sources.export import (
     accepted_rows,
     layout_in_header,
+    open_export,
     read_export_files,
     rejected_lines,
 )
+from lendlake.sources.files import Location
 from lendlake.sources.schemas import CARD, CLIENT, EXPORT_LINES, ORDER, TABLES, TRANS
 from lendlake.sources.scratch import small_table
 from tests.books import as_line, awkward_tables, export_lines
@@ -195,3 +198,31 @@ def test_text_files_load_into_the_rows_they_were_written_from(spark, text_export
     folder, tables = text_export
     wanted = [tuple(None if v in NULL_TOKENS else v for v in row) for row in tables["trans"]]
     assert_same_rows(loading.load_trans_file(spark, str(folder)), wanted)
+
+
+@pytest.mark.parametrize("fails_while", ["writing", "switching"])
+def test_a_failed_load_changes_no_table(
+    spark, small_books, awkward_books, tmp_path, monkeypatch, fails_while
+):
+    def stored() -> dict[Path, bytes]:
+        parts = [part for kind in ("tables", "quarantine") for part in tmp_path.glob(f"{kind}/*/*")]
+        return {part: part.read_bytes() for part in parts}
+
+    loading.load_bank_export(spark, small_books, tmp_path)
+    before, lines, move_to = stored(), open_export(spark, awkward_books), Location.move_to
+
+    def refuse_loans(source: Location, target: Location) -> None:
+        if re.search("staging/.*/loan$", source._name):
+            raise OSError("made-up fault")
+        move_to(source, target)
+
+    if fails_while == "writing":
+        lines = lines.withColumn(
+            "line", F.expr("if(file_name = 'loan.csv', raise_error('made-up fault'), line)")
+        )
+    else:
+        monkeypatch.setattr(Location, "move_to", refuse_loans)
+    with pytest.raises(Exception, match="made-up fault"):
+        loading.load_bank_export(spark, lines, tmp_path)
+    assert stored() == before and len({part.parent for part in before}) == 9
+    assert not list((tmp_path / "staging").iterdir())

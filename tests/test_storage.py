@@ -13,7 +13,14 @@ from lendlake import Bank
 from lendlake.plans.reports import top_district_by_clients
 from lendlake.session import map_concurrently, shared_property
 from lendlake.sources.files import Journal, NewFolder
-from lendlake.sources.scratch import checkpointed, materialize, shared_folder, small_table
+from lendlake.sources.scratch import (
+    checkpointed,
+    materialize,
+    materialize_all,
+    scratch_scope,
+    shared_folder,
+    small_table,
+)
 from lendlake.sources.upsert_table import UpsertTable
 from tests.support import assert_same_rows
 
@@ -53,6 +60,17 @@ def test_checkpointed_rows_keep_their_partitions_and_outlive_their_source(spark,
     assert list(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*/part-00002"))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def on_disk(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file://")).exists()
+
+    outer = materialize(spark.range(3)).inputFiles()
+    with scratch_scope():
+        inner = [rows.inputFiles() for rows in materialize_all(spark.range(3), spark.range(4))]
+        assert all(map(on_disk, inner))
+    assert on_disk(outer) and not any(map(on_disk, inner))
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         NewFolder(spark, str(tmp_path))
@@ -110,6 +128,8 @@ def test_a_writer_removes_only_its_own_expired_folders(
     assert len(list((tmp_path / "data").iterdir())) == folders_left
     assert_same_rows(table.read(), [("a", 4)])
     assert_same_rows(snapshot, [("a", 1)])
+    of_earlier_run = str(min((tmp_path / "data").iterdir()))
+    assert table.expired_folders() == ([] if retention_seconds else [of_earlier_run])
 
 
 def test_a_failed_upsert_leaves_the_table_intact_and_can_be_repeated(spark, tmp_path):
