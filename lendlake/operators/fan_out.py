@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import rows_per_key
+from lendlake.operators.joins import rows_per_key, union_all
 from lendlake.operators.numbering import repeat_rows, with_running_total
 from lendlake.session import map_concurrently, shuffle_partitions
 from lendlake.sources.scratch import materialize, materialize_all
@@ -38,21 +38,25 @@ class Crowding:
     worst_case: float
 
     @classmethod
-    def measure(cls, main_key: str, **keyed: tuple[DataFrame, str]) -> Crowding:
+    def measure(
+        cls, main_key: str, base: str | None = None, **keyed: tuple[DataFrame, str]
+    ) -> Crowding:
         """Count the rows of named tables, each given with its key column, in one pass.
 
         The tables that meet on `main_key` are multiplied key by key. Every other table is assumed
-        to add its own peak to the busiest of those keys.
+        to add its own peak to the busiest of those keys. A key that the table named as `base` lacks
+        is joined with nothing, so its rows only count as they are.
         """
         meeting = [name for name, (_, key) in keyed.items() if key == main_key]
-        product = " * ".join(f"greatest({name}, 1d)" for name in meeting)
+        product = " * ".join(f"greatest({name}, {int(name != base)}d)" for name in meeting)
         busiest, *most_rows = (
             rows_per_key(keyed)
             .selectExpr(*(f"greatest(max({rows}), 1)" for rows in (product, *keyed)))
             .first()
         )
         peaks = dict(zip(keyed, most_rows))
-        return cls(peaks, busiest * math.prod(peaks[name] for name in keyed if name not in meeting))
+        joined = busiest * math.prod(peaks[name] for name in keyed if name not in meeting)
+        return cls(peaks, max(joined, *most_rows))
 
     def joined_with(self, other: Crowding) -> Crowding:
         return Crowding({**self.peaks, **other.peaks}, self.worst_case * other.worst_case)
@@ -76,13 +80,18 @@ def numbered_join(
     If no two base rows share it, say so with `unique_groups`: the numbering then reuses the
     partitioning of the join, and the wide result is never shuffled. Nor does it then compare the
     base's columns or those that are `fixed` for each key, so a job need not compute them.
+
+    Base rows with a null key match nothing, so they go round the join instead of into one task.
     """
-    joined = reduce(lambda rows, side: rows.join(side, key, "left"), sides, base)
+    keyless, keyed = base.where(F.isnull(key)), base.where(F.isnotnull(key))
+    joined = reduce(lambda rows, side: rows.join(side, key, "left"), sides, keyed)
     partition = [key, group] if unique_groups else [group]
     equal_in_group = {*base.columns, *fixed} if unique_groups else {group}
     order = [name for name in joined.columns if name not in equal_in_group] or partition
-    number = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-    return joined.withColumn(ROW_NO, number.cast("bigint"))
+    number = F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("bigint")
+    if unique_groups:
+        return union_all([joined.withColumn(ROW_NO, number), keyless.withColumn(ROW_NO, F.lit(1))])
+    return union_all([joined, keyless]).withColumn(ROW_NO, number)
 
 
 def spread_numbered_join(

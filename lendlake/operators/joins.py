@@ -47,6 +47,15 @@ def of_known_size(side: DataFrame, values: int) -> DataFrame:
     return side.hint("broadcast" if values <= MAX_BROADCAST_VALUES else "merge")
 
 
+def cut_to_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a stored batch.
+
+    The batch cannot be broadcast as the left side of a left join, but its keys can. So unless it is
+    large too, only the rows that it needs are shuffled.
+    """
+    return table.join(of_known_size(batch.select(key).distinct(), batch.count()), key, "left_semi")
+
+
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join a table that has one row per key, however many of `rows` share a key.
 

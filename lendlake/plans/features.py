@@ -22,7 +22,7 @@ from lendlake.operators.fan_out import (
     numbered_join,
     spread_numbered_join,
 )
-from lendlake.operators.joins import skewed_left_join
+from lendlake.operators.joins import of_known_size, rows_per_key, skewed_left_join
 from lendlake.plans.accounts import (
     DISTRICT_COLUMNS,
     SUMMARY_COLUMNS,
@@ -49,16 +49,13 @@ FEATURE_TABLE_COLUMNS = (
 LOAN_TERMS = ("amount", "duration", "payments")
 
 
-def amount_candidates(bank: Bank) -> DataFrame:
+def amount_candidates(trans: DataFrame) -> DataFrame:
     """The transactions whose amount could be an account's id, with that id as `account_id`.
 
-    The range of the ids is pushed down to the scan, so ordinary amounts never reach a shuffle. The
-    amount becomes an integer and not the id a double, which would confuse large neighbouring ids.
+    The amount becomes an integer and not the id a double, which would confuse large neighbours.
     """
-    lowest, highest = bank.account.agg(F.min("account_id"), F.max("account_id")).first()
     amount = F.col("amount")
-    whole_number = (amount == F.rint(amount)) & (amount < 2.0**63)
-    return bank.trans.where(amount.between(lowest, highest) & whole_number).selectExpr(
+    return trans.where((amount == F.rint(amount)) & (amount < 2.0**63)).selectExpr(
         "try_cast(amount AS bigint) AS account_id",
         "trans_id",
         "account_id AS trans_account_id",
@@ -67,20 +64,39 @@ def amount_candidates(bank: Bank) -> DataFrame:
     )
 
 
+def amount_matches(trans: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The `amount_candidates` whose amount is the `account_id` of a row of `accounts`.
+
+    Counted amounts meet the ids first. Few match, and if their number allows they are broadcast, so
+    no other transaction reaches a shuffle, wherever the ids lie.
+    """
+    candidates = amount_candidates(trans)
+    matched = materialize(
+        rows_per_key({"amounts": (candidates, "account_id"), "ids": (accounts, "account_id")})
+        .where("amounts > 0 AND ids > 0 AND _key IS NOT NULL")
+        .selectExpr("_key AS account_id")
+    )
+    ids, lowest, highest = matched.selectExpr(
+        "count(*)", "min(account_id)", "max(account_id)"
+    ).first()
+    return _of_accounts(
+        candidates.where(F.col("amount").between(lowest, highest)), of_known_size(matched, ids)
+    )
+
+
 def amount_matched_trans(spark: SparkSession, source: Source) -> DataFrame:
     """The transactions that enter a loan's features because their amount is its account's id."""
     bank = open_bank(spark, source)
-    loans = bank.loan.select("loan_id", "account_id").join(bank.account, "account_id", "left_semi")
-    return (
-        materialize(loans)
-        .join(amount_candidates(bank), "account_id")
-        .select("loan_id", "account_id", "trans_id", "trans_account_id", "amount", "balance")
+    loans = materialize(_of_accounts(bank.loan.select("loan_id", "account_id"), bank.account))
+    return loans.join(amount_matches(bank.trans, loans), "account_id").select(
+        "loan_id", "account_id", "trans_id", "trans_account_id", "amount", "balance"
     )
 
 
 def _loan_keys(loans: DataFrame) -> dict[str, tuple[DataFrame, str]]:
-    """Loans without an account count too, as the join keeps them."""
-    return {"loans": (loans, "account_id"), "loan_ids": (loans, "loan_id")}
+    """Loans without an account go round the join, so they crowd no key."""
+    joining = loans.where("account_id IS NOT NULL")
+    return {"loans": (joining, "account_id"), "loan_ids": (loans, "loan_id")}
 
 
 def _record_keys(bank: Bank, matches: DataFrame) -> dict[str, tuple[DataFrame, str]]:
@@ -198,9 +214,9 @@ def loan_feature_table(
     `max_rows_per_key`, the busy accounts are found and each is spread over many tasks.
     """
     bank = open_bank(spark, source)
-    matches = amount_candidates(bank).where(F.lit(match_amounts))
+    matches = amount_matches(bank.trans.where(F.lit(match_amounts)), bank.loan)
     keyed = _loan_keys(bank.loan) | _record_keys(bank, matches)
-    crowding = Crowding.measure("account_id", **keyed)
+    crowding = Crowding.measure("account_id", base="loans", **keyed)
     if crowding.worst_case <= max_rows_per_key:
         borrowers, prepare = _of_accounts(bank.account, bank.loan), _sides
     else:
@@ -214,7 +230,7 @@ class AccountRecords:
     """The facts of all accounts, prepared once to give features to many batches of loans."""
 
     def __init__(self, bank: Bank) -> None:
-        matches = amount_candidates(bank)
+        matches = amount_matches(bank.trans, bank.account)
         self._crowding = Crowding.measure("account_id", **_record_keys(bank, matches))
         self._sides = _stored_sides(bank, matches, self._crowding, MAX_ROWS_PER_KEY)
 

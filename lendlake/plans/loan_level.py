@@ -30,7 +30,7 @@ def loan_row_counts(bank: Bank) -> DataFrame:
             rights.join(cards, "disp_id", "left").selectExpr(
                 "account_id", "nvl(clients, 1) * nvl(cards, 1) AS users"
             ),
-            amount_candidates(bank).selectExpr("account_id", "1L AS matches"),
+            amount_candidates(bank.trans).selectExpr("account_id", "1L AS matches"),
         ]
     )
     per_account = (

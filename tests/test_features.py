@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendlake import Bank
+from lendlake.plans import features
 from lendlake.plans.accounts import account_district_features, account_trans_rollup
 from lendlake.plans.features import AccountRecords, amount_matched_trans, loan_feature_table
 from lendlake.plans.history import loan_history_features
@@ -100,6 +101,23 @@ def test_amount_matching_can_be_turned_off(spark, tmp_path):
         assert_same_rows(table.select("amount", "balance"), wanted)
 
 
+def test_a_common_amount_and_loans_without_accounts_crowd_nothing(spark, tmp_path, monkeypatch):
+    amounts = [1000.0] + [30.0] * 500
+    books = write_books(
+        tmp_path,
+        account=[(1,), (30,), (1000,)],
+        loan=[(0, 1), (1, 1000), *((key, None) for key in range(2, 200))],
+        trans=[{"trans_id": key, "amount": amount} for key, amount in enumerate(amounts)],
+    )
+    monkeypatch.delattr(features, "spread_numbered_join")
+    bank = Bank.from_folder(spark, books)
+    with session_settings(spark, LARGE_SCALE_PLANS):
+        table = loan_feature_table(spark, books, max_rows_per_key=20)
+        assert_same_rows(table, expected(books, "loan_feature_table"))
+        matches = features.amount_matches(bank.trans, bank.loan)
+        assert matches.count() == 1 and "hashpartitioning" not in final_plan(matches)
+
+
 @pytest.mark.parametrize("max_rows_per_key", [1, 40, 5000])
 def test_spreading_busy_accounts_changes_nothing(spark, awkward_books, max_rows_per_key):
     with session_settings(spark, LARGE_SCALE_PLANS):
