@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.encoding import ColumnRoles
+from lendlake.operators.joins import union_all
+from lendlake.operators.numbering import with_running_total
+from lendlake.sources.scratch import materialize
 
 BINS = 10
 
-# Numbers are counted in steps that are 2% wide, which are then merged into bins.
-_STEPS_PER_LOG_UNIT = 50
-
 # Added to every count, so that a bin which one group lacks weighs much but not infinitely.
 _SMOOTHING = 0.5
 
@@ -19,9 +19,10 @@ _SMOOTHING = 0.5
 def population_stability(rows: DataFrame, roles: ColumnRoles, is_old: Column) -> DataFrame:
     """The population stability index of each feature, from the old rows to the others.
 
-    A text value is a bin, numbers are binned by the deciles of the old rows, and null is a bin. The
-    index is the sum over the bins of (p - q) * ln(p / q), where p and q are a bin's shares of the
-    two groups. It is null unless both have rows.
+    A text value is a bin, and so is null. Numbers are binned by the exact deciles of the old rows,
+    with one more bin below their minimum and one above their maximum. The index is the sum over the
+    bins of (p - q) * ln(p / q), where p and q are a bin's shares of the two groups. It is null
+    unless both have rows.
     """
     old, new = F.col("old_rows") + _SMOOTHING, F.col("new_rows") + _SMOOTHING
     # The group sizes cancel inside the logarithm, since p - q sums to zero.
@@ -40,27 +41,29 @@ def _row_sums() -> list[Column]:
 
 
 def _histograms(rows: DataFrame, roles: ColumnRoles, is_old: Column) -> DataFrame:
-    """Both groups' rows by feature and by `step` or `text`, from one pass and without a sort."""
-    step = "bigint(sign(`{0}`) * ceil({1} * log1p(abs(double(`{0}`)))))"
+    """Both groups' rows by feature and by `number` or `text`, from one pass."""
     cells = [
-        *(f"'{name}', {step.format(name, _STEPS_PER_LOG_UNIT)}, NULL" for name in roles.numeric),
-        *(f"'{name}', NULL, `{name}`" for name in roles.text),
+        *(f"'{name}', double(`{name}`), string(NULL)" for name in roles.numeric),
+        *(f"'{name}', double(NULL), `{name}`" for name in roles.text),
     ]
-    stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature_name, step, text)")
-    return (
+    stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature_name, number, text)")
+    return materialize(
         rows.select(is_old.alias("old"), stacked)
-        .groupBy("feature_name", "step", "text")
+        .groupBy("feature_name", "number", "text")
         .agg(F.expr("count_if(old) AS old_rows"), F.expr("count_if(NOT old) AS new_rows"))
     )
 
 
 def _binned(histograms: DataFrame) -> DataFrame:
-    """Merge a feature's steps into bins. A window holds the steps of one feature, which are few."""
-    steps = Window.partitionBy("feature_name", "text", F.isnull("step"))
-    below = F.sum("old_rows").over(steps.orderBy("step")) - F.col("old_rows")
-    place = F.floor(BINS * below / F.greatest(F.sum("old_rows").over(steps), F.lit(1)))
-    return (
-        histograms.withColumn("bin", F.when(F.isnotnull("step"), F.least(place, F.lit(BINS - 1))))
-        .groupBy("feature_name", "bin", "text")
-        .agg(*_row_sums())
+    """Merge numbers into bins by the share of old rows below them. Totals are one per feature."""
+    numbers, old, below = histograms.where("number IS NOT NULL"), F.col("old_rows"), F.col("below")
+    totals = numbers.groupBy("feature_name").agg(F.greatest(F.sum(old), F.lit(1)).alias("total"))
+    placed = (
+        with_running_total(numbers, "feature_name", ["number"], old, "below")
+        .join(F.broadcast(totals), "feature_name")
+        .withColumn(
+            "bin", F.when(below + old == 0, -1).otherwise(F.expr(f"{BINS} * below DIV total"))
+        )
     )
+    both = union_all([placed, histograms.where("number IS NULL")])
+    return both.groupBy("feature_name", "bin", "text").agg(*_row_sums())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,15 +46,14 @@ def test_empty_books_have_no_bands_and_no_drift(spark, empty_books):
 
 
 def drift_by_hand(old: list, new: list) -> tuple[int, int, int, float]:
-    def step(number: float) -> float:
-        return math.copysign(math.ceil(50 * math.log1p(abs(number))), number)
-
-    old_steps = [step(value) for value in old if isinstance(value, (int, float))]
+    numbers = [value for value in old if isinstance(value, (int, float))]
+    # Slightly below each tenth, so that rounding cannot tip a cut over to the next value.
+    cuts = np.quantile(numbers or [0], np.arange(1, 11) / 10 - 1e-12, method="inverted_cdf")
 
     def bin_of(value: object) -> object:
         if value is None or isinstance(value, str):
             return value
-        return min(9, 10 * sum(other < step(value) for other in old_steps) // len(old_steps))
+        return -1 if value < min(numbers, default=math.inf) else int((value > cuts).sum())
 
     counts = [Counter(map(bin_of, values)) for values in (old, new)]
     bins = counts[0].keys() | counts[1].keys()
@@ -76,6 +76,14 @@ def test_drift_of_every_feature_is_as_by_hand(spark, awkward_books):
     assert_same_rows(result, wanted)
 
 
+@pytest.mark.parametrize(
+    ("old", "new"), [("0", "500"), ("0", "-500"), ("5020 + id % 40", "5070 + id % 40")]
+)
+def test_a_complete_shift_is_seen_in_either_direction_and_however_small(spark, old, new):
+    rows = spark.range(2000).selectExpr("id < 1000 AS old", f"if(old, {old}, {new}) AS x")
+    assert population_stability(rows, ColumnRoles(("x",), ()), F.col("old")).first().psi > 5
+
+
 def test_only_a_moved_feature_drifts(spark):
     rows = spark.range(4000).selectExpr(
         "id < 3000 AS old", "id % 100 AS steady", "steady + if(old, 0, 40) AS moved", "'x' AS kind"
