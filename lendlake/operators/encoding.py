@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from lendlake.functions.arrays import array_literal, one_hot
+from lendlake.operators.joins import of_known_size
 from lendlake.operators.numbering import with_row_number
 from lendlake.session import shared_property
 from lendlake.sources.files import child
@@ -25,12 +27,9 @@ from lendlake.sources.scratch import small_table
 FEATURES = "features"
 UNSEEN_VALUES = "unseen_values"
 
-# Up to this many values are put into the query plan. A larger vocabulary is joined as a table.
+# Up to this many values of a column are put into the query plan. More are joined as a table.
 INLINE_LIMIT = 10_000
 
-# Named features become columns or model parameters, of which Spark ML handles no more than this.
-MAX_NAMED_FEATURES = 65_535
-
 # Characters that are left out of indicator names.
 DROPPED_FROM_NAMES = " ."
 
@@ -104,7 +103,7 @@ class Vocabulary:
         """Store the vocabulary below `folder`, replacing one that was saved there before."""
         spark = self._entries.sparkSession
         roles = small_table(spark, [(self.roles.numeric, self.roles.text)], _ROLE_SCHEMA)
-        entries = self._entries if self._values is None else self._entries.coalesce(1)
+        entries = self._entries if self._few_entries is None else self._entries.coalesce(1)
         entries.write.mode("overwrite").parquet(child(folder, "entries"))
         roles.write.mode("overwrite").parquet(child(folder, "roles"))
 
@@ -124,8 +123,6 @@ class Vocabulary:
     @shared_property
     def feature_names(self) -> list[str]:
         """The name of each position. Values that differ only by spaces or dots share a name."""
-        if self.width > MAX_NAMED_FEATURES:
-            raise ValueError(f"{self.width} features are too many to name; use the vector form.")
         indicators = sorted(self.describe().select("feature_index", "feature_name").collect())
         return [*self.roles.numeric, *(name for _, name in indicators)]
 
@@ -148,38 +145,46 @@ class Vocabulary:
         )
 
     @shared_property
-    def _values(self) -> dict[str, list[str]] | None:
-        """Each text column's values in order, or None if they are too many to fetch."""
+    def _few_entries(self) -> list[Row] | None:
+        """All entries, or None if they are too many to fetch."""
         found = self._entries.take(self._inline_limit + 1)
-        if len(found) > self._inline_limit:
-            return None
-        found.sort(key=lambda row: row.feature_index)
-        return {
-            name: [row.value for row in found if row.column_name == name]
-            for name in self.roles.text
-        }
+        return found if len(found) <= self._inline_limit else None
 
     @shared_property
     def _sizes(self) -> dict[str, int]:
-        if self._values is not None:
-            return {name: len(values) for name, values in self._values.items()}
-        counts = dict(self._entries.groupBy("column_name").count().collect())
-        return {name: counts.get(name, 0) for name in self.roles.text}
+        if self._few_entries is None:
+            counts = Counter(dict(self._entries.groupBy("column_name").count().collect()))
+        else:
+            counts = Counter(row.column_name for row in self._few_entries)
+        return {name: counts[name] for name in self.roles.text}
+
+    @shared_property
+    def _inline_values(self) -> dict[str, list[str]]:
+        """The values, in order, of each text column that has few enough for the query plan."""
+        small = [name for name, size in self._sizes.items() if size <= self._inline_limit]
+        found = self._few_entries
+        if found is None:
+            found = self._entries.where(F.col("column_name").isin(small)).collect()
+        found = sorted(found, key=lambda row: row.feature_index)
+        return {name: [row.value for row in found if row.column_name == name] for name in small}
 
     def _locate(self, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-        """Each text's place among its column's values, from 1, or 0 if it has none."""
-        if self._values is not None:
-            return rows, {
-                name: F.zeroifnull(F.array_position(array_literal(values, "string"), F.col(name)))
-                for name, values in self._values.items()
-            }
+        """Each text's place among its column's values, from 1, or 0 if it has none.
+
+        Only a column with many values is joined, and those are broadcast if their size allows.
+        """
         positions, last_index = {}, len(self.roles.numeric) - 1
         for name, size in self._sizes.items():
-            places = self._entries.where(F.col("column_name") == name).select(
-                F.col("value").alias(name), (F.col("feature_index") - last_index).alias(f"_{name}")
-            )
-            rows = rows.join(places, name, "left")
-            positions[name] = F.zeroifnull(f"_{name}")
+            if name in self._inline_values:
+                values = array_literal(self._inline_values[name], "string")
+                positions[name] = F.zeroifnull(F.array_position(values, F.col(name)))
+            else:
+                place = (F.col("feature_index") - last_index).alias(f"_{name}")
+                own = self._entries.where(F.col("column_name") == name)
+                [text_bytes] = own.agg(F.sum(F.octet_length("value"))).first()
+                places = own.select(F.col("value").alias(name), place)
+                rows = rows.join(of_known_size(places, 2 * size + text_bytes // 8), name, "left")
+                positions[name] = F.zeroifnull(f"_{name}")
             last_index += size
         return rows, positions
 
