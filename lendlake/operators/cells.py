@@ -10,13 +10,15 @@ import pyarrow as pa
 # How many doubles one intermediate matrix may hold.
 _BLOCK_VALUES = 2_000_000
 _LEAF = -1
+_BY_LOT = -2
 
 
 class Cuts(NamedTuple):
     """A binary tree of axis-parallel cuts. Its leaves are cells, known by their node numbers.
 
     At node `n` a vector goes to `lower[n]` if its value on `axis[n]` is at most `level[n]`, and
-    otherwise to `lower[n] + 1`.
+    otherwise to `lower[n] + 1`. Vectors that no axis can part are parted by a lot that each has
+    drawn, and both sides of such a cut count as near.
     """
 
     axis: np.ndarray
@@ -39,12 +41,14 @@ class Cuts(NamedTuple):
             size += len(subtree.axis) - 1
         return Cuts(*map(np.concatenate, zip(*pieces))), shifts
 
-    def cells_of(self, vectors: np.ndarray) -> np.ndarray:
+    def cells_of(self, vectors: np.ndarray, lots: np.ndarray) -> np.ndarray:
         """The cell in which each vector lies."""
         nodes = np.zeros(len(vectors), dtype=np.int64)
         while len(rows := np.flatnonzero(self.axis[nodes] != _LEAF)):
             at = nodes[rows]
-            nodes[rows] = self.lower[at] + (vectors[rows, self.axis[at]] > self.level[at])
+            axis = self.axis[at]
+            values = np.where(axis == _BY_LOT, lots[rows], vectors[rows, axis.clip(0)])
+            nodes[rows] = self.lower[at] + (values > self.level[at])
         return nodes
 
     def cells_near(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +60,8 @@ class Cuts(NamedTuple):
             found_rows.append(rows[leaf])
             found_cells.append(nodes[leaf])
             rows, nodes = rows[~leaf], nodes[~leaf]
-            height = vectors[rows, self.axis[nodes]] - self.level[nodes]
+            axis = self.axis[nodes]
+            height = np.where(axis == _BY_LOT, 0, vectors[rows, axis.clip(0)] - self.level[nodes])
             below, above = height <= radii[rows], -height <= radii[rows]
             rows = np.concatenate([rows[below], rows[above]])
             nodes = np.concatenate([self.lower[nodes[below]], self.lower[nodes[above]] + 1])
@@ -78,20 +83,24 @@ def as_lists(rows: np.ndarray, items: pa.Array, row_count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
 
 
-def cut_sample(sample: np.ndarray, most: int, least: int) -> tuple[Cuts, np.ndarray]:
+def cut_sample(
+    sample: np.ndarray, lots: np.ndarray, most: int, least: int
+) -> tuple[Cuts, np.ndarray]:
     """Cut until cells hold at most `most` sampled vectors, never leaving fewer than `least`.
 
     Also returns the number of sampled vectors in each cell, by node number.
     """
     members, nodes = [np.arange(len(sample))], []
     for rows in members:
-        cut = _best_cut(sample[rows], least) if len(rows) > most else None
+        cut = None
+        if len(rows) > most:
+            cut = _best_cut(sample[rows], least) or _cut_by_lot(lots[rows], least)
         if cut is None:
             nodes.append((_LEAF, 0.0, 0, len(rows)))
         else:
             axis, level = cut
             nodes.append((axis, level, len(members), 0))
-            above = sample[rows, axis] > level
+            above = (lots[rows] if axis == _BY_LOT else sample[rows, axis]) > level
             members += [rows[~above], rows[above]]
     *tree, sizes = map(np.array, zip(*nodes))
     return Cuts(*tree), sizes
@@ -111,6 +120,11 @@ def _best_cut(vectors: np.ndarray, least: int) -> tuple[int, float] | None:
     return None
 
 
+def _cut_by_lot(lots: np.ndarray, least: int) -> tuple[int, float] | None:
+    cut = _best_cut(lots[:, None], least)
+    return cut and (_BY_LOT, cut[1])
+
+
 def nearest(
     queries: np.ndarray, points: np.ndarray, count: int, radii: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -53,7 +54,7 @@ def all_classifiers(seed: int) -> list[Estimator]:
     return [decision_tree(seed), logistic_regression(), random_forest(seed), boosted_trees(seed)]
 
 
-def laid_out(data: LabelledRows, size: int) -> DataFrame:
+def laid_out(data: LabelledRows, size: int) -> LabelledRows:
     """The `size` rows in even partitions that depend on nothing but their keys and their number.
 
     Bootstrap samples and candidate splits are drawn partition by partition. With this layout a
@@ -62,24 +63,21 @@ def laid_out(data: LabelledRows, size: int) -> DataFrame:
     when the work in one task equals the overhead of all tasks.
     """
     partitions = max(math.isqrt(size // _ROWS_WORTH_A_TASK), math.ceil(size / MAX_ROWS_PER_TASK))
-    return data.rows.repartition(partitions, *data.key).sortWithinPartitions(*data.key)
+    rows = data.rows.repartition(max(partitions, 1), *data.key).sortWithinPartitions(*data.key)
+    return replace(data, rows=rows, laid_out_size=size)
 
 
 def fit_classifiers(classifiers: Sequence[Estimator], data: LabelledRows) -> list[Model | None]:
     """Fit the classifiers side by side on one cached copy of the rows; None without rows."""
-    size = data.rows.count()
-    if not size:
+    if data.laid_out_size is None:
+        data = laid_out(data, data.rows.count())
+    if not data.laid_out_size:
         return [None] * len(classifiers)
-    examples = (
-        laid_out(data, size)
-        .select(
-            array_to_vector(data.features).alias("features"),
-            F.col(data.label).cast("double").alias("label"),
-        )
-        .persist()
-    )
+    examples = data.rows.select(
+        array_to_vector(data.features).alias("features"),
+        F.col(data.label).cast("double").alias("label"),
+    ).persist()
     try:
-        examples.count()
         return map_concurrently(examples.sparkSession, lambda one: one.fit(examples), classifiers)
     finally:
         examples.unpersist()
@@ -103,21 +101,27 @@ def with_probability(
     return scored.withColumn(name, chance).drop("_vector", "_chances")
 
 
+def with_probabilities(
+    test: DataFrame, training: LabelledRows, classifiers: Mapping[str, Estimator]
+) -> DataFrame:
+    """Fit named classifiers and give `test` a column of chances for each.
+
+    If there is no row to train on, label 1 has never been seen, and every chance is 0.
+    """
+    for name, model in zip(classifiers, fit_classifiers(list(classifiers.values()), training)):
+        if model is None:
+            test = test.withColumn(name, F.lit(0.0))
+        else:
+            test = with_probability(test, model, training.features, name)
+    return test
+
+
 def with_all_probabilities(
     test: DataFrame, training: LabelledRows, seed: int
 ) -> tuple[DataFrame, list[str]]:
-    """Fit the four classifiers and give `test` a column of chances for each; also their names.
-
-    If there is no row to train on, no row is tested.
-    """
-    estimators = all_classifiers(seed)
-    names = [type(estimator).__name__ for estimator in estimators]
-    models = fit_classifiers(estimators, training)
-    if None in models:
-        test = test.limit(0)
-    for name, model in zip(names, models):
-        test = with_probability(test, model, training.features, name)
-    return test, names
+    """`with_probabilities` for the four classifiers, and the names of their columns."""
+    classifiers = {type(estimator).__name__: estimator for estimator in all_classifiers(seed)}
+    return with_probabilities(test, training, classifiers), list(classifiers)
 
 
 def predicted_label(probability: Column) -> Column:

@@ -3,105 +3,130 @@
 One-hot features are collinear, and rare ones nearly separate the classes. Spark's L-BFGS then needs
 many hundreds of passes, and its reweighted least squares, which has no step control, can diverge.
 Newton's method with step halving needs about twenty. In each, the tasks sum the loss, gradient and
-curvature of their rows, and only those sums are fetched.
+curvature of their rows, and only those sums are fetched. The curvature is kept sparse, with an
+entry for each pair of features that occur together, so one method serves vectors of any width.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendlake.operators.classifiers import fit_classifiers, laid_out, logistic_regression
+from lendlake.operators.classifiers import laid_out
 from lendlake.operators.resampling import LabelledRows
 
-log = logging.getLogger(__name__)
+MAX_PASSES = 100
 
-# The curvature is a square matrix of this side at most. Wider vectors are left to L-BFGS.
-MAX_NEWTON_FEATURES = 2048
-
-_MAX_PASSES = 100
-_MAX_LBFGS_PASSES = 5000
 _DAMPING = 1e-10
+_BLOCK_ROWS = 512
+
+
+class NotConverged(RuntimeError):
+    """The fit has used up its passes while the loss was still falling."""
+
+
+class _Sums(NamedTuple):
+    """The mean loss and gradient, and the non-zero entries of the mean curvature."""
+
+    loss: float
+    gradient: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    curvature: np.ndarray
 
 
 def fit_to_convergence(
-    data: LabelledRows, tolerance: float = 1e-8, max_features: int = MAX_NEWTON_FEATURES
+    data: LabelledRows, tolerance: float = 1e-8, max_passes: int = MAX_PASSES
 ) -> tuple[float, np.ndarray]:
     """The intercept and coefficients that minimise the mean log loss. Both classes must occur.
 
-    Fitting stops when a full step promises less than `tolerance`. A constant feature gets 0.
+    Fitting stops when a full step promises less than `tolerance`, and fails if that takes more than
+    `max_passes`. A constant feature gets 0.
     """
-    summary = Summarizer.metrics("mean", "std", "count").summary(array_to_vector(data.features))
-    mean, deviation, size = data.rows.agg(summary).first()[0]
-    if len(mean) > max_features:
-        [model] = fit_classifiers([logistic_regression(_MAX_LBFGS_PASSES, tolerance)], data)
-        return model.intercept, model.coefficients.toArray()
-
-    mean, deviation = mean.toArray(), deviation.toArray()
+    summary = Summarizer.metrics("mean", "std", "numNonZeros", "count")
+    *by_feature, size = data.rows.agg(summary.summary(array_to_vector(data.features))).first()[0]
+    mean, deviation, filled = (vector.toArray() for vector in by_feature)
+    # A feature that is mostly zero stays so. It is far from parallel to the intercept as it is.
+    centre = np.where(2 * filled > size, mean, 0)
     scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
-    examples = laid_out(data, size).select(data.features, data.label).persist()
+
+    examples = laid_out(data, size).rows.select(data.features, data.label).persist()
+    weights = step = np.zeros(len(centre) + 1)
+    best_loss = np.inf
     try:
-        weights = _newton(examples, size, mean, scale, tolerance)
+        for _ in range(max_passes):
+            sums = _sums(examples, size, centre, scale, weights - step)
+            if not sums.loss <= best_loss:
+                step = step / 2
+                continue
+            weights, best_loss, step = weights - step, sums.loss, _newton_step(sums)
+            if sums.gradient @ step / 2 < tolerance:
+                coefficients = weights[1:] * scale
+                return float(weights[0] - coefficients @ centre), coefficients
     finally:
         examples.unpersist()
-    coefficients = weights[1:] * scale
-    return float(weights[0] - coefficients @ mean), coefficients
-
-
-def _newton(
-    examples: DataFrame, size: int, mean: np.ndarray, scale: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """The intercept and weights for standardised features."""
-    weights = step = np.zeros(len(mean) + 1)
-    best_loss = np.inf
-    for _ in range(_MAX_PASSES):
-        sums = _sums(examples, mean, scale, weights - step) / size
-        curvature, gradient, loss = sums[:-2], sums[-2], sums[-1, 0]
-        if not loss <= best_loss:
-            step = step / 2
-            continue
-        weights, best_loss = weights - step, loss
-        step = _solve(curvature, gradient)
-        if gradient @ step / 2 < tolerance:
-            return weights
-    log.warning("Logistic regression stopped at loss %g before it had converged", best_loss)
-    return weights
-
-
-def _solve(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """The Newton step. Slight damping, relative to each feature, copes with a singular matrix."""
-    unit = np.sqrt(np.diag(curvature)) + _DAMPING
-    damped = curvature / np.outer(unit, unit) + _DAMPING * np.eye(len(unit))
-    return np.linalg.solve(damped, gradient / unit) / unit
+    raise NotConverged(f"The loss of {best_loss:g} was still falling after {max_passes} passes")
+
+
+def _newton_step(sums: _Sums) -> np.ndarray:
+    """Solve by conjugate gradients. Slight damping of each feature copes with a singular matrix."""
+    rows, columns, width = sums.rows, sums.columns, len(sums.gradient)
+    unit = np.sqrt(np.bincount(rows, sums.curvature * (rows == columns), width)) + _DAMPING
+    entries = sums.curvature / (unit[rows] * unit[columns])
+    step = np.zeros(width)
+    residual = direction = sums.gradient / unit
+    error = first_error = residual @ residual
+    for _ in range(20 * width):
+        if error <= 1e-12 * first_error:
+            break
+        image = np.bincount(rows, entries * direction[columns], width) + _DAMPING * direction
+        length = error / (direction @ image)
+        step, residual = step + length * direction, residual - length * image
+        direction, error = residual + residual @ residual / error * direction, residual @ residual
+    return step / unit
 
 
 def _sums(
-    examples: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray
-) -> np.ndarray:
-    """The summed curvature matrix, with the gradient and the loss as two more rows."""
+    examples: DataFrame, size: int, centre: np.ndarray, scale: np.ndarray, weights: np.ndarray
+) -> _Sums:
+    """One pass. Sums are numbered: the loss -1, the gradient from 0, then the curvature by rows."""
+    width = len(weights)
+
+    def sum_block(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        used = np.flatnonzero((features != centre).any(axis=0))
+        design = np.column_stack(
+            [np.ones(len(labels)), (features[:, used] - centre[used]) * scale[used]]
+        )
+        terms, sign = np.append(0, used + 1), 2 * labels - 1
+        margin = sign * (design @ weights[terms])
+        loss, miss = np.logaddexp(0, -margin), np.exp(-np.logaddexp(0, margin))
+        curvature = (design.T * (miss * np.exp(-loss))) @ design
+        rows, columns = np.nonzero(curvature)
+        places = [[-1], terms, (terms[rows] + 1) * width + terms[columns]]
+        values = [[loss.sum()], -(sign * miss) @ design, curvature[rows, columns]]
+        return np.concatenate(places), np.concatenate(values)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(weights) + 2, len(weights)))
+        places, totals = np.empty(0, np.int64), np.empty(0)
         for batch in batches:
             features = batch[0].flatten().to_numpy().reshape(batch.num_rows, -1)
-            design = np.column_stack([np.ones(batch.num_rows), (features - mean) * scale])
-            sign = 2 * batch[1].to_numpy() - 1
-            margin = sign * (design @ weights)
-            loss, miss = np.logaddexp(0, -margin), np.exp(-np.logaddexp(0, margin))
-            sums[:-2] += (design.T * (miss * np.exp(-loss))) @ design
-            sums[-2] -= (sign * miss) @ design
-            sums[-1, 0] += loss.sum()
-        yield pa.record_batch({"row": np.arange(len(sums)), "sums": list(sums)})
-
-    totals = (
-        examples.mapInArrow(sum_partition, "row bigint, sums array<double>")
-        .groupBy("row")
-        .agg(Summarizer.sum(array_to_vector("sums")))
-    )
-    return np.array([sums.toArray() for _, sums in sorted(totals.collect())])
+            cuts = range(_BLOCK_ROWS, batch.num_rows, _BLOCK_ROWS)
+            blocks = map(sum_block, np.split(features, cuts), np.split(batch[1].to_numpy(), cuts))
+            places, values = map(np.concatenate, zip((places, totals), *blocks))
+            places, numbers = np.unique(places, return_inverse=True)
+            totals = np.bincount(numbers, values)
+        yield pa.record_batch({"place": places, "total": totals})
+
+    partial_sums = examples.mapInArrow(sum_partition, "place bigint, total double")
+    summed = partial_sums.groupBy("place").agg(F.sum("total") / size).toArrow().sort_by("place")
+    places, means = (column.to_numpy() for column in summed)
+    rows, columns = np.divmod(places, width)
+    gradient = np.bincount(columns[rows == 0], means[rows == 0], width)
+    return _Sums(means[0], gradient, rows[rows > 0] - 1, columns[rows > 0], means[rows > 0])

@@ -1,7 +1,8 @@
 """Every row's nearest other rows by Euclidean distance, without comparing all pairs.
 
 1. Of many rows with equal vectors only the first few are searched, so copies cannot crowd a cell.
-2. Space is cut into cells of a few thousand points. Tasks choose the cuts from samples.
+2. Space is cut into cells of a few thousand points. Tasks choose the cuts from samples. A cell
+   that no axis can cut is dealt by id into shards, which visit each other.
 3. Each cell finds its points' neighbours among themselves. That bounds how far away a point's true
    neighbours can be.
 4. A point visits the other cells within that distance, which for most points is none or few.
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.draws import random_fraction
@@ -57,6 +58,7 @@ def nearest_neighbours(
     count: int = NEIGHBOURS,
     *,
     reach: float = 1.0,
+    stored: bool = False,
     points_per_cell: int = POINTS_PER_CELL,
     visitors_per_task: int = VISITORS_PER_TASK,
 ) -> DataFrame:
@@ -67,12 +69,14 @@ def nearest_neighbours(
 
     With `reach` 1 the result is exact. A smaller value skips the cells beyond that fraction of a
     point's search radius: fewer points travel, and no distance returned is more than 1 / `reach`
-    times the true one of its rank.
+    times the true one of its rank. `rows` are read several times, and so copied unless `stored`.
     """
     if not 0 < reach <= 1:
         raise ValueError(f"reach must be above 0 and at most 1, not {reach}")
     vector = F.col(features).cast("array<double>")
-    points = checkpointed(rows.select(F.struct(*key).alias("id"), vector.alias("vector")))
+    points = rows.select(F.struct(*key).alias("id"), vector.alias("vector"))
+    if not stored:
+        points = checkpointed(points)
     point_count, most_copies = (
         points.groupBy(F.xxhash64("vector"))
         .count()
@@ -132,15 +136,19 @@ def _set_copies_aside(points: DataFrame, count: int) -> tuple[DataFrame, DataFra
     return firsts.where(f"copy_no <= {count + 1}").select("id", "vector"), among_copies
 
 
+def _lot() -> Column:
+    return random_fraction(0, "lot", "id")
+
+
 def _with_cell(points: DataFrame, cuts: Broadcast) -> DataFrame:
     if len(Cuts(*cuts.value).axis) == 1:
         return points.withColumn("cell", F.lit(0).cast("bigint"))
 
     @F.arrow_udf("bigint")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(Cuts(*cuts.value).cells_of(as_matrix(vectors)))
+    def cell_of(vectors: pa.Array, lots: pa.Array) -> pa.Array:
+        return pa.array(Cuts(*cuts.value).cells_of(as_matrix(vectors), lots.to_numpy()))
 
-    return points.withColumn("cell", cell_of("vector"))
+    return points.withColumn("cell", cell_of("vector", _lot()))
 
 
 def _cut_space(points: DataFrame, point_count: int, cell_size: int, least: int) -> Broadcast:
@@ -152,9 +160,9 @@ def _cut_space(points: DataFrame, point_count: int, cell_size: int, least: int)
     spark = points.sparkSession
 
     def cut_cell(sample: pa.Table) -> pa.Table:
-        tree, sizes = cut_sample(
-            as_matrix(sample.sort_by("draw")["vector"]), _SAMPLES_PER_CELL, least
-        )
+        sample = sample.sort_by("draw")
+        vectors, lots = as_matrix(sample["vector"]), sample["lot"].to_numpy()
+        tree, sizes = cut_sample(vectors, lots, _SAMPLES_PER_CELL, least)
         lists = {name: [part] for name, part in {**tree._asdict(), "sizes": sizes}.items()}
         return pa.table({"cell": sample["cell"][:1], **lists})
 
@@ -171,6 +179,7 @@ def _cut_space(points: DataFrame, point_count: int, cell_size: int, least: int)
             .join(F.broadcast(rate_table), "cell")
             .withColumn("draw", random_fraction(0, "cuts", "cell", "id"))
             .where("draw < rate")
+            .withColumn("lot", _lot())
             .groupBy("cell")
             .applyInArrow(cut_cell, _SUBTREE_SCHEMA)
             .collect()

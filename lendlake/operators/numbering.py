@@ -65,18 +65,27 @@ def with_running_total(
 
 
 def repeat_rows(
-    rows: DataFrame, times: Column | str, name: str, block: int = COPIES_PER_BLOCK
+    rows: DataFrame,
+    times: Column | str,
+    name: str,
+    block: int = COPIES_PER_BLOCK,
+    in_place: int = 0,
 ) -> DataFrame:
     """Repeat each row `times` times and number its copies from 1 in column `name`.
 
-    Rows are first spread over the cluster in blocks of copies, so that one row with a billion
-    copies is work for many tasks.
+    A row with up to `in_place` copies is repeated where it lies. The others are first spread over
+    the cluster in blocks of copies, so that one row with a billion copies is work for many tasks.
     """
-    return (
-        rows.withColumn("_times", F.zeroifnull(times).cast("bigint"))
-        .where("_times > 0")
+    counted = rows.withColumn("_times", F.zeroifnull(times).cast("bigint"))
+    blocks = (
+        counted.where(F.col("_times") > in_place)
         .withColumn("_first", F.expr(f"explode(sequence(1L, _times, {block}L))"))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
-        .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {block - 1}, _times)))"))
-        .drop("_times", "_first")
+        .withColumn("_times", F.least("_times", F.col("_first") + block - 1))
+    )
+    if in_place:
+        few = counted.where(F.col("_times").between(1, in_place))
+        blocks = blocks.unionByName(few.withColumn("_first", F.lit(1)))
+    return blocks.withColumn(name, F.explode(F.sequence("_first", "_times"))).drop(
+        "_times", "_first"
     )

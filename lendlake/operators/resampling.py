@@ -41,13 +41,15 @@ class ClassBalance:
 class LabelledRows:
     """Rows with a unique key, a label that is 0 or 1, and a vector of features.
 
-    The resamplers share what they learn about the rows through this object.
+    The resamplers share what they learn about the rows through this object. `laid_out_size` is
+    their number once they have been put into the partitions that a fit needs.
     """
 
     rows: DataFrame
     key: tuple[str, ...]
     label: str
     features: str
+    laid_out_size: int | None = None
 
     @shared_property
     def balance(self) -> ClassBalance:
@@ -149,7 +151,7 @@ def smote(
 
     minority = data.indexed_minority
     partner_lists = (
-        nearest_neighbours(minority, key, features, neighbours, reach=reach)
+        nearest_neighbours(minority, key, features, neighbours, reach=reach, stored=True)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_list(F.struct(*partner_key))).alias("_partners"))
     )

@@ -95,6 +95,7 @@ class PrincipalComponents:
 
 
 def fit_projection(rows: DataFrame, features: str) -> Transformation:
-    """A function that projects onto the components of `rows`. Without any, it leaves no rows."""
+    """A function that projects onto the components of `rows`, or onto zero if they have none."""
     components = PrincipalComponents.fit(rows, features)
-    return components.project if components else lambda others: others.limit(0)
+    origin = F.lit([0.0] * COMPONENTS)
+    return components.project if components else lambda others: others.withColumn(features, origin)

@@ -19,6 +19,9 @@ from lendlake.session import map_concurrently
 from lendlake.sources.bank import Bank, Source, open_bank
 from lendlake.sources.scratch import materialize, materialize_all
 
+# District figures of particular years, which were unknown when earlier loans were granted.
+_DATED_FIGURES = ("unemployment_rate_95", "unemployment_rate_96", "no_crimes_95", "no_crimes_96")
+
 
 def _feature_sets(spark: SparkSession, bank: Bank) -> dict[str, DataFrame]:
     """Two tables of labelled loans that differ only in which transactions they sum up.
@@ -27,7 +30,7 @@ def _feature_sets(spark: SparkSession, bank: Bank) -> dict[str, DataFrame]:
     """
     history, accounts, summaries = materialize_all(
         loan_history_features(spark, bank).where(F.isnotnull(LABEL)),
-        account_district_features(spark, bank),
+        account_district_features(spark, bank).drop(*_DATED_FIGURES),
         account_trans_rollup(spark, bank),
     )
     loans = materialize(history.join(accounts, "account_id", "left"))

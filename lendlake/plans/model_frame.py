@@ -22,7 +22,7 @@ from lendlake.operators.encoding import (
     distinct_names,
 )
 from lendlake.operators.resampling import LabelledRows, in_training
-from lendlake.operators.vectors import PrincipalComponents, Scaler, fit_projection, fit_scaler
+from lendlake.operators.vectors import PrincipalComponents, Scaler, fit_scaler
 from lendlake.plans.features import LABEL, ROW_KEY, loan_feature_table
 from lendlake.sources.bank import Source
 from lendlake.sources.scratch import materialize, small_table
@@ -56,8 +56,8 @@ class ModelFrame:
     vocabulary: Vocabulary
 
     @classmethod
-    def build(cls, spark: SparkSession, source: Source) -> ModelFrame:
-        return cls.of(loan_feature_table(spark, source))
+    def build(cls, spark: SparkSession, source: Source, match_amounts: bool = True) -> ModelFrame:
+        return cls.of(loan_feature_table(spark, source, match_amounts))
 
     @classmethod
     def of(cls, feature_table: DataFrame) -> ModelFrame:
@@ -176,8 +176,12 @@ def pca_components(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, source: Source) -> DataFrame:
-    """Each row of the model frame reduced to its two principal-component coordinates."""
+    """Each row of the model frame reduced to its two principal-component coordinates.
+
+    A single row has no components and so gives no result.
+    """
     rows = loan_model_frame(spark, source)
-    return fit_projection(rows, FEATURES)(rows).selectExpr(
+    components = PrincipalComponents.fit(rows, FEATURES)
+    return (components.project(rows) if components else rows.limit(0)).selectExpr(
         *ROW_KEY, LABEL, f"{FEATURES}[0] AS pc1", f"{FEATURES}[1] AS pc2"
     )

@@ -7,11 +7,11 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.ml.feature import MinMaxScaler, StandardScaler
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.classifiers import predicted_label, with_all_probabilities
-from lendlake.operators.encoding import FEATURES
+from lendlake.operators.classifiers import laid_out, predicted_label, with_all_probabilities
+from lendlake.operators.encoding import FEATURES, NullPolicy
 from lendlake.operators.metrics import CELLS, confusion_matrices, with_scores
 from lendlake.operators.resampling import LabelledRows, in_training, oversample, smote, undersample
 from lendlake.operators.vectors import fit_projection, fit_scaler
@@ -58,15 +58,24 @@ DATASETS = (MAIN, *REBALANCED, *TRANSFORMED)
 
 
 def _test_classifiers(training: LabelledRows, test: DataFrame, seed: int) -> list[Row]:
-    """Fit the four classifiers, and count their confusion matrices in one pass over `test`.
-
-    A dataset so small that no row is left to train on is not tested, which leaves its scores null.
-    """
+    """Fit the four classifiers, and count their confusion matrices in one pass over `test`."""
     scored, names = with_all_probabilities(test, training, seed)
     predictions = {name: predicted_label(F.col(name)) for name in names}
     return confusion_matrices(scored, F.col(LABEL), predictions, "model").collect()
 
 
+def _shared_layout(training: LabelledRows) -> LabelledRows:
+    """Store laid-out rows, so that neither they nor their transformations are shuffled again."""
+    return replace(training, rows=checkpointed(training.rows))
+
+
+def _split(data: LabelledRows, learns: Column) -> tuple[LabelledRows, DataFrame, int]:
+    """The training rows laid out for fitting, the test rows, and their total, from one count."""
+    size, training_size = data.rows.agg(F.count("*"), F.count_if(learns)).first()
+    training = laid_out(replace(data, rows=data.rows.where(learns)), training_size)
+    return training, data.rows.where(~learns), size
+
+
 def _run_grid(
     spark: SparkSession,
     experiment: Callable[[str], tuple[Mapping[str, int], list[Row]]],
@@ -89,18 +98,20 @@ def score_training_sets(workspace: Workspace, split_seed: int, model_seed: int)
     """Run the grid on the workspace's training sets, and replace the score table and its CSV."""
     sets = TrainingSets.open(workspace)
     main = sets.read(MAIN_SET)
+    learns = in_training(split_seed, *main.key)
+    main_training, main_test, main_size = _split(main, learns)
+    main_training = _shared_layout(main_training)
 
     def experiment(dataset: str) -> tuple[dict[str, int], list[Row]]:
-        data = sets.read(REBALANCED[dataset][0]) if dataset in REBALANCED else main
-        rows = data.rows
+        training, test, size = main_training, main_test, main_size
+        if dataset in REBALANCED:
+            training, test, size = _split(sets.read(REBALANCED[dataset][0]), learns)
         if dataset in TRANSFORMED:
-            rows = TRANSFORMED[dataset](rows, FEATURES)(rows)
-        learns = in_training(split_seed, *data.key)
-        training = replace(data, rows=rows.where(learns))
-        matrices = _test_classifiers(training, rows.where(~learns), model_seed)
-        return {"dataset_rows": rows.count()}, matrices
+            transform = TRANSFORMED[dataset](main.rows, FEATURES)
+            training, test = replace(training, rows=transform(training.rows)), transform(test)
+        return {"dataset_rows": size}, _test_classifiers(training, test, model_seed)
 
-    scores = _run_grid(workspace.spark, experiment, main.rows.count())
+    scores = _run_grid(workspace.spark, experiment, main_size)
     workspace.write_csv(SCORES, SCORE_TABLE, scores)
     return workspace.write_table(SCORE_TABLE, scores)
 
@@ -112,6 +123,8 @@ def train_model_grid(
     resampling_seed: int = RESAMPLING_SEED,
     split_seed: int = SPLIT_SEED,
     model_seed: int = MODEL_SEED,
+    match_amounts: bool = True,
+    nulls: NullPolicy = "zero",
 ) -> DataFrame:
     """Write the training sets, fit the 28 models on them, and store their test scores.
 
@@ -120,7 +133,7 @@ def train_model_grid(
     `model_grid_without_leakage` shows what to expect on unseen loans.
     """
     workspace = Workspace(spark, output_dir)
-    TrainingSets.write(source, workspace, resampling_seed)
+    TrainingSets.write(source, workspace, resampling_seed, match_amounts, nulls)
     return score_training_sets(workspace, split_seed, model_seed)
 
 
@@ -131,6 +144,8 @@ def model_grid_without_leakage(
     resampling_seed: int = RESAMPLING_SEED,
     split_seed: int = SPLIT_SEED,
     model_seed: int = MODEL_SEED,
+    match_amounts: bool = True,
+    nulls: NullPolicy = "zero",
 ) -> DataFrame:
     """Score the 28 combinations on loans that none of them has seen in any form.
 
@@ -138,26 +153,26 @@ def model_grid_without_leakage(
     and all models meet the same real test rows. Each loan's side is stored with the scores.
     """
     workspace = Workspace(spark, output_dir)
-    frame = ModelFrame.build(spark, source)
-    everything = frame.labelled().rows
-    loans = everything.select("loan_id").distinct()
+    data = ModelFrame.build(spark, source, match_amounts).labelled(nulls=nulls)
+    loans = data.rows.select("loan_id").distinct()
     side = split_side(split_seed, "loan_id")
     workspace.write_table("loan_split", loans.withColumn("split", side))
 
-    frame_rows = everything.count()
     learns = in_training(split_seed, "loan_id")
-    real_training, real_test = frame.labelled(learns), frame.labelled(~learns).rows
+    real_training, real_test, frame_rows = _split(data, learns)
+    real_training = _shared_layout(real_training)
+    to_balance = replace(data, rows=data.rows.where(learns))
 
     def experiment(dataset: str) -> tuple[dict[str, int], list[Row]]:
         training, test = real_training, real_test
         if dataset in REBALANCED:
             _, resample, key = REBALANCED[dataset]
-            balanced = resample(training, resampling_seed).select(*key, LABEL, FEATURES)
-            training = replace(training, rows=checkpointed(balanced), key=key)
+            rows = checkpointed(resample(to_balance, resampling_seed).select(*key, LABEL, FEATURES))
+            training = laid_out(LabelledRows(rows, key, LABEL, FEATURES), rows.count())
         if dataset in TRANSFORMED:
             transform = TRANSFORMED[dataset](training.rows, FEATURES)
             training, test = replace(training, rows=transform(training.rows)), transform(test)
-        sizes = {"frame_rows": frame_rows, "train_rows": training.rows.count()}
+        sizes = {"frame_rows": frame_rows, "train_rows": training.laid_out_size}
         return sizes, _test_classifiers(training, test, model_seed)
 
     return workspace.write_table("unseen_loan_scores", _run_grid(spark, experiment, frame_rows))

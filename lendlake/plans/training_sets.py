@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from lendlake.operators.encoding import FEATURES, Vocabulary
+from lendlake.operators.encoding import FEATURES, NullPolicy, Vocabulary
 from lendlake.operators.joins import union_all
-from lendlake.operators.neighbours import nearest_neighbours
+from lendlake.operators.neighbours import POINTS_PER_CELL, nearest_neighbours
 from lendlake.operators.numbering import repeat_rows
 from lendlake.operators.resampling import LabelledRows, oversample, smote, undersample
 from lendlake.plans.features import LABEL, ROW_KEY
@@ -20,9 +20,15 @@ from lendlake.sources.workspace import Workspace
 
 RESAMPLING_SEED = 42
 
-# The approximate search visits other cells within this fraction of a row's search radius.
+# The approximate search has cells an eighth as large as the exact one, and visits others only
+# within
+# this fraction of a row's search radius.
+APPROXIMATE_CELL = POINTS_PER_CELL // 8
 APPROXIMATE_REACH = 0.5
 
+# Equal rows of a stored set are shuffled a second time only if there are more of them than this.
+ORDINARY_COPIES = 100
+
 TRAINING_SETS = "training_sets"
 MAIN_SET, UNDERSAMPLED_SET, OVERSAMPLED_SET, SYNTHETIC_SET = "final_dataframe", "rus", "ros", "rsm"
 SET_NAMES = (MAIN_SET, UNDERSAMPLED_SET, OVERSAMPLED_SET, SYNTHETIC_SET)
@@ -61,12 +67,14 @@ def minority_neighbours(spark: SparkSession, source: Source) -> DataFrame:
 def approx_minority_neighbours(
     spark: SparkSession, source: Source, reach: float = APPROXIMATE_REACH
 ) -> DataFrame:
-    """Five near rows of the same class for every minority row, with less data moved.
+    """Five near rows of the same class for every minority row, from far fewer comparisons.
 
     Distances are true ones, and none is more than 1 / `reach` times the best of its rank.
     """
     minority = ModelFrame.build(spark, source).labelled().minority
-    return nearest_neighbours(minority, ROW_KEY, FEATURES, reach=reach)
+    return nearest_neighbours(
+        minority, ROW_KEY, FEATURES, reach=reach, points_per_cell=APPROXIMATE_CELL
+    )
 
 
 class TrainingSets:
@@ -82,11 +90,18 @@ class TrainingSets:
         return cls(workspace, Vocabulary.load(workspace.spark, folder))
 
     @classmethod
-    def write(cls, source: Source, workspace: Workspace, seed: int) -> TrainingSets:
+    def write(
+        cls,
+        source: Source,
+        workspace: Workspace,
+        seed: int,
+        match_amounts: bool = True,
+        nulls: NullPolicy = "zero",
+    ) -> TrainingSets:
         """Build the model frame once, and replace the four sets and their vocabulary."""
-        frame = ModelFrame.build(workspace.spark, source)
+        frame = ModelFrame.build(workspace.spark, source, match_amounts)
         sets = cls(workspace, frame.vocabulary)
-        data = frame.labelled()
+        data = frame.labelled(nulls=nulls)
         makers = {
             MAIN_SET: lambda: data.rows,
             UNDERSAMPLED_SET: lambda: undersample(data, seed),
@@ -132,8 +147,8 @@ class TrainingSets:
             .count()
             .withColumn("content", F.xxhash64(FEATURES, LABEL))
         )
-        rows = checkpointed(repeat_rows(distinct, "count", "copy_no").drop("count"))
-        return LabelledRows(rows, ("content", "copy_no"), LABEL, FEATURES)
+        rows = repeat_rows(distinct, "count", "copy_no", in_place=ORDINARY_COPIES).drop("count")
+        return LabelledRows(checkpointed(rows), ("content", "copy_no"), LABEL, FEATURES)
 
 
 def build_training_sets(
@@ -141,9 +156,11 @@ def build_training_sets(
     source: Source,
     output_dir: str | None = None,
     seed: int = RESAMPLING_SEED,
+    match_amounts: bool = True,
+    nulls: NullPolicy = "zero",
 ) -> DataFrame:
     """Write the model frame and its three balanced versions; report class sizes as read back."""
-    sets = TrainingSets.write(source, Workspace(spark, output_dir), seed)
+    sets = TrainingSets.write(source, Workspace(spark, output_dir), seed, match_amounts, nulls)
     labels = union_all(
         sets.read_flat(name).select(F.lit(name), LABEL_COLUMN).toDF("dataset", LABEL)
         for name in SET_NAMES

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,18 +11,26 @@ from pyspark.ml.feature import MinMaxScaler, StandardScaler
 from pyspark.sql import functions as F
 
 from lendlake import Bank
+from lendlake.functions.arrays import one_hot
 from lendlake.operators.classifiers import (
     all_classifiers,
     fit_classifiers,
     random_forest,
     with_probability,
 )
-from lendlake.operators.logistic import fit_to_convergence
+from lendlake.operators.logistic import NotConverged, fit_to_convergence
 from lendlake.operators.metrics import confusion_matrices, with_scores
-from lendlake.operators.resampling import LabelledRows
+from lendlake.operators.resampling import LabelledRows, in_training
 from lendlake.operators.vectors import PrincipalComponents, fit_scaler
 from lendlake.plans import predictions
-from lendlake.plans.model_frame import pca_components, pca_projection, train_test_split
+from lendlake.plans.features import ROW_KEY
+from lendlake.plans.model_frame import (
+    SPLIT_SEED,
+    ModelFrame,
+    pca_components,
+    pca_projection,
+    train_test_split,
+)
 from lendlake.plans.scoring import score_running_loans
 from lendlake.sources.scratch import small_table
 from tests.books import write_books
@@ -169,18 +178,51 @@ def test_coefficients_reach_the_least_log_loss(spark, request, books):
     assert loss <= least_log_loss(features, labels) + 0.001
 
 
-@pytest.mark.parametrize(
-    ("outlier", "max_features"), [(1e6, 10), (1.0, 1)], ids=["newton", "lbfgs"]
-)
-def test_both_logistic_solvers_converge(spark, outlier, max_features):
+def test_the_logistic_fit_converges_despite_an_outlier_or_says_that_it_did_not(spark):
     rng = np.random.default_rng(3)
     features = rng.normal(size=(500, 3))
     labels = (features @ [2, -1, 0] + rng.logistic(size=500) > 0).astype(int)
-    features[0, 0], labels[0] = outlier, 1
+    features[0, 0], labels[0] = 1e6, 1
     data = labelled(spark, features, labels)
-    intercept, weights = fit_to_convergence(data, max_features=max_features)
+    intercept, weights = fit_to_convergence(data)
     loss = log_loss(intercept + features @ weights, labels)
     assert loss < least_log_loss(features, labels) + 1e-5
+    with pytest.raises(NotConverged):
+        fit_to_convergence(data, max_passes=2)
+
+
+def test_thousands_of_collinear_indicators_take_tens_of_passes(spark):
+    groups = np.arange(5 * 2100) // 5
+    labels = (np.random.default_rng(4).random(len(groups)) < 0.3).astype(int)
+    vector = F.concat(one_hot(F.col("g") + 1, 2100), one_hot(F.col("g") % 7 + 1, 7), F.array("g"))
+    rows = small_table(spark, zip(range(len(groups)), labels, groups), "k int, y int, g int")
+    data = LabelledRows(rows.withColumn("x", vector), ("k",), "y", "x")
+    intercept, weights = fit_to_convergence(data, max_passes=30)
+
+    # With an indicator for each group, the best chance for a row is its group's rate.
+    rates = (np.bincount(groups, labels) / 5)[groups]
+    least = -np.log(np.where(labels, rates, 1 - rates)).mean()
+    log_odds = intercept + weights[groups] + weights[2100 + groups % 7] + weights[-1] * groups
+    assert log_loss(log_odds, labels) <= least + 1e-5
+
+
+@pytest.mark.parametrize("classifier_no", range(4))
+def test_the_labels_of_test_rows_change_no_probability(spark, monkeypatch, classifier_no):
+    rng = np.random.default_rng(5)
+    rows = labelled(spark, rng.normal(size=(200, 3)), rng.integers(0, 2, 200)).rows
+    rows = rows.selectExpr("k AS loan_id", "1L AS row_no", "y AS defaulter", "x AS features")
+    learns, label = in_training(SPLIT_SEED, *ROW_KEY), F.col("defaulter")
+
+    def chances(table):
+        frame = SimpleNamespace(
+            labelled=lambda: LabelledRows(table, ROW_KEY, "defaulter", "features")
+        )
+        monkeypatch.setattr(ModelFrame, "build", lambda *_: frame)
+        scored = predictions.predict_defaults(spark, "unused", all_classifiers(7)[classifier_no])
+        return scored.drop("defaulter")
+
+    flipped = rows.withColumn("defaulter", F.when(learns, label).otherwise(1 - label))
+    assert_same_rows(chances(flipped), chances(rows))
 
 
 def test_the_lowest_balance_is_among_the_most_important_features(spark, medium_books):

@@ -6,9 +6,14 @@ import numpy as np
 import pytest
 
 from lendlake.operators import joins, neighbours
-from lendlake.operators.cells import Cuts, cut_sample
+from lendlake.operators.cells import Cuts, cut_sample, nearest
 from lendlake.operators.neighbours import nearest_neighbours
-from lendlake.plans.training_sets import approx_minority_neighbours, minority_neighbours
+from lendlake.plans.training_sets import (
+    APPROXIMATE_CELL,
+    APPROXIMATE_REACH,
+    approx_minority_neighbours,
+    minority_neighbours,
+)
 from lendlake.sources.scratch import small_table
 from tests.support import assert_same_rows, expected_frame, sorted_rows
 
@@ -75,15 +80,38 @@ def test_search_is_exact_with_several_cutting_passes_and_shared_cells(spark, mon
 
 def test_cuts_are_even_and_most_points_stay_at_home():
     vectors = np.random.default_rng(5).normal(size=(8000, 20)) * 10.0 ** -np.arange(20)
-    subtree, sizes = cut_sample(vectors, most=256, least=6)
+    lots = np.zeros(len(vectors))
+    subtree, sizes = cut_sample(vectors, lots, most=256, least=6)
     cuts, shifts = Cuts.uncut().refined({0: subtree})
     assert shifts == {0: 0}
-    assert np.array_equal(np.bincount(cuts.cells_of(vectors), minlength=len(sizes)), sizes)
+    assert np.array_equal(np.bincount(cuts.cells_of(vectors, lots), minlength=len(sizes)), sizes)
     assert set(sizes) == {0, 250}
     rows, _ = cuts.cells_near(vectors, np.full(len(vectors), 0.02))
     assert len(rows) < 1.5 * len(vectors)
 
 
+def test_a_cell_that_no_axis_can_cut_is_spread_over_shards_that_visit_each_other():
+    vectors, lots = np.eye(400), np.random.default_rng(6).random(400)
+    cuts, _ = cut_sample(vectors, lots, most=64, least=6)
+    assert set(np.bincount(cuts.cells_of(vectors, lots))) == {0, 50}
+    assert len(cuts.cells_near(vectors, np.zeros(400))[0]) == 400 * 8
+
+
+def test_the_approximate_search_compares_a_fraction_of_the_pairs():
+    rng = np.random.default_rng(7)
+    vectors, lots = rng.lognormal(size=(32_768, 8)) * 4.0 ** -np.arange(8), rng.random(32_768)
+
+    def comparisons(cell_size: int, reach: float) -> int:
+        cuts, sizes = cut_sample(vectors, lots, cell_size, least=6)
+        homes, pairs = cuts.cells_of(vectors, lots), 0
+        for own in (vectors[homes == cell] for cell in np.flatnonzero(sizes)):
+            pairs += sizes[cuts.cells_near(own, reach * nearest(own, own, 5)[2][4::5])[1]].sum()
+        return pairs
+
+    exact = comparisons(neighbours.POINTS_PER_CELL, 1.0)
+    assert comparisons(APPROXIMATE_CELL, APPROXIMATE_REACH) < exact / 5
+
+
 def minority_by_all_pairs(books: str) -> list[tuple]:
     frame = expected_frame(books)
     labels = [label for label, _ in frame.values()]
