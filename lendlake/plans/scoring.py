@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml import Estimator
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.codes import FINISHED_STATUSES, RUNNING_STATUSES
-from lendlake.operators.classifiers import boosted_trees, fit_classifiers, with_probability
+from lendlake.operators.classifiers import Model, boosted_trees, fit_classifiers, with_probability
 from lendlake.operators.encoding import FEATURES, Vocabulary
 from lendlake.operators.numbering import with_row_number
 from lendlake.plans.model_frame import ModelFrame
@@ -21,30 +22,45 @@ from lendlake.sources.workspace import Workspace
 
 MODELS = "models"
 
+# The subfolder of a saved model that holds the classifier, of whatever kind.
+_FITTED = "trees"
+
+
+def mean_chance(probability: str) -> Column:
+    """A mean in fixed point, so that the order of rows does not matter and equal loans tie."""
+    return F.avg(F.col(probability).cast("decimal(18, 17)")).cast("double")
+
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Boosted trees, the vocabulary that they expect, and the loans that they learned from.
+    """A fitted classifier, the vocabulary that it expects, and the loans that it learned from.
 
-    Without training loans there are no trees, and any loan to be scored fails the job.
+    Without training loans nothing is fitted, and any loan to be scored fails the job.
     """
 
-    trees: GBTClassificationModel | None
+    fitted: Model | None
     vocabulary: Vocabulary
     training_loans: DataFrame
 
     @classmethod
-    def train(cls, frame: ModelFrame, where: Column, seed: int = MODEL_SEED) -> RiskModel:
-        """Learn from the labelled rows that meet a condition on the feature table."""
+    def train(
+        cls,
+        frame: ModelFrame,
+        where: Column,
+        seed: int = MODEL_SEED,
+        classifier: Estimator | None = None,
+    ) -> RiskModel:
+        """Fit `classifier`, or boosted trees, on the labelled rows that meet a condition."""
         data = frame.labelled(where)
-        [trees] = fit_classifiers([boosted_trees(seed)], data)
-        return cls(trees, frame.vocabulary, data.rows.select("loan_id").distinct())
+        [fitted] = fit_classifiers([classifier or boosted_trees(seed)], data)
+        return cls(fitted, frame.vocabulary, data.rows.select("loan_id").distinct())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
         loans = spark.read.schema("loan_id bigint").parquet(child(folder, "training_loans"))
-        trees = None if loans.isEmpty() else GBTClassificationModel.load(child(folder, "trees"))
-        return cls(trees, Vocabulary.load(spark, child(folder, "vocabulary")), loans)
+        stored = child(folder, _FITTED)
+        fitted = None if loans.isEmpty() else DefaultParamsReader.loadParamsInstance(stored, spark)
+        return cls(fitted, Vocabulary.load(spark, child(folder, "vocabulary")), loans)
 
     def save(self, folder: str) -> None:
         """Store the model below `folder`, replacing one that was saved there before."""
@@ -52,21 +68,16 @@ class RiskModel:
             "vocabulary": self.vocabulary.save,
             "training_loans": self.training_loans.write.mode("overwrite").parquet,
         }
-        if self.trees is not None:
-            writers["trees"] = self.trees.write().overwrite().save
+        if self.fitted is not None:
+            writers[_FITTED] = self.fitted.write().overwrite().save
         spark = self.training_loans.sparkSession
         map_concurrently(spark, lambda part: writers[part](child(folder, part)), writers)
 
     def score(self, feature_rows: DataFrame, *keep: str) -> DataFrame:
-        """Each loan's number of feature rows, and the mean of their chances of default.
-
-        Chances are added as fixed-point numbers, so that the mean does not depend on the order of
-        the rows, and loans with equal rows tie exactly.
-        """
-        scored = with_probability(self.vocabulary.encode(feature_rows), self.trees, FEATURES)
-        mean = F.avg(F.col("probability").cast("decimal(18, 17)")).cast("double")
+        """Each loan's number of feature rows, and the mean of their chances of default."""
+        scored = with_probability(self.vocabulary.encode(feature_rows), self.fitted, FEATURES)
         return scored.groupBy("loan_id", *keep).agg(
-            F.count("*").alias("row_count"), mean.alias("probability")
+            F.count("*").alias("row_count"), mean_chance("probability").alias("probability")
         )
 
 

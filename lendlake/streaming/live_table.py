@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.sources.files import child
 from lendlake.sources.schemas import TableSpec
+from lendlake.sources.scratch import scratch_scope
 from lendlake.sources.upsert_table import UpsertTable
 
 LIVE = "live"
@@ -73,9 +74,12 @@ class LiveTable:
         return UpsertTable(self.stream.sparkSession, self.folder, self.schema, self.merge)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._table.upsert(self.changes(batch, batch_id), batch_id):
+        if self._table.has_batch(batch_id):
             # Stateful operators commit their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope():
+            self._table.upsert(self.changes(batch, batch_id), batch_id)
 
 
 @contextmanager

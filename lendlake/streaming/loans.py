@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.classifiers import predicted_label
+from lendlake.operators.joins import cut_to_keys
 from lendlake.plans.features import AccountRecords
 from lendlake.plans.model_frame import NEW_LOANS_FROM, ModelFrame
 from lendlake.plans.scoring import MODELS, RiskModel
 from lendlake.sources.bank import Bank
 from lendlake.sources.files import Location, child
+from lendlake.sources.scratch import materialize
 from lendlake.sources.workspace import Workspace
 from lendlake.streaming.live_table import LIVE, LiveTable
 
@@ -26,7 +28,7 @@ def _saved_model(
         frame = ModelFrame.of(records.feature_rows(bank.loan))
         model = RiskModel.train(frame, F.col("loan_date") < trained_before)
         model.save(folder)
-        if model.trees is not None:
+        if model.fitted is not None:
             marker.create_json(training)
     elif marker.read_json() != training:
         raise ValueError(f"The model in {folder} was made with {marker.read_json()}")
@@ -55,9 +57,10 @@ def loan_scores(
     learned = model.training_loans.withColumn("in_training", F.lit(True))
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = materialize(batch.distinct())
         return (
-            model.score(records.feature_rows(batch.distinct()))
-            .join(learned, "loan_id", "left")
+            model.score(records.feature_rows(arrived))
+            .join(cut_to_keys(learned, arrived, "loan_id"), "loan_id", "left")
             .fillna(False, ["in_training"])
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )

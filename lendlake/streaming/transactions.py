@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendlake.functions import codes
 from lendlake.functions.money import MONEY_TOTAL, money_total, to_money
 from lendlake.functions.packed_dates import packed_year_month
+from lendlake.operators.joins import cut_to_keys
 from lendlake.plans.accounts import (
     PARTIAL_SUMMARY_SCHEMA,
     finish_summaries,
@@ -22,6 +23,7 @@ from lendlake.plans.loading import QUARANTINE
 from lendlake.sources.bank import Bank
 from lendlake.sources.export import accepted_rows, rejected_lines
 from lendlake.sources.schemas import TRANS
+from lendlake.sources.scratch import materialize
 from lendlake.sources.workspace import Workspace
 from lendlake.streaming.live_table import LIVE, LiveTable
 
@@ -100,7 +102,6 @@ def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> Liv
     """
     sides = {"credit_total": F.col("credit"), "debit_total": ~F.col("credit")}
     totals = ("trans_count", *sides)
-    regions = bank.account.join(bank.district, "district_id").select("account_id", "region")
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("month", "region").agg(*(F.sum(name).alias(name) for name in totals))
@@ -108,12 +109,11 @@ def monthly_cash_flow(trans: DataFrame, bank: Bank, workspace: Workspace) -> Liv
     def changes(batch: DataFrame, _: int) -> DataFrame:
         """Summing by account first leaves a busy account one row a month for the join."""
         sums = [money_total(F.when(on, F.col("amount"))).alias(name) for name, on in sides.items()]
-        return (
-            batch.groupBy("account_id", packed_year_month(F.col("date")).alias("month"))
-            .agg(F.count("*").alias("trans_count"), *sums)
-            .join(regions, "account_id", "left")
-            .drop("account_id")
-        )
+        by_account = batch.groupBy("account_id", packed_year_month(F.col("date")).alias("month"))
+        flows = materialize(by_account.agg(F.count("*").alias("trans_count"), *sums))
+        accounts = cut_to_keys(bank.account, flows, "account_id")
+        regions = accounts.join(bank.district, "district_id").select("account_id", "region")
+        return flows.join(regions, "account_id", "left").drop("account_id")
 
     def publish(rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: to_money(F.zeroifnull(name)) for name in sides})

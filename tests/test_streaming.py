@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
@@ -20,9 +21,16 @@ from lendlake.sources.schemas import EXPORT_LINES, LOAN
 from lendlake.sources.upsert_table import UpsertTable
 from lendlake.sources.workspace import Workspace
 from lendlake.streaming.follow import follow_arrivals
-from lendlake.streaming.transactions import without_nearby_copies
+from lendlake.streaming.transactions import monthly_cash_flow, without_nearby_copies
 from tests.books import HUGE_IDS, arrow_table
-from tests.support import area_under_roc, assert_same_rows, expected
+from tests.support import (
+    LARGE_SCALE_PLANS,
+    area_under_roc,
+    assert_same_rows,
+    expected,
+    final_plan,
+    session_settings,
+)
 
 
 class Feed:
@@ -180,3 +188,12 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, awkward_books, tmp_p
     for account, first, last in result.select("account_id", *span).collect():
         holding = [no for no, part in parts.items() if account in part["account_id"].to_pylist()]
         assert (first, last) == (holding[0], holding[-1])
+
+
+def test_accounts_are_cut_to_those_of_the_batch_before_any_shuffle(spark, small_books, tmp_path):
+    bank = Bank.from_folder(spark, small_books)
+    live = monthly_cash_flow(bank.trans, bank, Workspace(spark, tmp_path))
+    with session_settings(spark, LARGE_SCALE_PLANS):
+        plan = final_plan(live.changes(live.stream, 0))
+    [up_to_scan] = re.findall(r"(?s)BroadcastHashJoin[^\n]*LeftSemi.*?FileScan[^\n]*", plan)
+    assert "district_id" in up_to_scan and "Exchange" not in up_to_scan
