@@ -1,6 +1,7 @@
 """The command line: `python -m lendlake <job> <source> [options]`.
 
 A job's options are the parameters of its function, and its help text is the function's docstring.
+Ages count up to the present year unless `--current-year` names another.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lendlake.plans import (
     accounts,
@@ -29,16 +31,18 @@ from lendlake.plans import (
     model_grid,
     monitoring,
     overdrafts,
+    overview,
     predictions,
     profiles,
     publishing,
     reports,
     scoring,
+    selection,
     stages,
+    statements,
     training_sets,
 )
 from lendlake.session import build_session
-from lendlake.sources.bank import Source, open_bank
 from lendlake.streaming import follow
 
 Job = Callable[..., DataFrame]
@@ -49,9 +53,11 @@ _JOB_MODULES = (
     drill,
     loading,
     publishing,
+    overview,
     audits,
     reports,
     accounts,
+    statements,
     overdrafts,
     features,
     loan_level,
@@ -62,6 +68,7 @@ _JOB_MODULES = (
     training_sets,
     predictions,
     model_grid,
+    selection,
     applications,
     scoring,
     monitoring,
@@ -70,12 +77,6 @@ _JOB_MODULES = (
 )
 
 
-def sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
-    """Run a Spark SQL statement on the tables district, client, orderlist and so on."""
-    open_bank(spark, source).create_views()
-    return spark.sql(statement)
-
-
 def all_jobs() -> dict[str, Job]:
     """The public functions that take a session, a source, and then only plain values."""
     functions = [
@@ -84,7 +85,7 @@ def all_jobs() -> dict[str, Job]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
     ]
-    return {function.__name__: function for function in (*functions, sql) if _is_job(function)}
+    return {function.__name__: function for function in functions if _is_job(function)}
 
 
 def _is_job(function: Callable) -> bool:
@@ -120,7 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="a new folder for the whole result")
         parameters = inspect.signature(job).parameters
         for option, parsing in _options(job).items():
-            default = parameters[option].default
+            default = date.today().year if option == "current_year" else parameters[option].default
             if default is inspect.Parameter.empty:
                 parsing = {**parsing, "required": True}
             else:

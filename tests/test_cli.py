@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from lendlake.cli import all_jobs, build_parser, main
@@ -23,6 +25,10 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, small_books, tmp_p
     assert_same_rows(ages.selectExpr("int(birthyear) + age").distinct(), [(2000,)])
 
 
+def test_ages_count_up_to_the_present_year_by_default():
+    assert build_parser().parse_args(["client_ages", "books"]).current_year == date.today().year
+
+
 def test_sql_runs_on_the_tables_of_a_load(spark, small_books, tmp_path, capsys):
     main(["load_bank_export", small_books, "--output-dir", str(tmp_path)])
     capsys.readouterr()
