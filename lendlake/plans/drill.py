@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,12 +16,9 @@ from lendlake.plans.stages import (
     run_stages,
     stage_report,
 )
-from lendlake.sources.export import ExportSource
+from lendlake.sources.export import ExportSource, export_fingerprint
 from lendlake.sources.workspace import Workspace
 
-# How many attempts of each stage fail: the first stage is retried, the second stops the run.
-FAULTS = {"features": 1, "reports": 3}
-
 
 class InjectedFault(RuntimeError):
     """A failure that the drill brings about on purpose."""
@@ -41,22 +37,27 @@ class _BreakingWorkspace(Workspace):
         raise InjectedFault(f"Drill at {kind}/{name}")
 
 
-def resume_stopped_run(
+def recovery_drill(
     spark: SparkSession,
     source: ExportSource,
     output_dir: str | None = None,
-    faults: Mapping[str, int] = FAULTS,
+    load_faults: int = 0,
+    feature_faults: int = 0,
+    report_faults: int = 0,
+    model_faults: int = 0,
 ) -> DataFrame:
-    """A recovery drill: make stages of a real run fail, resume it until it ends, and report.
+    """Make the first attempts of each stage of a real run fail, resume until it ends, and report.
 
     It shows that retries and restarts work on a given cluster and file system, and that they leave
     the same rows as an undisturbed run. A failure that the drill did not cause is raised.
     """
     workspace, settings = Workspace(spark, output_dir), RunSettings()
+    faults = load_faults, feature_faults, report_faults, model_faults
+    fingerprint = export_fingerprint(spark, source)
 
     def disturbed(stage_no: int, stage: Stage) -> Stage:
         def run() -> None:
-            fails = Progress.read(workspace).attempts[stage.name] <= faults.get(stage.name, 0)
+            fails = Progress.read(workspace).attempts[stage.name] <= faults[stage_no]
             target = _BreakingWorkspace(workspace) if fails else workspace
             bank_stages(source, target, settings)[stage_no].run()
 
@@ -66,7 +67,7 @@ def resume_stopped_run(
     stopped = False
     while True:
         try:
-            run_stages(stages, workspace, settings, resume=stopped)
+            run_stages(stages, workspace, settings, source=fingerprint, resume=stopped)
             return stage_report(stages, workspace)
         except StageFailed as failure:
             if not isinstance(failure.__cause__, InjectedFault):

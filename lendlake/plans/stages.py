@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.operators.encoding import NullPolicy
 from lendlake.operators.joins import union_all
 from lendlake.plans.loading import load_tables
 from lendlake.plans.model_frame import SPLIT_SEED
@@ -23,7 +24,7 @@ from lendlake.plans.reports import DEFAULT_YEAR, REPORT_NAMES, REPORTS, write_re
 from lendlake.plans.training_sets import RESAMPLING_SEED, SET_NAMES, TrainingSets
 from lendlake.session import map_concurrently
 from lendlake.sources.bank import Bank
-from lendlake.sources.export import ExportSource, open_export
+from lendlake.sources.export import ExportSource, export_fingerprint, open_export
 from lendlake.sources.files import Journal
 from lendlake.sources.schemas import TABLES
 from lendlake.sources.scratch import small_table
@@ -43,6 +44,8 @@ class RunSettings:
     split_seed: int = SPLIT_SEED
     model_seed: int = MODEL_SEED
     by_header: bool = False
+    match_amounts: bool = True
+    nulls: NullPolicy = "zero"
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,8 @@ class StageFailed(RuntimeError):
 class Progress:
     """How far the workspace's latest run has come, over all of its starts."""
 
-    settings: dict | None = None
+    settings: RunSettings | None = None
+    source: str | None = None
     starts: int = 0
     attempts: Counter[str] = field(default_factory=Counter)
     finished_in_start: dict[str, int] = field(default_factory=dict)
@@ -74,10 +78,11 @@ class Progress:
             records.append(record)
             if record["event"] == "began":
                 break
-        progress = cls(settings=records[-1]["settings"] if records else None)
+        progress = cls(settings=RunSettings(**records[-1]["settings"]) if records else None)
         for record in reversed(records):
             if record["event"] in ("began", "resumed"):
                 progress.starts += 1
+                progress.source = record.get("source")
             elif record["event"] == "attempted":
                 progress.attempts[record["stage"]] += 1
             elif record["event"] == "finished":
@@ -99,11 +104,16 @@ def bank_stages(source: ExportSource, workspace: Workspace, settings: RunSetting
     def load() -> None:
         load_tables(open_export(spark, source), workspace, by_header=settings.by_header)
 
+    def write_sets() -> None:
+        TrainingSets.write(
+            tables(), workspace, settings.resampling_seed, settings.match_amounts, settings.nulls
+        )
+
     return [
         Stage("load", load, lambda: list(map(tables().table, TABLES))),
         Stage(
             "features",
-            lambda: TrainingSets.write(tables(), workspace, settings.resampling_seed),
+            write_sets,
             lambda: list(map(TrainingSets.open(workspace).read_flat, SET_NAMES)),
         ),
         Stage(
@@ -124,19 +134,23 @@ def run_stages(
     workspace: Workspace,
     settings: RunSettings,
     *,
+    source: str | None = None,
     resume: bool = False,
     retries: int = RETRIES,
 ) -> None:
     """Run the stages in order, retrying each up to `retries` times before raising `StageFailed`.
 
-    With `resume`, the workspace's latest run goes on after its last finished stage.
+    With `resume`, the workspace's latest run goes on after its last finished stage. That is refused
+    if `source`, a fingerprint of the input, is no longer the one on which a stage was finished.
     """
     progress = Progress.read(workspace) if resume else Progress()
-    if progress.starts and progress.settings != asdict(settings):
+    if progress.starts and progress.settings != settings:
         raise ValueError(f"The run to be resumed had other settings: {progress.settings}")
+    if progress.finished_in_start and progress.source != source:
+        raise ValueError("The run to be resumed had another export, or the export has changed.")
     journal = _journal(workspace)
     start = "resumed" if progress.starts else "began"
-    journal.append({"event": start, "settings": asdict(settings)})
+    journal.append({"event": start, "settings": asdict(settings), "source": source})
 
     for stage in stages:
         if stage.name not in progress.finished_in_start:
@@ -185,13 +199,19 @@ def run_all_stages(
     model_seed: int = MODEL_SEED,
     by_header: bool = False,
     resume: bool = False,
+    match_amounts: bool = True,
+    nulls: NullPolicy = "zero",
 ) -> DataFrame:
     """Run everything from the raw export to the 28 model scores, and return the stored scores.
 
-    A second run replaces every output. With `resume`, a stopped run skips its finished stages.
+    A second run replaces every output. With `resume`, a stopped run skips its finished stages,
+    provided that the export is unchanged. `match_amounts` and `nulls` shape the features.
     `by_header` finds the columns of the export by their titles instead of their positions.
     """
     workspace = Workspace(spark, output_dir)
-    settings = RunSettings(current_year, resampling_seed, split_seed, model_seed, by_header)
-    run_stages(bank_stages(source, workspace, settings), workspace, settings, resume=resume)
+    settings = RunSettings(
+        current_year, resampling_seed, split_seed, model_seed, by_header, match_amounts, nulls
+    )
+    stages = bank_stages(source, workspace, settings)
+    run_stages(stages, workspace, settings, source=export_fingerprint(spark, source), resume=resume)
     return workspace.read_table(SCORE_TABLE)

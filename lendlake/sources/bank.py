@@ -12,17 +12,17 @@ from lendlake.sources.schemas import TableSpec
 from lendlake.sources.workspace import Workspace
 
 
-def _book_path(folder: str, spec: TableSpec) -> str:
+def book_path(folder: str, spec: TableSpec) -> str:
     return child(folder, f"{spec.book_name}.parquet")
 
 
 def has_book(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
-    return Location(spark, _book_path(folder, spec)).exists()
+    return Location(spark, book_path(folder, spec)).exists()
 
 
 def read_book(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read `<folder>/bank_<name>.parquet`, a file or a folder of files, with its fixed schema."""
-    return spark.read.schema(spec.schema).parquet(_book_path(folder, spec))
+    return spark.read.schema(spec.schema).parquet(book_path(folder, spec))
 
 
 def _table(spec: TableSpec) -> property:

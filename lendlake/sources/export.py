@@ -6,6 +6,7 @@ Accepting and rejecting lines only filters and projects, so it serves batches an
 from __future__ import annotations
 
 import csv
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import delimited
-from lendlake.sources.bank import has_book, read_book
-from lendlake.sources.files import child
+from lendlake.sources.bank import book_path, has_book, read_book
+from lendlake.sources.files import Location, child
 from lendlake.sources.schemas import EXPORT_LINES, TABLES, TableSpec
 from lendlake.sources.scratch import materialize
 
@@ -42,6 +43,21 @@ def open_export(
     return read_export_files(spark, source, specs)
 
 
+def export_fingerprint(spark: SparkSession, source: ExportSource) -> str:
+    """A digest of the paths, sizes and times of change of an export's files.
+
+    Lines that are given as a DataFrame need not come from files, so their content is hashed
+    instead.
+    """
+    if isinstance(source, DataFrame):
+        facts = list(source.agg(F.count("*"), F.bit_xor(F.xxhash64(*source.columns))).first())
+    elif has_book(spark, source, EXPORT_LINES):
+        facts = sorted(Location(spark, book_path(source, EXPORT_LINES)).files())
+    else:
+        facts = [sorted(Location(spark, child(source, spec.file_name)).files()) for spec in TABLES]
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
 def read_export_files(
     spark: SparkSession, folder: str, specs: Sequence[TableSpec] = TABLES
 ) -> DataFrame:

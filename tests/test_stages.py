@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from lendlake.operators.resampling import in_training
-from lendlake.plans.drill import resume_stopped_run
-from lendlake.plans.model_frame import SPLIT_SEED, loan_model_frame
+from lendlake.plans import stages
+from lendlake.plans.drill import recovery_drill
+from lendlake.plans.model_frame import SPLIT_SEED, ModelFrame, loan_model_frame
 from lendlake.plans.model_grid import model_grid_without_leakage, train_model_grid
 from lendlake.plans.reports import run_customer_card_reports
 from lendlake.plans.stages import (
@@ -23,7 +24,7 @@ from lendlake.plans.stages import (
 )
 from lendlake.plans.training_sets import TrainingSets, build_training_sets, smote_rebalance
 from lendlake.sources.workspace import Workspace
-from tests.books import write_books
+from tests.books import export_lines, write_books
 from tests.support import assert_same_rows, expected, expected_frame
 
 MODELS = {"DecisionTreeClassifier", "LogisticRegression", "RandomForestClassifier", "GBTClassifier"}
@@ -99,11 +100,45 @@ def test_empty_books_give_28_rows_without_scores(spark, empty_books, job):
     assert_same_rows(job(spark, empty_books).select("cm_00", "accuracy"), [(0, None)] * 28)
 
 
-def test_a_grid_without_training_rows_has_no_scores(spark, tmp_path):
-    loans = spark.range(50).where(~in_training(SPLIT_SEED, "id")).collect()
-    books = write_books(tmp_path, loan=[{"loan_id": key, "status": "A"} for key, in loans])
-    scores = model_grid_without_leakage(spark, books).select("frame_rows", "train_rows", "accuracy")
-    assert_same_rows(scores, [(len(loans), 0, None)] * 28)
+@pytest.mark.parametrize("training_rows", [0, 1])
+def test_all_test_rows_count_when_there_is_too_little_to_train_on(spark, tmp_path, training_rows):
+    learns = in_training(SPLIT_SEED, "id")
+    tested, trained = (spark.range(50).where(side).collect() for side in (~learns, learns))
+    loans = [{"loan_id": key, "status": "A"} for key, in tested + trained[:training_rows]]
+    scores = model_grid_without_leakage(spark, write_books(tmp_path, loan=loans))
+    wanted = (len(loans), training_rows, len(tested), 0, 0, 0)
+    assert_same_rows(scores.select("frame_rows", "train_rows", *CELLS), [wanted] * 28)
+
+
+def test_every_model_of_the_grid_is_accurate_on_large_books(spark, large_books):
+    assert train_model_grid(spark, large_books).toPandas().accuracy.min() >= 0.75
+
+
+class TestWholeRunWithoutModels:
+    @pytest.fixture(autouse=True)
+    def skip_the_models(self, spark, monkeypatch):
+        def store_nothing(workspace, *_):
+            workspace.write_table("final_model_result", spark.range(0))
+
+        monkeypatch.setattr(stages, "score_training_sets", store_nothing)
+        monkeypatch.setattr(stages, "write_reports", lambda *_: None)
+
+    def test_feature_options_reach_the_training_sets(self, spark, small_books, tmp_path):
+        run_all_stages(spark, small_books, tmp_path, match_amounts=False, nulls="skip")
+        main = TrainingSets.open(Workspace(spark, tmp_path)).read("final_dataframe").rows
+        frame = ModelFrame.build(spark, str(tmp_path), match_amounts=False)
+        assert 0 < main.count() < frame.labelled().rows.count()
+        wanted = frame.labelled(nulls="skip").rows
+        assert_same_rows(*(rows.select("defaulter", "features") for rows in (main, wanted)))
+
+    def test_another_or_a_changed_export_is_not_resumed(self, spark, empty_books, tmp_path):
+        export, output = write_books(tmp_path / "export"), tmp_path / "output"
+        run_all_stages(spark, export, output)
+        run_all_stages(spark, export, output, resume=True)
+        write_books(tmp_path / "export", export_lines=export_lines({"loan.csv": ["header"]}))
+        for source in (empty_books, export):
+            with pytest.raises(ValueError, match="another export"):
+                run_all_stages(spark, source, output, resume=True)
 
 
 def test_without_leakage_all_models_meet_the_same_unseen_loans(spark, large_books, tmp_path):
@@ -129,7 +164,7 @@ def test_the_whole_run_leads_from_export_lines_to_good_scores(spark, large_books
 
 
 def test_a_disturbed_run_stores_what_an_undisturbed_one_would(spark, awkward_books, tmp_path):
-    report = resume_stopped_run(spark, awkward_books, tmp_path)
+    report = recovery_drill(spark, awkward_books, tmp_path, feature_faults=1, report_faults=3)
     labels = loan_model_frame(spark, str(tmp_path)).select("defaulter").toPandas().defaulter
     sizes = dataset_sizes(labels)
     training_rows = sum(sizes[f"df_{name}"] for name in ("main", "rus", "ros", "rsm"))
