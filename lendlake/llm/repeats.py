@@ -23,6 +23,7 @@ from lendlake.llm.batches import (
     annotate,
     each_row,
     flat_bytes,
+    in_small_batches,
     row_key,
     slices,
     unused_name,
@@ -31,6 +32,7 @@ from lendlake.llm.batches import (
 from lendlake.llm.spans import SPANS, merge_spans, replace_spans
 from lendlake.llm.suffixes import SuffixRecords, draws
 from lendlake.operators.joins import union_all
+from lendlake.operators.numbering import with_row_number
 from lendlake.session import freeing_shuffles
 from lendlake.sources.scratch import materialize
 
@@ -98,7 +100,8 @@ def _repeated_spans(
         for records in _unpacked(batches, layout):
             yield records[draws(records["row"], records["anchor"]) < share]
 
-    source = docs.select(row_key().alias("key"), whole_text().alias("text")).select("key.*", "text")
+    keyed = in_small_batches(docs).select(row_key().alias("key"), whole_text().alias("text"))
+    source = keyed.select("key.*", "text")
     read, compared, buckets_before = from_texts, [], None
     while True:
         waves, buckets = [], 0
@@ -125,8 +128,9 @@ def _splitters(source: DataFrame, read: RecordSource, bucket_rows: int) -> Itera
                 {"record": pa.array([row.tobytes() for row in records], pa.binary())}
             )
 
-    ordered = materialize(source.mapInArrow(sample, "record binary")).orderBy("record")
-    spaced = ordered.where((F.monotonically_increasing_id() + 1) % SAMPLES_PER_BUCKET == 0)
+    sampled = materialize(source.mapInArrow(sample, "record binary"))
+    numbered = with_row_number(sampled, ["record"], "place")
+    spaced = numbered.where(F.col("place") % SAMPLES_PER_BUCKET == 0).orderBy("place")
     return (bytes(row.record) for row in spaced.toLocalIterator())
 
 

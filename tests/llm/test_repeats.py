@@ -19,7 +19,7 @@ from lendlake.llm.repeats import remove_repeats
 from lendlake.llm.spans import merge_spans
 from lendlake.llm.suffixes import SuffixRecords, multikey_quicksort
 from tests.llm.support import documents, odd_documents, prose, supplied_documents, with_clashes
-from tests.support import assert_same_rows
+from tests.support import LARGE_SCALE_PLANS, assert_same_rows, session_settings
 
 
 def removed_by_counting(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -119,3 +119,12 @@ def test_a_passage_in_every_document_is_spread_over_buckets_and_waves(spark, mon
     cut = remove_repeats(documents(spark, rows), bucket_rows=250, wave_buckets=6)
     assert_same_rows(summary(cut), expected(rows, 200))
     assert len(waves) > 2 and max(map(len, waves)) == 5
+
+
+def test_splitters_are_evenly_spaced_however_the_sample_is_partitioned(spark):
+    def read(batches, _):
+        return (batch["id"].to_numpy().astype(">u8").view("V8") for batch in batches)
+
+    with session_settings(spark, LARGE_SCALE_PLANS):
+        splitters = list(repeats._splitters(spark.range(1, 101), read, bucket_rows=32))
+    assert [int.from_bytes(splitter, "big") for splitter in splitters] == [32, 64, 96]
