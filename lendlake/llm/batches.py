@@ -91,6 +91,8 @@ def annotate(
     fields = list(to_arrow_schema(struct))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A reused worker still holds what its earlier tasks freed.
+        pa.default_memory_pool().release_unused()
         for batch in batches:
             for part in slices(batch.field(0), slice_bytes):
                 results = zip(kernel(*batch[part].flatten()), fields, strict=True)

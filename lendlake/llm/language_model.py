@@ -13,8 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import annotate, in_small_batches, ranges, slices, whole_text
-from lendlake.llm.mixer import COUNTER_LIMIT, Contexts, Mixer
+from lendlake.llm.batches import annotate, in_small_batches, slices, whole_text
+from lendlake.llm.mixer import COUNTER_LIMIT, NO_GRAM, Contexts, Mixer
 from lendlake.sources.scratch import materialize
 
 SLICE_BYTES = 4 << 20
@@ -66,10 +66,11 @@ def _count_grams(docs: DataFrame, contexts: Contexts) -> DataFrame:
         )
         for batch in batches:
             for part in slices(batch[0], SLICE_BYTES):
-                stream, starts, sizes = contexts.grams(batch[0][part])
-                counted = np.unique(
-                    stream.view(np.int64)[ranges(starts, sizes)], return_counts=True
-                )
+                grams = contexts.blocks(batch[0][part]).grams.ravel()
+                grams.sort()
+                grams = grams[: np.searchsorted(grams, NO_GRAM)].view(np.int64)
+                firsts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+                counted = grams[firsts], np.diff(firsts, append=len(grams))
                 both = pa.concat_tables([held, pa.table(counted, held.column_names)])
                 summed = both.group_by("gram", use_threads=False).aggregate(
                     [("occurrences", "sum")]

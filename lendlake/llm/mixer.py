@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ from lendlake.llm.batches import ranges
 # UTF-8 never has this byte. It ends each text and is the context of its start.
 END = b"\xff"
 
+# What fills the last block of a text.
+NO_GRAM = np.uint64(2**64 - 1)
+
 COUNTER_LIMIT = 255
 CONFIDENCE_STEPS = (1, 2, 4, 16, 128)
 CONFIDENCES = 2 * len(CONFIDENCE_STEPS) + 1
@@ -44,10 +48,18 @@ BLOCKS_AT_ONCE = 32
 MAX_DISTINCT_GRAMS = 400_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_NO_GRAM = np.uint64(2**64 - 1)
 _PLACES = np.arange(8)[:, None]
 
 
+class Blocks(NamedTuple):
+    """Rows of grams, the text and the number within it of each row, and each text's filling."""
+
+    grams: np.ndarray
+    owners: np.ndarray
+    turns: np.ndarray
+    padding: np.ndarray
+
+
 @dataclass(frozen=True)
 class Contexts:
     """A predictor for each number of preceding bytes. They share `2 ** table_bits` counters."""
@@ -61,15 +73,23 @@ class Contexts:
         if not 8 <= self.table_bits <= 28:
             raise ValueError("The table must have between 8 and 28 bits.")
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A stream of grams, where each text starts in it, and each text's grams with its end."""
+    def blocks(self, texts: pa.Array) -> Blocks:
+        """The grams of the texts and their ends, with the first blocks of all texts first."""
         reach, encoded = max(self.orders), texts.to_pylist()
-        stream = END * reach + (END * (reach + 1)).join(encoded) + END * (BLOCK_BYTES + 8)
+        stream = (END * (reach + 1)).join([b"", *encoded, END * (BLOCK_BYTES + 8)])
         sizes = np.fromiter(map(len, encoded), np.int64) + 1
+        starts, counts = np.cumsum(sizes + reach) - sizes - reach + 1, -(-sizes // BLOCK_BYTES)
+        turns = ranges(np.zeros_like(counts), counts)
+        order = np.argsort(turns, kind="stable")
+        turns, owners = turns[order], np.repeat(np.arange(len(counts)), counts)[order]
+
         words = np.ndarray(len(stream) - 7, "<u8", stream, strides=(1,))
-        return words & np.uint64(
-            256 ** (reach + 1) - 1
-        ), np.cumsum(sizes + reach) - sizes - reach, sizes
+        grams = sliding_window_view(words, BLOCK_BYTES)[starts[owners] + turns * BLOCK_BYTES]
+        grams &= np.uint64(256 ** (reach + 1) - 1)
+        left = sizes[owners] - turns * BLOCK_BYTES
+        last = np.flatnonzero(left < BLOCK_BYTES)
+        grams[last] = np.where(np.arange(BLOCK_BYTES) < left[last, None], grams[last], NO_GRAM)
+        return Blocks(grams, owners, turns, counts * BLOCK_BYTES - sizes)
 
     def steps(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By bit and gram: the bit, the earlier bits behind a leading 1, and each order's slot."""
@@ -134,7 +154,7 @@ class Mixer:
         All texts advance together, a block at a time. Each has its own last mixer, gated by the
         place of the bit, which takes a gradient step after a block has been scored.
         """
-        grams, owners, turns, padding = _blocks(*self._contexts.grams(texts))
+        grams, owners, turns, padding = self._contexts.blocks(texts)
         own_bit = np.tile(np.eye(8, dtype=np.float32), (ONLINE_INPUTS, 1))
         weights = np.zeros((len(texts), *own_bit.shape), np.float32)
         weights[:, :8] = own_bit[:8]
@@ -142,7 +162,8 @@ class Mixer:
         lengths = -8.0 * padding
         for blocks, inputs in self._inputs_by_turn(grams, turns):
             active = owners[blocks]
-            odds_against = np.exp(np.clip(inputs @ weights[active], -MAP_REACH, MAP_REACH))
+            odds_against = inputs @ weights[active]
+            np.exp(odds_against.clip(-MAP_REACH, MAP_REACH, out=odds_against), out=odds_against)
             surprise = odds_against + 1
             products = surprise.reshape(len(active), 4, -1).prod(axis=1)
             lengths[active] += np.log2(products).sum(axis=1, dtype=np.float64)
@@ -166,13 +187,14 @@ class Mixer:
             for first, stop in zip(cuts, [*cuts[1:], served]):
                 yield slice(done + first, done + stop), table.take(numbers[first:stop], axis=0)
             done += served
+            del numbers, table
 
     def _evidence(self, grams: np.ndarray) -> np.ndarray:
         """The logits against each gram's bits: of the refined mix, the first and middle order."""
         table = np.empty((len(grams), 8 * ONLINE_INPUTS), np.float32)
         for first in range(0, len(grams), GRAMS_AT_ONCE):
             batch = grams[first : first + GRAMS_AT_ONCE]
-            real = batch != _NO_GRAM
+            real = batch != NO_GRAM
             bits, nodes, slots = self._contexts.steps(batch * real)
             logits, gates = self._inputs(self._counters.take(slots))
             mixed = (self._weights.take(gates, axis=1) * logits).sum(axis=0)
@@ -200,17 +222,6 @@ class Mixer:
         return mixed + correction, points, nearness
 
 
-def _blocks(stream: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Blocks of grams, first blocks first; each one's text and number; and each text's padding."""
-    counts = -(-sizes // BLOCK_BYTES)
-    turns, owners = ranges(np.zeros_like(counts), counts), np.repeat(np.arange(len(counts)), counts)
-    order = np.argsort(turns, kind="stable")
-    turns, owners = turns[order], owners[order]
-    grams = sliding_window_view(stream, BLOCK_BYTES)[starts[owners] + turns * BLOCK_BYTES]
-    grams[np.arange(BLOCK_BYTES) >= (sizes[owners] - turns * BLOCK_BYTES)[:, None]] = _NO_GRAM
-    return grams, owners, turns, counts * BLOCK_BYTES - sizes
-
-
 def _left_out(counters: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Counters without one occurrence of the bit. In a scaled-down counter it weighs nothing."""
     exact = (counters >> 8 < COUNTER_LIMIT) & (counters & 255 < COUNTER_LIMIT)
