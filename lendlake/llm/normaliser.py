@@ -98,7 +98,8 @@ class Normaliser:
         if not self.mark_spaces:
             return data.tobytes(), origin
         widths = np.append(np.where(data == SPACE, len(SPACE_MARK), 1), 1)
-        return data.tobytes().replace(b" ", SPACE_MARK.tobytes()), np.repeat(origin, widths)
+        marked = data.tobytes().replace(b" ", SPACE_MARK.tobytes())
+        return marked, np.repeat(origin.astype(np.int32), widths)
 
     def _without_extra_spaces(
         self, data: np.ndarray, origin: np.ndarray

@@ -7,7 +7,8 @@ normalised text, and the pieces' lengths are projected back through the recorded
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,18 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lendlake.llm.batches import annotate, each_row, whole_text
-from lendlake.llm.normaliser import CharacterMap, Normaliser
+from lendlake.llm.batches import annotate, flat_bytes, whole_text
+from lendlake.llm.normaliser import SPACE_MARK, CharacterMap, Normaliser
 
 # Field numbers and values of the SentencePiece model format.
 _PIECE, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED, _BYTE = 1, 3, 4, 6
-_WHITESPACE_AS_SUFFIX = 24
+_MODEL_TYPE, _BPE, _WHITESPACE_AS_SUFFIX = 3, 2, 24
 _CHARSMAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 2, 3, 4, 5
 
 # Appended to a model, this message empties its character map and turns its three space rules off.
 _NO_NORMALISATION = b"\x1a\x08" b"\x12\x00" b"\x18\x00" b"\x20\x00" b"\x28\x00"
 
+# A word with the space marks before it.
+_WORD = re.compile("▁*[^▁]+|▁+")
+
+SLICE_BYTES = 3 << 20
+
 
 class PieceModel:
     """A SentencePiece model. It is read once, where the job is started, and sent with the tasks."""
@@ -52,45 +58,83 @@ class PieceModel:
         )
         self._segmenter = SentencePieceProcessor(model_proto=serialized + _NO_NORMALISATION)
         self._decoder = SentencePieceProcessor(model_proto=serialized)
+        # Where no piece reaches into the next word, a byte-pair model segments each word by itself.
+        texts = {piece[_PIECE_TEXT].decode() for piece in pieces}
+        within_words = "▁" in texts and all(map(_WORD.fullmatch, texts))
+        self._by_word = within_words and trainer.get(_MODEL_TYPE) == _BPE
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
         return cls(Path(path).read_bytes())
 
-    def encode(self, text: bytes, framed: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and the offsets in it at which they start and the last ends."""
-        normalised, origin = self._normalise(text)
-        ids = np.array(self._segmenter.encode(normalised), np.int32)
-        sizes = self._sizes[ids]
-        if (ids == self._segmenter.unk_id()).any():
-            sizes = [
-                len(piece.encode()) for piece in self._segmenter.encode(normalised.decode(), str)
-            ]
-        offsets = origin[np.append(0, np.cumsum(sizes))]
-        if framed and self._segmenter.bos_id() >= 0:
-            ids, offsets = np.append(self._segmenter.bos_id(), ids), np.append(offsets[0], offsets)
-        if framed and self._segmenter.eos_id() >= 0:
-            ids, offsets = np.append(ids, self._segmenter.eos_id()), np.append(offsets, offsets[-1])
-        return ids.astype(np.int32), offsets.astype(np.int32)
+    def encode(
+        self, texts: Sequence[bytes], framed: bool = True
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each UTF-8 text, and the offsets at which they start and the last one ends."""
+        normalised = [self._normalise(text) for text in texts]
+        segmented = self._segment([text for text, _ in normalised])
+        return [self._place(ids, *text, framed) for ids, text in zip(segmented, normalised)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. One that the model lacks is read as the unknown piece."""
         known = (ids >= 0) & (ids < len(self._sizes))
         return self._decoder.decode(np.where(known, ids, self._decoder.unk_id()).tolist()) or ""
 
+    def _segment(self, normalised: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text. Every distinct word, or else whole text, is segmented only once."""
+        data, bounds = flat_bytes(pa.array(normalised, pa.large_binary()))
+        cuts = np.unique(bounds)
+        if self._by_word:
+            marks = np.flatnonzero(data[:-2] == SPACE_MARK[0])
+            marks = marks[(data[marks + 1] == SPACE_MARK[1]) & (data[marks + 2] == SPACE_MARK[2])]
+            cuts = np.sort(np.append(cuts, marks[np.diff(marks, prepend=-1) != len(SPACE_MARK)]))
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+        distinct = self._segmenter.encode(words.dictionary.to_pylist(), num_threads=1)
+        ids = pa.array(distinct, pa.large_list(pa.int32())).take(words.indices)
+        ends = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:-1])]
+        return np.split(ids.values.to_numpy(), ends)
+
+    def _place(
+        self, ids: np.ndarray, normalised: bytes, origin: np.ndarray, framed: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Project pieces back through the alignment. Only an unknown one has no fixed length."""
+        library, sizes = self._segmenter, self._sizes[ids]
+        if (ids == library.unk_id()).any():
+            sizes = [len(piece.encode()) for piece in library.encode(normalised.decode(), str)]
+        begin, end = (
+            [mark] * (framed and mark >= 0) for mark in (library.bos_id(), library.eos_id())
+        )
+        steps = np.concatenate([np.zeros(1 + len(begin), int), sizes, np.zeros(len(end), int)])
+        ids = np.concatenate([np.array(begin, np.int32), ids, np.array(end, np.int32)])
+        return ids, origin[np.cumsum(steps)].astype(np.int32)
+
 
-def encode_pieces(docs: DataFrame, model: PieceModel, framed: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, framed: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add `ids`, `offsets` and `n_tokens`, exactly as the library encodes without sampling.
 
     Piece `i` stands for the bytes `offsets[i]` to `offsets[i + 1]` of the original UTF-8 text.
     Where one source character yields several pieces, the last has its span and the others an empty
     one, as have the begin and end ids that `framed` adds. A null or empty text has only those two.
     Each row is encoded whole and by itself; a column named like a result is replaced.
+
+    With `round_trip`, the same pass also adds `packed_ids`, the ids as little-endian 32-bit numbers
+    as in a token file, and the text `decoded` from them.
     """
-    encode = each_row(lambda text: model.encode(text, framed))
-    encoded = annotate(
-        docs, encode, "ids array<int>, offsets array<int>", whole_text().cast("binary")
-    )
+
+    def encode(texts: pa.Array) -> list[Sequence]:
+        ids, offsets = zip(*model.encode(texts.to_pylist(), framed))
+        if not round_trip:
+            return [ids, offsets]
+        packed = [row.astype("<u4").tobytes() for row in ids]
+        return [ids, offsets, packed, list(map(model.decode, ids))]
+
+    schema = "ids array<int>, offsets array<int>"
+    if round_trip:
+        schema += ", packed_ids binary, decoded string"
+    encoded = annotate(docs, encode, schema, whole_text().cast("binary"), slice_bytes=SLICE_BYTES)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

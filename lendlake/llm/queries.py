@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import annotate, row_key
+from lendlake.llm.batches import row_key
 from lendlake.llm.corpus import in_fold, read_table, tokenizer_file
 from lendlake.llm.decontamination import find_contamination
 from lendlake.llm.extraction import extract_main_text
 from lendlake.llm.hamming_search import nearest_codes, sign_codes
 from lendlake.llm.language_model import LanguageModel
-from lendlake.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from lendlake.llm.pieces import PieceModel, encode_pieces
 from lendlake.llm.quality import QualityModel, fit_quality_model, profile_texts
 from lendlake.llm.repeats import remove_repeats
 from lendlake.llm.secret_scan import NOVEL, fit_secret_scanner, scan_secrets
@@ -30,15 +27,10 @@ QUALITY_THRESHOLD = 0.3
 def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document: the number of ids, and digests of ids and decoded text."""
     model = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL_FILE))
-
-    def digest(lists: pa.Array) -> list[list[str]]:
-        return [[hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]]
-
-    decoded = decode_pieces(encode_pieces(_documents(spark, folder), model), model)
-    return annotate(decoded, digest, "ids_sha256 string", F.col("ids")).select(
+    return encode_pieces(_documents(spark, folder), model, round_trip=True).select(
         "doc_id",
         "n_tokens",
-        "ids_sha256",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

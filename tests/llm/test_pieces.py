@@ -6,6 +6,7 @@ import hashlib
 import struct
 from functools import cache
 from importlib.resources import files
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -39,6 +40,8 @@ def models(variant: str) -> tuple[PieceModel, SentencePieceProcessor]:
     if "nfkc" in variant:
         rules = (files("sentencepiece") / "package_data" / "nmt_nfkc_cf.bin").read_bytes()
         serialized += _field(3, _field(2, rules))
+    if "unigram" in variant:
+        serialized += _field(2, b"\x18\x01")
     if "trimmed" in variant:
         serialized += _field(3, b"\x20\x01")
     if "protected" in variant:
@@ -46,21 +49,24 @@ def models(variant: str) -> tuple[PieceModel, SentencePieceProcessor]:
     return PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
 
 
-@pytest.mark.parametrize("variant", ["plain", "trimmed", "nfkc", "nfkc trimmed protected"])
+@pytest.mark.parametrize(
+    "variant", ["plain", "unigram", "trimmed", "nfkc", "nfkc trimmed protected"]
+)
 @settings(max_examples=400, deadline=None, database=None)
-@given(text=TRICKY | st.text())
-def test_ids_and_byte_spans_are_the_librarys(variant, text):
+@given(texts=st.lists(TRICKY | st.text(), max_size=4))
+def test_ids_and_byte_spans_are_the_librarys(variant, texts):
     model, library = models(variant)
-    ids, offsets = model.encode(text.encode(), framed=False)
-    wanted = library.encode_as_offset_mapping(text.encode())
-    assert ids.tolist() == wanted["ids"]
-    assert list(zip(offsets.tolist(), offsets[1:].tolist())) == list(map(tuple, wanted["offsets"]))
+    texts = [text.encode() for text in texts]
+    for text, (ids, offsets) in zip(texts, model.encode(texts, framed=False), strict=True):
+        wanted = library.encode_as_offset_mapping(text)
+        assert ids.tolist() == wanted["ids"]
+        assert list(pairwise(offsets.tolist())) == list(map(tuple, wanted["offsets"]))
 
 
 def test_a_piece_points_at_the_source_of_its_normalised_text():
     model, library = models("nfkc trimmed protected")
     text = "  ＨＯＵＳＥ   wörld ".encode()
-    ids, offsets = model.encode(text)
+    [(ids, offsets)] = model.encode([text])
     assert library.id_to_piece(int(ids[1])) == "▁house"
     assert text[offsets[1] : offsets[2]].decode() == "ＨＯＵＳＥ"
     assert offsets[0] == offsets[1] and offsets[-2] == offsets[-1] == len(text) - 1
