@@ -64,7 +64,7 @@ def learn_quality(profiles: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether it was held out from learning."""
+    """Each document's quality score and label, and whether it was held out from learning."""
     profiles = materialize(profile_texts(_documents(spark, folder)).drop("text"))
     return learn_quality(profiles, read_table(spark, folder, "labels")).score(profiles).select(
         "doc_id",
