@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from lendlake.functions import delimited
 from lendlake.operators.joins import union_all
-from lendlake.session import map_concurrently
 from lendlake.sources import schemas
 from lendlake.sources.bank import Bank
 from lendlake.sources.export import (
