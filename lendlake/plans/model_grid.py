@@ -97,21 +97,23 @@ def _run_grid(
 def score_training_sets(workspace: Workspace, split_seed: int, model_seed: int) -> DataFrame:
     """Run the grid on the workspace's training sets, and replace the score table and its CSV."""
     sets = TrainingSets.open(workspace)
-    main = sets.read(MAIN_SET)
-    learns = in_training(split_seed, *main.key)
-    main_training, main_test, main_size = _split(main, learns)
-    main_training = _shared_layout(main_training)
+    stored_as = {MAIN: MAIN_SET} | {dataset: name for dataset, (name, _, _) in REBALANCED.items()}
+
+    def prepare(dataset: str) -> tuple[DataFrame, LabelledRows, DataFrame, int]:
+        data = sets.read(stored_as[dataset])
+        training, test, size = _split(data, in_training(split_seed, *data.key))
+        return data.rows, _shared_layout(training) if dataset == MAIN else training, test, size
+
+    prepared = dict(zip(stored_as, map_concurrently(workspace.spark, prepare, stored_as)))
 
     def experiment(dataset: str) -> tuple[dict[str, int], list[Row]]:
-        training, test, size = main_training, main_test, main_size
-        if dataset in REBALANCED:
-            training, test, size = _split(sets.read(REBALANCED[dataset][0]), learns)
+        rows, training, test, size = prepared.get(dataset, prepared[MAIN])
         if dataset in TRANSFORMED:
-            transform = TRANSFORMED[dataset](main.rows, FEATURES)
+            transform = TRANSFORMED[dataset](rows, FEATURES)
             training, test = replace(training, rows=transform(training.rows)), transform(test)
         return {"dataset_rows": size}, _test_classifiers(training, test, model_seed)
 
-    scores = _run_grid(workspace.spark, experiment, main_size)
+    scores = _run_grid(workspace.spark, experiment, frame_rows=prepared[MAIN][-1])
     workspace.write_csv(SCORES, SCORE_TABLE, scores)
     return workspace.write_table(SCORE_TABLE, scores)
 
