@@ -1,4 +1,4 @@
-"""An add-one unigram model of words: the baseline that a language model should beat."""
+"""An add-one unigram model of words: a baseline to set a language model's scores against."""
 
 from __future__ import annotations
 
