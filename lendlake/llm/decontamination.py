@@ -2,14 +2,15 @@
 
 The items go into a suffix automaton, through which every document's words are streamed while the
 length of the longest match is tracked. The corpus is not shuffled. A benchmark too large for one
-automaton is cut into shards, each of which costs one more pass.
+automaton is cut into shards. One more pass then picks out the documents that may have a window of
+any item, and only those meet the further automata.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.automaton import BenchmarkItem, SuffixAutomaton
 from lendlake.llm.batches import annotate, each_row, row_key, unused_name, whole_text
+from lendlake.llm.screen import WindowScreen
 from lendlake.llm.spans import SPANS, merge_spans, replace_spans
 from lendlake.llm.words import word_alphabet
 from lendlake.operators.joins import union_all
@@ -42,6 +44,7 @@ def find_contamination(
     window: int = 10,
     item_coverage: float = 1.0,
     shard_bytes: int = SHARD_BYTES,
+    near_misses: bool = True,
 ) -> DataFrame:
     """Mark the words of each document that repeat a benchmark item (`item_id`, `text`).
 
@@ -51,6 +54,9 @@ def find_contamination(
     not), `item_ids` (sorted as strings), the maximal hit runs as `word_spans` and as `spans` of
     code points, and `clean_text`, from which they are cut. Matches are judged on the input.
 
+    Without `near_misses`, a document that is not hit has a `longest_match` of 0. The corpus is then
+    read at most twice, instead of once for each `shard_bytes` of items.
+
     A null or empty text has no words and stays as it is. An item without words matches nothing,
     items that share an id count as one, and a null id is reported as the empty string. Every row
     is scanned whole, repeated or not; a column named like a result is replaced.
@@ -58,22 +64,29 @@ def find_contamination(
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("The window must be positive and the coverage above 0 and at most 1.")
 
+    def window_of(item_words: int) -> int:
+        return min(window, math.ceil(item_coverage * item_words))
+
     def scan(rows: DataFrame, shard: DataFrame, *earlier: Column) -> DataFrame:
-        inspect = partial(_inspect, _build_automaton(shard, window, item_coverage))
+        inspect = partial(_inspect, _build_automaton(shard, window_of))
         return annotate(rows, each_row(inspect), _FINDINGS, whole_text().cast("binary"), *earlier)
 
     *first_shards, last_shard = _shards(items, shard_bytes)
     if first_shards:
         key, earlier = unused_name(), unused_name()
         keyed = docs.withColumn(key, row_key())
+        suspects = keyed.select(key, "text")
+        if not near_misses:
+            suspects = materialize(WindowScreen.fit(items, ALPHABET, window_of).suspects(suspects))
         finding = F.struct("longest_match", "item_ids", "word_spans").alias(earlier)
-        passes = [materialize(scan(keyed, shard).select(key, finding)) for shard in first_shards]
-        gathered = materialize(
-            union_all(passes).groupBy(key).agg(F.collect_set(earlier).alias(earlier))
-        )
-        found = scan(keyed.join(gathered, key), last_shard, F.col(earlier)).drop(key, earlier)
+        passes = [materialize(scan(suspects, shard).select(key, finding)) for shard in first_shards]
+        gathered = union_all(passes).groupBy(key).agg(F.collect_set(earlier).alias(earlier))
+        informed = keyed.join(materialize(gathered), key, "left")
+        found = scan(informed, last_shard, F.col(earlier)).drop(key, earlier)
     else:
         found = scan(docs, last_shard)
+    if not near_misses:
+        found = found.withColumn("longest_match", F.expr("if(n_hit > 0, longest_match, 0)"))
     return found.withColumn("clean_text", F.coalesce("clean_text", F.col("text").cast("string")))
 
 
@@ -82,9 +95,7 @@ def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
 
     Only an item that is about that large by itself makes a shard larger.
     """
-    items = items.select(
-        whole_text("item_id").alias("item_id"), whole_text().alias("text")
-    ).distinct()
+    items = items.select(whole_text("item_id"), whole_text()).toDF("item_id", "text").distinct()
     size = F.sum(F.octet_length("item_id") + F.octet_length("text"))
     total = items.agg(size).first()[0] or 0
     if total <= shard_bytes:
@@ -105,23 +116,19 @@ def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
     ]
 
 
-def _build_automaton(shard: DataFrame, window: int, item_coverage: float) -> SuffixAutomaton:
-    worded = [
-        (item_id, text.encode().translate(ALPHABET).split()) for item_id, text in shard.collect()
-    ]
-    return SuffixAutomaton(
-        [
-            BenchmarkItem(item_id, words, min(window, math.ceil(item_coverage * len(words))))
-            for item_id, words in worded
-        ]
-    )
+def _build_automaton(shard: DataFrame, window_of: Callable[[int], int]) -> SuffixAutomaton:
+    items = []
+    for item_id, text in shard.collect():
+        words = text.encode().translate(ALPHABET).split()
+        items.append(BenchmarkItem(item_id, words, window_of(len(words))))
+    return SuffixAutomaton(items)
 
 
-def _inspect(automaton: SuffixAutomaton, text: bytes, earlier: Sequence[dict] = ()) -> tuple:
+def _inspect(automaton: SuffixAutomaton, text: bytes, earlier: Sequence[dict] | None = ()) -> tuple:
     """A document's findings, merged with those of earlier shards. A clean text is not sent back."""
     words = text.translate(ALPHABET).split()
     longest, hits, item_ids = automaton.scan(words)
-    for finding in earlier:
+    for finding in earlier or ():
         longest = max(longest, finding["longest_match"])
         hits += [(span["start"], span["end"]) for span in finding["word_spans"]]
         item_ids.update(finding["item_ids"])
@@ -131,6 +138,5 @@ def _inspect(automaton: SuffixAutomaton, text: bytes, earlier: Sequence[dict] =
     places = [match.span() for match in WORD.finditer(decoded)]
     spans = [(places[start][0], places[end - 1][1]) for start, end in runs]
     n_hit = sum(end - start for start, end in runs)
-    return (
-        len(words), n_hit, longest, sorted(item_ids), runs, spans, replace_spans(decoded, spans, "")
-    )
+    clean_text = replace_spans(decoded, spans, "")
+    return len(words), n_hit, longest, sorted(item_ids), runs, spans, clean_text

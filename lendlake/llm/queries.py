@@ -37,8 +37,8 @@ def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None =
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
-    found = find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
-    return found.select(
+    docs, items = _documents(spark, folder), read_table(spark, folder, "benchmark")
+    return find_contamination(docs, items, near_misses=False).select(
         "doc_id",
         "n_words",
         "n_hit",
