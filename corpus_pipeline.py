@@ -48,7 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Cut benchmark passages out, and drop the documents that consist mostly of them."""
 
     def clean(rows: DataFrame) -> DataFrame:
-        found = find_contamination(rows, read_table(spark, folder, "benchmark"))
+        found = find_contamination(rows, read_table(spark, folder, "benchmark"), near_misses=False)
         return found.where(F.col("n_hit") <= MAX_CONTAMINATED_SHARE * F.col("n_words"))
 
     return _revised(docs, clean, new_text="clean_text")
