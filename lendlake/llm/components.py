@@ -49,9 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         is_hook = F.col("parent") == F.col("hook")
         if hooked.where(~is_hook | F.col("above").isNotNull()).isEmpty():
             return hooks.toDF("node", "parent")
-        ends = (
-            F.when(is_hook, F.col("node")).otherwise(F.col("hook")), F.coalesce("above", "parent")
-        )
+        start = F.when(is_hook, F.col("node")).otherwise(F.col("hook"))
+        ends = start, F.coalesce("above", "parent")
         moved = hooked.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
         edges = materialize(_contracted(moved))
 

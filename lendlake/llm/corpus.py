@@ -17,9 +17,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read all of `<folder>/<name>.parquet`."""
     path = child(folder, f"{name}.parquet")
     table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
-    if len(
-        table.inputFiles()
-    ) < cores and Location(spark, path).size_in_bytes() < SMALL_TABLE_BYTES:
+    few_files = len(table.inputFiles()) < cores
+    if few_files and Location(spark, path).size_in_bytes() < SMALL_TABLE_BYTES:
         return table.repartition(cores)
     return table
 

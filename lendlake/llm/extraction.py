@@ -36,9 +36,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     like the result is replaced.
     """
     host, fixed, slots = (unused_name() for _ in range(3))
-    joined = pages.withColumn(host, page_host()).join(
-        sized_templates(templates).toDF(host, fixed, slots), host, "left"
-    )
+    by_host = sized_templates(templates).toDF(host, fixed, slots)
+    joined = pages.withColumn(host, page_host()).join(by_host, host, "left")
     inputs = whole_text("html"), F.col(host), F.col(fixed), F.col(slots)
     return annotate(joined, _extract, "text string", *inputs).drop(host, fixed, slots)
 
@@ -54,11 +53,8 @@ def _extract(
                 for slot in slots[row].as_py() or ()
             }
             templates[host] = set(fixed_text[row].as_py() or ()), figures
-        texts.append(
-            " ".join(
-                block.text for block in article_blocks(read_page(html, host), *templates[host])
-            )
-        )
+        blocks = article_blocks(read_page(html, host), *templates[host])
+        texts.append(" ".join(block.text for block in blocks))
     return [texts]
 
 
@@ -96,12 +92,10 @@ def _own_slots(blocks: list[Block]) -> dict[int, tuple[float, float]]:
         by_slot[block.element.token].append(block)
     figures = {}
     for token, filling in by_slot.items():
-        chars, linked = (
-            sum(len(block.text) for block in filling), sum(block.linked for block in filling)
-        )
-        figures[token] = (
-            (chars - linked) / len({block.element for block in filling}), linked / chars
-        )
+        chars = sum(len(block.text) for block in filling)
+        linked = sum(block.linked for block in filling)
+        elements = {block.element for block in filling}
+        figures[token] = (chars - linked) / len(elements), linked / chars
     return figures
 
 

@@ -122,9 +122,8 @@ def _train_mixer(grams: DataFrame, contexts: Contexts, counters: Broadcast) -> n
     parameters = contexts.untrained_parameters()
 
     def train(shard: pa.Table) -> pa.Table:
-        shard, mixer = (
-            shard.sort_by("draw"), Mixer(contexts, counters.value, contexts.untrained_parameters())
-        )
+        shard = shard.sort_by("draw")
+        mixer = Mixer(contexts, counters.value, contexts.untrained_parameters())
         mixer.learn(shard["gram"].to_numpy().view(np.uint64), shard["occurrences"].to_numpy())
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 

@@ -32,8 +32,7 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Elements that declare themselves page furniture: by tag, by a word of class, id or role, or by
-# hiding.
+# Elements declare themselves page furniture by tag, by a word of class, id or role, or by hiding.
 FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form header label menu nav object select svg template
     video""".split()
@@ -140,17 +139,15 @@ class _Reader:
             self._linked += len(self._texts[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in VOID_TAGS or tag in FRAME_TAGS or attributes.endswith(
-            ("\"/", "'/", " /")
-        ) or attributes == "/":
+        closes_itself = attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+        if closes_itself or tag in VOID_TAGS or tag in FRAME_TAGS:
             if tag in ("br", "hr") or tag in BLOCK_TAGS:
                 self._texts.append(" ")
             return
         if tag == "a":
             self._in_link = True
         name, furniture = self._describe(tag, attributes)
-        # An inline element matters only if it is furniture or could be mistaken for the end of
-        # such.
+        # An inline element matters only if it is furniture or its end could be taken for such.
         if tag not in BLOCK_TAGS and not furniture and not self._open_tags[tag]:
             return
         self._end_block()
@@ -162,9 +159,8 @@ class _Reader:
             parent.unnamed_children += 1
             name = str(parent.unnamed_children)
         in_article = parent.in_article or tag in ("article", "main")
-        self._current = Element(
-            tag, _token(parent.token, f"<{tag} {name} {furniture}"), parent, furniture, in_article
-        )
+        token = _token(parent.token, f"<{tag} {name} {furniture}")
+        self._current = Element(tag, token, parent, furniture, in_article)
         self._open_tags[tag] += 1
         self._page.elements.append(self._current)
         self._page.tokens.append(self._current.token)
@@ -189,9 +185,7 @@ class _Reader:
         """An element's first class or its id, without digits, and whether it is furniture."""
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join([values[key] for key in ("class", "id", "role") if key in values])
-        words = (
-            set(map(str.lower, _NAME_WORD.findall(names))) if not self._open_tags["pre"] else set()
-        )
+        words = set() if self._open_tags["pre"] else set(map(str.lower, _NAME_WORD.findall(names)))
         signs = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
         if self._current.in_article:
             signs.discard("header")
@@ -229,9 +223,8 @@ def _without_furniture(page: Page) -> Page:
     dropped: set[Element] = set()
     for element in page.elements:
         wraps = element in around_article and 2 * sums[element] > sums[page.elements[0]]
-        if element.parent in dropped or element.furniture and not (
-            wraps and element.tag in WRAPPER_TAGS
-        ):
+        spared = wraps and element.tag in WRAPPER_TAGS
+        if element.parent in dropped or (element.furniture and not spared):
             dropped.add(element)
     elements = [element for element in page.elements if element not in dropped]
     blocks = [block for block in page.blocks if block.element not in dropped]

@@ -207,9 +207,8 @@ class Mixer:
         """Each order's logit, and the gate: the last order that knows the bit, and how surely."""
         confidence = self._confidence_of.take(counters)
         order_starts = CONFIDENCES * np.arange(len(counters), dtype=np.uint8)[:, None, None]
-        return self._logit_of.take(counters), (
-            (confidence + order_starts) * (confidence > 0)
-        ).max(axis=0)
+        gates = ((confidence + order_starts) * (confidence > 0)).max(axis=0)
+        return self._logit_of.take(counters), gates
 
     def _refine(
         self, mixed: np.ndarray, nodes: np.ndarray

@@ -156,9 +156,9 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         nonlocal position
         value = shift = 0
         while message[position] & 0x80:
-            value, shift, position = (
-                value | (message[position] & 0x7F) << shift, shift + 7, position + 1
-            )
+            value |= (message[position] & 0x7F) << shift
+            shift += 7
+            position += 1
         position += 1
         return value | message[position - 1] << shift
 

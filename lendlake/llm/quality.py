@@ -82,9 +82,8 @@ def fit_quality_model(
     `prior` is estimated from all rows unless it is given. Both inputs are read several times, so
     pass stored tables. If either is empty nothing can be learnt, and every text scores 0.5.
     """
-    (good, good_half), (web, web_half) = (
-        _sample(rows, sample_rows) for rows in (trusted, unlabelled)
-    )
+    good, good_half = _sample(trusted, sample_rows)
+    web, web_half = _sample(unlabelled, sample_rows)
     if not len(good) or not len(web):
         return QualityModel((), 0.0, 0.5 if prior is None else prior)
     if prior is None:
@@ -93,9 +92,8 @@ def fit_quality_model(
             _logit(*_descend(good[good_half == half], web[web_half == half], _ranking_slopes))
             for half in (0, 1)
         )
-        prior = estimate_prior(
-            trusted, unlabelled, F.when(_draw() % 2 == 0, by_odd).otherwise(by_even)
-        )
+        ranking = F.when(_draw() % 2 == 0, by_odd).otherwise(by_even)
+        prior = estimate_prior(trusted, unlabelled, ranking)
     weights, bias = _descend(good, web, lambda *logits: non_negative_risk_slopes(*logits, prior))
     return QualityModel(weights, bias, prior)
 

@@ -50,9 +50,8 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For each embedding whose id is divisible by 100, the `k` of all with most equal signs."""
-    codes = materialize(
-        sign_codes(read_table(spark, folder, "embeddings")).select("vec_id", "code")
-    )
+    embeddings = read_table(spark, folder, "embeddings")
+    codes = materialize(sign_codes(embeddings).select("vec_id", "code"))
     return nearest_codes(codes, codes.where(F.col("vec_id") % 100 == 0), k)
 
 
@@ -66,7 +65,8 @@ def learn_quality(profiles: DataFrame, labels: DataFrame) -> QualityModel:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and label, and whether it was held out from learning."""
     profiles = materialize(profile_texts(_documents(spark, folder)).drop("text"))
-    return learn_quality(profiles, read_table(spark, folder, "labels")).score(profiles).select(
+    model = learn_quality(profiles, read_table(spark, folder, "labels"))
+    return model.score(profiles).select(
         "doc_id",
         in_fold(0, 5).alias("held_out"),
         "score",
@@ -97,9 +97,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets: counts by kind, a digest of the well-known ones, and all spans."""
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter("findings", lambda found: found["kind"] == kind)
-        ).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("findings", lambda found: found["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def listed(findings: Column) -> Column:
         spans = F.transform(
@@ -108,12 +107,11 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     docs = _documents(spark, folder)
+    well_known = F.filter("findings", lambda found: found["kind"] != NOVEL)
     return scan_secrets(docs, fit_secret_scanner(docs)).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
-        F.sha2(
-            listed(F.filter("findings", lambda found: found["kind"] != NOVEL)), 256
-        ).alias("base_sha256"),
+        F.sha2(listed(well_known), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
         count(NOVEL),
     )

@@ -82,9 +82,8 @@ def remove_repeats(
 
     joined = docs.withColumn(key, row_key()).join(spans, key, "left")
     schema = f"n_bytes long, n_removed long, spans {SPANS}, kept binary"
-    return annotate(
-        joined, each_row(cut), schema, whole_text().cast("binary"), F.col(found)
-    ).drop(key, found)
+    inputs = whole_text().cast("binary"), F.col(found)
+    return annotate(joined, each_row(cut), schema, *inputs).drop(key, found)
 
 
 def _repeated_spans(
@@ -105,9 +104,8 @@ def _repeated_spans(
     read, compared, buckets_before = from_texts, [], None
     while True:
         waves, buckets = [], 0
-        for floor, splitters, ceiling in _waves(
-            _splitters(source, read, bucket_rows), wave_buckets
-        ):
+        key_ranges = _waves(_splitters(source, read, bucket_rows), wave_buckets)
+        for floor, splitters, ceiling in key_ranges:
             waves.append(_sort_buckets(source, read, layout, floor, splitters, ceiling))
             buckets += len(splitters) + 1
         compared += waves

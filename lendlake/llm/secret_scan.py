@@ -84,16 +84,13 @@ class SecretScanner:
         settings = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_LAZY2, min_match=4, hash_log=17, chain_log=17, search_log=5
         )
-        compress = (
-            zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-        )
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
         # Known text on both sides pays a block's fixed costs, and no match is sought near its end.
         frame, lowered = self.identifiers[:PIECE_CHARS], candidate.encode().lower()
         pieces = [lowered[i : i + PIECE_CHARS] for i in range(0, len(lowered), PIECE_CHARS)]
-        without = len(compress(frame + frame))
-        return sum(
-            len(compress(frame + piece + frame)) - without for piece in pieces
-        ) / len(lowered)
+        without = len(compressor.compress(frame + frame))
+        added = sum(len(compressor.compress(frame + piece + frame)) - without for piece in pieces)
+        return added / len(lowered)
 
     def scan(self, text: str) -> list[tuple[str, int, int, float | None]]:
         """Kind, start, end and novelty of each finding, by start and then in the order of kinds."""
@@ -125,10 +122,8 @@ def fit_secret_scanner(docs: DataFrame, dictionary_words: int = DICTIONARY_WORDS
 
     Only names too short to be candidates are learnt, so that a much-copied key stays novel.
     """
-    counts = word_counts(docs, IDENTIFIER_ALPHABET)
-    names = materialize(
-        counts.where(F.col("word").rlike(f"^[a-z_]{{4,{MIN_CANDIDATE_CHARS - 1}}}$"))
-    )
+    is_short_name = F.col("word").rlike(f"^[a-z_]{{4,{MIN_CANDIDATE_CHARS - 1}}}$")
+    names = materialize(word_counts(docs, IDENTIFIER_ALPHABET).where(is_short_name))
     learnt = frequent_words(names, dictionary_words)["word"].to_pylist()
     return SecretScanner(" ".join([*CODE_WORDS, *reversed(learnt)]).encode())
 

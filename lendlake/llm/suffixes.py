@@ -110,12 +110,10 @@ class SuffixRecords:
         rank[involved[multikey_quicksort(before[involved])]] = np.arange(len(involved))
         while len(joints):
             firsts = np.flatnonzero(np.diff(joints, prepend=-2) > 1)
-            sizes, shared = (
-                np.diff(firsts, append=len(joints)), np.minimum.reduceat(common[joints], firsts)
-            )
-            run, members = (
-                np.repeat(np.arange(len(sizes)), sizes + 1), ranges(joints[firsts], sizes + 1)
-            )
+            sizes = np.diff(firsts, append=len(joints))
+            shared = np.minimum.reduceat(common[joints], firsts)
+            run = np.repeat(np.arange(len(sizes)), sizes + 1)
+            members = ranges(joints[firsts], sizes + 1)
             members = members[np.argsort(run * len(rank) + rank[members])]
             pairs = np.flatnonzero(run[1:] == run[:-1])
             behind = _common_prefixes(before[members[pairs]], before[members[pairs + 1]])

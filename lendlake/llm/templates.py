@@ -65,20 +65,23 @@ def deduce_templates(
         outlined.drop("html").withColumn("copy", F.monotonically_increasing_id())
     )
     first_copy = F.min(F.struct(F.xxhash64("sequence"), "copy"))["copy"].alias("copy")
-    surplus = outlines.select("copy").join(
-        outlines.groupBy("host", "page").agg(first_copy), "copy", "left_anti"
-    )
+    firsts = outlines.groupBy("host", "page").agg(first_copy)
+    surplus = outlines.select("copy").join(firsts, "copy", "left_anti")
     outlines = outlines.join(_sized(materialize(surplus), F.lit(1)), "copy", "left_anti")
 
     candidates = materialize(_equivalence_classes(outlines, min_pages, min_share))
-    orders = candidates.select(
-        "host", F.transform("candidates", lambda c: c["members"]["token"]).alias("orders")
-    )
-    voters = outlines.select("host", "sequence").join(
-        _sized(orders, F.size(F.flatten("orders"))), "host"
-    )
+    voted = candidates.join(_nesting_votes(outlines, candidates), "host")
+    nested = annotate(voted, each_row(_nest), _TEMPLATE, F.col("candidates"), F.col("votes"))
+    return materialize(nested.drop("candidates", "votes"))
+
+
+def _nesting_votes(outlines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each class of a host, the class that most pages put around it, and its faulty pages."""
+    tokens = F.transform("candidates", lambda candidate: candidate["members"]["token"])
+    orders = _sized(candidates.select("host", tokens.alias("orders")), F.size(F.flatten("orders")))
+    voters = outlines.select("host", "sequence").join(orders, "host")
     ballot = "votes array<struct<number: int, parent: int, faulty: boolean>>"
-    votes = (
+    return (
         annotate(voters, _vote, ballot, F.col("sequence"), F.col("host"), F.col("orders"))
         .select("host", F.inline("votes"))
         .groupBy("host", "number", "parent")
@@ -91,14 +94,6 @@ def deduce_templates(
         .groupBy("host")
         .agg(F.array_sort(F.collect_list(F.struct("number", "parent", "faults"))).alias("votes"))
     )
-    nested = annotate(
-        candidates.join(votes, "host"),
-        each_row(_nest),
-        _TEMPLATE,
-        F.col("candidates"),
-        F.col("votes"),
-    )
-    return materialize(nested.drop("candidates", "votes"))
 
 
 def sized_templates(templates: DataFrame) -> DataFrame:
@@ -156,9 +151,8 @@ def _outline(html: str, host: str) -> tuple:
         (token, element_of[token], times, place[token], chars[token], linked[token])
         for token, times in Counter(page.tokens).items()
     ]
-    return (
-        xxh64_intdigest("\n".join(block.text for block in page.blocks)) >> 1, page.tokens, figures
-    )
+    digest = xxh64_intdigest("\n".join(block.text for block in page.blocks)) >> 1
+    return digest, page.tokens, figures
 
 
 def _vote(sequences: pa.Array, hosts: pa.Array, orders: pa.Array) -> list[list]:

@@ -76,10 +76,8 @@ class SumTree:
     def replace(self, first: int, stop: int, values: Sequence[int]) -> None:
         """Replace a run of leaves. The tree is laid out anew only if their number changes."""
         if len(values) != stop - first:
-            leaves = self.leaves
-            self.nodes = (
-                SumTree.over([*leaves[:first], *values, *filter(None, leaves[stop:])]).nodes
-            )
+            leaves = [*self.leaves[:first], *values, *filter(None, self.leaves[stop:])]
+            self.nodes = SumTree.over(leaves).nodes
             return
         for node, value in enumerate(values, len(self.nodes) // 2 + first):
             change = value - self.nodes[node]

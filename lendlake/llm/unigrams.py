@@ -50,12 +50,9 @@ class UnigramModel:
         same. A null or empty text has just its end token. Every row is scored whole, repeated or
         not, and a column named like a result is replaced.
         """
-        words, counts = (
-            column.combine_chunks() for column in frequent_words(self.counts, head_words)
-        )
-        words, gains = (
-            words.cast(pa.large_string()), np.append(np.log10(counts.to_numpy() + 1.0), 0.0)
-        )
+        head = frequent_words(self.counts, head_words)
+        words = head["word"].combine_chunks().cast(pa.large_string())
+        gains = np.append(np.log10(head["occurrences"].to_numpy() + 1.0), 0.0)
 
         def look_up(texts: pa.Array) -> list:
             tokens, owners = split_words(texts, ALPHABET)
@@ -77,15 +74,12 @@ class UnigramModel:
             .agg(F.count("*").alias(known), F.sum(F.log10(F.col("occurrences") + 1)).alias(gain))
         )
         n_tokens = F.col("n_tokens") + 1
-        numerators = (
-            F.col("unigram_log10_prob") + F.coalesce(gain, F.lit(0)) + math.log10(self.texts + 1)
-        )
+        numerators = F.col("unigram_log10_prob") + F.zeroifnull(gain) + math.log10(self.texts + 1)
+        denominators = n_tokens * math.log10(self.tokens + self.distinct_tokens + 1)
         completed = {
             "n_tokens": n_tokens,
-            "n_known": F.col("n_known") + F.coalesce(known, F.lit(0)) + min(self.texts, 1),
-            "unigram_log10_prob": numerators
-            - n_tokens * math.log10(self.tokens + self.distinct_tokens + 1),
+            "n_known": F.col("n_known") + F.zeroifnull(known) + min(self.texts, 1),
+            "unigram_log10_prob": numerators - denominators,
         }
-        return partly.drop(rare).join(rest, row, "left").withColumns(completed).drop(
-            row, known, gain
-        )
+        joined = partly.drop(rare).join(rest, row, "left")
+        return joined.withColumns(completed).drop(row, known, gain)
