@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.session import map_concurrently
-from lendlake.sources.files import Location, NewFolder, child
+from lendlake.sources.files import Journal, Location, NewFolder, child
 from lendlake.sources.scratch import new_path
 
 log = logging.getLogger(__name__)
@@ -30,6 +29,10 @@ _CSV_FORMAT = {
 }
 
 
+class InterruptedWrite(RuntimeError):
+    """Tables that belong together are being switched, or their writer was killed in the midst."""
+
+
 class Workspace:
     """Outputs by kind and name, each in its own folder `<root>/<kind>/<name>`.
 
@@ -56,7 +59,8 @@ class Workspace:
         """Replace several Parquet tables, given by kind and name: all of them, or on failure none.
 
         They are written to a new folder first and then renamed into place. The tables that they
-        replace are kept below `replaced`, for going back to, until their owner clears them.
+        replace are kept below `replaced`, for going back to, until their owner clears them. If the
+        process is killed between two renames, these tables are refused until written again.
         """
         version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         staging = NewFolder(self.spark, self.path(STAGING, version))
@@ -66,24 +70,16 @@ class Workspace:
 
         try:
             map_concurrently(self.spark, write, tables, len(tables))
-            with ExitStack() as undo:
-                for table in tables:
-                    new, current, old = (
-                        Location(self.spark, child(self.root, *place, *table))
-                        for place in ((STAGING, version), (), (REPLACED, version))
-                    )
-                    if current.exists():
-                        current.move_to(old)
-                        undo.callback(old.move_to, current)
-                    new.move_to(current)
-                    undo.callback(current.move_to, new)
-                undo.pop_all()
+            self._switch_to(version, tables)
         finally:
             staging.remove()
 
     def read_table(
         self, name: str, schema: StructType | str | None = None, kind: str = TABLE_FOLDER
     ) -> DataFrame:
+        """Read a Parquet table, unless it may be of another version than those written with it."""
+        if child(kind, name) in _unsettled(self._switches()):
+            raise InterruptedWrite(f"{self.path(kind, name)} is half replaced. Write it again.")
         return self.spark.read.load(self.path(kind, name), "parquet", schema)
 
     def write_csv(self, kind: str, name: str, rows: DataFrame) -> None:
@@ -98,6 +94,37 @@ class Workspace:
             self.path(kind, name), schema, enforceSchema=False, **_CSV_FORMAT, **options
         )
 
+    def _switches(self) -> Journal:
+        return Journal(self.spark, self.path("journals", "switches"))
+
+    def _switch_to(self, version: str, tables: Collection[tuple[str, str]]) -> None:
+        """Rename staged tables into place. They count as unsettled until that is done or undone."""
+        journal, names = self._switches(), {child(*table) for table in tables}
+        earlier = _unsettled(journal)
+        journal.append({"unsettled": sorted(earlier | names)})
+        moves = []
+        try:
+            for table in tables:
+                new, current, old = (
+                    Location(self.spark, child(self.root, *place, *table))
+                    for place in ((STAGING, version), (), (REPLACED, version))
+                )
+                if current.exists():
+                    current.move_to(old)
+                    moves.append((current, old))
+                new.move_to(current)
+                moves.append((new, current))
+        except (Exception, KeyboardInterrupt):
+            for source, target in reversed(moves):
+                target.move_to(source)
+            journal.append({"unsettled": sorted(earlier)})
+            raise
+        journal.append({"unsettled": sorted(earlier - names)})
+
     def _replace(self, kind: str, name: str, writer: DataFrameWriter) -> None:
         log.info("Writing %s", self.path(kind, name))
         writer.mode("overwrite").save(self.path(kind, name))
+
+
+def _unsettled(switches: Journal) -> set[str]:
+    return set(switches[-1]["unsettled"]) if switches else set()

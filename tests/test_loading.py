@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import itertools
 import re
 from pathlib import Path
@@ -24,6 +25,7 @@ from lendlake.sources.export import (
 from lendlake.sources.files import Location
 from lendlake.sources.schemas import CARD, CLIENT, EXPORT_LINES, ORDER, TABLES, TRANS
 from lendlake.sources.scratch import small_table
+from lendlake.sources.workspace import InterruptedWrite, Workspace
 from tests.books import as_line, awkward_tables, export_lines
 from tests.support import assert_same_rows, final_plan, session_settings, sorted_rows
 
@@ -226,3 +228,23 @@ def test_a_failed_load_changes_no_table(
         loading.load_bank_export(spark, lines, tmp_path)
     assert stored() == before and len({part.parent for part in before}) == 9
     assert not list((tmp_path / "staging").iterdir())
+
+
+def test_tables_of_a_killed_load_are_refused_until_the_next_load(
+    spark, small_books, awkward_books, tmp_path, monkeypatch
+):
+    wanted = loading.load_bank_export(spark, small_books, tmp_path).toArrow()
+    move_to, moves = Location.move_to, itertools.count()
+
+    def die_midway(source: Location, target: Location) -> None:
+        if next(moves) >= 4:
+            raise SystemExit
+        move_to(source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(Location, "move_to", die_midway)
+        loading.load_bank_export(spark, awkward_books, tmp_path)
+    for name in ("district", "trans"):
+        with pytest.raises(InterruptedWrite):
+            Workspace(spark, tmp_path).read_table(name)
+    assert_same_rows(loading.load_bank_export(spark, small_books, tmp_path), wanted)
