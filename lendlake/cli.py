@@ -12,6 +12,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -77,11 +78,11 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions that take a session, a source, and then only plain values."""
     functions = [
         function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
     ]
@@ -109,10 +110,12 @@ def _options(job: Job) -> dict[str, dict]:
     return options
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lendlake", description="Run one job on a bank's data.")
+def build_parser(
+    modules: Sequence[ModuleType] = _JOB_MODULES, program: str = "lendlake"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of data.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -130,8 +133,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    program: str = "lendlake",
+) -> None:
+    """Run the job of `modules` that the arguments name, and show or save its result."""
+    options = vars(build_parser(modules, program).parse_args(arguments))
     job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lendlake").setLevel(logging.INFO)

@@ -7,15 +7,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from lendlake.plans.stages import (
-    Progress,
-    RunSettings,
-    Stage,
-    StageFailed,
-    bank_stages,
-    run_stages,
-    stage_report,
-)
+from lendlake.plans.stages import RunSettings, bank_stages
+from lendlake.runs import Progress, Stage, StageFailed, run_stages, stage_report
 from lendlake.sources.export import ExportSource, export_fingerprint
 from lendlake.sources.workspace import Workspace
 

@@ -1,39 +1,24 @@
-"""The whole run from export lines to model scores, in four stages that can be retried and resumed.
-
-Stages hand over through the workspace only. An attempt replaces all outputs of its stage, and a
-stage starts only when the journal shows the one before as finished. So nothing reads what a failed
-attempt left behind, and nothing is written twice.
-"""
+"""The whole run from export lines to model scores, in four stages that can be resumed."""
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators.encoding import NullPolicy
-from lendlake.operators.joins import union_all
 from lendlake.plans.loading import load_tables
 from lendlake.plans.model_frame import SPLIT_SEED
 from lendlake.plans.model_grid import SCORE_TABLE, score_training_sets
 from lendlake.plans.predictions import MODEL_SEED
 from lendlake.plans.reports import DEFAULT_YEAR, REPORT_NAMES, REPORTS, write_reports
 from lendlake.plans.training_sets import RESAMPLING_SEED, SET_NAMES, TrainingSets
-from lendlake.session import map_concurrently
+from lendlake.runs import Stage, run_stages
 from lendlake.sources.bank import Bank
 from lendlake.sources.export import ExportSource, export_fingerprint, open_export
-from lendlake.sources.files import Journal
 from lendlake.sources.schemas import TABLES
-from lendlake.sources.scratch import small_table
 from lendlake.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-RETRIES = 2
-
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -48,52 +33,6 @@ class RunSettings:
     nulls: NullPolicy = "zero"
 
 
-@dataclass(frozen=True)
-class Stage:
-    """A step of the run: `run` replaces its outputs, and `outputs` opens them as stored."""
-
-    name: str
-    run: Callable[[], object]
-    outputs: Callable[[], Sequence[DataFrame]]
-
-
-class StageFailed(RuntimeError):
-    """A stage has used up its attempts. The run can be resumed once the cause is removed."""
-
-
-@dataclass
-class Progress:
-    """How far the workspace's latest run has come, over all of its starts."""
-
-    settings: RunSettings | None = None
-    source: str | None = None
-    starts: int = 0
-    attempts: Counter[str] = field(default_factory=Counter)
-    finished_in_start: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def read(cls, workspace: Workspace) -> Progress:
-        records = []
-        for record in reversed(_journal(workspace)):
-            records.append(record)
-            if record["event"] == "began":
-                break
-        progress = cls(settings=RunSettings(**records[-1]["settings"]) if records else None)
-        for record in reversed(records):
-            if record["event"] in ("began", "resumed"):
-                progress.starts += 1
-                progress.source = record.get("source")
-            elif record["event"] == "attempted":
-                progress.attempts[record["stage"]] += 1
-            elif record["event"] == "finished":
-                progress.finished_in_start[record["stage"]] = progress.starts
-        return progress
-
-
-def _journal(workspace: Workspace) -> Journal:
-    return Journal(workspace.spark, workspace.path("journals", "stages"))
-
-
 def bank_stages(source: ExportSource, workspace: Workspace, settings: RunSettings) -> list[Stage]:
     """Load, features, reports and models, each reading what the earlier ones stored."""
     spark = workspace.spark
@@ -129,66 +68,6 @@ def bank_stages(source: ExportSource, workspace: Workspace, settings: RunSetting
     ]
 
 
-def run_stages(
-    stages: Sequence[Stage],
-    workspace: Workspace,
-    settings: RunSettings,
-    *,
-    source: str | None = None,
-    resume: bool = False,
-    retries: int = RETRIES,
-) -> None:
-    """Run the stages in order, retrying each up to `retries` times before raising `StageFailed`.
-
-    With `resume`, the workspace's latest run goes on after its last finished stage. That is refused
-    if `source`, a fingerprint of the input, is no longer the one on which a stage was finished.
-    """
-    progress = Progress.read(workspace) if resume else Progress()
-    if progress.starts and progress.settings != settings:
-        raise ValueError(f"The run to be resumed had other settings: {progress.settings}")
-    if progress.finished_in_start and progress.source != source:
-        raise ValueError("The run to be resumed had another export, or the export has changed.")
-    journal = _journal(workspace)
-    start = "resumed" if progress.starts else "began"
-    journal.append({"event": start, "settings": asdict(settings), "source": source})
-
-    for stage in stages:
-        if stage.name not in progress.finished_in_start:
-            _run_with_retries(stage, journal, retries)
-
-
-def _run_with_retries(stage: Stage, journal: Journal, retries: int) -> None:
-    for retries_left in range(retries, -1, -1):
-        journal.append({"event": "attempted", "stage": stage.name})
-        try:
-            stage.run()
-        except Exception as error:
-            journal.append({"event": "failed", "stage": stage.name, "error": repr(error)})
-            if not retries_left:
-                raise StageFailed(f"Stage {stage.name} failed {retries + 1} times") from error
-            log.warning("Stage %s failed and is tried again: %s", stage.name, error)
-        else:
-            journal.append({"event": "finished", "stage": stage.name})
-            return
-
-
-def stage_report(stages: Sequence[Stage], workspace: Workspace) -> DataFrame:
-    """Each stage's attempts, the start in which it finished, and the rows that it has stored."""
-    progress = Progress.read(workspace)
-
-    def describe(stage_no: int) -> tuple:
-        stage, rows = stages[stage_no - 1], None
-        if finished := progress.finished_in_start.get(stage.name):
-            rows = union_all(output.select() for output in stage.outputs()).count()
-        return stage_no, stage.name, progress.attempts[stage.name], finished, rows
-
-    return small_table(
-        workspace.spark,
-        map_concurrently(workspace.spark, describe, range(1, len(stages) + 1)),
-        "stage_no int, stage string, attempts int, finished_in_start int, output_rows bigint",
-    )
-
-
 def run_all_stages(
     spark: SparkSession,
     source: ExportSource,

@@ -21,8 +21,7 @@ from lendlake.sources.workspace import Workspace
 RESAMPLING_SEED = 42
 
 # The approximate search has cells an eighth as large as the exact one, and visits others only
-# within
-# this fraction of a row's search radius.
+# within this fraction of a row's search radius.
 APPROXIMATE_CELL = POINTS_PER_CELL // 8
 APPROXIMATE_REACH = 0.5
 

@@ -46,8 +46,7 @@ def open_export(
 def export_fingerprint(spark: SparkSession, source: ExportSource) -> str:
     """A digest of the paths, sizes and times of change of an export's files.
 
-    Lines that are given as a DataFrame need not come from files, so their content is hashed
-    instead.
+    Lines that are given as a DataFrame need not come from files, so their content is hashed.
     """
     if isinstance(source, DataFrame):
         facts = list(source.agg(F.count("*"), F.bit_xor(F.xxhash64(*source.columns))).first())

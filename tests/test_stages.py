@@ -14,15 +14,9 @@ from lendlake.plans.drill import recovery_drill
 from lendlake.plans.model_frame import SPLIT_SEED, ModelFrame, loan_model_frame
 from lendlake.plans.model_grid import model_grid_without_leakage, train_model_grid
 from lendlake.plans.reports import run_customer_card_reports
-from lendlake.plans.stages import (
-    RunSettings,
-    Stage,
-    StageFailed,
-    run_all_stages,
-    run_stages,
-    stage_report,
-)
+from lendlake.plans.stages import RunSettings, run_all_stages
 from lendlake.plans.training_sets import TrainingSets, build_training_sets, smote_rebalance
+from lendlake.runs import Stage, StageFailed, run_stages, stage_report
 from lendlake.sources.workspace import Workspace
 from tests.books import export_lines, write_books
 from tests.support import assert_same_rows, expected, expected_frame
