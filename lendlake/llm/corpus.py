@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ SMALL_TABLE_BYTES = 64 << 20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read all of `<folder>/<name>.parquet`."""
-    path = child(folder, f"{name}.parquet")
+    path = _table_path(folder, name)
     table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     few_files = len(table.inputFiles()) < cores
     if few_files and Location(spark, path).size_in_bytes() < SMALL_TABLE_BYTES:
@@ -23,6 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def corpus_fingerprint(spark: SparkSession, folder: str, *tables: str) -> str:
+    """A digest of the paths, sizes and times of change of the tables' files."""
+    files = [sorted(Location(spark, _table_path(folder, name)).files()) for name in tables]
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that the variable TOKENIZER_DIR names."""
     if "TOKENIZER_DIR" not in os.environ:
@@ -33,3 +40,7 @@ def tokenizer_file(name: str) -> str:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves the remainder `fold`. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _table_path(folder: str, name: str) -> str:
+    return child(folder, f"{name}.parquet")

@@ -24,10 +24,10 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 
 
-def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+def piece_round_trip(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document: the number of ids, and digests of ids and decoded text."""
     model = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL_FILE))
-    return encode_pieces(_documents(spark, folder), model, round_trip=True).select(
+    return encode_pieces(_documents(spark, source), model, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -35,9 +35,9 @@ def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None =
     )
 
 
-def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+def contamination_report(spark: SparkSession, source: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
-    docs, items = _documents(spark, folder), read_table(spark, folder, "benchmark")
+    docs, items = _documents(spark, source), read_table(spark, source, "benchmark")
     return find_contamination(docs, items, near_misses=False).select(
         "doc_id",
         "n_words",
@@ -48,9 +48,9 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """For each embedding whose id is divisible by 100, the `k` of all with most equal signs."""
-    embeddings = read_table(spark, folder, "embeddings")
+    embeddings = read_table(spark, source, "embeddings")
     codes = materialize(sign_codes(embeddings).select("vec_id", "code"))
     return nearest_codes(codes, codes.where(F.col("vec_id") % 100 == 0), k)
 
@@ -62,10 +62,10 @@ def learn_quality(profiles: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(materialize(training.join(good, "doc_id", "left_semi")), training)
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality score and label, and whether it was held out from learning."""
-    profiles = materialize(profile_texts(_documents(spark, folder)).drop("text"))
-    model = learn_quality(profiles, read_table(spark, folder, "labels"))
+    profiles = materialize(profile_texts(_documents(spark, source)).drop("text"))
+    model = learn_quality(profiles, read_table(spark, source, "labels"))
     return model.score(profiles).select(
         "doc_id",
         in_fold(0, 5).alias("held_out"),
@@ -74,9 +74,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, when 200-byte repeats are cut."""
-    return remove_repeats(_documents(spark, folder), length=200).select(
+    return remove_repeats(_documents(spark, source), length=200).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -85,15 +85,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every page, by templates deduced from the pages themselves."""
-    pages = read_table(spark, folder, "pages")
+    pages = read_table(spark, source, "pages")
     return extract_main_text(pages, deduce_templates(pages)).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
 
-def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+def secret_report(spark: SparkSession, source: str) -> DataFrame:
     """Each document's secrets: counts by kind, a digest of the well-known ones, and all spans."""
 
     def count(kind: str) -> Column:
@@ -106,7 +106,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         )
         return F.array_join(spans, ",")
 
-    docs = _documents(spark, folder)
+    docs = _documents(spark, source)
     well_known = F.filter("findings", lambda found: found["kind"] != NOVEL)
     return scan_secrets(docs, fit_secret_scanner(docs)).select(
         "doc_id",
@@ -117,13 +117,13 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's log10 probability under context mixing and under the unigram baseline.
 
     Both learn from six sevenths of the documents. They score in separate passes, so that no task
     holds both models.
     """
-    docs = _documents(spark, folder).withColumns({"held_out": in_fold(2, 7), "key": row_key()})
+    docs = _documents(spark, source).withColumns({"held_out": in_fold(2, 7), "key": row_key()})
     training = docs.where(~F.col("held_out"))
     baseline, model = UnigramModel.fit(training), LanguageModel.fit(training)
     mixed = model.score(docs).select("key", "log10_prob", "bits_per_byte").dropDuplicates(["key"])
@@ -140,14 +140,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+def simhash_components(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
-    return near_duplicate_groups(_documents(spark, folder), shingle_words=3, max_distance=3).select(
+    return near_duplicate_groups(_documents(spark, source), shingle_words=3, max_distance=3).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+def _documents(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "documents").select("doc_id", "text")
