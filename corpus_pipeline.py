@@ -8,59 +8,65 @@ empty.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.corpus import read_table, tokenizer_file
+from lendlake.cli import main
+from lendlake.llm.corpus import corpus_fingerprint, read_table, tokenizer_file
 from lendlake.llm.decontamination import find_contamination
 from lendlake.llm.pieces import PieceModel, encode_pieces
 from lendlake.llm.quality import profile_texts
 from lendlake.llm.queries import PIECE_MODEL_FILE, QUALITY_THRESHOLD, learn_quality
 from lendlake.llm.secret_scan import fit_secret_scanner, scan_secrets
 from lendlake.llm.simhash import drop_near_duplicates
-from lendlake.sources.scratch import materialize
+from lendlake.runs import Stage, run_stages, stage_report
+from lendlake.sources.scratch import materialize, scratch_scope
+from lendlake.sources.workspace import Workspace
 
 # A document with a larger share of its words in benchmark passages goes altogether.
 MAX_CONTAMINATED_SHARE = 0.5
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from these and their good labels, rejects.
 
     A null text is scored as an empty one. Without a trusted document, all are kept.
     """
     profiles = materialize(profile_texts(docs.select("doc_id", "text")).drop("text"))
-    model = learn_quality(profiles, read_table(spark, folder, "labels"))
+    model = learn_quality(profiles, read_table(spark, source, "labels"))
     return _revised(
         docs,
         lambda rows: model.score(profile_texts(rows)).where(F.col("score") >= QUALITY_THRESHOLD),
     )
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the row with the smallest id of each SimHash group. Wordless texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut benchmark passages out, and drop the documents that consist mostly of them."""
 
     def clean(rows: DataFrame) -> DataFrame:
-        found = find_contamination(rows, read_table(spark, folder, "benchmark"), near_misses=False)
+        found = find_contamination(rows, read_table(spark, source, "benchmark"), near_misses=False)
         return found.where(F.col("n_hit") <= MAX_CONTAMINATED_SHARE * F.col("n_words"))
 
     return _revised(docs, clean, new_text="clean_text")
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Put a mask in the place of each secret. No document is dropped."""
     scanner = fit_secret_scanner(docs)
     return _revised(docs, lambda rows: scan_secrets(rows, scanner), new_text="masked_text")
 
 
-def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Add `ids`, their byte `offsets` and `n_tokens`, replacing any columns of those names."""
     return encode_pieces(docs, PieceModel.load(tokenizer_file(PIECE_MODEL_FILE)))
 
@@ -74,14 +80,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, source: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is stored as Parquet for the next to read."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, source, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder))
+        docs = materialize(stage(spark, docs, source))
     return docs
 
 
+@dataclass(frozen=True)
+class CorpusSettings:
+    """What decides a run's results besides its input."""
+
+    tokenizer: str
+    quality_threshold: float = QUALITY_THRESHOLD
+    max_contaminated_share: float = MAX_CONTAMINATED_SHARE
+
+
+def prepare_corpus(
+    spark: SparkSession, source: str, output_dir: str, resume: bool = False
+) -> DataFrame:
+    """Keep each stage's documents in `tables/<stage>` of the output, and report how many they are.
+
+    A failed stage is tried twice more, and its working tables go as soon as it ends. With `resume`,
+    a stopped run skips its finished stages, provided that corpus and settings are unchanged.
+    """
+    workspace = Workspace(spark, output_dir)
+
+    def store(name: str, stage: Callable, read_input: Callable[[], DataFrame]) -> None:
+        with scratch_scope():
+            workspace.write_table(name, stage(spark, read_input(), source))
+
+    def stored(name: str) -> list[DataFrame]:
+        return [workspace.read_table(name)]
+
+    stages, read_input = [], partial(read_table, spark, source, "documents")
+    for name, stage in STAGES:
+        stages.append(Stage(name, partial(store, name, stage, read_input), partial(stored, name)))
+        read_input = partial(workspace.read_table, name)
+
+    settings = CorpusSettings(tokenizer_file(PIECE_MODEL_FILE))
+    fingerprint = corpus_fingerprint(spark, source, "documents", "labels", "benchmark")
+    run_stages(stages, workspace, settings, source=fingerprint, resume=resume)
+    return stage_report(stages, workspace)
+
+
 def _revised(
     docs: DataFrame, operator: Callable[[DataFrame], DataFrame], new_text: str = "text"
 ) -> DataFrame:
@@ -99,3 +142,7 @@ def _revised(
     return operator(docs.toDF(*names)).select(
         *(column.alias(name) for name, column in columns.items())
     )
+
+
+if __name__ == "__main__":
+    main(modules=[sys.modules[__name__]], program="corpus_pipeline")
