@@ -97,7 +97,7 @@ def _is_job(function: Callable) -> bool:
 
 
 def _options(job: Job) -> dict[str, dict]:
-    """How to parse each parameter that has a plain type."""
+    """How to parse each parameter after the source that has a plain type."""
     options = {}
     for name, hint in typing.get_type_hints(job).items():
         if hint is bool:
@@ -105,7 +105,7 @@ def _options(job: Job) -> dict[str, dict]:
         elif typing.get_origin(hint) is Literal:
             options[name] = {"choices": typing.get_args(hint)}
         for plain in (int, float, str):
-            if hint in (plain, plain | None):
+            if hint in (plain, plain | None) and name != "source":
                 options[name] = {"type": plain}
     return options
 

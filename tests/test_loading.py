@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import itertools
 import re
 from pathlib import Path
