@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Container, Mapping
 
 import pyarrow as pa
@@ -63,7 +63,7 @@ def article_blocks(
 ) -> list[Block]:
     """The blocks of a page's article. `slots` gives the weight and link share of known elements."""
     blocks = [block for block in page.blocks if block.token not in fixed_text]
-    slots = {**_own_slots(blocks), **slots}
+    slots = {**_own_slots(page, blocks), **slots}
     blocks = [
         block
         for block in blocks
@@ -86,7 +86,12 @@ def article_blocks(
     return [block for block in blocks if block.element in inside]
 
 
-def _own_slots(blocks: list[Block]) -> dict[int, tuple[float, float]]:
+def _own_slots(page: Page, blocks: list[Block]) -> dict[int, tuple[float, float]]:
+    """The figures of one page's slots. A list of records weighs as much as one of them."""
+    times, records = Counter(element.token for element in page.elements), {}
+    for element in page.elements:
+        parent = element.parent
+        records[element.token] = max(records[parent.token], times[parent.token]) if parent else 1
     by_slot = defaultdict(list)
     for block in blocks:
         by_slot[block.element.token].append(block)
@@ -95,7 +100,7 @@ def _own_slots(blocks: list[Block]) -> dict[int, tuple[float, float]]:
         chars = sum(len(block.text) for block in filling)
         linked = sum(block.linked for block in filling)
         elements = {block.element for block in filling}
-        figures[token] = (chars - linked) / len(elements), linked / chars
+        figures[token] = (chars - linked) / len(elements) / records[token], linked / chars
     return figures
 
 
@@ -105,7 +110,11 @@ def _article_element(
     """A declared article, or else the innermost wrapper of most of the prose near a headline."""
     least = LEAST_ARTICLE_SHARE * weights[elements[0]]
     headed = subtree_sums(elements, dict.fromkeys(headlines, 1))
-    declared = [e for e in elements if e.tag == "article" and (headed[e] or weights[e] >= least)]
+    articles = [element for element in elements if element.tag == "article"]
+    times = Counter(article.token for article in articles)
+    # Beside a headline of the page's own, a row of like articles is a list of teasers or comments.
+    listed = {article for article in articles if headlines and times[article.token] > 1}
+    declared = [a for a in articles if headed[a] or (weights[a] >= least and a not in listed)]
     if declared:
         return max(declared, key=lambda element: (headed[element] > 0, weights[element]))
 

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from string import digits
 
 from xxhash import xxh64_intdigest
 
@@ -38,13 +39,18 @@ FURNITURE_TAGS = frozenset(
     video""".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies copyright footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice notices pagination popup
+    promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
+# Within an element of such a tag or name, a header is that of the article and not of the site.
+ARTICLE_TAGS = frozenset("article main".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
 _MARKUP = re.compile(
     r"""<(?:
         (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -146,7 +152,7 @@ class _Reader:
             return
         if tag == "a":
             self._in_link = True
-        name, furniture = self._describe(tag, attributes)
+        name, furniture, in_article = self._describe(tag, attributes)
         # An inline element matters only if it is furniture or its end could be taken for such.
         if tag not in BLOCK_TAGS and not furniture and not self._open_tags[tag]:
             return
@@ -158,7 +164,6 @@ class _Reader:
         if not name and tag in ("div", "td"):
             parent.unnamed_children += 1
             name = str(parent.unnamed_children)
-        in_article = parent.in_article or tag in ("article", "main")
         token = _token(parent.token, f"<{tag} {name} {furniture}")
         self._current = Element(tag, token, parent, furniture, in_article)
         self._open_tags[tag] += 1
@@ -181,16 +186,21 @@ class _Reader:
             self._end_element()
         return self._page
 
-    def _describe(self, tag: str, attributes: str) -> tuple[str, bool]:
-        """An element's first class or its id, without digits, and whether it is furniture."""
+    def _describe(self, tag: str, attributes: str) -> tuple[str, bool, bool]:
+        """The first class or id without digits, and whether it is furniture or in an article."""
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         names = " ".join([values[key] for key in ("class", "id", "role") if key in values])
-        words = set() if self._open_tags["pre"] else set(map(str.lower, _NAME_WORD.findall(names)))
+        named = () if self._open_tags["pre"] else _NAME_WORD.findall(names)
+        words = {word.lower().rstrip(digits) for word in named}
         signs = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
-        if self._current.in_article:
+        in_article = self._current.in_article or tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)
+        if in_article:
             signs.discard("header")
         hidden = "hidden" in values or "style" in values and _HIDDEN.search(values["style"])
-        return re.sub(r"\d+|\s.*", "", names.strip()) if names else "", bool(signs or hidden)
+        # An article within another is how HTML marks a reader's comment.
+        nested = tag == "article" and self._open_tags[tag]
+        name = re.sub(r"\d+|\s.*", "", names.strip()) if names else ""
+        return name, bool(signs or hidden or nested), in_article
 
     def _end_element(self) -> str:
         ended, self._current = self._current, self._current.parent
@@ -209,23 +219,51 @@ class _Reader:
         self._texts, self._linked = [], 0
 
 
-def _without_furniture(page: Page) -> Page:
-    """Drop furniture, unless it wraps most prose and the article's start, like "with-sidebar"."""
+def _furniture(page: Page) -> set[Element]:
+    """Declared furniture and all within it.
+
+    A wrapper with a name like "with-sidebar" is none if it holds the article's start and most of
+    the prose that other furniture leaves.
+    """
+
+    def within_furniture(spared: set[Element]) -> set[Element]:
+        found: set[Element] = set()
+        for element in page.elements:
+            if element.parent in found or (element.furniture and element not in spared):
+                found.add(element)
+        return found
+
+    doubtful = {
+        outer
+        for start in _article_starts(page)
+        for outer in lineage(start)
+        if outer.furniture and outer.tag in WRAPPER_TAGS
+    }
+    certain = within_furniture(doubtful)
+    if not doubtful:
+        return certain
     prose: Counter[Element] = Counter()
     for block in page.blocks:
-        prose[block.element] += len(block.text) - block.linked
+        if block.element not in certain and block.element.tag != "h1":
+            prose[block.element] += len(block.text) - block.linked
     sums = subtree_sums(page.elements, prose)
+    total = sums[page.elements[0]]
+    return within_furniture({element for element in doubtful if 2 * sums[element] > total})
+
+
+def _article_starts(page: Page) -> list[Element]:
+    """The first main element and headline, and the first article unless prose lies between."""
     firsts = {element.tag: element for element in reversed(page.elements)}
-    around_article = {
-        outer for tag in ("main", "article", "h1") for outer in lineage(firsts.get(tag))
-    }
+    if "h1" in firsts and "article" in firsts:
+        headline, article = (page.elements.index(firsts[tag]) for tag in ("h1", "article"))
+        in_furniture = any(outer.furniture for outer in lineage(firsts["h1"]))
+        if not in_furniture and any(e.tag == "p" for e in page.elements[headline:article]):
+            del firsts["article"]
+    return [firsts[tag] for tag in ("main", "article", "h1") if tag in firsts]
 
-    dropped: set[Element] = set()
-    for element in page.elements:
-        wraps = element in around_article and 2 * sums[element] > sums[page.elements[0]]
-        spared = wraps and element.tag in WRAPPER_TAGS
-        if element.parent in dropped or (element.furniture and not spared):
-            dropped.add(element)
+
+def _without_furniture(page: Page) -> Page:
+    dropped = _furniture(page)
     elements = [element for element in page.elements if element not in dropped]
     blocks = [block for block in page.blocks if block.element not in dropped]
     kept = {block.token for block in blocks}.union(

@@ -83,6 +83,29 @@ def site_pages(spark, sites, count=12):
             "the whole article",
         ),
         ("<h1>T</h1><div><p>long enough body</p></div><div>tip</div>", "T long enough body"),
+        (
+            '<header><h1>Site</h1></header><div class="post"><header><h1>T</h1></header>'
+            '<p>x</p><div id="sidebar2">s</div></div>',
+            "T x",
+        ),
+        ("<article><h1>T</h1><p>x</p><div><article><p>a reply</article></div></article>", "T x"),
+        (
+            '<article class="tag-cookies"><h1>T</h1><p>x</p></article>'
+            '<div class="comments"><p>a reply that is far longer than the article</div>',
+            "T x",
+        ),
+        (
+            "<div><h1>T</h1><p>the whole story</div><div>" + "<article><p>a teaser</article>" * 2,
+            "T the whole story",
+        ),
+        (
+            "<div><h1>T</h1><p>a short story</div><div>" + "<div class=q><p>one of many</div>" * 30,
+            "T a short story",
+        ),
+        ('<div><h1>T</h1><p>x</div><div id="comments"><article><p>a long reply', "T x"),
+        ("<article><article><h1>T</h1><p>wrapped twice</article></article>", "T wrapped twice"),
+        ("<h1>T</h1><section><p>one</section><section><p>two</section>", "T one two"),
+        ('<div class="header"><h1>The site</h1></div><article><p>x</article>', "x"),
         ("<article></article><footer>only a footer</footer>", ""),
         ("</div></p><div>" * 3000 + "<div>" * 3000 + "deep", "deep"),
     ],
