@@ -1,8 +1,9 @@
 """Finding and masking credentials.
 
-Three patterns find the well-known shapes. Beyond them, a long string near a word such as "key" or
-"bearer" is reported if it is novel: zstandard, primed with the corpus's frequent identifiers and
-the text around the string, still has to spell it out. Names and prose shrink; random keys do not.
+Three patterns find the well-known shapes. Beyond them, a long string in a sensitive context, as
+after the word "key" or "bearer", is reported if it is novel: zstandard, primed with the corpus's
+frequent identifiers and the text around the string, still has to spell it out. Names and prose
+shrink; random keys do not.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ SENSITIVE = re.compile(
     r"(?ai)passw|pwd|passphrase|secret|token|credential|bearer|signature|session|cookie"
     r"|keys?(?-i:(?![a-z]))|auth(?!ors?\b)"
 )
+# How issuers begin their keys, so that such a string is its own cue.
+ISSUER_PREFIX = re.compile(r"gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|AIza|npm_|hf_")
+# What precedes the password in an address, and what parts a signed token or the lines of a key.
+ADDRESS_USER = re.compile(r"://[^\s/:@]*:\Z")
+CONTINUATION = re.compile(r"\.|\r?\n[ \t]*")
 CUE_CHARS = 48
 CONTEXT_CHARS = 1024
 
@@ -112,9 +118,19 @@ class SecretScanner:
 
     @staticmethod
     def _candidates(text: str) -> Iterator[tuple[int, int]]:
+        """The long strings in a sensitive context, and those that continue one."""
+        last_end = None
         for match in CANDIDATE.finditer(text):
-            if SENSITIVE.search(text, max(match.start() - CUE_CHARS, 0), match.start()):
-                yield match.span()
+            start, end = match.span()
+            before = text, max(start - CUE_CHARS, 0), start
+            if (
+                SENSITIVE.search(*before)
+                or ISSUER_PREFIX.match(text, start)
+                or (text.startswith("@", end) and ADDRESS_USER.search(*before))
+                or (last_end and CONTINUATION.fullmatch(text, last_end, start))
+            ):
+                last_end = end
+                yield start, end
 
 
 def fit_secret_scanner(docs: DataFrame, dictionary_words: int = DICTIONARY_WORDS) -> SecretScanner:
