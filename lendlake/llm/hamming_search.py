@@ -5,7 +5,8 @@ agree within `d // m` bits in some segment, so probing the tables in turn with g
 all codes within distance 0, 1, 2 and so on. A query stops once that covers its k-th neighbour.
 
 Codes are dealt by id into shards and queries into blocks, both of bounded size, so equal or similar
-codes make no task larger. A task indexes one shard and answers one block.
+codes make no task larger. A task indexes one shard and answers one block. Of equal codes only the
+`k` smallest ids can win a tie, so a code costs a query no more for being copied a million times.
 """
 
 from __future__ import annotations
@@ -147,10 +148,21 @@ def _best(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, n
     return ids[chosen], distances[chosen]
 
 
+def _first_copies(ids: np.ndarray, codes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every distinct code with its `k` smallest ids, which rank ahead of its other copies."""
+    kinds = np.unique(codes.view(f"V{codes.shape[1]}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((ids, kinds))
+    repeated = (np.diff(kinds[order]) == 0) & (np.diff(ids[order]) == 0)
+    order = np.delete(order, np.flatnonzero(repeated))
+    copies_before = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
+    chosen = order[copies_before < k]
+    return ids[chosen], codes[chosen]
+
+
 def _search_cell(cell: pa.Table, width: int, k: int) -> pa.Table:
     ids, asks = cell["vec_id"].to_numpy(), cell["asks"].to_numpy()
     codes = flat_bytes(cell["code"].combine_chunks())[0].reshape(-1, width)
-    index = MultiIndex(ids[~asks], codes[~asks])
+    index = MultiIndex(*_first_copies(ids[~asks], codes[~asks], k))
     asked, which = np.unique(codes[asks], axis=0, return_inverse=True)
     answers = [index.nearest(code, keys, k) for code, keys in zip(asked, index.keys(asked))]
     found = [answers[number] for number in which.ravel()]

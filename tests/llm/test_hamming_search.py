@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendlake.llm import hamming_search
@@ -57,6 +58,22 @@ def test_a_query_with_close_neighbours_verifies_few_codes(monkeypatch):
     assert sum(verified) < 200
 
 
+def test_the_copies_of_a_very_common_code_are_not_all_verified(monkeypatch):
+    draw = random.Random(5)
+    codes = [(i // 2, b"same" if i % 6 < 2 else draw.randbytes(4)) for i in range(30_000)][::-1]
+    queries = [(0, b"same"), (1, b"sama")]
+    cell = pa.table(dict(zip(("vec_id", "code"), zip(*queries, *codes))))
+    cell = cell.append_column("asks", pa.array(np.arange(len(cell)) < len(queries)))
+    verified, ranges = [], hamming_search.ranges
+    monkeypatch.setattr(
+        hamming_search, "ranges", lambda *run: verified.append(run[1].sum()) or ranges(*run)
+    )
+    found = hamming_search._search_cell(cell, width=4, k=5).to_pydict()
+    wanted = [(query, hit, bits) for query, _, hit, bits in by_brute_force(codes, queries, 5)]
+    assert list(zip(*found.values())) == wanted
+    assert sum(verified) < 200
+
+
 def test_ties_nulls_repeats_and_a_very_common_code_across_shards(spark):
     draw = random.Random(3)
     codes = [(i, b"\x0f\xf0\x55" if i % 3 == 0 else draw.randbytes(3)) for i in range(400)]
