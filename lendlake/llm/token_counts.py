@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.batches import annotate, each_row, whole_text
 
-# The pre-token pattern of byte-level BPE vocabularies.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-token pattern of byte-level BPE vocabularies. The tokenizer keeps a way back for each step
+# through white space and fails after a million, so a long run is crossed in strides of a thousand.
+PRE_TOKEN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?>\s{1000}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 # Where a pre-token ends whatever stands further off: before white space that follows something
 # else, and before punctuation that follows a letter or digit.

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lendlake.llm import token_counts
 from lendlake.llm.corpus import tokenizer_file
@@ -62,6 +63,16 @@ def test_the_count_after_any_edits_is_that_of_the_whole_text(text, changes, leaf
         assert (state[0], state[3]) == (text, count(text))
 
 
+def test_runs_of_white_space_of_any_length_count_as_in_another_tokenizer():
+    other = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    lengths = (1, 2, 999, 1000, 1001, 1002, 1003, 2001, 2002)
+    runs = [(blank * n)[:n] for blank in (" ", "\n", "\n\n \xa0") for n in lengths]
+    texts = [f"a{run}{after}" for run in runs for after in ("", "word", " word")]
+    for text in [*texts, "a" + "\n" * 1_100_000 + " word"]:
+        wanted = len(other.encode(text, add_special_tokens=False))
+        assert token_counts._trees(text, encoding(), 256)[1].total == wanted
+
+
 def test_stored_trees_follow_two_revisions_and_little_is_encoded_again(spark):
     rows = [*odd_documents(), (30, "<|endoftext|>")]
     docs = with_clashes(documents(spark, rows), ["n_tokens", "tree_chars", "n_reencoded"])
