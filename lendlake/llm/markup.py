@@ -62,6 +62,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -127,6 +128,11 @@ def lineage(element: Element | None) -> list[Element]:
     return found
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses huge numbers, and eight digits name nothing."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _token(parent: int, label: str) -> int:
     return xxh64_intdigest(label, parent) >> 2 << 1
 
@@ -140,7 +146,7 @@ class _Reader:
         self._in_link, self._linked = False, 0
 
     def add_text(self, text: str) -> None:
-        self._texts.append(unescape(text))
+        self._texts.append(_decoded(text))
         if self._in_link:
             self._linked += len(self._texts[-1].strip())
 

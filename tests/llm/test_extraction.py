@@ -173,3 +173,18 @@ def test_supplied_pages_give_their_whole_articles(spark, medium_books):
 def test_null_and_repeated_pages(spark, odd_corpus):
     wanted = [(1, None, "", 0), (None, "", "x", 1), *[(2, "http://a.test/", "", 0)] * 2]
     assert_same_rows(page_texts(spark, odd_corpus), wanted)
+
+
+@pytest.mark.parametrize(
+    ("number", "character"),
+    [
+        ("0" * 5000 + "65", "A"),
+        ("000128512", "\N{GRINNING FACE}"),
+        ("1" * 5000, "\N{REPLACEMENT CHARACTER}"),
+        ("0" * 5000, "\N{REPLACEMENT CHARACTER}"),
+    ],
+    ids=["padded", "nine digits", "too large", "zero"],
+)
+def test_a_character_reference_may_have_any_number_of_digits(number, character):
+    blocks = read_page(f"<p>a&#{number};b", "").blocks
+    assert [block.text for block in blocks] == [f"a{character}b"]
