@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.automaton import BenchmarkItem, SuffixAutomaton
 from lendlake.llm.batches import annotate, each_row, row_key, unused_name, whole_text
 from lendlake.llm.screen import WindowScreen
-from lendlake.llm.spans import SPANS, merge_spans, replace_spans
+from lendlake.llm.spans import SPANS, Span, merge_spans, replace_spans
 from lendlake.llm.words import word_alphabet
 from lendlake.operators.joins import union_all
 from lendlake.sources.scratch import materialize
@@ -135,8 +136,15 @@ def _inspect(automaton: SuffixAutomaton, text: bytes, earlier: Sequence[dict] |
     if not hits:
         return len(words), 0, longest, [], [], [], None
     runs, decoded = merge_spans(hits), text.decode()
-    places = [match.span() for match in WORD.finditer(decoded)]
-    spans = [(places[start][0], places[end - 1][1]) for start, end in runs]
+    spans = _character_spans(decoded, runs)
     n_hit = sum(end - start for start, end in runs)
     clean_text = replace_spans(decoded, spans, "")
     return len(words), n_hit, longest, sorted(item_ids), runs, spans, clean_text
+
+
+def _character_spans(text: str, runs: Sequence[Span]) -> list[Span]:
+    """Where ordered runs of words lie in a text. Only the words at their edges are held."""
+    edges = {number for start, end in runs for number in (start, end - 1)}
+    words = enumerate(islice(WORD.finditer(text), runs[-1][1]))
+    places = {number: word.span() for number, word in words if number in edges}
+    return [(places[start][0], places[end - 1][1]) for start, end in runs]
