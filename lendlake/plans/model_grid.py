@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.feature import MinMaxScaler, StandardScaler
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lendlake.operators.classifiers import laid_out, predicted_label, with_all_probabilities
 from lendlake.operators.encoding import FEATURES, NullPolicy
 from lendlake.operators.metrics import CELLS, confusion_matrices, with_scores
-from lendlake.operators.resampling import LabelledRows, in_training, oversample, smote, undersample
+from lendlake.operators.resampling import LabelledRows, in_training
 from lendlake.operators.vectors import fit_projection, fit_scaler
 from lendlake.plans.features import LABEL, ROW_KEY
 from lendlake.plans.model_frame import SPLIT_SEED, ModelFrame, split_side
@@ -21,12 +21,13 @@ from lendlake.plans.predictions import MODEL_SEED
 from lendlake.plans.training_sets import (
     MAIN_SET,
     OVERSAMPLED_SET,
+    RESAMPLERS,
     RESAMPLING_SEED,
     SYNTHETIC_SET,
     UNDERSAMPLED_SET,
     TrainingSets,
 )
-from lendlake.session import map_concurrently
+from lendlake.session import map_concurrently, shared_property
 from lendlake.sources.bank import Source
 from lendlake.sources.scratch import checkpointed, small_table
 from lendlake.sources.workspace import Workspace
@@ -47,11 +48,11 @@ TRANSFORMED = {
     "MinMaxScaler": partial(fit_scaler, MinMaxScaler),
 }
 
-# Datasets that balance the classes: stored set, resampler, and the key of the resampled rows.
+# Datasets that balance the classes: the stored set, and the key of the resampled rows.
 REBALANCED = {
-    "df_rus": (UNDERSAMPLED_SET, undersample, ROW_KEY),
-    "df_ros": (OVERSAMPLED_SET, oversample, (*ROW_KEY, "copy_no")),
-    "df_rsm": (SYNTHETIC_SET, smote, (*ROW_KEY, "synthetic_no")),
+    "df_rus": (UNDERSAMPLED_SET, ROW_KEY),
+    "df_ros": (OVERSAMPLED_SET, (*ROW_KEY, "copy_no")),
+    "df_rsm": (SYNTHETIC_SET, (*ROW_KEY, "synthetic_no")),
 }
 
 DATASETS = (MAIN, *REBALANCED, *TRANSFORMED)
@@ -94,28 +95,53 @@ def _run_grid(
     return with_scores(scores).coalesce(1)
 
 
-def score_training_sets(workspace: Workspace, split_seed: int, model_seed: int) -> DataFrame:
-    """Run the grid on the workspace's training sets, and replace the score table and its CSV."""
-    sets = TrainingSets.open(workspace)
-    stored_as = {MAIN: MAIN_SET} | {dataset: name for dataset, (name, _, _) in REBALANCED.items()}
+@dataclass
+class _RowSplitGrid:
+    """The grid on training sets that are split row by row.
 
-    def prepare(dataset: str) -> tuple[DataFrame, LabelledRows, DataFrame, int]:
-        data = sets.read(stored_as[dataset])
-        training, test, size = _split(data, in_training(split_seed, *data.key))
-        return data.rows, _shared_layout(training) if dataset == MAIN else training, test, size
+    Each set is asked for once, by the first experiment that needs it. The models of one set are
+    therefore fitted while a slower set is still being made.
+    """
 
-    prepared = dict(zip(stored_as, map_concurrently(workspace.spark, prepare, stored_as)))
+    workspace: Workspace
+    training_set: Callable[[str], LabelledRows]
+    split_seed: int
+    model_seed: int
 
-    def experiment(dataset: str) -> tuple[dict[str, int], list[Row]]:
-        rows, training, test, size = prepared.get(dataset, prepared[MAIN])
+    @shared_property
+    def main(self) -> LabelledRows:
+        return self.training_set(MAIN_SET)
+
+    @shared_property
+    def main_split(self) -> tuple[LabelledRows, DataFrame, int]:
+        training, test, size = self._split_rows(self.main)
+        return _shared_layout(training), test, size
+
+    def store_scores(self, frame_rows: int) -> DataFrame:
+        scores = _run_grid(self.workspace.spark, self._experiment, frame_rows)
+        self.workspace.write_csv(SCORES, SCORE_TABLE, scores)
+        return self.workspace.write_table(SCORE_TABLE, scores)
+
+    def _split_rows(self, data: LabelledRows) -> tuple[LabelledRows, DataFrame, int]:
+        return _split(data, in_training(self.split_seed, *data.key))
+
+    def _experiment(self, dataset: str) -> tuple[dict[str, int], list[Row]]:
+        if dataset in REBALANCED:
+            name, _ = REBALANCED[dataset]
+            training, test, size = self._split_rows(self.training_set(name))
+        else:
+            training, test, size = self.main_split
         if dataset in TRANSFORMED:
-            transform = TRANSFORMED[dataset](rows, FEATURES)
+            transform = TRANSFORMED[dataset](self.main.rows, FEATURES)
             training, test = replace(training, rows=transform(training.rows)), transform(test)
-        return {"dataset_rows": size}, _test_classifiers(training, test, model_seed)
+        return {"dataset_rows": size}, _test_classifiers(training, test, self.model_seed)
 
-    scores = _run_grid(workspace.spark, experiment, frame_rows=prepared[MAIN][-1])
-    workspace.write_csv(SCORES, SCORE_TABLE, scores)
-    return workspace.write_table(SCORE_TABLE, scores)
+
+def score_training_sets(workspace: Workspace, split_seed: int, model_seed: int) -> DataFrame:
+    """Run the grid on the workspace's training sets, and replace the score table and its CSV."""
+    grid = _RowSplitGrid(workspace, TrainingSets.open(workspace).read, split_seed, model_seed)
+    *_, frame_rows = grid.main_split
+    return grid.store_scores(frame_rows)
 
 
 def train_model_grid(
@@ -135,8 +161,15 @@ def train_model_grid(
     `model_grid_without_leakage` shows what to expect on unseen loans.
     """
     workspace = Workspace(spark, output_dir)
-    TrainingSets.write(source, workspace, resampling_seed, match_amounts, nulls)
-    return score_training_sets(workspace, split_seed, model_seed)
+    frame = ModelFrame.build(spark, source, match_amounts)
+    sets, data = TrainingSets.begin(workspace, frame.vocabulary), frame.labelled(nulls=nulls)
+
+    def written_set(name: str) -> LabelledRows:
+        sets.write_set(name, data, resampling_seed)
+        return sets.read(name)
+
+    grid = _RowSplitGrid(workspace, written_set, split_seed, model_seed)
+    return grid.store_scores(frame.table.count())
 
 
 def model_grid_without_leakage(
@@ -168,8 +201,9 @@ def model_grid_without_leakage(
     def experiment(dataset: str) -> tuple[dict[str, int], list[Row]]:
         training, test = real_training, real_test
         if dataset in REBALANCED:
-            _, resample, key = REBALANCED[dataset]
-            rows = checkpointed(resample(to_balance, resampling_seed).select(*key, LABEL, FEATURES))
+            name, key = REBALANCED[dataset]
+            balanced = RESAMPLERS[name](to_balance, resampling_seed)
+            rows = checkpointed(balanced.select(*key, LABEL, FEATURES))
             training = laid_out(LabelledRows(rows, key, LABEL, FEATURES), rows.count())
         if dataset in TRANSFORMED:
             transform = TRANSFORMED[dataset](training.rows, FEATURES)

@@ -30,7 +30,8 @@ ORDINARY_COPIES = 100
 
 TRAINING_SETS = "training_sets"
 MAIN_SET, UNDERSAMPLED_SET, OVERSAMPLED_SET, SYNTHETIC_SET = "final_dataframe", "rus", "ros", "rsm"
-SET_NAMES = (MAIN_SET, UNDERSAMPLED_SET, OVERSAMPLED_SET, SYNTHETIC_SET)
+RESAMPLERS = {UNDERSAMPLED_SET: undersample, OVERSAMPLED_SET: oversample, SYNTHETIC_SET: smote}
+SET_NAMES = (MAIN_SET, *RESAMPLERS)
 
 
 def undersample_majority(
@@ -80,7 +81,7 @@ class TrainingSets:
     """The four training sets of a workspace: CSV with one shared header, the label and no ids."""
 
     def __init__(self, workspace: Workspace, vocabulary: Vocabulary) -> None:
-        self._workspace = workspace
+        self._workspace, self._vocabulary = workspace, vocabulary
         self.columns = flat_columns(vocabulary)
 
     @classmethod
@@ -88,6 +89,12 @@ class TrainingSets:
         folder = workspace.path(VOCABULARIES, TRAINING_SETS)
         return cls(workspace, Vocabulary.load(workspace.spark, folder))
 
+    @classmethod
+    def begin(cls, workspace: Workspace, vocabulary: Vocabulary) -> TrainingSets:
+        """Replace the vocabulary. Sets with another header are refused until they are written."""
+        vocabulary.save(workspace.path(VOCABULARIES, TRAINING_SETS))
+        return cls(workspace, vocabulary)
+
     @classmethod
     def write(
         cls,
@@ -99,24 +106,16 @@ class TrainingSets:
     ) -> TrainingSets:
         """Build the model frame once, and replace the four sets and their vocabulary."""
         frame = ModelFrame.build(workspace.spark, source, match_amounts)
-        sets = cls(workspace, frame.vocabulary)
-        data = frame.labelled(nulls=nulls)
-        makers = {
-            MAIN_SET: lambda: data.rows,
-            UNDERSAMPLED_SET: lambda: undersample(data, seed),
-            OVERSAMPLED_SET: lambda: oversample(data, seed),
-            SYNTHETIC_SET: lambda: smote(data, seed),
-        }
-
-        def write_set(name: str) -> None:
-            indicator_type = "double" if name == SYNTHETIC_SET else "int"
-            flat = flatten(makers[name](), frame.vocabulary, indicator_type)
-            workspace.write_csv(TRAINING_SETS, name, flat)
-
-        map_concurrently(workspace.spark, write_set, makers)
-        frame.vocabulary.save(workspace.path(VOCABULARIES, TRAINING_SETS))
+        sets, data = cls.begin(workspace, frame.vocabulary), frame.labelled(nulls=nulls)
+        map_concurrently(workspace.spark, lambda name: sets.write_set(name, data, seed), SET_NAMES)
         return sets
 
+    def write_set(self, name: str, data: LabelledRows, seed: int) -> None:
+        """Replace one set with `data`, balanced in the way that its name stands for."""
+        rows = data.rows if name == MAIN_SET else RESAMPLERS[name](data, seed)
+        flat = flatten(rows, self._vocabulary, "double" if name == SYNTHETIC_SET else "int")
+        self._workspace.write_csv(TRAINING_SETS, name, flat)
+
     def read_flat(self, name: str) -> DataFrame:
         """A set as stored. A file whose header is not the shared one fails the read."""
         fields = [
