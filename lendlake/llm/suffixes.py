@@ -60,6 +60,7 @@ class SuffixRecords:
             end = np.append(first[1:], high) - 1 + self.length
             anchor, text = low + anchors[first - low], np.searchsorted(bounds, first, "right") - 1
             chosen = end <= bounds[text + 1]
+            chosen[chosen] = ~self._redundant(forwards, first[chosen], end[chosen], text[chosen])
             chosen &= draws(rows[text], anchor - bounds[text]) < share
             first, end, anchor, text = first[chosen], end[chosen], anchor[chosen], text[chosen]
 
@@ -96,6 +97,23 @@ class SuffixRecords:
             least, width = np.minimum(least[:-step], least[step:]), width + step
         return (least & _PLACE_BITS).view(np.int64)
 
+    def _redundant(
+        self, windows: np.ndarray, first: np.ndarray, end: np.ndarray, text: np.ndarray
+    ) -> np.ndarray:
+        """Which runs need no record, because equal ones beside them cover their bytes.
+
+        Periodic text has a chain of equal runs, one for each period. Its two ends and one run in
+        every `length` bytes match one another, and whatever else the others would match.
+        """
+        alike = np.flatnonzero((np.diff(end - first) == 0) & (np.diff(text) == 0))
+        # A run is shorter than two windows, so its first and last window hold all its bytes.
+        for start in (first, end - self.length):
+            alike = alike[(windows[start[alike]] == windows[start[alike + 1]]).all(axis=1)]
+        like_previous = np.zeros(len(first) + 1, bool)
+        like_previous[alike + 1] = True
+        within_chain = like_previous[:-1] & like_previous[1:]
+        return within_chain & (np.diff(first // self.length, prepend=-1) == 0)
+
     def _repeated_reach(
         self, before: np.ndarray, common: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,10 @@ from lendlake.llm.suffixes import SuffixRecords, multikey_quicksort
 from tests.llm.support import documents, odd_documents, prose, supplied_documents, with_clashes
 from tests.support import LARGE_SCALE_PLANS, assert_same_rows, session_settings
 
+ANY_TEXT = st.text("ab\0", max_size=70)
+STRETCH = st.builds(str.__mul__, st.text("abc", min_size=1, max_size=5), st.integers(1, 25))
+PERIODIC_TEXT = st.lists(STRETCH, max_size=3).map("".join)
+
 
 def removed_by_counting(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, which bytes lie in a window that is counted more than once."""
@@ -62,13 +66,11 @@ def test_multikey_quicksort_sorts(rows, width):
     assert strings[multikey_quicksort(strings)].tolist() == sorted(strings.tolist())
 
 
+@pytest.mark.parametrize("text", [ANY_TEXT, PERIODIC_TEXT], ids=["any", "periodic"])
 @settings(max_examples=400, deadline=None, database=None)
-@given(
-    texts=st.lists(st.text("ab\0", max_size=70).map(str.encode), min_size=1, max_size=6),
-    length=st.integers(2, 14),
-    buckets=st.lists(st.integers(2, 9), max_size=3),
-)
-def test_no_repeat_is_lost_wherever_the_buckets_are_cut(texts, length, buckets):
+@given(data=st.data(), length=st.integers(2, 14), buckets=st.lists(st.integers(2, 9), max_size=3))
+def test_no_repeat_is_lost_wherever_the_buckets_are_cut(text, data, length, buckets):
+    texts = data.draw(st.lists(text.map(str.encode), min_size=1, max_size=6))
     layout, keys = SuffixRecords(length), np.column_stack([np.arange(len(texts))] * 2)
     pieces, spans = list(layout.of_texts(*flat_bytes(pa.array(texts)), keys)), []
     for count in [*buckets, 1]:
@@ -85,6 +87,15 @@ def test_no_repeat_is_lost_wherever_the_buckets_are_cut(texts, length, buckets):
     assert found == list(map(runs, removed_by_counting(texts, length)))
 
 
+@pytest.mark.parametrize("period", [b"-", b"ab ", b"buy now! "])
+def test_periodic_text_makes_about_one_record_for_each_window_length(period):
+    text, layout = b"<" + period * 100_000 + b">", SuffixRecords(200)
+    pieces = layout.of_texts(*flat_bytes(pa.array([text])), np.zeros((1, 2), np.int64))
+    records = np.concatenate(list(pieces))
+    assert len(records) < len(text) / 190
+    assert layout.compare(records)[0].tolist() == [[0, 0, 1, len(text) - 1]]
+
+
 def test_the_report_of_a_table_is_that_of_counting(spark, small_books):
     wanted = expected(supplied_documents(small_books), 200)
     assert any(row[2] for row in wanted)
