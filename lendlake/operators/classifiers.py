@@ -14,12 +14,15 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.cache_room import CacheRoom, protected_cache_bytes
 from lendlake.operators.resampling import LabelledRows
 from lendlake.session import map_concurrently
+from lendlake.sources.scratch import checkpointed
 
 MAX_ROWS_PER_TASK = 200_000
 DECISION_THRESHOLD = 0.5
@@ -31,6 +34,12 @@ _TREE_SHAPE = {"maxDepth": 5, "maxBins": 32}
 # A pass over this many rows takes about as long as starting a task and merging its result.
 _ROWS_WORTH_A_TASK = 5000
 
+# What a tree fit caches for a row: a bin number per feature, and its label, weights and errors.
+_CACHED_FEATURE_BYTES = 4
+_CACHED_ROW_BYTES = 200
+
+_FIT_CACHES = CacheRoom()
+
 
 def decision_tree(seed: int) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(impurity="gini", seed=seed, **_TREE_SHAPE)
@@ -67,20 +76,39 @@ def laid_out(data: LabelledRows, size: int) -> LabelledRows:
     return replace(data, rows=rows, laid_out_size=size)
 
 
+def _stored_examples(data: LabelledRows, size: int) -> DataFrame:
+    """The laid-out rows as Spark ML reads them, with mostly-zero vectors in sparse form.
+
+    A fit checks every stored number on each of its reads, and each of its tasks carries the plan
+    that made the rows. Here the zeros and the plan are both left behind.
+    """
+    vectors = data.rows.withColumn("_vector", array_to_vector(data.features))
+    assembler = VectorAssembler(inputCols=["_vector"], outputCol="_compact")
+    compact = replace(data, rows=assembler.transform(vectors))
+    if compact.laid_out_size is None:
+        compact = laid_out(compact, size)
+    label = F.col(data.label).cast("double")
+    return checkpointed(compact.rows.select("_compact", label).toDF("features", "label"))
+
+
 def fit_classifiers(classifiers: Sequence[Estimator], data: LabelledRows) -> list[Model | None]:
-    """Fit the classifiers side by side on one cached copy of the rows; None without rows."""
-    if data.laid_out_size is None:
-        data = laid_out(data, data.rows.count())
-    if not data.laid_out_size:
+    """Fit the classifiers on one stored copy of the rows; None without rows.
+
+    Each fit caches the rows in a form of its own and passes over them up to hundreds of times. So
+    the fits of all callers run side by side only while those caches fit into memory together.
+    """
+    size = data.rows.count() if data.laid_out_size is None else data.laid_out_size
+    if not size:
         return [None] * len(classifiers)
-    examples = data.rows.select(
-        array_to_vector(data.features).alias("features"),
-        F.col(data.label).cast("double").alias("label"),
-    ).persist()
-    try:
-        return map_concurrently(examples.sparkSession, lambda one: one.fit(examples), classifiers)
-    finally:
-        examples.unpersist()
+    spark, examples = data.rows.sparkSession, _stored_examples(data, size)
+    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    cached_bytes = size * (_CACHED_ROW_BYTES + _CACHED_FEATURE_BYTES * width)
+
+    def fit(classifier: Estimator) -> Model:
+        with _FIT_CACHES.claim(cached_bytes, protected_cache_bytes(spark)):
+            return classifier.fit(examples)
+
+    return map_concurrently(spark, fit, classifiers)
 
 
 def with_probability(

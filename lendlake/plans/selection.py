@@ -77,7 +77,7 @@ def tune_default_model(
 
     Trees vary their depth, and logistic regression its L2 penalty. The best has the highest mean
     ROC area, with ties going to the first by name and setting. It can be loaded as a `RiskModel`.
-    The candidates of a fold share one cached copy of its training rows and one pass over the
+    The candidates of a fold share one stored copy of its training rows and one pass over the
     others.
     """
     workspace, frame = Workspace(spark, output_dir), ModelFrame.build(spark, source)
