@@ -36,7 +36,7 @@ SCORES = "scores"
 SCORE_TABLE = "final_model_result"
 
 # Up to this size a frame cannot keep a cluster busy, so all datasets are trained at the same time.
-# Above it they take turns, so that only one of them is cached.
+# Above it they take turns, so that the shuffles of one do not evict the caches of another's fits.
 SIDE_BY_SIDE_ROWS = 5_000_000
 
 MAIN = "df_main"
@@ -66,15 +66,14 @@ def _test_classifiers(training: LabelledRows, test: DataFrame, seed: int) -> lis
 
 
 def _shared_layout(training: LabelledRows) -> LabelledRows:
-    """Store laid-out rows, so that neither they nor their transformations are shuffled again."""
+    """Lay rows out and store them, so that neither they nor their transformations move again."""
+    training = laid_out(training, training.rows.count())
     return replace(training, rows=checkpointed(training.rows))
 
 
 def _split(data: LabelledRows, learns: Column) -> tuple[LabelledRows, DataFrame, int]:
-    """The training rows laid out for fitting, the test rows, and their total, from one count."""
-    size, training_size = data.rows.agg(F.count("*"), F.count_if(learns)).first()
-    training = laid_out(replace(data, rows=data.rows.where(learns)), training_size)
-    return training, data.rows.where(~learns), size
+    """The training rows, the test rows, and their total."""
+    return replace(data, rows=data.rows.where(learns)), data.rows.where(~learns), data.rows.count()
 
 
 def _run_grid(
