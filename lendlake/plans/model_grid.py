@@ -203,11 +203,11 @@ def model_grid_without_leakage(
             name, key = REBALANCED[dataset]
             balanced = RESAMPLERS[name](to_balance, resampling_seed)
             rows = checkpointed(balanced.select(*key, LABEL, FEATURES))
-            training = laid_out(LabelledRows(rows, key, LABEL, FEATURES), rows.count())
+            training = LabelledRows(rows, key, LABEL, FEATURES)
         if dataset in TRANSFORMED:
             transform = TRANSFORMED[dataset](training.rows, FEATURES)
             training, test = replace(training, rows=transform(training.rows)), transform(test)
-        sizes = {"frame_rows": frame_rows, "train_rows": training.laid_out_size}
+        sizes = {"frame_rows": frame_rows, "train_rows": training.rows.count()}
         return sizes, _test_classifiers(training, test, model_seed)
 
     return workspace.write_table("unseen_loan_scores", _run_grid(spark, experiment, frame_rows))

@@ -31,3 +31,8 @@ def test_stored_sets_are_laid_out_compactly(spark, small_books, compact_layouts)
     TrainingSets.write(small_books, workspace, seed=42)
     model_grid.score_training_sets(workspace, split_seed=1, model_seed=7)
     assert sorted(compact_layouts) == [False, True, True, True]
+
+
+def test_sets_balanced_after_the_split_are_laid_out_compactly(spark, small_books, compact_layouts):
+    model_grid.model_grid_without_leakage(spark, small_books)
+    assert sorted(compact_layouts) == [False, True, True, True]
