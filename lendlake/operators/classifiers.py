@@ -14,13 +14,13 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.cache_room import CacheRoom, protected_cache_bytes
 from lendlake.operators.resampling import LabelledRows
+from lendlake.operators.vectors import compacted, feature_count
 from lendlake.session import map_concurrently
 from lendlake.sources.scratch import checkpointed
 
@@ -76,19 +76,17 @@ def laid_out(data: LabelledRows, size: int) -> LabelledRows:
     return replace(data, rows=rows, laid_out_size=size)
 
 
-def _stored_examples(data: LabelledRows, size: int) -> DataFrame:
+def _stored_examples(data: LabelledRows, size: int, width: int) -> DataFrame:
     """The laid-out rows as Spark ML reads them, with mostly-zero vectors in sparse form.
 
     A fit checks every stored number on each of its reads, and each of its tasks carries the plan
     that made the rows. Here the zeros and the plan are both left behind.
     """
-    vectors = data.rows.withColumn("_vector", array_to_vector(data.features))
-    assembler = VectorAssembler(inputCols=["_vector"], outputCol="_compact")
-    compact = replace(data, rows=assembler.transform(vectors))
+    compact = replace(data, rows=compacted(data.rows, data.features, width))
     if compact.laid_out_size is None:
         compact = laid_out(compact, size)
     label = F.col(data.label).cast("double")
-    return checkpointed(compact.rows.select("_compact", label).toDF("features", "label"))
+    return checkpointed(compact.rows.select(data.features, label).toDF("features", "label"))
 
 
 def fit_classifiers(classifiers: Sequence[Estimator], data: LabelledRows) -> list[Model | None]:
@@ -100,8 +98,8 @@ def fit_classifiers(classifiers: Sequence[Estimator], data: LabelledRows) -> lis
     size = data.rows.count() if data.laid_out_size is None else data.laid_out_size
     if not size:
         return [None] * len(classifiers)
-    spark, examples = data.rows.sparkSession, _stored_examples(data, size)
-    width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+    width = feature_count(data.rows, data.features)
+    spark, examples = data.rows.sparkSession, _stored_examples(data, size, width)
     cached_bytes = size * (_CACHED_ROW_BYTES + _CACHED_FEATURE_BYTES * width)
 
     def fit(classifier: Estimator) -> Model:

@@ -1,6 +1,7 @@
-"""Scaling and principal components of an array column, fitted with Spark ML.
+"""Scaling and principal components of a column of arrays or vectors, fitted with Spark ML.
 
-Each fit returns something that can be applied to other rows, such as a test set.
+Each fit returns something that can be applied to other rows, such as a test set. A scaling keeps
+the column's type, and a projection gives arrays.
 """
 
 from __future__ import annotations
@@ -10,8 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.feature import PCA, MinMaxScaler, PCAModel, StandardScaler
+from pyspark.ml.feature import (
+    PCA,
+    MinMaxScaler,
+    PCAModel,
+    StandardScaler,
+    VectorAssembler,
+    VectorSizeHint,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +32,37 @@ Scaler = type[StandardScaler] | type[MinMaxScaler]
 _IN, _OUT = "_vector", "_transformed"
 
 
+def _holds_vectors(rows: DataFrame, features: str) -> bool:
+    return isinstance(rows.select(features).schema[0].dataType, VectorUDT)
+
+
 def _with_vector(rows: DataFrame, features: str) -> DataFrame:
-    return rows.withColumn(_IN, array_to_vector(features))
+    vector = F.col(features) if _holds_vectors(rows, features) else array_to_vector(features)
+    return rows.withColumn(_IN, vector)
 
 
 def _apply(model: Transformer, rows: DataFrame, features: str) -> DataFrame:
     transformed = model.transform(_with_vector(rows, features))
-    return transformed.withColumn(features, vector_to_array(_OUT)).drop(_IN, _OUT)
+    result = F.col(_OUT) if _holds_vectors(rows, features) else vector_to_array(_OUT)
+    return transformed.withColumn(features, result).drop(_IN, _OUT)
+
+
+def feature_count(rows: DataFrame, features: str) -> int:
+    """The length of the arrays or vectors, or 0 without rows."""
+    first = rows.select(features).first()
+    return len(first[0]) if first else 0
+
+
+def compacted(rows: DataFrame, features: str, width: int) -> DataFrame:
+    """Turn arrays of `width` numbers into Spark ML vectors, sparse if they are mostly zeros.
+
+    That costs several times as much as scaling them, so vectors are left as they are.
+    """
+    if _holds_vectors(rows, features):
+        return rows
+    sized = VectorSizeHint(inputCol=features, size=width, handleInvalid="optimistic")
+    vectors = sized.transform(rows.withColumn(features, array_to_vector(features)))
+    return _apply(VectorAssembler(inputCols=[_IN], outputCol=_OUT), vectors, features)
 
 
 def fit_scaler(scaler: Scaler, rows: DataFrame, features: str) -> Transformation:
@@ -87,6 +120,9 @@ class PrincipalComponents:
     def project(self, rows: DataFrame) -> DataFrame:
         """Replace the features by their dot products with the components, without centring."""
         raw = F.col(self.features)
+        if _holds_vectors(rows, self.features):
+            # Spark adds up a sparse product in another order, which would change the last digits.
+            rows = rows.withColumn(self.features, vector_to_array(raw))
         signed = [raw[index] * float(sign) for index, sign in enumerate(self._signs())]
         return _apply(self.model, rows, self.features).withColumn(self.features, F.array(*signed))
 

@@ -78,11 +78,17 @@ def flat_columns(vocabulary: Vocabulary) -> list[str]:
     return distinct_names([*names[:numeric], LABEL_COLUMN, *names[numeric:]])
 
 
-def flatten(rows: DataFrame, vocabulary: Vocabulary, indicator_type: str = "int") -> DataFrame:
-    """Spread labelled vectors into the columns of `flat_columns`."""
+def flatten(
+    rows: DataFrame, vocabulary: Vocabulary, indicator_type: str = "int", *, zeros: bool = True
+) -> DataFrame:
+    """Spread labelled vectors into the columns of `flat_columns`.
+
+    Without `zeros`, an indicator that is 0 becomes null.
+    """
     numeric = len(vocabulary.roles.numeric)
     items = [f"{FEATURES}[{index}]" for index in range(vocabulary.width)]
-    indicators = [f"CAST({item} AS {indicator_type})" for item in items[numeric:]]
+    values = [item if zeros else f"IF({item} = 0, NULL, {item})" for item in items[numeric:]]
+    indicators = [f"CAST({value} AS {indicator_type})" for value in values]
     return rows.selectExpr(*items[:numeric], LABEL, *indicators).toDF(*flat_columns(vocabulary))
 
 

@@ -14,7 +14,7 @@ from lendlake.operators.classifiers import laid_out, predicted_label, with_all_p
 from lendlake.operators.encoding import FEATURES, NullPolicy
 from lendlake.operators.metrics import CELLS, confusion_matrices, with_scores
 from lendlake.operators.resampling import LabelledRows, in_training
-from lendlake.operators.vectors import fit_projection, fit_scaler
+from lendlake.operators.vectors import compacted, feature_count, fit_projection, fit_scaler
 from lendlake.plans.features import LABEL, ROW_KEY
 from lendlake.plans.model_frame import SPLIT_SEED, ModelFrame, split_side
 from lendlake.plans.predictions import MODEL_SEED
@@ -66,9 +66,13 @@ def _test_classifiers(training: LabelledRows, test: DataFrame, seed: int) -> lis
 
 
 def _shared_layout(training: LabelledRows) -> LabelledRows:
-    """Lay rows out and store them, so that neither they nor their transformations move again."""
+    """Lay rows out and store them, so that neither they nor their transformations move again.
+
+    They are stored as vectors, which the scalers and the fits read without converting them.
+    """
+    width = feature_count(training.rows, FEATURES)
     training = laid_out(training, training.rows.count())
-    return replace(training, rows=checkpointed(training.rows))
+    return replace(training, rows=checkpointed(compacted(training.rows, FEATURES, width)))
 
 
 def _split(data: LabelledRows, learns: Column) -> tuple[LabelledRows, DataFrame, int]:
@@ -116,6 +120,12 @@ class _RowSplitGrid:
         training, test, size = self._split_rows(self.main)
         return _shared_layout(training), test, size
 
+    @shared_property
+    def main_vectors(self) -> DataFrame:
+        """The whole main set, for the five passes that fit the projection and the scalers."""
+        rows = self.main.rows
+        return checkpointed(compacted(rows, FEATURES, feature_count(rows, FEATURES)))
+
     def store_scores(self, frame_rows: int) -> DataFrame:
         scores = _run_grid(self.workspace.spark, self._experiment, frame_rows)
         self.workspace.write_csv(SCORES, SCORE_TABLE, scores)
@@ -131,7 +141,7 @@ class _RowSplitGrid:
         else:
             training, test, size = self.main_split
         if dataset in TRANSFORMED:
-            transform = TRANSFORMED[dataset](self.main.rows, FEATURES)
+            transform = TRANSFORMED[dataset](self.main_vectors, FEATURES)
             training, test = replace(training, rows=transform(training.rows)), transform(test)
         return {"dataset_rows": size}, _test_classifiers(training, test, self.model_seed)
 

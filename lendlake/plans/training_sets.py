@@ -111,10 +111,15 @@ class TrainingSets:
         return sets
 
     def write_set(self, name: str, data: LabelledRows, seed: int) -> None:
-        """Replace one set with `data`, balanced in the way that its name stands for."""
+        """Replace one set with `data`, balanced in the way that its name stands for.
+
+        Nearly all indicators are 0. The writer gets those as nulls and one ready text for them,
+        which saves printing each.
+        """
         rows = data.rows if name == MAIN_SET else RESAMPLERS[name](data, seed)
-        flat = flatten(rows, self._vocabulary, "double" if name == SYNTHETIC_SET else "int")
-        self._workspace.write_csv(TRAINING_SETS, name, flat)
+        indicator_type, zero = ("double", "0.0") if name == SYNTHETIC_SET else ("int", "0")
+        flat = flatten(rows, self._vocabulary, indicator_type, zeros=False)
+        self._workspace.write_csv(TRAINING_SETS, name, flat, nullValue=zero)
 
     def read_flat(self, name: str) -> DataFrame:
         """A set as stored. A file whose header is not the shared one fails the read."""

@@ -82,9 +82,9 @@ class Workspace:
             raise InterruptedWrite(f"{self.path(kind, name)} is half replaced. Write it again.")
         return self.spark.read.load(self.path(kind, name), "parquet", schema)
 
-    def write_csv(self, kind: str, name: str, rows: DataFrame) -> None:
+    def write_csv(self, kind: str, name: str, rows: DataFrame, **options: object) -> None:
         """Replace a CSV output. Sorted rows keep their order across the numbered part files."""
-        self._replace(kind, name, rows.write.format("csv").options(**_CSV_FORMAT))
+        self._replace(kind, name, rows.write.format("csv").options(**_CSV_FORMAT, **options))
 
     def read_csv(
         self, kind: str, name: str, schema: StructType | None = None, **options: object
