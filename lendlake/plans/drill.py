@@ -18,16 +18,20 @@ class InjectedFault(RuntimeError):
 
 
 class _BreakingWorkspace(Workspace):
-    """A workspace that takes one output and then fails, which leaves a stage half done."""
+    """A workspace that can fail after an attempt's first output, which leaves a stage half done."""
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace.spark, workspace.root)
-        self._earlier_writes = itertools.count()
+        self.begin_attempt(fails=False)
+
+    def begin_attempt(self, fails: bool) -> None:
+        self._fails, self._earlier_writes = fails, itertools.count()
 
     def _replace(self, kind: str, name: str, writer: DataFrameWriter) -> None:
-        if not next(self._earlier_writes):
+        if not self._fails or not next(self._earlier_writes):
             super()._replace(kind, name, writer)
-        raise InjectedFault(f"Drill at {kind}/{name}")
+        if self._fails:
+            raise InjectedFault(f"Drill at {kind}/{name}")
 
 
 def recovery_drill(
@@ -47,18 +51,19 @@ def recovery_drill(
     workspace, settings = Workspace(spark, output_dir), RunSettings()
     faults = load_faults, feature_faults, report_faults, model_faults
     fingerprint = export_fingerprint(spark, source)
+    target = _BreakingWorkspace(workspace)
 
-    def disturbed(stage_no: int, stage: Stage) -> Stage:
+    def disturbed(stage: Stage, failures: int) -> Stage:
         def run() -> None:
-            fails = Progress.read(workspace).attempts[stage.name] <= faults[stage_no]
-            target = _BreakingWorkspace(workspace) if fails else workspace
-            bank_stages(source, target, settings)[stage_no].run()
+            target.begin_attempt(fails=Progress.read(workspace).attempts[stage.name] <= failures)
+            stage.run()
 
         return replace(stage, run=run)
 
-    stages = list(itertools.starmap(disturbed, enumerate(bank_stages(source, workspace, settings))))
     stopped = False
     while True:
+        # Each start gets new stages: like a new process, it knows only what the workspace holds.
+        stages = list(map(disturbed, bank_stages(source, target, settings), faults))
         try:
             run_stages(stages, workspace, settings, source=fingerprint, resume=stopped)
             return stage_report(stages, workspace)

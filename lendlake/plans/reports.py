@@ -177,16 +177,24 @@ def card_issuance_trend(spark: SparkSession, source: Source) -> DataFrame:
     return _card_report("card_issuance_trend", _card_counts(open_bank(spark, source), DEFAULT_YEAR))
 
 
-def write_reports(bank: Bank, workspace: Workspace, current_year: int) -> dict[str, DataFrame]:
+def card_cube(bank: Bank, current_year: int) -> DataFrame:
+    """A small stored table of card counts, from which the four card reports are summed."""
+    dimensions = sorted({name for groups, _ in _CARD_REPORTS.values() for name in groups})
+    return materialize(
+        _card_counts(bank, current_year).groupBy(dimensions).agg(F.sum("cards").alias("cards"))
+    )
+
+
+def write_reports(
+    bank: Bank, workspace: Workspace, current_year: int, cube: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """Replace the seven reports in the workspace, each as CSV, and return them by name.
 
-    The card join runs once, into a small cube from which the four card reports are summed.
+    The card join runs once, or not at all if the caller has the `card_cube` of this bank and year.
     """
     spark = workspace.spark
-    dimensions = sorted({name for groups, _ in _CARD_REPORTS.values() for name in groups})
-    cube = materialize(
-        _card_counts(bank, current_year).groupBy(dimensions).agg(F.sum("cards").alias("cards"))
-    )
+    if cube is None:
+        cube = card_cube(bank, current_year)
     reports = {
         "top_district_by_clients": top_district_by_clients(spark, bank),
         "clients_by_gender": clients_by_gender(spark, bank),

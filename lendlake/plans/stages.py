@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators.encoding import NullPolicy
 from lendlake.plans.loading import load_tables
-from lendlake.plans.model_frame import SPLIT_SEED
+from lendlake.plans.model_frame import SPLIT_SEED, ModelFrame
 from lendlake.plans.model_grid import SCORE_TABLE, score_training_sets
 from lendlake.plans.predictions import MODEL_SEED
-from lendlake.plans.reports import DEFAULT_YEAR, REPORT_NAMES, REPORTS, write_reports
+from lendlake.plans.reports import DEFAULT_YEAR, REPORT_NAMES, REPORTS, card_cube, write_reports
 from lendlake.plans.training_sets import RESAMPLING_SEED, SET_NAMES, TrainingSets
 from lendlake.runs import Stage, run_stages
 from lendlake.sources.bank import Bank
@@ -34,19 +35,31 @@ class RunSettings:
 
 
 def bank_stages(source: ExportSource, workspace: Workspace, settings: RunSettings) -> list[Stage]:
-    """Load, features, reports and models, each reading what the earlier ones stored."""
+    """Load, features, reports and models, each reading what the earlier ones stored.
+
+    A retry writes all outputs of its stage again, but does not repeat the joins behind a model
+    frame or card cube that was stored in full. A new load, or a new list of stages, starts afresh.
+    """
     spark = workspace.spark
 
     def tables() -> Bank:
         return Bank.from_workspace(workspace)
 
+    @cache
+    def frame() -> ModelFrame:
+        return ModelFrame.build(spark, tables(), settings.match_amounts)
+
+    @cache
+    def cube() -> DataFrame:
+        return card_cube(tables(), settings.current_year)
+
     def load() -> None:
+        frame.cache_clear()
+        cube.cache_clear()
         load_tables(open_export(spark, source), workspace, by_header=settings.by_header)
 
     def write_sets() -> None:
-        TrainingSets.write(
-            tables(), workspace, settings.resampling_seed, settings.match_amounts, settings.nulls
-        )
+        TrainingSets.write(frame(), workspace, settings.resampling_seed, nulls=settings.nulls)
 
     return [
         Stage("load", load, lambda: list(map(tables().table, TABLES))),
@@ -57,7 +70,7 @@ def bank_stages(source: ExportSource, workspace: Workspace, settings: RunSetting
         ),
         Stage(
             "reports",
-            lambda: write_reports(tables(), workspace, settings.current_year),
+            lambda: write_reports(tables(), workspace, settings.current_year, cube()),
             lambda: [workspace.read_csv(REPORTS, name, multiLine=True) for name in REPORT_NAMES],
         ),
         Stage(

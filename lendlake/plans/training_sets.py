@@ -98,14 +98,20 @@ class TrainingSets:
     @classmethod
     def write(
         cls,
-        source: Source,
+        source: Source | ModelFrame,
         workspace: Workspace,
         seed: int,
         match_amounts: bool = True,
         nulls: NullPolicy = "zero",
     ) -> TrainingSets:
-        """Build the model frame once, and replace the four sets and their vocabulary."""
-        frame = ModelFrame.build(workspace.spark, source, match_amounts)
+        """Replace the four sets and their vocabulary.
+
+        `source` is the model frame, or the tables from which it is built once with `match_amounts`.
+        """
+        if isinstance(source, ModelFrame):
+            frame = source
+        else:
+            frame = ModelFrame.build(workspace.spark, source, match_amounts)
         sets, data = cls.begin(workspace, frame.vocabulary), frame.labelled(nulls=nulls)
         map_concurrently(workspace.spark, lambda name: sets.write_set(name, data, seed), SET_NAMES)
         return sets
