monthly_account_statements: shuffle transactions once

Symptom: Statements for 0.08 GB of transactions wrote and read 399 MB of shuffle data.
Evidence: Dropping copies (117 MB), summing by day (129 MB) and ordering by account (153 MB) each shuffled nearly every row, because few accounts book twice on one day.
Fix: Ordinary accounts are shuffled once, and one sort finds both copies and closing balances. Accounts with over 36,524 rows are still reduced to days by many tasks first; the broadcast list of them has a fixed upper size.
Effect: at 1 GB of input CPU 871 -> 754 s, shuffle 4.35 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.65 GB, longest task 17 -> 28 s, peak JVM execution memory of a task 805 -> 1040 MB; at 6 GB of input CPU 3991 -> 2936 s, shuffle 26.69 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 9.88 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 819 -> 694 s, shuffle 3.82 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.62 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 940 -> 1107 MB.

@@ -2,52 +2,120 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import codes
 from lendlake.functions.money import MONEY_TOTAL, money_total, to_money
 from lendlake.functions.packed_dates import packed_to_date
+from lendlake.operators.joins import union_all
 from lendlake.sources.bank import Source, open_bank
+from lendlake.sources.scratch import materialize
+
+# An account is busy if it has more rows than packed dates can name days.
+BUSY_ROWS = 36_524
+
+# This bounds a broadcast and changes no result. Any further account is treated as an ordinary one,
+# and holds less than a hundred-thousandth of all rows.
+MAX_BUSY_ACCOUNTS = 100_000
 
 _TURNOVER = ("trans_count", "credit_total", "debit_total")
 
 
-def _active_days(trans: DataFrame) -> DataFrame:
-    """Each account's turnover on each real date, and the last balance booked for that day."""
-    credit, amount = codes.is_credit("type"), F.col("amount")
+def _bookings(trans: DataFrame) -> DataFrame:
+    """What a statement needs of each transaction that has a real date."""
+    return trans.select(
+        "account_id",
+        packed_to_date(F.col("date")).alias("day"),
+        "trans_id",
+        "amount",
+        # Adding zero turns a balance of -0.0 into 0.0.
+        (F.col("balance") + 0.0).alias("balance"),
+        codes.is_credit("type").alias("credit"),
+    ).where(F.isnotnull("day"))
+
+
+def _busy_accounts(accounts: DataFrame) -> DataFrame:
+    """The ids of the accounts whose bookings are too many to leave to one task."""
     return (
-        trans.select("trans_id", "account_id", "date", "amount", "balance", credit.alias("credit"))
-        .distinct()
-        .groupBy("account_id", "date")
+        accounts.where(F.col("size") > BUSY_ROWS)
+        .orderBy(F.desc("size"), "account_id")
+        .limit(MAX_BUSY_ACCOUNTS)
+        .select("account_id")
+    )
+
+
+def _turnover() -> list[Column]:
+    """The aggregates that sum up distinct bookings."""
+    credit, amount = F.col("credit"), F.col("amount")
+    return [
+        F.count("*").alias("trans_count"),
+        money_total(F.when(credit, amount)).alias("credit_total"),
+        money_total(F.when(~credit, amount)).alias("debit_total"),
+    ]
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc("day"), F.desc("trans_id")]
+
+
+def _without_copies(bookings: DataFrame) -> DataFrame:
+    """The distinct bookings, found by the shuffle and sort that `_active_months` needs anyway."""
+    order = Window.partitionBy("account_id").orderBy(
+        *_latest_first(), "amount", "balance", "credit"
+    )
+    first_copy = F.row_number().over(order) == F.rank().over(order)
+    return bookings.withColumn("first_copy", first_copy).where("first_copy").drop("first_copy")
+
+
+def _active_days(bookings: DataFrame) -> DataFrame:
+    """Each account's turnover on each day, with the day's last booking and last booked balance."""
+    return (
+        bookings.distinct()
+        .groupBy("account_id", "day")
         .agg(
-            F.count("*").alias("trans_count"),
-            money_total(F.when(F.col("credit"), amount)).alias("credit_total"),
-            money_total(F.when(~F.col("credit"), amount)).alias("debit_total"),
+            *_turnover(),
+            F.max("trans_id").alias("trans_id"),
             F.max_by("balance", F.when(F.isnotnull("balance"), F.col("trans_id"))).alias("balance"),
         )
-        .withColumn("day", packed_to_date(F.col("date")))
-        .where(F.isnotnull("day"))
     )
 
 
-def _active_months(days: DataFrame) -> DataFrame:
-    """Each month's turnover and last balance, and the days that its balances held, with sums."""
+def _active_months(entries: DataFrame, turnover: Sequence[Column]) -> DataFrame:
+    """Each month's turnover and last balance, and the days that its balances held, with sums.
+
+    `entries` are single bookings or whole days. Only a balance that closes a day is held at all.
+    """
     known_day = F.when(F.isnotnull("balance"), F.col("day"))
-    backwards = Window.partitionBy("account_id").orderBy(F.desc("day"))
+    backwards = Window.partitionBy("account_id").orderBy(*_latest_first())
     next_known = F.min(known_day).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    held = F.datediff(F.least(next_known, F.last_day("day") + 1), known_day)
+    closes_day = F.col("held") > 0
     return (
-        days.withColumn("held", F.datediff(F.least(next_known, F.last_day("day") + 1), known_day))
+        entries.withColumn("held", held)
         .groupBy("account_id", F.trunc("day", "month").alias("active_month"))
         .agg(
-            *(F.sum(name).alias(name) for name in _TURNOVER),
-            F.max_by("balance", known_day).alias("last_balance"),
+            *turnover,
+            F.max_by("balance", F.when(closes_day, F.col("day"))).alias("last_balance"),
             F.sum("held").alias("own_days"),
-            F.sum(F.col("held") * F.col("balance")).alias("own_sum"),
+            F.sum(F.when(closes_day, F.col("held") * F.col("balance"))).alias("own_sum"),
         )
     )
 
 
+def _with_idle_months(active_months: DataFrame, latest: date | None) -> DataFrame:
+    """Each active month with the balance carried into it, and again for each idle month after."""
+    calendar = Window.partitionBy("account_id").orderBy("active_month")
+    earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
+    until = F.coalesce(F.add_months(F.lead("active_month").over(calendar), -1), F.lit(latest))
+    return active_months.withColumns(
+        {"carried": F.last("last_balance", ignorenulls=True).over(earlier), "until": until}
+    ).withColumn("month", F.expr("explode(sequence(active_month, until, INTERVAL 1 MONTH))"))
+
+
 def monthly_account_statements(spark: SparkSession, source: Source) -> DataFrame:
     """A statement for each account and month, from its first month to the latest of the books.
 
@@ -55,23 +123,26 @@ def monthly_account_statements(spark: SparkSession, source: Source) -> DataFrame
     carries on through idle days and months. `average_balance` is the mean over the days that have
     one, and `unexplained` the change in balance that credits and debits do not account for.
 
-    Transactions are reduced to one row a day before they are put in order, so the busiest account
-    has no more rows to sort than its calendar has days. Idle months are filled in without a join.
+    An ordinary account's transactions are shuffled once. Those of busy accounts, if there are any,
+    are read apart and reduced to one row a day by many tasks, so the busiest account has no more
+    rows to sort than its calendar has days. Idle months are filled in without a join.
     """
     trans = open_bank(spark, source).trans.where("account_id IS NOT NULL")
-    dates = trans.select("date").distinct()
-    [latest] = dates.agg(F.trunc(F.max(packed_to_date(F.col("date"))), "month")).first()
-
-    calendar = Window.partitionBy("account_id").orderBy("active_month")
-    earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
-    until = F.coalesce(F.add_months(F.lead("active_month").over(calendar), -1), F.lit(latest))
-    months = (
-        _active_months(_active_days(trans))
-        .withColumns(
-            {"carried": F.last("last_balance", ignorenulls=True).over(earlier), "until": until}
+    accounts = materialize(
+        trans.groupBy("account_id").agg(
+            F.count("*").alias("size"), F.max(packed_to_date(F.col("date"))).alias("last_day")
         )
-        .withColumn("month", F.expr("explode(sequence(active_month, until, INTERVAL 1 MONTH))"))
     )
+    [latest] = accounts.agg(F.trunc(F.max("last_day"), "month")).first()
+
+    bookings, busy = _bookings(trans), F.broadcast(_busy_accounts(accounts))
+    ordinary = _without_copies(bookings.join(busy, "account_id", "left_anti"))
+    busy_days = _active_days(bookings.join(busy, "account_id", "left_semi"))
+    parts = (
+        _active_months(ordinary, _turnover()),
+        _active_months(busy_days, [F.sum(name).alias(name) for name in _TURNOVER]),
+    )
+    months = union_all(_with_idle_months(part, latest) for part in parts)
 
     active = F.col("month") == F.col("active_month")
 

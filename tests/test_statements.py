@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from contextlib import suppress
 from datetime import date, timedelta
@@ -12,9 +13,9 @@ from statistics import fmean
 import pyarrow.parquet as pq
 import pytest
 
-from lendlake.plans.statements import monthly_account_statements
+from lendlake.plans.statements import BUSY_ROWS, monthly_account_statements
 from tests.books import write_books
-from tests.support import assert_same_rows, final_plan
+from tests.support import LARGE_SCALE_PLANS, assert_same_rows, final_plan, session_settings
 
 
 def statements_by_calendar(books: str) -> list[tuple]:
@@ -76,3 +77,51 @@ def test_balances_carry_through_idle_months_and_a_gap_shows(spark, tmp_path):
 def test_statements_are_those_by_the_calendar(spark, request, books):
     books = request.getfixturevalue(books)
     assert_same_rows(monthly_account_statements(spark, books), statements_by_calendar(books))
+
+
+def shuffle_keys(plan: str) -> list[str]:
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
+def test_ordinary_accounts_are_read_and_shuffled_once(spark, small_books):
+    with session_settings(spark, LARGE_SCALE_PLANS):
+        plan = final_plan(monthly_account_statements(spark, small_books))
+    assert shuffle_keys(plan) == ["account_id"] and plan.count("FileScan") == 1
+
+
+def test_a_busy_account_is_spread_even_within_one_day(spark, tmp_path):
+    size = BUSY_ROWS + 1
+    trans = [(key, 5, 950131, "PRIJEM", None, 1.0, key + 1.0) for key in range(size)]
+    with session_settings(spark, LARGE_SCALE_PLANS):
+        statements = monthly_account_statements(spark, write_books(tmp_path, trans=trans))
+        plan = final_plan(statements)
+    assert any("trans_id" in keys for keys in shuffle_keys(plan)) and "SortMergeJoin" not in plan
+    assert_same_rows(statements, [(5, "1995-01", size, size, 0.0, None, size, size, None)])
+
+
+@pytest.fixture(params=[0, 1, 1000], ids=["none busy", "one busy", "all busy"])
+def busy_accounts(request, monkeypatch):
+    monkeypatch.setattr("lendlake.plans.statements.BUSY_ROWS", 0)
+    monkeypatch.setattr("lendlake.plans.statements.MAX_BUSY_ACCOUNTS", request.param)
+
+
+def test_which_accounts_are_busy_changes_nothing(spark, awkward_books, busy_accounts):
+    statements = monthly_account_statements(spark, awkward_books)
+    assert_same_rows(statements, statements_by_calendar(awkward_books))
+
+
+def test_only_true_copies_are_dropped_and_nulls_are_passed_over(spark, tmp_path, busy_accounts):
+    trans = [
+        *[(1, 5, 950101, "PRIJEM", None, 10.0, 10.0), (1, 5, 950101, "VYDAJ", None, 3.0, 10.0)] * 2,
+        (2, 5, 950101, "VYDAJ", None, 7.0, -0.0),
+        *[(3, 5, 950101, None, None, None, None)] * 2,
+        (1, 6, 950101, "PRIJEM", None, 10.0, None),
+        (4, 6, 950231, "PRIJEM", None, 1.0, 1.0),
+        (5, 7, None, "PRIJEM", None, 1.0, 1.0),
+        (6, None, 990101, "PRIJEM", None, 1.0, 1.0),
+    ]
+    statements = monthly_account_statements(spark, write_books(tmp_path, trans=trans))
+    first, second = sorted(statements.collect())
+    assert first == (5, "1995-01", 4, 10.0, 10.0, None, 0.0, 0.0, None)
+    assert str(first.closing_balance) == "0.0"
+    assert second == (6, "1995-01", 1, 10.0, 0.0, None, None, None, None)
