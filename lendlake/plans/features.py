@@ -211,10 +211,12 @@ def loan_feature_table(
     least one row, and repeated input rows multiply.
 
     A first pass over the key columns bounds the rows that any one key can yield. If that may exceed
-    `max_rows_per_key`, the busy accounts are found and each is spread over many tasks.
+    `max_rows_per_key`, the busy accounts are found and each is spread over many tasks. That pass
+    and the join share one stored copy of the amount-matched transactions.
     """
     bank = open_bank(spark, source)
     matches = amount_matches(bank.trans.where(F.lit(match_amounts)), bank.loan)
+    matches = materialize(matches.drop("trans_account_id"))
     keyed = _loan_keys(bank.loan) | _record_keys(bank, matches)
     crowding = Crowding.measure("account_id", base="loans", **keyed)
     if crowding.worst_case <= max_rows_per_key:

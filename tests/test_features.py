@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -101,6 +103,31 @@ def test_amount_matching_can_be_turned_off(spark, tmp_path):
         assert_same_rows(table.select("amount", "balance"), wanted)
 
 
+def test_matched_transactions_are_looked_up_once(spark, awkward_books, monkeypatch):
+    measure = Mock(wraps=features.Crowding.measure)
+    monkeypatch.setattr(features.Crowding, "measure", measure)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(loan_feature_table(spark, awkward_books))
+    assert plan.count("bank_trans.parquet") == 1
+    matches, _ = measure.call_args.kwargs["matches"]
+    assert not any("bank_trans.parquet" in path for path in matches.inputFiles())
+
+
+@pytest.mark.parametrize("max_rows_per_key", [1, 5000])
+def test_matches_keep_their_copies_and_need_no_account(spark, tmp_path, max_rows_per_key):
+    trans = [
+        *[{"trans_id": 1, "account_id": 3, "amount": 7.0, "balance": 2.0}] * 2,
+        {"trans_id": 2, "amount": 7.0},
+        {"trans_id": 3, "account_id": 7},
+    ]
+    books = write_books(tmp_path, account=[(7,)], loan=[(1, 7), (2, None)], trans=trans)
+    table = loan_feature_table(spark, books, max_rows_per_key=max_rows_per_key)
+    assert_same_rows(
+        table.select("loan_id", "row_no", "amount", "balance"),
+        [(1, 1, 7.0, 2.0), (1, 2, 7.0, 2.0), (1, 3, 7.0, 0.0), (2, 1, 0.0, 0.0)],
+    )
+
+
 def test_a_common_amount_and_loans_without_accounts_crowd_nothing(spark, tmp_path, monkeypatch):
     amounts = [1000.0] + [30.0] * 500
     books = write_books(
